@@ -1,0 +1,14 @@
+"""Every query that SQL can state gives the same table as its statement, on the sample data."""
+
+import pytest
+
+from emberlake import queries
+from tests.comparing import assert_matches_sql
+
+STATED = {name: query for name, query in queries.by_name().items() if queries.has_sql(name)}
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_query_matches_its_statement(spark, sample_data, name):
+    folder = sample_data / "sf0.01"
+    assert_matches_sql(STATED[name](spark, str(folder)), name, folder)
