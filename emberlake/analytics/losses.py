@@ -68,7 +68,7 @@ def units_loss_correlation(staging: DataFrame) -> DataFrame:
     centred = lookup(pairs, materialize(means, "means"), SCOPE, match_nulls=True)
     for variable in variables:
         own = ranks.where(F.col("variable") == variable).selectExpr(*SCOPE, variable, f"from_middle AS rank_{variable}")
-        centred = lookup(centred, own, [*SCOPE, variable], match_nulls=True)
+        centred = lookup(centred, own, [*SCOPE, variable], match_nulls=True, keys_as_in=pairs)
 
     def correlation(x: str, y: str) -> Column:
         xy, xx, yy = (F.expr(f"sum(count * ({a}) * ({b}))") for a, b in ((x, y), (x, x), (y, y)))

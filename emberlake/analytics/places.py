@@ -81,26 +81,38 @@ def _spellings(staging: DataFrame) -> DataFrame:
     return _with_form(counted.agg(F.sum("count").alias("incidents"), _best_position()))
 
 
-def _slips(spellings: DataFrame) -> DataFrame:
-    """Pairs of forms that name one place although they differ by a slip."""
-    deletion = "xxhash64(concat(left(as_written, cut), substr(as_written, cut + 2))) AS deletion"
-    area = F.struct(*(F.floor(F.col(f"position.{axis}") / _AREA_DEGREES).alias(axis) for axis in ("latitude", "longitude")))
-    candidate = F.struct("incidents", "form", "numbers", "position").alias("candidate")
-    # Forms meet once anywhere and once per area, so that a busier namesake across town does not hide a match.
-    meetings = (
-        spellings.where(F.length("as_written") >= MIN_FORM_LENGTH)
-        .select(candidate, "as_written", F.explode(F.array(F.xxhash64("numbers"), F.xxhash64(area))).alias("context"))
+def _meetings(spellings: DataFrame) -> DataFrame:
+    """Each form, as a ``candidate``, at every ``meeting`` point that it shares with another.
+
+    A meeting point is a deletion together with either the house numbers or the neighbourhood on the map.
+    The first finds spellings without coordinates, the second those with a busier namesake across town.
+    """
+    long_enough = spellings.where(F.length("as_written") >= MIN_FORM_LENGTH)
+    forms = long_enough.groupBy("form", "as_written", "numbers").agg(F.sum("incidents").alias("incidents"), _best_position())
+    area = (F.floor(F.col(f"position.{axis}") / _AREA_DEGREES) for axis in ("latitude", "longitude"))
+    visits = (
+        forms.withColumn("context", F.explode(F.array(F.xxhash64("numbers"), F.xxhash64(*area))))
         .selectExpr("*", "explode(sequence(0, length(as_written))) AS cut")
-        .selectExpr("candidate", "context", deletion)
+        .selectExpr(
+            "struct(incidents, form, numbers, position) AS candidate",
+            "xxhash64(context, concat(left(as_written, cut), substr(as_written, cut + 2))) AS meeting",
+        )
     )
-    meeting = ["deletion", "context"]
-    leaders = meetings.groupBy(*meeting).agg(F.max("candidate").alias("leader"), F.count("*").alias("forms"))
-    pairs = lookup(meetings, materialize(leaders.where("forms > 1").drop("forms"), "leaders"), meeting, "inner")
+    # Nearly all meeting points have one visitor. They are ruled out on two numbers per row.
+    form_hash = F.xxhash64("candidate.form")
+    shared = visits.groupBy("meeting").agg((F.min(form_hash) != F.max(form_hash)).alias("shared")).where("shared")
+    return materialize(lookup(visits, materialize(shared.drop("shared"), "shared"), ["meeting"], "inner"), "meetings")
+
+
+def _slips(spellings: DataFrame) -> DataFrame:
+    """Pairs of forms that name one place although they differ by a slip."""
+    meetings = _meetings(spellings)
+    pairs = lookup(meetings, meetings.groupBy("meeting").agg(F.max("candidate").alias("leader")), ["meeting"])
     ends = (F.col(f"{end}.position.{axis}") for end in ("candidate", "leader") for axis in ("latitude", "longitude"))
     distance = geo.distance_m(*ends)
     same_numbers = F.col("candidate.numbers") == F.col("leader.numbers")
     agrees = F.when(same_numbers, F.coalesce(distance <= SAME_PLACE_M, F.lit(True))).otherwise(distance <= SAME_DOOR_M)
-    return pairs.where(F.expr("candidate.form != leader.form") & agrees).select("candidate.form", "leader.form").distinct()
+    return pairs.where(agrees).selectExpr("candidate.form", "leader.form AS leading_form").distinct()
 
 
 def resolve_places(staging: DataFrame) -> DataFrame:

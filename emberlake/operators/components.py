@@ -57,9 +57,10 @@ def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _contract(edges: DataFrame, moves: DataFrame) -> DataFrame:
+    moved = edges
     for end in ("a", "b"):
-        edges = lookup(edges, moves.toDF(end, f"new_{end}"), [end])
-    between = edges.where("new_a != new_b")
+        moved = lookup(moved, moves.toDF(end, f"new_{end}"), [end], keys_as_in=edges)
+    between = moved.where("new_a != new_b")
     return between.selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b").distinct()
 
 

@@ -58,7 +58,8 @@ def fitting(rows: DataFrame, declared: Schema = DECLARED_TYPES) -> DataFrame:
 def with_reasons(rows: DataFrame, declared: Schema = DECLARED_TYPES) -> DataFrame:
     """Add ``reason``: each limit that the row breaks, as ``<column>: <rule>``; null if it fits."""
     reasons = (f"IF({limit.broken}, '{limit.column}: {limit.rule}', NULL)" for limit in _limits(rows, declared))
-    return rows.withColumn("reason", F.expr(f"nullif(concat_ws(', ', {', '.join(reasons)}), '')"))
+    listed = F.expr(f"concat_ws(', ', {', '.join(reasons)})")
+    return rows.withColumn("reason", F.when(F.expr(_breaks_any(rows, declared)), listed))
 
 
 def misfits(rows: DataFrame, declared: Schema = DECLARED_TYPES) -> DataFrame:

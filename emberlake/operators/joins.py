@@ -15,17 +15,23 @@ MIN_HOT_SHARE = 0.001
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", match_nulls: bool = False
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str = "left",
+    match_nulls: bool = False,
+    keys_as_in: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` that has few rows per key. ``how`` is ``"left"`` or ``"inner"``.
 
     A table within the session's broadcast threshold is broadcast and ``rows`` does not move. A larger one
-    is shuffled, with each hot key of ``rows`` spread over several tasks that all get its table rows.
+    is shuffled, with each hot key of ``rows`` spread over several tasks that all get its table rows. Finding
+    those keys takes a pass; if ``rows`` is costly, ``keys_as_in`` names a cheaper table with the same keys.
     With ``match_nulls``, a null key finds the table's null key, as in a grouping.
     """
     if fits_broadcast(table):
         return _join(rows, F.broadcast(table), on, how, match_nulls)
-    hot_hashes, pieces = _hot_keys(rows, on)
+    hot_hashes, pieces = _hot_keys(rows if keys_as_in is None else keys_as_in, on)
     if not hot_hashes:
         return _join(rows, table, on, how, match_nulls)
     is_hot = F.xxhash64(*on).isin(hot_hashes)

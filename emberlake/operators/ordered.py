@@ -75,7 +75,9 @@ class OrderedGroups:
     sliced: DataFrame
     by: Sequence[str]
     order: Sequence[str]
+    slices: int
     cut_groups: list[int]
+    one_task_per_slice: bool = False
 
     @classmethod
     def of(cls, rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> "OrderedGroups":
@@ -86,7 +88,8 @@ class OrderedGroups:
         # One row per shuffle partition. A group was cut if it lies at the edge of more than one slice.
         edges = sliced.groupBy(_SLICE).agg(F.min(_GROUP_HASH), F.max(_GROUP_HASH)).collect()
         slices_at_edge = Counter(group for _, first, last in edges for group in {first, last})
-        return cls(sliced, by, order, [group for group, slices in slices_at_edge.items() if slices > 1])
+        cut_groups = [group for group, slices in slices_at_edge.items() if slices > 1]
+        return cls(sliced, by, order, max((number + 1 for number, _, _ in edges), default=0), cut_groups)
 
     @property
     def rows(self) -> DataFrame:
@@ -100,13 +103,16 @@ class OrderedGroups:
     def with_columns(self, **functions: WindowFunction) -> "OrderedGroups":
         """Add one column per window function."""
         in_slice = Window.partitionBy(_SLICE, _GROUP_HASH, *self.by).orderBy(*self.order)
-        local = self.sliced.withColumns({name: f.over(f.value, in_slice) for name, f in functions.items()})
+        local = {name: f.over(f.value, in_slice) for name, f in functions.items()}
         if not self.cut_groups:
-            return replace(self, sliced=local)
+            return replace(self, sliced=self.sliced.withColumns(local))
+        # Left to hashing, several full slices of a hot group could land in the same task.
+        placed = self.sliced if self.one_task_per_slice else self.sliced.repartitionById(self.slices, _SLICE)
         # A slice shares at most its first and its last group, so there are at most two carries per slice.
-        carried = local.withColumn("_part", self._part()).join(F.broadcast(self._carries(functions)), "_part", "left")
+        carries = F.broadcast(self._carries(functions))
+        carried = placed.withColumns({**local, "_part": self._part()}).join(carries, "_part", "left")
         completed = {name: f.complete(F.col(name), F.col("_carry")[name]) for name, f in functions.items()}
-        return replace(self, sliced=carried.withColumns(completed).drop("_part", "_carry"))
+        return replace(self, sliced=carried.withColumns(completed).drop("_part", "_carry"), one_task_per_slice=True)
 
     def _part(self) -> Column:
         return F.struct(_SLICE, *self.by)

@@ -103,9 +103,8 @@ def _descend(
     return pairs, materialize(lookup(nested, pairs.select("block").distinct(), ["block"], "inner"), "members")
 
 
-def _with_distance(pairs: DataFrame, members: DataFrame) -> DataFrame:
-    ends = (F.col(f"{end}.{axis}") for end in ("probe", "site") for axis in ("latitude", "longitude"))
-    return lookup(pairs, members, ["block"], "inner").withColumn("distance_m", geo.distance_m(*ends))
+def _distance_to(site: Column) -> Column:
+    return geo.distance_m(F.col("probe.latitude"), F.col("probe.longitude"), site["latitude"], site["longitude"])
 
 
 def nearest_sites(
@@ -119,11 +118,19 @@ def nearest_sites(
         return bounded.where(F.col("near") <= F.col("at_most") + tolerance_m + _MARGIN_M)
 
     grid = _Grid(radius_m + tolerance_m, ())
-    measured = _with_distance(*_descend(probes, sites, grid, could_hold_nearest, F.col("sites") <= leaf_sites, {}))
+    pairs, members = _descend(probes, sites, grid, could_hold_nearest, F.col("sites") <= leaf_sites, {})
+    # These blocks are small, so each travels as one list and only its nearest sites are shuffled on.
+    leaves = members.groupBy("block").agg(F.collect_list("site").alias("sites"))
+    measured = F.transform("sites", lambda site: F.struct(_distance_to(site).alias("distance_m"), site.alias("site")))
+    contenders = (
+        lookup(pairs, leaves, ["block"], "inner")
+        .select("probe", measured.alias("measured"))
+        .withColumn("cutoff", F.array_min("measured.distance_m") + tolerance_m)
+        .select("probe", F.inline(F.filter("measured", lambda site: site["distance_m"] <= F.col("cutoff"))))
+    )
     nearest = F.col("nearest_m")
     return (
-        measured.where(F.col("distance_m") <= grid.radius_m)
-        .withColumn("nearest_m", F.min("distance_m").over(same_probe))
+        contenders.withColumn("nearest_m", F.min("distance_m").over(same_probe))
         .where((nearest <= radius_m) & (F.col("distance_m") <= nearest + tolerance_m))
         .select("probe", "site", "nearest_m")
     )
@@ -162,6 +169,7 @@ def sites_within(
     pairs, members = _descend(probes, sites, grid, narrow, whole | (F.col("sites") <= leaf_sites), block_summary or {})
     block_group = F.expr("struct(block, double(NULL) AS latitude, double(NULL) AS longitude)")
     site_group = F.struct("block", "site.latitude", "site.longitude")
-    single_sites = _with_distance(pairs.where(~whole), members).where(F.col("distance_m") <= radius_m)
-    reach = pairs.where(whole).select("probe", block_group.alias("group")).union(single_sites.select("probe", site_group))
+    at_the_rim = lookup(pairs.where(~whole), members, ["block"], "inner")
+    single_sites = at_the_rim.where(_distance_to(F.col("site")) <= radius_m).select("probe", site_group)
+    reach = pairs.where(whole).select("probe", block_group.alias("group")).union(single_sites)
     return Cover(reach, members.select(F.explode(F.array(block_group, site_group)).alias("group"), "site"))

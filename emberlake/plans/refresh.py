@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberlake import schemas
+from emberlake.operators.constraints import with_reasons
 from emberlake.operators.profiling import list_columns, row_counts
 from emberlake.operators.reshape import union_all
 from emberlake.plans import star
@@ -65,9 +66,10 @@ def describe_warehouse(warehouse: Warehouse) -> DataFrame:
 def _prepare(spark: SparkSession, source: Source, load_star: bool, limit: int | None) -> dict[str, DataFrame]:
     """Every table of the refreshed warehouse, computed in scratch space and checked."""
     extract = open_extract(spark, source)
-    staging = materialize(build_staging(extract.rows, extract.order, limit), STAGING_TABLE)
+    judged = materialize(with_reasons(build_staging(extract.rows, extract.order, limit)), STAGING_TABLE)
+    staging = judged.drop("reason")
     if load_star:
-        tables = star.build_star(staging)
+        tables = star.build_star(judged)
         star.check_star(tables, staging)
     else:
         declared = {**WAREHOUSE, QUARANTINE_TABLE: {**schemas.STAGING, "reason": "string"}}

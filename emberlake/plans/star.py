@@ -22,6 +22,7 @@ from emberlake.schemas import (
     FACT_TABLE,
     LOCATIONS,
     QUARANTINE_TABLE,
+    STAGED_DIMENSIONS,
     STAGING_TABLE,
     Dimension,
 )
@@ -46,42 +47,52 @@ def build_facts(staging: DataFrame, tables: Mapping[Dimension, DataFrame], *keep
     needed = {*schemas.FACT, *keep, *(dimension.name for dimension in names)}
     facts = named.selectExpr(*(name for name in named.columns if name in needed))
     for dimension in names:
-        facts = lookup(facts, tables[dimension].select(dimension.name, dimension.id), [dimension.name])
+        ids = tables[dimension].select(dimension.name, dimension.id)
+        facts = lookup(facts, ids, [dimension.name], keys_as_in=named)
     return add_missing_columns(facts, schemas.FACT).selectExpr(*casts(schemas.FACT), *keep)
 
 
 def with_dimensions(facts: DataFrame, tables: Mapping[Dimension, DataFrame]) -> DataFrame:
     """Add the columns of the given dimension tables to each fact. A null or orphan id gives nulls."""
+    joined = facts
     for dimension, table in tables.items():
-        facts = lookup(facts, table, [dimension.id])
-    return facts
+        joined = lookup(joined, table, [dimension.id], keys_as_in=facts)
+    return joined
+
+
+def stored_dimensions(warehouse: Warehouse, *wanted: Dimension) -> dict[Dimension, DataFrame]:
+    """Dimension tables as the warehouse holds them now."""
+    return {dimension: warehouse.read(dimension.table, schemas.WAREHOUSE[dimension.table]) for dimension in wanted}
 
 
 def named_facts(warehouse: Warehouse) -> DataFrame:
     """The stored facts, with the names that their ids lead to in the dimensions that staging feeds."""
-    fed = (LOCATIONS, *schemas.CODE_DIMENSIONS)
-    stored = warehouse.read_all([FACT_TABLE, *(dimension.table for dimension in fed)])
-    return with_dimensions(stored[FACT_TABLE], {d: stored[d.table].select(d.id, d.name) for d in fed})
+    tables = stored_dimensions(warehouse, *STAGED_DIMENSIONS)
+    names = {dimension: table.select(dimension.id, dimension.name) for dimension, table in tables.items()}
+    return with_dimensions(warehouse.read(FACT_TABLE, schemas.FACT), names)
+
 
+def build_star(judged: DataFrame) -> dict[str, DataFrame]:
+    """The seven dimensions, the facts and the quarantine, by table name.
 
-def build_star(staging: DataFrame) -> dict[str, DataFrame]:
-    """The seven dimensions, the facts and the quarantine, by table name. ``staging`` should be a stored table."""
-    spark, fitting = staging.sparkSession, constraints.fitting(staging)
-    locations, codes, calendar, quarantine = concurrently(
+    ``judged`` is a stored staging table with the ``reason`` that ``constraints.with_reasons`` adds.
+    """
+    spark, fitting = judged.sparkSession, judged.where("reason IS NULL")
+    locations, codes, quarantine = concurrently(
         spark,
         [
             lambda: dimensions.location_dimension(fitting),
             lambda: dimensions.code_dimensions(fitting),
-            lambda: materialize(dimensions.calendar_dimension(fitting), CALENDAR_TABLE),
-            lambda: materialize(constraints.misfits(staging), QUARANTINE_TABLE),
+            lambda: materialize(judged.where("reason IS NOT NULL"), QUARANTINE_TABLE),
         ],
     )
     tables = {LOCATIONS: locations, **codes, CALL_TYPES: empty_table(spark, schemas.WAREHOUSE[CALL_TYPES.table])}
+    facts = materialize(build_facts(fitting, tables), FACT_TABLE)
     return {
         **{dimension.table: table for dimension, table in tables.items()},
-        CALENDAR_TABLE: calendar,
+        CALENDAR_TABLE: materialize(dimensions.calendar_dimension(facts, "date_time_key"), CALENDAR_TABLE),
         QUARANTINE_TABLE: quarantine,
-        FACT_TABLE: materialize(build_facts(fitting, tables), FACT_TABLE),
+        FACT_TABLE: facts,
     }
 
 
@@ -115,6 +126,6 @@ def publish(warehouse: Warehouse, tables: Mapping[str, DataFrame]) -> None:
 @scratch_scope()
 def load_star(staging: DataFrame, warehouse: Warehouse) -> None:
     """Replace dimensions, facts and quarantine from a staging table, unless a check fails."""
-    star = build_star(staging)
+    star = build_star(constraints.with_reasons(staging))
     check_star(star, staging)
     publish(warehouse, star)

@@ -10,10 +10,11 @@ from emberlake import schemas
 from emberlake.analytics.overview import monthly_trend
 from emberlake.functions.times import month_start
 from emberlake.operators import constraints
+from emberlake.operators.joins import lookup
 from emberlake.operators.ranking import number_rows
 from emberlake.operators.reshape import union_all
 from emberlake.plans import deliveries, dimensions
-from emberlake.plans.star import build_facts
+from emberlake.plans.star import build_facts, stored_dimensions
 from emberlake.runtime.concurrency import concurrently
 from emberlake.runtime.scratch import materialize, scratch_scope
 from emberlake.schemas import CALL_TYPES, KEY, LOCATIONS, Dimension
@@ -21,6 +22,7 @@ from emberlake.sources.keyed import KeyedTable, Merge, serial_run
 from emberlake.sources.warehouse import Warehouse
 
 KEYLESS_TABLE = "keyless_deliveries"
+MISFIT_DELIVERIES_TABLE = "misfit_deliveries"
 
 TREND = {
     "month": "timestamp_ntz",
@@ -62,10 +64,9 @@ def upsert_staging(feed: DataFrame, warehouse: Warehouse) -> Merge:
 
 def stored_codes(warehouse: Warehouse) -> DataFrame:
     """The four code dimensions as one table of ``dimension``, ``id`` and ``name``."""
-    tables = warehouse.read_all(code.table for code in schemas.CODE_DIMENSIONS)
     return union_all(
-        tables[code.table].select(F.lit(code.label), code.id, code.name).toDF("dimension", "id", "name")
-        for code in schemas.CODE_DIMENSIONS
+        table.select(F.lit(code.label), code.id, code.name).toDF("dimension", "id", "name")
+        for code, table in stored_dimensions(warehouse, *schemas.CODE_DIMENSIONS).items()
     )
 
 
@@ -98,14 +99,41 @@ def keep_call_type(old: Column, new: Column) -> Column:
     return new.withField(CALL_TYPES.id, old[CALL_TYPES.id])
 
 
-def upsert_facts(staging: DataFrame, tables: Mapping[Dimension, DataFrame], warehouse: Warehouse) -> Merge:
+def upsert_facts(
+    staging: DataFrame,
+    tables: Mapping[Dimension, DataFrame],
+    warehouse: Warehouse,
+    quarantine_table: str = schemas.QUARANTINE_TABLE,
+) -> Merge:
     """Merge staging rows into the facts, with ids from the given dimensions, and quarantine those that don't fit."""
     facts = build_facts(constraints.fitting(staging), tables)
     merge = partial(fact_table(warehouse).merge, facts, updated_row=keep_call_type)
-    quarantine = partial(warehouse.replace, schemas.QUARANTINE_TABLE, constraints.misfits(staging))
+    quarantine = partial(warehouse.replace, quarantine_table, constraints.misfits(staging))
     return concurrently(warehouse.spark, [merge, quarantine])[0]
 
 
+@scratch_scope()
+def apply_feed(feed: DataFrame, warehouse: Warehouse) -> Merge:
+    """Carry a feed through staging and the dimensions into the facts, and return the merge of the facts.
+
+    Only the delivered incidents and their addresses are worked on. Dimensions come before facts, so no
+    fact ever points at a missing row, and a run that stopped anywhere is completed by running it again.
+    """
+    delivered = materialize(deliveries.latest_versions(feed), "delivered")
+    concurrently(
+        warehouse.spark,
+        [
+            partial(staging_table(warehouse).merge, delivered),
+            partial(warehouse.replace, KEYLESS_TABLE, deliveries.keyless(feed)),
+            partial(upsert_code_dimensions, delivered, warehouse),
+        ],
+    )
+    addresses = constraints.fitting(delivered).select("address").distinct()
+    upsert_locations(lookup(staging_table(warehouse).read(), addresses, ["address"], "inner"), warehouse)
+    tables = stored_dimensions(warehouse, *schemas.STAGED_DIMENSIONS)
+    return upsert_facts(delivered, tables, warehouse, MISFIT_DELIVERIES_TABLE)
+
+
 @scratch_scope()
 def store_trend(staging: DataFrame, warehouse: Warehouse) -> None:
     """Store the monthly trend of a staging table, ready to be restated."""

@@ -5,12 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from emberlake.analytics import sketches
 from emberlake.models import forecast, oddness, outcomes, standby, zones
 from emberlake.operators.profiling import approx_column_profile
-from emberlake.queries.workspace import extract, staged, stored
+from emberlake.queries.workspace import extract, staged, staged_as_found, stored
 
 
 def approx_distinct_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Exact nulls and estimated distinct values of each staging column."""
-    return approx_column_profile(staged(spark, folder))
+    return approx_column_profile(staged_as_found(spark, folder))
 
 
 def approx_loss_quantiles(spark: SparkSession, folder: str) -> DataFrame:

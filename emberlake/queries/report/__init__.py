@@ -11,7 +11,7 @@ from emberlake.operators.percentiles import exact_percentiles
 from emberlake.operators.reshape import union_all
 from emberlake.plans import refresh, report
 from emberlake.plans.staging import load_staging
-from emberlake.queries.workspace import extract, extract_source, facts, new_warehouse, staged
+from emberlake.queries.workspace import extract, extract_source, facts, new_warehouse, staged, staged_as_found
 from emberlake.runtime.concurrency import concurrently
 from emberlake.runtime.scratch import scratch_folder
 from emberlake.schemas import FACT_TABLE, KEY, STAGING_TABLE
@@ -79,17 +79,17 @@ def duplicate_key_count(spark: SparkSession, folder: str) -> DataFrame:
 
 def catalog_columns(spark: SparkSession, folder: str) -> DataFrame:
     """The columns of stored staging, with their types and its row count."""
-    return profiling.list_columns(staged(spark, folder))
+    return profiling.list_columns(staged_as_found(spark, folder))
 
 
 def null_profile(spark: SparkSession, folder: str) -> DataFrame:
     """The nulls in each staging column."""
-    return profiling.null_profile(staged(spark, folder))
+    return profiling.null_profile(staged_as_found(spark, folder))
 
 
 def column_profile(spark: SparkSession, folder: str) -> DataFrame:
     """The nulls and the exact number of distinct values in each staging column."""
-    return profiling.column_profile(staged(spark, folder))
+    return profiling.column_profile(staged_as_found(spark, folder))
 
 
 def top_battalions_and_districts(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from emberlake.plans.upserts import fact_table
 from emberlake.queries import workspace
 from emberlake.runtime.concurrency import concurrently
-from emberlake.schemas import CODE_DIMENSIONS, LOCATIONS
+from emberlake.schemas import STAGED_DIMENSIONS
 from emberlake.sources import datasets
 from emberlake.sources.warehouse import Warehouse
 from emberlake.streaming import activity, csv_ingest, monitoring, tables
@@ -37,7 +37,7 @@ def stream_fact_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Keep a copy of the stored facts current from the feed."""
     warehouse = workspace.new_warehouse(spark)
     facts = fact_table(warehouse)
-    known = {d.table: datasets.read_dimension(spark, folder, d) for d in (LOCATIONS, *CODE_DIMENSIONS)}
+    known = {dimension.table: datasets.read_dimension(spark, folder, dimension) for dimension in STAGED_DIMENSIONS}
     concurrently(spark, [partial(facts.replace, workspace.facts(spark, folder)), partial(warehouse.replace_all, known)])
     replay_feed(workspace.feed(spark, folder), tables.upsert_facts, warehouse)
     return facts.read()

@@ -120,10 +120,20 @@ def fact_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Merge staging into a copy of the stored facts, and tell for each fact what the merge did."""
     table = upserts.fact_table(new_warehouse(spark))
     table.replace(workspace.facts(spark, folder))
-    known = datasets.read_dimensions(spark, folder, LOCATIONS, *CODE_DIMENSIONS)
+    known = datasets.read_dimensions(spark, folder, *schemas.STAGED_DIMENSIONS)
     return table.read_with_changes(upserts.upsert_facts(staged(spark, folder), known, table.warehouse))
 
 
+def incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Carry the feed through a copy of the stored warehouse, and list the facts it wrote with their names."""
+    warehouse = workspace.copied_warehouse(spark, folder)
+    merge = upserts.apply_feed(workspace.feed(spark, folder), warehouse)
+    written = upserts.fact_table(warehouse).read_with_changes(merge).where("change != 'kept'")
+    named = star.with_dimensions(written, star.stored_dimensions(warehouse, *schemas.STAGED_DIMENSIONS))
+    names = (dimension.name for dimension in schemas.STAGED_DIMENSIONS)
+    return named.select("incident_id", "change", "date_time_key", "property_loss_amount", *names)
+
+
 def incident_revision_history(spark: SparkSession, folder: str) -> DataFrame:
     """Write the history of all versions that the feed delivered."""
     return stored(deliveries.HISTORY_TABLE, deliveries.revision_history(workspace.feed(spark, folder)))

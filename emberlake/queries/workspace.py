@@ -14,6 +14,11 @@ def staged(spark: SparkSession, folder: str) -> DataFrame:
     return datasets.read_table(spark, folder, datasets.STAGED)
 
 
+def staged_as_found(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored staging table with whichever columns it has, for profiles."""
+    return datasets.discover_table(spark, folder, datasets.STAGED)
+
+
 def facts(spark: SparkSession, folder: str) -> DataFrame:
     """The stored fact table."""
     return datasets.read_table(spark, folder, datasets.FACTS)

@@ -223,8 +223,9 @@ SITUATIONS = Dimension("situation", "dim_prime_situation", "prime_situation_id",
 ACTIONS = Dimension("action", "dim_action_taken", "action_taken_id", "action_description")
 
 DIMENSIONS = (LOCATIONS, BATTALIONS, STATIONS, CALL_TYPES, SITUATIONS, ACTIONS)
-# The two-column dimensions that staging feeds. Staging has no call type.
+# The dimensions that staging feeds: four of two columns, and the locations. Staging has no call type.
 CODE_DIMENSIONS = (BATTALIONS, STATIONS, SITUATIONS, ACTIONS)
+STAGED_DIMENSIONS = (LOCATIONS, *CODE_DIMENSIONS)
 
 
 def _declared_staging() -> Schema:

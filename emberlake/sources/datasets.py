@@ -19,22 +19,34 @@ DIMENSION_TABLES = {
     schemas.SITUATIONS: "prior_situations",
     schemas.ACTIONS: "prior_actions",
 }
+SCHEMAS = {
+    EXTRACT: {"line_no": "bigint", **dict.fromkeys(schemas.EXTRACT_FIELDS, "string")},
+    EXTRACT_LINES: {"line_no": "bigint", "file_name": "string", "line_text": "string"},
+    FEED: schemas.FEED,
+    STAGED: schemas.STAGING,
+    FACTS: schemas.FACT,
+    **{name: schemas.WAREHOUSE[dimension.table] for dimension, name in DIMENSION_TABLES.items()},
+}
 
 
 def table_path(folder: str, name: str) -> str:
     """Where a dataset keeps the named table."""
-    return f"{folder.rstrip('/')}/{name}.parquet"
+    return f"{str(folder).rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The named table of a dataset."""
+    """The named table of a dataset, under its declared schema, which saves a job to infer it."""
+    return spark.read.schema(schemas.ddl(SCHEMAS[name])).parquet(table_path(folder, name))
+
+
+def discover_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The named table of a dataset, with whichever columns it is stored with."""
     return spark.read.parquet(table_path(folder, name))
 
 
 def read_dimension(spark: SparkSession, folder: str, dimension: Dimension) -> DataFrame:
-    """A stored dimension of a dataset. Its schema is declared, which saves a job to infer it."""
-    schema = schemas.ddl(schemas.WAREHOUSE[dimension.table])
-    return spark.read.schema(schema).parquet(table_path(folder, DIMENSION_TABLES[dimension]))
+    """A stored dimension of a dataset."""
+    return read_table(spark, folder, DIMENSION_TABLES[dimension])
 
 
 def read_dimensions(spark: SparkSession, folder: str, *dimensions: Dimension) -> dict[Dimension, DataFrame]:

@@ -131,4 +131,4 @@ class KeyedTable:
         return add_missing_columns(rows, columns).selectExpr(*casts(columns)).withColumn(bucket, number.cast("int"))
 
     def _stored(self, bucket: str | None) -> DataFrame:
-        return self.warehouse.read_declared(self.name, {**self.schema, **_AUDIT, **({bucket: "int"} if bucket else {})})
+        return self.warehouse.read_or_empty(self.name, {**self.schema, **_AUDIT, **({bucket: "int"} if bucket else {})})

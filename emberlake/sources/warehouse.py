@@ -41,17 +41,17 @@ class Warehouse:
         """Whether the table has been written, even without rows."""
         return any(files.first_child(self.spark, self.path(table), data) for data in ("*.parquet", "*=*"))
 
-    def read(self, table: str) -> DataFrame:
-        """The table as it is stored now."""
+    def read(self, table: str, schema: Schema | None = None) -> DataFrame:
+        """The table as it is stored now, or the columns of a known ``schema``, null where the table lacks them."""
+        if schema is not None:
+            return self.spark.read.schema(ddl(schema)).parquet(self.path(table)).selectExpr(*map(quoted, schema))
         stored = self.spark.read.parquet(self.path(table))
         bookkeeping = [name for name in stored.columns if name.startswith("_")]
         return stored.drop(*bookkeeping) if bookkeeping else stored
 
-    def read_declared(self, table: str, schema: Schema) -> DataFrame:
-        """The table under a known schema: columns that it lacks are null, and it is empty if not written yet."""
-        if not self.exists(table):
-            return empty_table(self.spark, schema)
-        return self.spark.read.schema(ddl(schema)).parquet(self.path(table)).selectExpr(*map(quoted, schema))
+    def read_or_empty(self, table: str, schema: Schema) -> DataFrame:
+        """Like ``read``, for a table that has no rows until something first writes to it."""
+        return self.read(table, schema) if self.exists(table) else empty_table(self.spark, schema)
 
     def read_all(self, tables: Iterable[str]) -> dict[str, DataFrame]:
         """Several tables by name."""

@@ -62,5 +62,5 @@ def ingest_exports(text: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
 
 def ledger(warehouse: Warehouse) -> DataFrame:
     """One row per export with data lines: whether it was loaded, and what became of them."""
-    entries = warehouse.read_declared(LEDGER_TABLE, {**_FILE, **_TOTALS})
+    entries = warehouse.read_or_empty(LEDGER_TABLE, {**_FILE, **_TOTALS})
     return entries.groupBy(*_FILE).agg(*(F.sum(name).alias(name) for name in _TOTALS))

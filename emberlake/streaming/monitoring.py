@@ -72,4 +72,4 @@ def route_by_lateness(feed: DataFrame, warehouse: Warehouse) -> DataStreamWriter
 
 def routed_deliveries(warehouse: Warehouse) -> DataFrame:
     """The deliveries of all routes."""
-    return warehouse.read_declared(ROUTED_TABLE, ROUTED)
+    return warehouse.read_or_empty(ROUTED_TABLE, ROUTED)

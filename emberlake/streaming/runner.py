@@ -6,6 +6,7 @@ record would make it discard everything that follows. State lives in RocksDB or
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_starting = Lock()
 
 StreamJob = Callable[[DataFrame, Warehouse], DataStreamWriter]
 
@@ -91,6 +93,7 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
 def start(job: StreamJob, stream: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Start or resume a job. It stops when it has caught up, unless ``every`` gives an interval to poll at."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
+    writer = job(stream, warehouse).trigger(**trigger)
     # A query copies the session's settings as it starts, so they can be put back straight away.
-    with _state_defaults(stream.sparkSession):
-        return job(stream, warehouse).trigger(**trigger).start()
+    with _starting, _state_defaults(stream.sparkSession):
+        return writer.start()

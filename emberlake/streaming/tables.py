@@ -17,7 +17,7 @@ from emberlake.operators.cleaning import clean
 from emberlake.operators.ranking import keep_first
 from emberlake.plans import deliveries, upserts
 from emberlake.plans.deliveries import ARRIVAL, ARRIVAL_SCHEMA, with_arrival
-from emberlake.plans.star import build_facts
+from emberlake.plans.star import build_facts, stored_dimensions
 from emberlake.runtime.concurrency import concurrently
 from emberlake.runtime.scratch import materialize, scratch_scope
 from emberlake.schemas import ARRIVAL_ORDER, KEY
@@ -52,7 +52,7 @@ def stage_first_versions(feed: DataFrame, warehouse: Warehouse) -> DataStreamWri
 def staged_deliveries(warehouse: Warehouse) -> DataFrame:
     """Staging, with the ``delivery_id`` that each row came from."""
     table = upserts.staging_table(warehouse)
-    return warehouse.read_declared(table.name, table.schema).selectExpr(*schemas.STAGING, f"{ARRIVAL}.delivery_id")
+    return warehouse.read_or_empty(table.name, table.schema).selectExpr(*schemas.STAGING, f"{ARRIVAL}.delivery_id")
 
 
 def refused_deliveries(warehouse: Warehouse) -> KeyedTable:
@@ -67,8 +67,7 @@ def upsert_facts(feed: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     @scratch_scope()
     def merge(batch: DataFrame, _: int) -> None:
         batch = materialize(batch, "deliveries")
-        fed = (schemas.LOCATIONS, *schemas.CODE_DIMENSIONS)
-        dimensions = {d: warehouse.read_declared(d.table, schemas.WAREHOUSE[d.table]) for d in fed}
+        dimensions = stored_dimensions(warehouse, *schemas.STAGED_DIMENSIONS)
         winners = keep_first(batch.where("reason IS NULL"), [KEY], deliveries.newest_first())
         facts = build_facts(with_arrival(winners), dimensions, ARRIVAL)
         concurrently(
@@ -98,7 +97,7 @@ def maintain_trend(feed: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
         months = incidents.read_buckets(merge).groupBy("bucket", "month")
         subtotals = months.agg(F.count("*"), F.sum("property_loss"), F.sum("number_units_responding"))
         warehouse.replace_partitions(_SUBTOTALS_TABLE, subtotals.toDF("bucket", *_SUBTOTALS).repartition("bucket"), ["bucket"])
-        months = warehouse.read_declared(_SUBTOTALS_TABLE, _SUBTOTALS).groupBy("month")
+        months = warehouse.read_or_empty(_SUBTOTALS_TABLE, _SUBTOTALS).groupBy("month")
         trend = months.agg(F.sum("incidents"), F.sum("loss"), F.sum("units") / F.sum("incidents"))
         warehouse.replace(LIVE_TREND_TABLE, trend.toDF(*LIVE_TREND))
 
@@ -108,4 +107,4 @@ def maintain_trend(feed: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
 
 def live_trend(warehouse: Warehouse) -> DataFrame:
     """The trend as the last batch left it."""
-    return warehouse.read_declared(LIVE_TREND_TABLE, LIVE_TREND)
+    return warehouse.read_or_empty(LIVE_TREND_TABLE, LIVE_TREND)
