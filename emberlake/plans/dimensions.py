@@ -31,10 +31,10 @@ def staged_names() -> dict[Dimension, Column]:
     }
 
 
-def calendar_dimension(staging: DataFrame) -> DataFrame:
+def calendar_dimension(incidents: DataFrame, moment: str = "incident_datetime") -> DataFrame:
     """One row per day with an incident. ``hour`` and ``minute`` are declared but null: a row is a whole day."""
     day = F.col("date_key")
-    days = staging.select(F.col("incident_datetime").cast("date").alias("date_key")).dropna().distinct()
+    days = incidents.select(F.col(moment).cast("date").alias("date_key")).dropna().distinct()
     no_value = F.lit(None).cast("int")
     fields = (F.year(day), F.quarter(day), F.month(day), F.day(day), times.weekday_name(day), no_value, no_value)
     return days.select(day, *fields).toDF(*schemas.CALENDAR)
