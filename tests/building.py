@@ -1,5 +1,7 @@
 """Small tables for tests. A row names only the values that matter; the rest are plain defaults."""
 
+from collections.abc import Iterator, Mapping
+from contextlib import AbstractContextManager, contextmanager
 from datetime import datetime
 from pathlib import Path
 
@@ -56,11 +58,11 @@ def write_parquet(path: Path, schema: schemas.Schema, rows) -> str:
     return str(path)
 
 
-def write_dataset(folder: Path, tables: dict[str, list[dict]]) -> Path:
+def write_dataset(folder: Path, tables: dict[str, list[dict]]) -> str:
     """A dataset folder. Tables that are not given are empty."""
     for name, schema in datasets.SCHEMAS.items():
         write_parquet(folder / f"{name}.parquet", schema, tables.get(name, []))
-    return folder
+    return str(folder)
 
 
 def records(rows: DataFrame) -> list[dict]:
@@ -79,3 +81,26 @@ def final_plan(rows: DataFrame) -> str:
     """The physical plan after running it."""
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+@contextmanager
+def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of the block."""
+    before = {name: spark.conf.get(name, None) for name in changed}
+    for name, value in changed.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def cluster_settings(spark: SparkSession) -> AbstractContextManager:
+    """Nothing is broadcast and no partitions are merged, so a few rows take the paths that large tables take."""
+    return settings(
+        spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    )

@@ -5,6 +5,8 @@ import pytest
 
 from emberlake.runtime.session import build_session
 from emberlake.sources.warehouse import Warehouse
+from tests.awkward import awkward_tables
+from tests.building import cluster_settings, write_dataset
 
 pytest.register_assert_rewrite("tests.comparing")
 
@@ -29,9 +31,18 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def sample_data() -> Path:
-    """The folder that holds the sample datasets."""
-    return Path(os.environ["TEST_DATA_DIR"])
+def sample_dataset() -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_dataset(spark, tmp_path_factory) -> str:
+    return write_dataset(tmp_path_factory.mktemp("awkward"), awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dataset(spark, tmp_path_factory) -> str:
+    return write_dataset(tmp_path_factory.mktemp("empty"), {})
 
 
 @pytest.fixture
@@ -41,10 +52,5 @@ def warehouse(spark, tmp_path) -> Warehouse:
 
 @pytest.fixture
 def like_a_cluster(spark):
-    """Nothing is broadcast and no partitions are merged, so a few rows take the paths that large tables take."""
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+    with cluster_settings(spark):
+        yield
