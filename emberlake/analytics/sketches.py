@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from emberlake.analytics.losses import SCOPE, in_both_scopes
 from emberlake.functions import addresses, cells
-from emberlake.functions.measures import severity_level
+from emberlake.functions.columns import literal_map
+from emberlake.functions.measures import SEVERITY_LEVELS, severity_level
 from emberlake.operators.profiling import SKETCH_BITS
 from emberlake.operators.ranking import top_per_group
 from emberlake.schemas import KEY
@@ -68,10 +69,16 @@ def units_loss_sample(staging: DataFrame, per_level: int = SAMPLE_PER_LEVEL, see
     """A uniform sample of each severity level, with the ``weight`` that scales it back to the table.
 
     The incidents with the lowest hashes are drawn, so the sample does not depend on row order or on retries.
+    Only hashes that have a chance are ranked: in each level, twice the sample and a hundred more on average.
+    The odds that fewer than a whole sample are among them are below one in 10**40.
     """
-    level = severity_level(F.col("property_loss")).alias("severity_level")
-    rows = staging.select(KEY, level, "incident_datetime", "number_units_responding", "property_loss")
-    drawn = top_per_group(rows, ["severity_level"], [F.xxhash64(F.lit(seed), KEY), KEY], per_level)
-    weight = F.count("*") / F.least(F.count("*"), F.lit(per_level))
-    weights = rows.groupBy("severity_level").agg(weight.alias("weight"))
-    return drawn.join(weights, "severity_level").select(*rows.columns, "weight")
+    level = F.col("severity_level")
+    rows = staging.withColumn("severity_level", severity_level(F.col("property_loss")))
+    sizes = dict.fromkeys(SEVERITY_LEVELS, 1) | dict(rows.groupBy(level).count().collect())
+    shares = {name: (2 * per_level + 100) / size for name, size in sizes.items()}
+    weights = {name: size / min(size, per_level) for name, size in sizes.items()}
+
+    draw = F.xxhash64(F.lit(seed), KEY) / 2.0**64 + 0.5
+    drawn = top_per_group(rows.where(draw <= literal_map(shares)[level]), ["severity_level"], [draw, KEY], per_level)
+    weight = literal_map(weights)[level].alias("weight")
+    return drawn.select(KEY, level, "incident_datetime", "number_units_responding", "property_loss", weight)

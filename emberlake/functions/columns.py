@@ -1,5 +1,7 @@
 """Addressing columns by names that come from data, and shaping them to a schema."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,6 +18,11 @@ def column(name: str) -> Column:
     return F.col(quoted(name))
 
 
+def literal_map(pairs: Mapping) -> Column:
+    """A constant map, to look values up in."""
+    return F.map_from_arrays(F.lit(list(pairs)), F.lit(list(pairs.values())))
+
+
 def casts(schema: Schema) -> list[str]:
     """``selectExpr`` arguments that give a table the schema's columns, order and types."""
     return [f"CAST({quoted(name)} AS {data_type}) AS {quoted(name)}" for name, data_type in schema.items()]

@@ -1,7 +1,7 @@
 """From raw text cells to typed staging columns, one step per concern. No step shuffles.
 
 Some rules depend on which columns the source *has*, as opposed to which cells are filled. For a table
-that is known from its schema. Rows gathered from files with differing headers carry it in ``FIELDS_PRESENT``.
+that is known from its schema. Rows gathered from files with differing headers carry it in ``SOURCE_HAS``.
 """
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
@@ -13,7 +13,9 @@ from emberlake import schemas
 from emberlake.functions import addresses, cells, times
 from emberlake.functions.columns import quoted
 
-FIELDS_PRESENT = "fields_present"
+# The fields whose presence decides between rules, and the struct column that holds one flag for each.
+DECIDING_FIELDS = ("alarm_dttm", "address", "point", "latitude", "longitude")
+SOURCE_HAS = "source_has"
 
 
 def rename_columns(rows: DataFrame, names: Mapping[str, str] = schemas.HEADER_FIELDS) -> DataFrame:
@@ -53,9 +55,7 @@ def add_missing_columns(rows: DataFrame, schema: schemas.Schema) -> DataFrame:
 
 
 def _source_has(rows: DataFrame, field: str) -> Column:
-    if FIELDS_PRESENT in rows.columns:
-        return F.array_contains(FIELDS_PRESENT, field)
-    return F.lit(field in rows.columns)
+    return F.col(SOURCE_HAS)[field] if SOURCE_HAS in rows.columns else F.lit(field in rows.columns)
 
 
 def _with_cells(rows: DataFrame, *fields: str) -> DataFrame:

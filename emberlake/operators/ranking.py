@@ -35,6 +35,20 @@ def head_rows(rows: DataFrame, order: Order, count: int) -> DataFrame:
     return rows.orderBy(*order).limit(count)
 
 
+def leading_rows(rows: DataFrame, order: Sequence[str], count: int) -> DataFrame:
+    """``head_rows`` for a count in the thousands and a table of very many partitions. ``order`` must not be null.
+
+    There, the best rows of all tasks together would swamp the one that merges them. So the order alone is
+    first hashed into buckets. The ``count`` lowest bucket minima are different rows, hence nothing beyond
+    them is needed, and that cutoff lets the scan skip the rest of the table.
+    """
+    place = F.struct(*order) if len(order) > 1 else F.col(order[0])
+    bucket = F.pmod(F.xxhash64(place), F.lit(2 * count + 1))
+    buckets = rows.groupBy(bucket).agg(F.min(place).alias("first"), F.max(place).alias("last"))
+    cutoff = head_rows(buckets, ["first"], count).selectExpr(f"IF(count(*) = {count}, max(first), max(last))")
+    return head_rows(rows.where(place <= cutoff.scalar()), order, count)
+
+
 def leaderboard(rows: DataFrame, order: Order, count: int) -> DataFrame:
     """The first ``count`` rows in ``order``, led by their ``position``. Only those rows meet in one task."""
     ranked = head_rows(rows, order, count).coalesce(1).sortWithinPartitions(*order)

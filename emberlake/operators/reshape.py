@@ -13,6 +13,11 @@ def rows_of(records: Iterable[Mapping[str, Column | str | int | None]]) -> Colum
     return F.inline(F.array(*structs))
 
 
+def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Like ``withColumn``, for a costly value. Spark would repeat it in every later filter that refers to it."""
+    return rows.withColumn(name, F.explode(F.array(value)))
+
+
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of several tables with the same column names."""
     return reduce(DataFrame.unionByName, tables)

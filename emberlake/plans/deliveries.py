@@ -21,6 +21,16 @@ def with_arrival(deliveries: DataFrame) -> DataFrame:
     return deliveries.withColumn(ARRIVAL, F.struct(*ARRIVAL_ORDER))
 
 
+def arrived_earlier(old: Column, new: Column) -> Column:
+    """A merge rule under which the first delivery wins, and a row from a full load stays."""
+    return new[ARRIVAL] < old[ARRIVAL]
+
+
+def not_outdated(old: Column, new: Column) -> Column:
+    """A merge rule under which the last delivery wins, also over a row from a full load."""
+    return old[ARRIVAL].isNull() | (new[ARRIVAL] >= old[ARRIVAL])
+
+
 def newest_first() -> list[Column]:
     """The reverse of arrival order."""
     return [F.desc(name) for name in ARRIVAL_ORDER]

@@ -24,6 +24,9 @@ from emberlake.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+# The tables as a refresh writes them.
+REFRESHED = {**WAREHOUSE, STAGING_TABLE: schemas.STAGING, QUARANTINE_TABLE: {**schemas.STAGING, "reason": "string"}}
+
 
 class Retry(NamedTuple):
     """How often and after what pause a failed attempt is repeated. ``on_error`` is told of every failure."""
@@ -72,8 +75,7 @@ def _prepare(spark: SparkSession, source: Source, load_star: bool, limit: int |
         tables = star.build_star(judged)
         star.check_star(tables, staging)
     else:
-        declared = {**WAREHOUSE, QUARANTINE_TABLE: {**schemas.STAGING, "reason": "string"}}
-        tables = {table: empty_table(spark, schema) for table, schema in declared.items()}
+        tables = {table: empty_table(spark, schema) for table, schema in REFRESHED.items()}
     return {**tables, STAGING_TABLE: staging, **extract.findings}
 
 
@@ -91,4 +93,4 @@ def full_refresh(
     prepared = cache(partial(_prepare, warehouse.spark, source, load_star, limit))
     retry.run(lambda: star.publish(warehouse, prepared()))
     log.info("refreshed %s from %s", warehouse.location, source.path)
-    return row_counts(warehouse.read_all([*WAREHOUSE, QUARANTINE_TABLE]))
+    return row_counts({table: warehouse.read(table, schema) for table, schema in REFRESHED.items()})

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from emberlake.operators.cleaning import clean, drop_null_keys, read_identifiers
-from emberlake.operators.ranking import head_rows, keep_first
+from emberlake.operators.ranking import keep_first, leading_rows
 from emberlake.runtime.concurrency import concurrently
 from emberlake.runtime.scratch import scratch_scope
 from emberlake.schemas import KEY, STAGING_TABLE
@@ -30,7 +30,7 @@ def build_staging(extract: DataFrame, order: Sequence[str] = LINE_ORDER, limit:
     ``limit`` stages just the first rows of the file, as a trial. Keyless and repeated rows use it up too.
     """
     if limit is not None:
-        extract = head_rows(extract, order, limit)
+        extract = leading_rows(extract, order, limit)
     return clean(first_rows(extract, order))
 
 
@@ -39,6 +39,6 @@ def load_staging(source: Source, warehouse: Warehouse, limit: int | None = None)
     """Replace the staging table from an extract, and return the number of rows in the extract."""
     extract = open_extract(warehouse.spark, source)
     tables = {STAGING_TABLE: build_staging(extract.rows, extract.order, limit), **extract.findings}
-    _, rows_read = concurrently(warehouse.spark, [partial(warehouse.replace_all, tables), extract.rows.count])
+    _, rows_read = concurrently(warehouse.spark, [partial(warehouse.replace_all, tables), extract.count_records])
     log.info("read %d rows from %s", rows_read, source.path)
     return rows_read

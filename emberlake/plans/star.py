@@ -18,6 +18,7 @@ from emberlake.runtime.scratch import materialize, scratch_scope
 from emberlake.schemas import (
     CALENDAR_TABLE,
     CALL_TYPES,
+    CODE_DIMENSIONS,
     DIMENSIONS,
     FACT_TABLE,
     LOCATIONS,
@@ -46,9 +47,10 @@ def build_facts(staging: DataFrame, tables: Mapping[Dimension, DataFrame], *keep
     named = named.withColumnsRenamed(_FACT_NAMES)
     needed = {*schemas.FACT, *keep, *(dimension.name for dimension in names)}
     facts = named.selectExpr(*(name for name in named.columns if name in needed))
-    for dimension in names:
+    # The locations come last: if they need a shuffle, the other names have shrunk to ids by then.
+    for dimension in (*CODE_DIMENSIONS, LOCATIONS):
         ids = tables[dimension].select(dimension.name, dimension.id)
-        facts = lookup(facts, ids, [dimension.name], keys_as_in=named)
+        facts = lookup(facts, ids, [dimension.name], keys_as_in=named).drop(dimension.name)
     return add_missing_columns(facts, schemas.FACT).selectExpr(*casts(schemas.FACT), *keep)
 
 

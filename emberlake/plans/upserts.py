@@ -56,8 +56,11 @@ def trend_table(warehouse: Warehouse) -> KeyedTable:
 
 
 def upsert_staging(feed: DataFrame, warehouse: Warehouse) -> Merge:
-    """Let each incident's last delivery replace its staging row, and quarantine deliveries without a number."""
-    merge = partial(staging_table(warehouse).merge, deliveries.latest_versions(feed))
+    """Let each incident's last delivery replace its staging row, and quarantine deliveries without a number.
+
+    A row that a later delivery has written stays, so feeds may be merged in any order.
+    """
+    merge = partial(staging_table(warehouse).merge, deliveries.latest_versions(feed), deliveries.not_outdated)
     quarantine = partial(warehouse.replace, KEYLESS_TABLE, deliveries.keyless(feed))
     return concurrently(warehouse.spark, [merge, quarantine])[0]
 
@@ -81,6 +84,14 @@ def upsert_code_dimensions(staging: DataFrame, warehouse: Warehouse) -> dict[str
     return {code.label: largest.get(code.label, 0) for code in additions}
 
 
+@scratch_scope()
+def upsert_calendar(staging: DataFrame, warehouse: Warehouse) -> None:
+    """Append the days that the date dimension lacks."""
+    stored = warehouse.read_or_empty(schemas.CALENDAR_TABLE, schemas.CALENDAR)
+    unseen = dimensions.calendar_dimension(constraints.fitting(staging)).join(stored, "date_key", "left_anti")
+    warehouse.append(schemas.CALENDAR_TABLE, materialize(unseen, "days"))
+
+
 @scratch_scope()
 def upsert_locations(staging: DataFrame, warehouse: Warehouse) -> Merge:
     """Update the attributes of known addresses under their keys, and give new ones keys above all stored ones."""
@@ -119,17 +130,17 @@ def apply_feed(feed: DataFrame, warehouse: Warehouse) -> Merge:
     Only the delivered incidents and their addresses are worked on. Dimensions come before facts, so no
     fact ever points at a missing row, and a run that stopped anywhere is completed by running it again.
     """
-    delivered = materialize(deliveries.latest_versions(feed), "delivered")
+    staging = staging_table(warehouse)
+    delivered = materialize(staging.read_written(upsert_staging(feed, warehouse)), "delivered")
+    addresses = materialize(constraints.fitting(delivered).select("address").distinct(), "addresses")
     concurrently(
         warehouse.spark,
         [
-            partial(staging_table(warehouse).merge, delivered),
-            partial(warehouse.replace, KEYLESS_TABLE, deliveries.keyless(feed)),
+            partial(upsert_calendar, delivered, warehouse),
             partial(upsert_code_dimensions, delivered, warehouse),
+            partial(upsert_locations, lookup(staging.read(), addresses, ["address"], "inner"), warehouse),
         ],
     )
-    addresses = constraints.fitting(delivered).select("address").distinct()
-    upsert_locations(lookup(staging_table(warehouse).read(), addresses, ["address"], "inner"), warehouse)
     tables = stored_dimensions(warehouse, *schemas.STAGED_DIMENSIONS)
     return upsert_facts(delivered, tables, warehouse, MISFIT_DELIVERIES_TABLE)
 

@@ -67,8 +67,9 @@ def is_unreadable(field: str) -> Column:
 
 def unreadable_cells(extract: DataFrame) -> DataFrame:
     """Every cell that the load would silently turn into zero or null, with its line and column."""
-    findings = ({"column_name": field, "raw_value": F.when(is_unreadable(field), F.col(field))} for field in _READERS)
-    return extract.select("line_no", rows_of(findings)).where(F.col("raw_value").isNotNull())
+    faults = extract.select("line_no", *(F.when(is_unreadable(field), F.col(field)).alias(field) for field in _READERS))
+    findings = rows_of({"column_name": field, "raw_value": F.col(field)} for field in _READERS)
+    return faults.select("line_no", findings).where(F.col("raw_value").isNotNull())
 
 
 def dropped_rows(extract: DataFrame) -> DataFrame:

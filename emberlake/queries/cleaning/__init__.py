@@ -40,7 +40,7 @@ def dedup_keep_first(spark: SparkSession, folder: str) -> DataFrame:
 
 def head_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The raw rows that a trial load reads."""
-    return ranking.head_rows(extract(spark, folder), LINE_ORDER, TRIAL_ROWS)
+    return ranking.leading_rows(extract(spark, folder), LINE_ORDER, TRIAL_ROWS)
 
 
 def add_missing_columns(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberlake import schemas
+from emberlake.functions.columns import literal_map
 from emberlake.operators.constraints import fitting
 from emberlake.operators.joins import lookup
 from emberlake.plans import deliveries, dimensions, refresh, star, upserts
@@ -105,8 +106,7 @@ def code_dimensions_upsert(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = new_warehouse(spark)
     warehouse.replace_all({code.table: datasets.read_dimension(spark, folder, code) for code in CODE_DIMENSIONS})
     largest = upserts.upsert_code_dimensions(staged(spark, folder), warehouse)
-    largest_before = F.map_from_arrays(F.lit(list(largest)), F.lit(list(largest.values())))[F.col("dimension")]
-    return upserts.stored_codes(warehouse).withColumn("is_new", F.col("id") > largest_before)
+    return upserts.stored_codes(warehouse).withColumn("is_new", F.col("id") > literal_map(largest)[F.col("dimension")])
 
 
 def location_dimension_upsert(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from emberlake import schemas
-from emberlake.operators.cleaning import FIELDS_PRESENT
+from emberlake.functions.columns import literal_map, quoted
+from emberlake.operators.cleaning import DECIDING_FIELDS, SOURCE_HAS
 from emberlake.operators.joins import lookup
+from emberlake.operators.reshape import with_column_once
 from emberlake.runtime.scratch import materialize
 
 PART = ("file_name", "part")
@@ -23,20 +25,26 @@ LINE_ORDER = (*PART, "split_start", "line_no")
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
+# A field is free of quotes, or wholly quoted with inner quotes doubled.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
-_WELL_FORMED = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+
+
+def is_well_formed(line: Column, max_fields: Column) -> Column:
+    """Whether the line consists of proper fields, and of no more than ``max_fields``."""
+    pattern = F.concat(F.lit(rf"\A(?:{_FIELD},){{0,"), max_fields.cast("string"), F.lit(r"}+\z"))
+    # Unlike rlike, regexp_instr keeps the compiled pattern for as long as it does not change.
+    return F.regexp_instr(F.concat(line, F.lit(",")), pattern) > 0
 
 
 def split_fields(line: Column) -> Column:
-    """The fields of a line, or null unless each is free of quotes or wholly quoted with inner quotes doubled."""
+    """The fields of a well-formed line, without their quotes."""
 
     def unquoted(field: Column) -> Column:
         inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
         return F.when(field.startswith('"'), inner).otherwise(field)
 
     as_written = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
-    plain = F.when(~line.contains('"'), F.split(line, ","))
-    return plain.when(line.rlike(_WELL_FORMED), F.transform(as_written, unquoted))
+    return F.when(line.contains('"'), F.transform(as_written, unquoted)).otherwise(F.split(line, ","))
 
 
 def _unescaped(name: Column) -> Column:
@@ -63,42 +71,42 @@ def number_lines(text: DataFrame) -> DataFrame:
 
 
 def read_headers(lines: DataFrame) -> DataFrame:
-    """Per file, where its header stands and its ``names``; an empty or malformed header has none."""
-    place = F.struct("split_start", "line_no")
-    first = F.min(F.struct(place.alias("place"), "text")).alias("first")
+    """Per file, the line number of its header and its ``names``; an empty or malformed header has none."""
+    first = F.min(F.struct("line_no", "text")).alias("first")
     headers = lines.where(F.col("split_start") == 0).groupBy(*PART).agg(first)
-    text = F.nullif(F.regexp_replace("first.text", rf"\A{BYTE_ORDER_MARK}", ""), F.lit(""))
-    names = F.coalesce(split_fields(F.col("text")), F.array().cast("array<string>"))
-    return headers.withColumn("text", text).select(*PART, F.col("first.place").alias("header_at"), names.alias("names"))
+    text = F.regexp_replace("first.text", rf"\A{BYTE_ORDER_MARK}", "")
+    names = F.when((text != "") & is_well_formed(text, F.length(text) + 1), split_fields(text)).otherwise(F.array())
+    return headers.select(*PART, F.col("first.line_no").alias("header_line_no"), names.alias("names"))
 
 
 def bind_headers(headers: DataFrame, header_fields: Mapping[str, str] = schemas.HEADER_FIELDS) -> DataFrame:
-    """Add each file's ``places`` (field -> index of its first header), the fields present, and ``accepted``."""
-    fields = F.transform("names", lambda name: _as_map(header_fields)[name])
-    wanted = dict.fromkeys(header_fields.values())
-    places = F.expr(f"struct({', '.join(f'int(array_position(fields, {f!r})) - 1 AS `{f}`' for f in wanted)})")
+    """Add each file's ``places`` (field -> index of its first header, or -1), ``absent_fields`` and ``accepted``."""
+    fields = F.transform("names", lambda name: literal_map(header_fields)[name])
+    wanted = dict.fromkeys([*schemas.HEADER_FIELDS.values(), *header_fields.values()])
+    places = ", ".join(f"int(array_position(fields, {field!r})) - 1 AS {quoted(field)}" for field in wanted)
     return headers.withColumn("fields", fields).select(
         *headers.columns,
-        places.alias("places"),
-        F.array_compact("fields").alias(FIELDS_PRESENT),
-        (places[schemas.KEY] >= 0).alias("accepted"),
+        F.expr(f"struct({places}) AS places"),
+        F.array_except(F.lit(list(schemas.LOAD_FIELDS)), "fields").alias("absent_fields"),
+        (F.array_position("fields", schemas.KEY) > 0).alias("accepted"),
     )
 
 
-def _as_map(pairs: Mapping[str, str]) -> Column:
-    return F.map_from_arrays(F.lit(list(pairs)), F.lit(list(pairs.values())))
+def below_headers(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """The non-empty lines below the given headers, each with its header's columns."""
+    joined = lookup(lines.where(F.col("text") != "").drop("file_name"), headers, ["part"], "inner")
+    return joined.where("split_start != 0 OR line_no != header_line_no")
 
 
 def data_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """The non-empty lines below each header, with its columns, their ``fields`` and whether they are ``malformed``."""
-    joined = lookup(lines.where(F.col("text") != "").drop("file_name"), headers, ["part"], "inner")
-    below_header = joined.where(F.struct("split_start", "line_no") != F.col("header_at"))
-    split = below_header.withColumn("fields", split_fields(F.col("text")))
-    return split.withColumn("malformed", F.col("fields").isNull() | (F.size("fields") > F.size("names")))
+    """The lines ``below_headers``, and whether they are ``malformed``: wrongly quoted, or longer than the header."""
+    malformed = ~is_well_formed(F.col("text"), F.size("names"))
+    return with_column_once(below_headers(lines, headers), "malformed", malformed)
 
 
-def bind_cells(data: DataFrame, *keep: Column | str) -> DataFrame:
+def bind_cells(data: DataFrame, *keep: str) -> DataFrame:
     """Data lines as one text column per extract field. Malformed lines and short lines give null cells."""
-    usable = data.withColumn("fields", F.when(~F.col("malformed"), F.col("fields")))
-    bound = (F.expr(f"get(fields, places.`{name}`) AS `{name}`") for name in data.schema["places"].dataType.names)
-    return usable.select(*bound, FIELDS_PRESENT, *keep)
+    split = with_column_once(data, "fields", F.when(~F.col("malformed"), split_fields(F.col("text"))))
+    bound = (f"get(fields, places.{name}) AS {name}" for name in map(quoted, data.schema["places"].dataType.names))
+    present = ", ".join(f"places.{field} >= 0 AS {field}" for field in DECIDING_FIELDS)
+    return split.selectExpr(*bound, f"struct({present}) AS {SOURCE_HAS}", *keep)

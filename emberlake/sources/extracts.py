@@ -1,14 +1,15 @@
 """Opening a raw extract, whatever form it comes in."""
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberlake import schemas
-from emberlake.operators.cleaning import FIELDS_PRESENT, rename_columns, require_columns
+from emberlake.functions.columns import column
+from emberlake.operators.cleaning import rename_columns, require_columns
 from emberlake.runtime.scratch import materialize
 from emberlake.sources import csv_lines, csv_table
 
@@ -27,6 +28,7 @@ class Extract(NamedTuple):
     rows: DataFrame
     order: Sequence[str]
     findings: Mapping[str, DataFrame]
+    count_records: Callable[[], int]
 
 
 class Source(NamedTuple):
@@ -52,7 +54,7 @@ def open_extract(spark: SparkSession, source: Source) -> Extract:
         return _open_exports(spark, source)
     if source.format == "multiline-csv":
         rows, order = csv_table.read_csv(spark, source.path, multiline=True), (csv_table.FILE_ORDER,)
-        rows = rows.select(*(f"`{name}`" for name in rows.columns if name in (*source.headers, *order)))
+        rows = rows.select(*(column(name) for name in rows.columns if name in (*source.headers, *order)))
     elif source.format == "parquet":
         rows, order = spark.read.parquet(source.path), LINE_ORDER
     else:
@@ -61,26 +63,21 @@ def open_extract(spark: SparkSession, source: Source) -> Extract:
     absent = [field for field in schemas.LOAD_FIELDS if field not in rows.columns]
     if absent:
         log.warning("the extract lacks %s; they load as missing", ", ".join(absent))
-    return Extract(rows, order, {})
+    return Extract(rows, order, {}, rows.count)
 
 
 def _open_exports(spark: SparkSession, source: Source) -> Extract:
     lines = csv_lines.number_lines(csv_lines.scan_text(spark.read, source.path))
     headers = materialize(csv_lines.bind_headers(csv_lines.read_headers(lines), source.headers), "headers")
-    report = headers.select(
-        "file_name",
-        F.when(F.col("accepted"), "loaded").otherwise("rejected").alias("status"),
-        F.array_except(F.lit(list(schemas.LOAD_FIELDS)), FIELDS_PRESENT).alias("absent_fields"),
-    ).distinct()
+    report = headers.selectExpr("file_name", "IF(accepted, 'loaded', 'rejected') AS status", "absent_fields").distinct()
     _review_files(report, source)
 
-    # Splitting is the costly step, so its result is stored for the load and the quarantine to share.
-    malformed_text = F.when(F.col("malformed"), F.col("text")).alias("malformed_text")
-    data = csv_lines.data_lines(lines, headers.where("accepted"))
-    bound = materialize(csv_lines.bind_cells(data, *csv_lines.LINE_ORDER, malformed_text), "cells")
-    malformed = bound.where("malformed_text IS NOT NULL").selectExpr("file_name", "malformed_text AS line_text")
-    rows = bound.where("malformed_text IS NULL").drop("malformed_text")
-    return Extract(rows, csv_lines.LINE_ORDER, {FILE_REPORT_TABLE: report, MALFORMED_TABLE: malformed})
+    accepted = headers.where("accepted")
+    data = csv_lines.data_lines(lines, accepted)
+    rows = csv_lines.bind_cells(data.where("NOT malformed"), *csv_lines.LINE_ORDER)
+    malformed = data.where("malformed").selectExpr("file_name", "text AS line_text")
+    findings = {FILE_REPORT_TABLE: report, MALFORMED_TABLE: malformed}
+    return Extract(rows, csv_lines.LINE_ORDER, findings, csv_lines.below_headers(lines, accepted).count)
 
 
 def _review_files(report: DataFrame, source: Source) -> None:

@@ -36,6 +36,7 @@ class Merge(NamedTuple):
     """A finished merge and the buckets that it rewrote."""
 
     id: str
+    bucket_column: str
     buckets: list[int]
 
 
@@ -74,10 +75,10 @@ class KeyedTable:
         bucket = self._bucket_column() or self._lay_out(updates)
         updates = self._bucketed(updates, bucket)
         touched = sorted(number for (number,) in updates.select(bucket).distinct().collect())
-        merge = Merge(merge_id or uuid4().hex, touched)
+        merge = Merge(merge_id or uuid4().hex, bucket, touched)
 
         key, row = F.struct(bucket, *self.key).alias("key"), F.expr(f"struct({', '.join(self.schema)})")
-        stored = self._stored(bucket).where(F.col(bucket).isin(touched)).select(key, row.alias("old"), *_AUDIT)
+        stored = self._rewritten(merge).select(key, row.alias("old"), *_AUDIT)
         old, new = F.col("old"), F.col("new")
         updated = new.isNotNull() & ~F.col("_merge_id").eqNullSafe(merge.id) & update_if(old, new)
         merged = stored.join(updates.select(key, row.alias("new")), "key", "full").select(
@@ -100,11 +101,16 @@ class KeyedTable:
         stored = self._stored(self._bucket_column())
         return stored.withColumn("change", change).selectExpr(*self._visible_columns(), "change")
 
+    def read_written(self, merge: Merge) -> DataFrame:
+        """The rows that the latest ``merge`` inserted or updated. Only its buckets are read."""
+        return self._rewritten(merge).where(F.col("_merge_id") == merge.id).selectExpr(*self._visible_columns())
+
     def read_buckets(self, merge: Merge) -> DataFrame:
         """All rows of the buckets that ``merge`` rewrote, each with its ``bucket``."""
-        bucket = self._bucket_column()
-        stored = self._stored(bucket).where(F.col(bucket).isin(merge.buckets))
-        return stored.selectExpr(*self._visible_columns(), f"{bucket} AS bucket")
+        return self._rewritten(merge).selectExpr(*self._visible_columns(), f"{merge.bucket_column} AS bucket")
+
+    def _rewritten(self, merge: Merge) -> DataFrame:
+        return self._stored(merge.bucket_column).where(F.col(merge.bucket_column).isin(merge.buckets))
 
     def _visible_columns(self) -> list[str]:
         return [name for name in self.schema if not name.startswith("_")]

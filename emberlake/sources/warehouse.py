@@ -91,7 +91,10 @@ class Warehouse:
             self.spark.catalog.recoverPartitions(self._catalog_name(table))
 
     def append(self, table: str, rows: DataFrame) -> None:
-        """Add rows to an existing, unpartitioned table."""
+        """Add rows to an unpartitioned table, which is created if it is not there."""
+        if not self.exists(table):
+            self.replace(table, rows)
+            return
         rows.write.mode("append").parquet(self.path(table))
         if self._is_registered(table):
             self.spark.catalog.refreshTable(self._catalog_name(table))

@@ -37,7 +37,7 @@ def ingest_exports(text: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     def ingest(batch: DataFrame, batch_id: int) -> None:
         lines = csv_lines.number_lines(batch)
         headers = materialize(csv_lines.bind_headers(csv_lines.read_headers(lines)), "headers")
-        malformed_text = F.expr("IF(accepted AND malformed, text, NULL) AS line_text")
+        malformed_text = "IF(accepted AND malformed, text, NULL) AS line_text"
         raw = csv_lines.bind_cells(csv_lines.data_lines(lines, headers), "file_name", "accepted", malformed_text)
         rows = materialize(clean(raw, "file_name", "accepted", "line_text"), "landed")
 

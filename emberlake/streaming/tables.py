@@ -6,7 +6,7 @@ is therefore the same in whichever batches, order and number of copies the deliv
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -16,7 +16,7 @@ from emberlake.operators import constraints
 from emberlake.operators.cleaning import clean
 from emberlake.operators.ranking import keep_first
 from emberlake.plans import deliveries, upserts
-from emberlake.plans.deliveries import ARRIVAL, ARRIVAL_SCHEMA, with_arrival
+from emberlake.plans.deliveries import ARRIVAL, ARRIVAL_SCHEMA, arrived_earlier, not_outdated, with_arrival
 from emberlake.plans.star import build_facts, stored_dimensions
 from emberlake.runtime.concurrency import concurrently
 from emberlake.runtime.scratch import materialize, scratch_scope
@@ -32,19 +32,11 @@ _SUBTOTALS_TABLE = "live_trend_subtotals"
 _SUBTOTALS = {"month": "timestamp_ntz", "incidents": "bigint", "loss": "double", "units": "double"}
 
 
-def _arrived_earlier(old: Column, new: Column) -> Column:
-    return new[ARRIVAL] < old[ARRIVAL]
-
-
-def _arrived_later(old: Column, new: Column) -> Column:
-    return old[ARRIVAL].isNull() | (new[ARRIVAL] > old[ARRIVAL])
-
-
 def stage_first_versions(feed: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Fill staging under the load's rule: an incident's first record wins, and a row from a full load stays."""
 
     def merge(batch: DataFrame, _: int) -> None:
-        upserts.staging_table(warehouse).merge(deliveries.earliest_versions(batch), _arrived_earlier)
+        upserts.staging_table(warehouse).merge(deliveries.earliest_versions(batch), arrived_earlier)
 
     return each_batch(feed.select(*ARRIVAL_ORDER, *schemas.LOAD_FIELDS), warehouse, "first_versions", merge)
 
@@ -73,7 +65,7 @@ def upsert_facts(feed: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
         concurrently(
             warehouse.spark,
             [
-                partial(upserts.fact_table(warehouse).merge, facts, _arrived_later, upserts.keep_call_type),
+                partial(upserts.fact_table(warehouse).merge, facts, not_outdated, upserts.keep_call_type),
                 partial(refused_deliveries(warehouse).merge, batch.where("reason IS NOT NULL").distinct()),
             ],
         )
@@ -93,7 +85,7 @@ def maintain_trend(feed: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     incidents = KeyedTable(warehouse, "live_trend_incidents", {**schema, **ARRIVAL_SCHEMA}, [KEY], serial_run(KEY))
 
     def update(batch: DataFrame, _: int) -> None:
-        merge = incidents.merge(with_arrival(keep_first(batch, [KEY], deliveries.newest_first())), _arrived_later)
+        merge = incidents.merge(with_arrival(keep_first(batch, [KEY], deliveries.newest_first())), not_outdated)
         months = incidents.read_buckets(merge).groupBy("bucket", "month")
         subtotals = months.agg(F.count("*"), F.sum("property_loss"), F.sum("number_units_responding"))
         warehouse.replace_partitions(_SUBTOTALS_TABLE, subtotals.toDF("bucket", *_SUBTOTALS).repartition("bucket"), ["bucket"])

@@ -18,6 +18,12 @@ def duckdb_over(folder) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def fetch(folder, statement: str) -> list[tuple]:
+    """The rows that a statement gives on the dataset."""
+    with duckdb_over(folder) as connection:
+        return connection.sql(statement).fetchall()
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [value for value in row if isinstance(value, float)]
