@@ -3,10 +3,11 @@
 1. Rules remove what never tells places apart: case, accents, spacing, punctuation, appended notes, spelled-out
    street types and the order of crossing streets. Addresses with the same remainder, their *form*, are one place.
 2. Forms that are one slip apart (a letter dropped, added, changed or swapped) become equal when one
-   character is deleted from either or both. They meet on those deletions, so no two forms are ever compared
-   unless they are that close, and each is compared only with the busiest form it meets there.
+   character is deleted from either or both. They meet on those deletions, where the busiest of them is taken
+   for the intended spelling. The work therefore grows with the number of forms, not of their pairs.
 3. Coordinates and house numbers decide whether a close form is a misspelling or a neighbour.
-4. Chains of accepted matches are followed to their end.
+4. Each form follows only its best match, so a misspelling cannot join two real places. Chains are followed
+   to their end.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -43,6 +44,7 @@ MIN_FORM_LENGTH = 6
 
 _NOTES = r"(?s)\s-\s.*+|\([^()]*+\)"
 _AREA_DEGREES = 0.01
+_DOOR_DEGREES = 0.00002
 
 
 def _words(address: Column) -> Column:
@@ -68,6 +70,10 @@ def _with_form(spellings: DataFrame) -> DataFrame:
     )
 
 
+def _incidents(counts: str) -> Column:
+    return F.sum(counts).alias("incidents")
+
+
 def _best_position() -> Column:
     """An aggregate over ``position`` structs: the one that the most incidents share."""
     return F.max("position").alias("position")
@@ -78,26 +84,34 @@ def _spellings(staging: DataFrame) -> DataFrame:
     points = with_address(staging).groupBy("address", point).count()
     position = F.when(F.col("point").isNotNull(), F.struct("count", "point.latitude", "point.longitude"))
     counted = points.withColumn("position", position).groupBy("address")
-    return _with_form(counted.agg(F.sum("count").alias("incidents"), _best_position()))
+    return _with_form(counted.agg(_incidents("count"), _best_position()))
+
+
+def _map_cell(degrees: float) -> Column:
+    return F.struct(*(F.floor(F.col(f"position.{axis}") / degrees) for axis in ("latitude", "longitude")))
 
 
 def _meetings(spellings: DataFrame) -> DataFrame:
     """Each form, as a ``candidate``, at every ``meeting`` point that it shares with another.
 
-    A meeting point is a deletion together with either the house numbers or the neighbourhood on the map.
-    The first finds spellings without coordinates, the second those with a busier namesake across town.
+    A meeting point is a deletion in one of three contexts. The house numbers alone find spellings without
+    coordinates; with the area, those that have a busier namesake across town. The very spot finds a slip in
+    the number itself.
     """
     long_enough = spellings.where(F.length("as_written") >= MIN_FORM_LENGTH)
-    forms = long_enough.groupBy("form", "as_written", "numbers").agg(F.sum("incidents").alias("incidents"), _best_position())
-    area = (F.floor(F.col(f"position.{axis}") / _AREA_DEGREES) for axis in ("latitude", "longitude"))
-    visits = (
-        forms.withColumn("context", F.explode(F.array(F.xxhash64("numbers"), F.xxhash64(*area))))
-        .selectExpr("*", "explode(sequence(0, length(as_written))) AS cut")
-        .selectExpr(
-            "struct(incidents, form, numbers, position) AS candidate",
-            "xxhash64(context, concat(left(as_written, cut), substr(as_written, cut + 2))) AS meeting",
-        )
+    forms = long_enough.groupBy("form", "as_written", "numbers").agg(_incidents("incidents"), _best_position())
+    cuts = forms.selectExpr("*", "explode(sequence(0, length(as_written))) AS cut").selectExpr(
+        "*", "xxhash64(concat(left(as_written, cut), substr(as_written, cut + 2))) AS deletion"
+    )
+    placed = F.col("position").isNotNull()
+    spares_letters = F.expr("substr(as_written, cut + 1, 1) <= '9'")
+    meetings = F.array(
+        F.xxhash64("deletion", "numbers"),
+        F.when(placed, F.xxhash64("deletion", "numbers", _map_cell(_AREA_DEGREES))),
+        F.when(placed & spares_letters, F.xxhash64("deletion", _map_cell(_DOOR_DEGREES))),
     )
+    candidate = F.struct("incidents", "form", "numbers", "position").alias("candidate")
+    visits = cuts.select(candidate, F.explode(meetings).alias("meeting")).where("meeting IS NOT NULL")
     # Nearly all meeting points have one visitor. They are ruled out on two numbers per row.
     form_hash = F.xxhash64("candidate.form")
     shared = visits.groupBy("meeting").agg((F.min(form_hash) != F.max(form_hash)).alias("shared")).where("shared")
@@ -105,14 +119,16 @@ def _meetings(spellings: DataFrame) -> DataFrame:
 
 
 def _slips(spellings: DataFrame) -> DataFrame:
-    """Pairs of forms that name one place although they differ by a slip."""
+    """Each misspelt form with the one it stands for: the busiest match, and one with its house numbers if any."""
     meetings = _meetings(spellings)
     pairs = lookup(meetings, meetings.groupBy("meeting").agg(F.max("candidate").alias("leader")), ["meeting"])
     ends = (F.col(f"{end}.position.{axis}") for end in ("candidate", "leader") for axis in ("latitude", "longitude"))
     distance = geo.distance_m(*ends)
     same_numbers = F.col("candidate.numbers") == F.col("leader.numbers")
     agrees = F.when(same_numbers, F.coalesce(distance <= SAME_PLACE_M, F.lit(True))).otherwise(distance <= SAME_DOOR_M)
-    return pairs.where(agrees).selectExpr("candidate.form", "leader.form AS leading_form").distinct()
+    matches = pairs.where(agrees & (F.col("candidate.form") != F.col("leader.form")))
+    best = F.max(F.struct(same_numbers, "leader.incidents", "leader.form"))["form"]
+    return matches.groupBy("candidate.form").agg(best.alias("leading_form"))
 
 
 def resolve_places(staging: DataFrame) -> DataFrame:

@@ -7,8 +7,7 @@ written as SQL text, which reaches the JVM in one call instead of one per operat
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from emberlake.functions.columns import quoted
-from emberlake.schemas import NULL_TOKENS
+from emberlake.schemas import NULL_TOKENS, quoted
 
 # Spark's own casts also accept "15f", "inf" or "2023", so a pattern decides first what a cell is.
 # Possessive quantifiers keep matching linear on pasted notes of any length.

@@ -5,12 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from emberlake.schemas import Schema
-
-
-def quoted(name: str) -> str:
-    """``name`` as an identifier, safe with dots, spaces and backticks."""
-    return "`" + name.replace("`", "``") + "`"
+from emberlake.schemas import Schema, quoted
 
 
 def column(name: str) -> Column:

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from emberlake import schemas
 from emberlake.functions import addresses, cells, times
-from emberlake.functions.columns import quoted
 
 # The fields whose presence decides between rules, and the struct column that holds one flag for each.
 DECIDING_FIELDS = ("alarm_dttm", "address", "point", "latitude", "longitude")
@@ -45,7 +44,7 @@ def read_identifiers(rows: DataFrame, *names: str) -> DataFrame:
 
 def drop_null_keys(rows: DataFrame, *keys: str) -> DataFrame:
     """Keep the rows that have every key."""
-    return require_columns(rows, keys).dropna(subset=[quoted(key) for key in keys])
+    return require_columns(rows, keys).dropna(subset=[schemas.quoted(key) for key in keys])
 
 
 def add_missing_columns(rows: DataFrame, schema: schemas.Schema) -> DataFrame:

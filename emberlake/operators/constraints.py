@@ -8,9 +8,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emberlake.functions.columns import column, quoted
+from emberlake.functions.columns import column
 from emberlake.operators.reshape import rows_of, union_all
-from emberlake.schemas import DECLARED_TYPES, Schema
+from emberlake.schemas import DECLARED_TYPES, Schema, quoted
 
 
 class ConstraintError(Exception):

@@ -8,10 +8,13 @@ from operator import and_, eq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from emberlake.functions.columns import literal_map
 from emberlake.runtime.session import fits_broadcast, shuffle_partitions
 
 # Keys below this share of the rows are left to adaptive execution, so at most 1,000 are ever salted.
 MIN_HOT_SHARE = 0.001
+# Pieces go to tasks by hash, which comes out even only if each task gets a good many.
+PIECES_PER_TASK = 16
 
 
 def lookup(
@@ -29,27 +32,32 @@ def lookup(
     those keys takes a pass; if ``rows`` is costly, ``keys_as_in`` names a cheaper table with the same keys.
     With ``match_nulls``, a null key finds the table's null key, as in a grouping.
     """
+    if any(rows.schema[key].dataType.simpleString() != table.schema[key].dataType.simpleString() for key in on):
+        raise TypeError(f"{', '.join(on)} must have the same type on both sides, or equal keys would hash apart")
     if fits_broadcast(table):
         return _join(rows, F.broadcast(table), on, how, match_nulls)
-    hot_hashes, pieces = _hot_keys(rows if keys_as_in is None else keys_as_in, on)
-    if not hot_hashes:
+    hot = _hot_keys(rows if keys_as_in is None else keys_as_in, on)
+    if not hot:
         return _join(rows, table, on, how, match_nulls)
-    is_hot = F.xxhash64(*on).isin(hot_hashes)
-    spread = rows.withColumn("_salt", F.when(is_hot, F.pmod(F.hash("*"), F.lit(pieces))).otherwise(0))
+    key_hash = F.xxhash64(*on)
+    is_hot, pieces = key_hash.isin(*hot), literal_map(hot)[key_hash]
+    # The partition number parts identical rows. Unlike a random salt, it is the same when a task is run again.
+    salt = F.pmod(F.hash(F.spark_partition_id(), "*"), pieces)
+    spread = rows.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, pieces - 1).otherwise(0))))
     return _join(spread, copied, [*on, "_salt"], how, match_nulls).drop("_salt")
 
 
-def _hot_keys(rows: DataFrame, on: Sequence[str]) -> tuple[list[int], int]:
-    """Hashes of the keys that would fill over a quarter of a task, and into how many pieces to cut them.
+def _hot_keys(rows: DataFrame, on: Sequence[str]) -> dict[int, int]:
+    """The hash of each key that would fill over a quarter of a task, and into how many pieces to cut it.
 
     One pass with a frequent-items sketch of fixed size; a key it misses costs time, never rows.
     """
-    share = max(MIN_HOT_SHARE, 1 / (4 * shuffle_partitions(rows.sparkSession)))
+    tasks = shuffle_partitions(rows.sparkSession)
+    share = max(MIN_HOT_SHARE, 1 / (4 * tasks))
     sketch = F.call_function("approx_top_k", F.xxhash64(*on), F.lit(ceil(1 / share)), F.lit(ceil(10 / share)))
     total, frequent = rows.agg(F.count("*"), sketch).first()
-    hot = {key_hash: count for key_hash, count in frequent if count > share * total}
-    return list(hot), ceil(4 * shuffle_partitions(rows.sparkSession) * max(hot.values(), default=0) / max(total, 1))
+    return {key: ceil(PIECES_PER_TASK * tasks * count / total) for key, count in frequent if count > share * total}
 
 
 def _join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, match_nulls: bool) -> DataFrame:

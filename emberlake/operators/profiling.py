@@ -5,9 +5,9 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emberlake.functions.columns import column, quoted
 from emberlake.functions.measures import formatted, percent
 from emberlake.operators.reshape import union_all
+from emberlake.schemas import quoted
 
 # 2**14 registers: a standard error under 1%, in 16 KB per sketch.
 SKETCH_BITS = 14

@@ -9,9 +9,14 @@ from typing import NamedTuple
 Schema = Mapping[str, str]
 
 
+def quoted(name: str) -> str:
+    """``name`` as a SQL identifier, safe with dots, spaces and backticks."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def ddl(schema: Schema) -> str:
     """The schema in the text form that Spark's readers and ``createDataFrame`` take."""
-    return ", ".join(f"`{name}` {data_type}" for name, data_type in schema.items())
+    return ", ".join(f"{quoted(name)} {data_type}" for name, data_type in schema.items())
 
 
 def field_name(header: str) -> str:

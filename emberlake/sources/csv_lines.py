@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from emberlake import schemas
-from emberlake.functions.columns import literal_map, quoted
+from emberlake.functions.columns import literal_map
 from emberlake.operators.cleaning import DECIDING_FIELDS, SOURCE_HAS
 from emberlake.operators.joins import lookup
 from emberlake.operators.reshape import with_column_once
 from emberlake.runtime.scratch import materialize
+from emberlake.schemas import quoted
 
 PART = ("file_name", "part")
 LINE_ORDER = (*PART, "split_start", "line_no")

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from emberlake import schemas
-from emberlake.functions.columns import quoted
-from emberlake.schemas import Dimension, Schema
+from emberlake.schemas import Dimension, Schema, quoted
 
 EXTRACT = "incident_extract"
 EXTRACT_LINES = "extract_lines"

@@ -6,10 +6,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emberlake.functions.columns import quoted
 from emberlake.runtime import files
 from emberlake.runtime.concurrency import concurrently
-from emberlake.schemas import Schema, ddl
+from emberlake.schemas import Schema, ddl, quoted
 from emberlake.sources.datasets import empty_table
 
 

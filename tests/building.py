@@ -52,6 +52,12 @@ def extract(spark: SparkSession, rows) -> DataFrame:
     return table(spark, datasets.SCHEMAS[datasets.EXTRACT], extract_rows(rows))
 
 
+def feed(spark: SparkSession, rows) -> DataFrame:
+    """Deliveries of the same moment, in arrival order unless they bring their own id."""
+    numbered = enumerate(rows, start=1)
+    return table(spark, schemas.FEED, ({"delivery_id": n, "delivered_at": NOON, **row} for n, row in numbered))
+
+
 def write_parquet(path: Path, schema: schemas.Schema, rows) -> str:
     path.parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(_arrow(schema, rows), path)
@@ -69,6 +75,11 @@ def records(rows: DataFrame) -> list[dict]:
     return rows.toArrow().to_pylist()
 
 
+def contents(rows: DataFrame) -> list[dict]:
+    """The rows in an order that does not depend on how they are stored."""
+    return sorted(records(rows), key=repr)
+
+
 def mapping(rows: DataFrame, key: str, *values: str) -> dict:
     """``{key: value}``, or ``{key: (values)}`` for several. Fails if a key occurs twice."""
     found = records(rows)
