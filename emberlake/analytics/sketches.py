@@ -9,13 +9,15 @@ from emberlake.functions.columns import literal_map
 from emberlake.functions.measures import SEVERITY_LEVELS, severity_level
 from emberlake.operators.profiling import SKETCH_BITS
 from emberlake.operators.ranking import top_per_group
+from emberlake.operators.reshape import rows_of
+from emberlake.operators.sketching import frequent_items, partial_sketches
 from emberlake.schemas import KEY
 
 ADDRESS_SUMMARY_TABLE = "address_summaries"
 
 LOSS_PERCENTILES = (50, 90, 99)
-# The rank of an estimated percentile is off by at most one part in this many.
-PERCENTILE_ACCURACY = 5_000
+# With a KLL sketch of this size, the rank of a percentile is off by under 0.025% of the rows in 99 of 100 cases.
+QUANTILE_SKETCH_SIZE = 12_000
 
 FREQUENT_SHARE = 0.005
 SAMPLE_PER_LEVEL = 500
@@ -23,11 +25,16 @@ SAMPLE_PER_LEVEL = 500
 
 def loss_quantiles(staging: DataFrame) -> DataFrame:
     """Estimated median and tail losses, overall and per battalion."""
-    fractions = [percentile / 100 for percentile in LOSS_PERCENTILES]
-    losses = F.percentile_approx("property_loss", fractions, PERCENTILE_ACCURACY).alias("losses")
-    groups = in_both_scopes(staging).groupBy(*SCOPE).agg(F.count("*").alias("incidents"), losses)
-    listed = groups.select(*SCOPE, "incidents", F.posexplode("losses").alias("place", "loss"))
-    return listed.select(*SCOPE, F.lit(list(LOSS_PERCENTILES))[F.col("place")].alias("percentile"), "incidents", "loss")
+    merged = [F.sum("incidents").alias("incidents"), F.kll_merge_agg_double("losses").alias("losses")]
+    sketch = F.kll_sketch_agg_double("property_loss", QUANTILE_SKETCH_SIZE).alias("losses")
+    partials = partial_sketches(staging, ["battalion"], F.count("*").alias("incidents"), sketch)
+    battalions = partials.groupBy("battalion").agg(*merged)
+    groups = in_both_scopes(battalions).groupBy(*SCOPE).agg(*merged)
+    quantiles = rows_of(
+        {"percentile": percentile, "loss": F.kll_sketch_get_quantile_double("losses", F.lit(percentile / 100))}
+        for percentile in LOSS_PERCENTILES
+    )
+    return groups.select("*", quantiles).select(*SCOPE, "percentile", "incidents", "loss")
 
 
 def frequent_addresses(extract: DataFrame, share: float = FREQUENT_SHARE) -> DataFrame:
@@ -36,11 +43,8 @@ def frequent_addresses(extract: DataFrame, share: float = FREQUENT_SHARE) -> Dat
     The sketch is sized to miscount by under a tenth of ``share``. Reporting from nine tenths of it
     therefore finds every address that reaches the share, and none below eight tenths.
     """
-    threshold = 0.9 * share
-    sketch = F.call_function("approx_top_k", F.col("address"), F.lit(round(2 / share)), F.lit(round(50 / share)))
-    known = extract.select(cells.value("address").alias("address")).dropna()
-    frequent = known.agg(F.count("*").alias("rows"), sketch.alias("top")).select("rows", F.inline("top"))
-    return frequent.where(F.col("count") >= threshold * F.col("rows")).selectExpr("item AS address", "count AS row_estimate")
+    frequent = frequent_items(extract, cells.value("address"), 0.9 * share, error=0.1 * share)
+    return frequent.selectExpr("item AS address", "count AS row_estimate")
 
 
 def address_summaries(staging: DataFrame) -> DataFrame:

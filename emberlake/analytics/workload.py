@@ -1,12 +1,17 @@
 """Demand over time, by battalion, neighborhood and station.
 
-Every window here runs over counts per day or month, so the calendar bounds its size, not the incidents.
+Every plain window here runs over counts per day or month, so the calendar bounds its size, not the incidents.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from emberlake.operators.ordered import OrderedGroups, sum_before
+from emberlake.operators.reshape import rows_of
+
 HOURS_PER_WEEK = 168
+# Records have no end time, so every call is taken to keep its crew busy for this long.
+BUSY_MINUTES = 30
 
 BASELINE_DAYS = 28
 MIN_BASELINE = 2
@@ -73,6 +78,33 @@ def station_rolling_load(staging: DataFrame) -> DataFrame:
     return days.select("station_area", "day", "incidents", *spans)
 
 
+def station_call_overlap(staging: DataFrame, busy_minutes: int = BUSY_MINUTES) -> DataFrame:
+    """Per station, how many calls came while another was open, and the most that were open at once.
+
+    A high share means that neighbouring stations often have to step in. Calls are not compared in pairs:
+    each adds one to a running total when it starts, and takes it back when it ends.
+    """
+    start = F.col("incident_datetime")
+    end = start + F.make_dt_interval(mins=F.lit(busy_minutes))
+    changes = rows_of([{"at": start, "calls": 1, "change": 1}, {"at": end, "calls": 0, "change": -1}])
+    moments = (
+        _timed(staging, "station_area")
+        .select("station_area", changes)
+        .groupBy("station_area", "at")
+        .agg(F.sum("calls").alias("calls"), F.sum("change").alias("change"))
+    )
+    totals = OrderedGroups.of(moments, ["station_area"], ["at"]).with_columns(before=sum_before(F.col("change")))
+    arrivals = totals.rows.where("calls > 0").withColumn("open_calls", F.col("before") + F.col("change"))
+    overlapping = F.sum(F.when(F.col("open_calls") > 1, F.col("calls")).otherwise(0))
+    return arrivals.groupBy("station_area").agg(
+        F.sum("calls").alias("incidents"),
+        overlapping.alias("overlapping"),
+        (overlapping / F.sum("calls")).alias("overlap_share"),
+        F.max("open_calls").alias("peak_calls"),
+        F.max_by("at", F.struct("open_calls", "at")).alias("last_peak_at"),
+    )
+
+
 def daily_volume_alerts(staging: DataFrame) -> DataFrame:
     """Days without any record (``gap``) or with over three times the mean of the four weeks before (``surge``).
 
@@ -86,7 +118,8 @@ def daily_volume_alerts(staging: DataFrame) -> DataFrame:
     )
     first_day, last_day = (days.agg(end("day")).scalar() for end in (F.min, F.max))
     incidents, before = F.col("incidents"), F.col("before")
-    judged = F.col("day").between(F.date_add(first_day, BASELINE_DAYS), last_day) & (before >= MIN_BASELINE * BASELINE_DAYS)
+    in_range = F.col("day").between(F.date_add(first_day, BASELINE_DAYS), last_day)
+    judged = in_range & (before >= MIN_BASELINE * BASELINE_DAYS)
     alert = F.when(incidents == 0, "gap").when(incidents * BASELINE_DAYS > before * SURGE_FACTOR, "surge")
     flagged = totals.where(judged & alert.isNotNull())
     return flagged.select("day", alert.alias("alert"), incidents, (before / BASELINE_DAYS).alias("baseline"))

@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from emberlake import queries, schemas
-from emberlake.plans import refresh, report, staging, star, upserts
+from emberlake.plans import audit, refresh, report, staging, star, upserts
 from emberlake.runtime.scratch import materialize
 from emberlake.runtime.session import build_session
 from emberlake.sources import extracts
@@ -47,6 +47,11 @@ def _reset(spark: SparkSession, args: Arguments) -> None:
     refresh.reset_warehouse(_warehouse(spark, args))
 
 
+def _audit(spark: SparkSession, args: Arguments) -> None:
+    """Write audit tables of what a load of an extract would fill in or drop."""
+    audit.audit_extract(_source(args), _warehouse(spark, args)).orderBy("table_name").show(truncate=False)
+
+
 def _load(spark: SparkSession, args: Arguments) -> None:
     """Replace the staging table from an extract."""
     print(f"{staging.load_staging(_source(args), _warehouse(spark, args), args.limit)} rows read")
@@ -95,7 +100,7 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
 
 
 def _query(spark: SparkSession, args: Arguments) -> None:
-    """Run a ready-made query on a dataset folder."""
+    """Run a ready-made query on a dataset or on a warehouse."""
     result = queries.by_name()[args.name](spark, args.dataset)
     if args.output:
         report.ExportFolder(args.output).write(args.name, result)
@@ -111,14 +116,14 @@ def _renamed_header(text: str) -> tuple[str, str]:
 
 
 def _shared_options() -> tuple[argparse.ArgumentParser, ...]:
-    warehouse, extract, database = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    warehouse, extract, trial, database = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     warehouse.add_argument(
         "--warehouse", default=os.environ.get(WAREHOUSE_VARIABLE), help=f"its folder (default: ${WAREHOUSE_VARIABLE})"
     )
     warehouse.add_argument("--namespace", help="keep the tables in this subfolder and catalog database")
     extract.add_argument("input", help="a file or a folder")
     extract.add_argument("--format", choices=extracts.FORMATS, default="csv")
-    extract.add_argument(
+    trial.add_argument(
         "--limit", type=int, nargs="?", const=staging.TRIAL_ROWS, help="stage only the first rows (%(const)s if bare)"
     )
     extract.add_argument(
@@ -132,14 +137,14 @@ def _shared_options() -> tuple[argparse.ArgumentParser, ...]:
     database.add_argument(
         "--database", default=os.environ.get(DATABASE_VARIABLE), help=f"a JDBC URI (default: ${DATABASE_VARIABLE})"
     )
-    return warehouse, extract, database
+    return warehouse, extract, trial, database
 
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands."""
     parser = argparse.ArgumentParser(prog="emberlake", description="Load, check and analyse fire-incident records.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    warehouse, extract, database = _shared_options()
+    warehouse, extract, trial, database = _shared_options()
 
     def command(name: str, run: Callable[[SparkSession, Arguments], None], *shared) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=run.__doc__, description=run.__doc__, parents=shared)
@@ -147,10 +152,11 @@ def build_parser() -> argparse.ArgumentParser:
         return added
 
     command("reset", _reset, warehouse)
-    command("load", _load, extract, warehouse)
+    command("audit", _audit, extract, warehouse)
+    command("load", _load, extract, trial, warehouse)
     command("star", _star, warehouse)
 
-    options = command("refresh", _refresh, extract, warehouse)
+    options = command("refresh", _refresh, extract, trial, warehouse)
     options.add_argument("--staging-only", action="store_true", help="leave dimensions and facts empty")
     options.add_argument("--retries", type=int, default=0, help="repeat a failed attempt this often")
     options.add_argument("--retry-delay", type=float, default=refresh.Retry().delay_seconds, metavar="SECONDS")
@@ -169,11 +175,11 @@ def build_parser() -> argparse.ArgumentParser:
     options = command("stream", _stream, warehouse)
     options.add_argument("job", choices=STREAM_JOBS)
     options.add_argument("landing", help="the folder that files arrive in")
-    options.add_argument("--every", metavar="INTERVAL", help='keep polling, e.g. "1 minute" (default: catch up and stop)')
+    options.add_argument("--every", metavar="INTERVAL", help='keep polling, e.g. "1 minute", instead of stopping')
 
     options = command("query", _query)
     options.add_argument("name", choices=queries.by_name(), metavar="name", help="one of: %(choices)s")
-    options.add_argument("dataset", help="a folder of Parquet tables")
+    options.add_argument("dataset", help="a dataset or warehouse folder")
     options.add_argument("--output", help="export the whole result to this folder instead of printing its start")
     return parser
 

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberlake.functions.columns import literal_map
+from emberlake.operators.sketching import frequent_items
 from emberlake.runtime.session import fits_broadcast, shuffle_partitions
 
-# Keys below this share of the rows are left to adaptive execution, so at most 1,000 are ever salted.
+# Keys below this share of the rows are left to adaptive execution, so only about a thousand can be salted.
 MIN_HOT_SHARE = 0.001
 # Pieces go to tasks by hash, which comes out even only if each task gets a good many.
 PIECES_PER_TASK = 16
@@ -55,9 +56,8 @@ def _hot_keys(rows: DataFrame, on: Sequence[str]) -> dict[int, int]:
     """
     tasks = shuffle_partitions(rows.sparkSession)
     share = max(MIN_HOT_SHARE, 1 / (4 * tasks))
-    sketch = F.call_function("approx_top_k", F.xxhash64(*on), F.lit(ceil(1 / share)), F.lit(ceil(10 / share)))
-    total, frequent = rows.agg(F.count("*"), sketch).first()
-    return {key: ceil(PIECES_PER_TASK * tasks * count / total) for key, count in frequent if count > share * total}
+    frequent = frequent_items(rows, F.xxhash64(*on), share, error=share / 4).collect()
+    return {key_hash: ceil(PIECES_PER_TASK * tasks * count / total) for key_hash, count, total in frequent}
 
 
 def _join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, match_nulls: bool) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from emberlake.functions.measures import formatted, percent
 from emberlake.operators.reshape import union_all
+from emberlake.operators.sketching import partial_sketches
 from emberlake.schemas import quoted
 
 # 2**14 registers: a standard error under 1%, in 16 KB per sketch.
@@ -60,8 +61,8 @@ def _per_column(rows: DataFrame, /, **aggregates: str) -> DataFrame:
 
 
 def _named(per_position: DataFrame, names: list[str]) -> DataFrame:
-    position = F.col("pos")
-    return per_position.select((position + 1).alias("position"), F.lit(names)[position].alias("column_name"), "*").drop("pos")
+    position, name = F.col("pos") + 1, F.lit(names)[F.col("pos")]
+    return per_position.select(position.alias("position"), name.alias("column_name"), "*").drop("pos")
 
 
 def _null_pct() -> Column:
@@ -115,6 +116,13 @@ def column_profile(rows: DataFrame) -> DataFrame:
 
 def approx_column_profile(rows: DataFrame) -> DataFrame:
     """Per column, its exact nulls and an estimate of its distinct values. Only fixed-size sketches are shuffled."""
-    sketch = f"hll_sketch_agg(IF({{0}} IS NULL, NULL, xxhash64({{0}})), {SKETCH_BITS})"
-    counts = _per_column(rows, null_count="count(*) - count({0})", distinct_estimate=f"hll_sketch_estimate({sketch})")
-    return counts.drop("position")
+
+    def summary(name: str) -> Column:
+        sketch = f"hll_sketch_agg(IF({name} IS NULL, NULL, xxhash64({name})), {SKETCH_BITS})"
+        return F.expr(f"struct(count(*) - count({name}) AS nulls, {sketch} AS sketch) AS {name}")
+
+    return _per_column(
+        partial_sketches(rows, [], *(summary(quoted(name)) for name in rows.columns)),
+        null_count="zeroifnull(sum({0}.nulls))",
+        distinct_estimate="hll_sketch_estimate(hll_union_agg({0}.sketch))",
+    ).drop("position")

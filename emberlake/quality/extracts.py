@@ -15,6 +15,8 @@ from emberlake.plans.staging import first_rows
 from emberlake.runtime.scratch import materialize
 from emberlake.schemas import KEY
 
+MISSING_TABLE = "audit_missing_cells"
+ALARM_DATES_TABLE = "audit_alarm_dates"
 UNREADABLE_TABLE = "audit_unreadable_cells"
 DROPPED_TABLE = "quarantine_dropped_rows"
 
@@ -83,11 +85,12 @@ def dropped_rows(extract: DataFrame) -> DataFrame:
     repeated = numbers.groupBy(KEY).agg(F.min("line_no").alias("line_no"), F.count("*").alias("rows")).where("rows > 1")
     rows = extract.withColumn("read_number", cells.identifier(KEY))
     kept = rows.join(repeated.select("line_no"), "line_no", "left_semi")
-    kept = materialize(kept.select("read_number", F.col("line_no").alias("kept_line_no"), content.alias("kept")), "kept")
+    kept = kept.select("read_number", F.col("line_no").alias("kept_line_no"), content.alias("kept"))
 
     has_number = F.col("read_number").isNotNull()
-    later = lookup(rows.where(has_number), kept, ["read_number"], "inner").where("line_no != kept_line_no")
-    later = later.withColumn("reason", F.when(content == F.col("kept"), "copy").otherwise("conflict")).drop("kept")
+    later = lookup(rows.where(has_number), materialize(kept, "kept"), ["read_number"], "inner")
+    reason = F.when(content == F.col("kept"), "copy").otherwise("conflict")
+    later = later.where("line_no != kept_line_no").withColumn("reason", reason).drop("kept")
     return later.unionByName(rows.where(~has_number).withColumn("reason", F.lit("no_key")), allowMissingColumns=True)
 
 

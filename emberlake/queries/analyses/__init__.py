@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emberlake.analytics import actions, losses, star, workload
+from emberlake.analytics import actions, ignition, losses, star, workload
 from emberlake.plans.report import ExportFolder
-from emberlake.queries.workspace import facts, staged
+from emberlake.queries.workspace import extract, facts, staged
 from emberlake.runtime.scratch import scratch_folder
 from emberlake.schemas import BATTALIONS, DIMENSIONS
 from emberlake.sources import datasets
@@ -18,7 +18,8 @@ def star_calendar_rollup(spark: SparkSession, folder: str) -> DataFrame:
 def star_flat_export(spark: SparkSession, folder: str) -> DataFrame:
     """Export the stored star as one flat table."""
     output = ExportFolder(scratch_folder(spark, "export"))
-    output.write(star.FLAT_EXPORT, star.flat_facts(facts(spark, folder), datasets.read_dimensions(spark, folder, *DIMENSIONS)))
+    dimensions = datasets.read_dimensions(spark, folder, *DIMENSIONS)
+    output.write(star.FLAT_EXPORT, star.flat_facts(facts(spark, folder), dimensions))
     return output.read(spark, star.FLAT_EXPORT)
 
 
@@ -37,6 +38,11 @@ def station_rolling_load(spark: SparkSession, folder: str) -> DataFrame:
     return workload.station_rolling_load(staged(spark, folder))
 
 
+def station_call_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each station gets a call while another is open, and how many were open at most."""
+    return workload.station_call_overlap(staged(spark, folder))
+
+
 def daily_volume_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Days without records, and days with a surge."""
     return workload.daily_volume_alerts(staged(spark, folder))
@@ -62,6 +68,11 @@ def loss_outliers(spark: SparkSession, folder: str) -> DataFrame:
     return losses.outliers(staged(spark, folder))
 
 
+def ignition_cause_losses(spark: SparkSession, folder: str) -> DataFrame:
+    """Incidents, loss and injury rate of the extract per ignition cause and factor."""
+    return ignition.ignition_losses(extract(spark, folder))
+
+
 def action_association_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Which actions are taken together, and how much more often than by chance."""
     return actions.association_rules(staged(spark, folder))

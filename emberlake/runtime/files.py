@@ -9,6 +9,12 @@ def resolve(spark: SparkSession, location: str):
     return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or a folder at the location."""
+    file_system, path = resolve(spark, location)
+    return file_system.exists(path)
+
+
 def children(spark: SparkSession, folder: str) -> list[str]:
     """Names of the files and folders directly inside ``folder``; none if it does not exist."""
     file_system, path = resolve(spark, folder)

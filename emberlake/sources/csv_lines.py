@@ -9,7 +9,7 @@ An export is one file, or a folder ``file_name=<name>`` of parts that each start
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, DataFrameReader
+from pyspark.sql import Column, DataFrame, DataFrameReader, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -71,6 +71,15 @@ def number_lines(text: DataFrame) -> DataFrame:
     return lines.withColumn("file_name", name)
 
 
+def count_from_one(lines: DataFrame) -> DataFrame:
+    """Turn ``line_no`` into the number that an editor shows. A load needs only the order, and skips this pass."""
+    split = ["part", "split_start"]
+    splits = lines.groupBy(*split).agg(F.min("line_no").alias("first"), F.count("*").alias("lines"))
+    lines_before = F.sum("lines").over(Window.partitionBy("part").orderBy("split_start")) - F.col("lines")
+    shifts = materialize(splits.select(*split, (lines_before + 1 - F.col("first")).alias("shift")), "splits")
+    return lookup(lines, shifts, split).withColumn("line_no", F.col("line_no") + F.col("shift")).drop("shift")
+
+
 def read_headers(lines: DataFrame) -> DataFrame:
     """Per file, the line number of its header and its ``names``; an empty or malformed header has none."""
     first = F.min(F.struct("line_no", "text")).alias("first")

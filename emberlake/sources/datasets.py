@@ -1,8 +1,12 @@
-"""Input datasets: folders that hold one Parquet table per name."""
+"""Input datasets: folders that hold one Parquet table per name.
+
+A warehouse folder serves as a dataset too. It has staging, facts and dimensions, but none of the raw inputs.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from emberlake import schemas
+from emberlake.runtime import files
 from emberlake.schemas import Dimension, Schema, quoted
 
 EXTRACT = "incident_extract"
@@ -26,6 +30,11 @@ SCHEMAS = {
     FACTS: schemas.FACT,
     **{name: schemas.WAREHOUSE[dimension.table] for dimension, name in DIMENSION_TABLES.items()},
 }
+_WAREHOUSE_TABLES = {
+    STAGED: schemas.STAGING_TABLE,
+    FACTS: schemas.FACT_TABLE,
+    **{name: dimension.table for dimension, name in DIMENSION_TABLES.items()},
+}
 
 
 def table_path(folder: str, name: str) -> str:
@@ -33,14 +42,26 @@ def table_path(folder: str, name: str) -> str:
     return f"{str(folder).rstrip('/')}/{name}.parquet"
 
 
+def _locate(spark: SparkSession, folder: str, name: str) -> str:
+    if name in _WAREHOUSE_TABLES and files.exists(spark, in_warehouse := f"{folder}/{_WAREHOUSE_TABLES[name]}"):
+        return in_warehouse
+    return table_path(folder, name)
+
+
+def without_bookkeeping(rows: DataFrame) -> DataFrame:
+    """A stored table without the columns that merges and streams keep for themselves, named with an underscore."""
+    bookkeeping = [name for name in rows.columns if name.startswith("_")]
+    return rows.drop(*bookkeeping) if bookkeeping else rows
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The named table of a dataset, under its declared schema, which saves a job to infer it."""
-    return spark.read.schema(schemas.ddl(SCHEMAS[name])).parquet(table_path(folder, name))
+    return without_bookkeeping(spark.read.schema(schemas.ddl(SCHEMAS[name])).parquet(_locate(spark, folder, name)))
 
 
 def discover_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The named table of a dataset, with whichever columns it is stored with."""
-    return spark.read.parquet(table_path(folder, name))
+    return without_bookkeeping(spark.read.parquet(_locate(spark, folder, name)))
 
 
 def read_dimension(spark: SparkSession, folder: str, dimension: Dimension) -> DataFrame:

@@ -48,10 +48,14 @@ class Source(NamedTuple):
     allow_all_rejected: bool = False
 
 
-def open_extract(spark: SparkSession, source: Source) -> Extract:
-    """Open the extract. Fails if it is not there or has no incident numbers; warns of other absent columns."""
+def open_extract(spark: SparkSession, source: Source, count_lines: bool = False) -> Extract:
+    """Open the extract. Fails if it is not there or has no incident numbers; warns of other absent columns.
+
+    With ``count_lines``, the rows of ``csv`` exports carry their true line numbers.
+    """
     if source.format == "csv":
-        return _open_exports(spark, source)
+        lines = csv_lines.number_lines(csv_lines.scan_text(spark.read, source.path))
+        return _open_exports(csv_lines.count_from_one(lines) if count_lines else lines, source)
     if source.format == "multiline-csv":
         rows, order = csv_table.read_csv(spark, source.path, multiline=True), (csv_table.FILE_ORDER,)
         rows = rows.select(*(column(name) for name in rows.columns if name in (*source.headers, *order)))
@@ -66,8 +70,7 @@ def open_extract(spark: SparkSession, source: Source) -> Extract:
     return Extract(rows, order, {}, rows.count)
 
 
-def _open_exports(spark: SparkSession, source: Source) -> Extract:
-    lines = csv_lines.number_lines(csv_lines.scan_text(spark.read, source.path))
+def _open_exports(lines: DataFrame, source: Source) -> Extract:
     headers = materialize(csv_lines.bind_headers(csv_lines.read_headers(lines), source.headers), "headers")
     report = headers.selectExpr("file_name", "IF(accepted, 'loaded', 'rejected') AS status", "absent_fields").distinct()
     _review_files(report, source)

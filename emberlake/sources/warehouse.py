@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from emberlake.runtime import files
 from emberlake.runtime.concurrency import concurrently
 from emberlake.schemas import Schema, ddl, quoted
-from emberlake.sources.datasets import empty_table
+from emberlake.sources.datasets import empty_table, without_bookkeeping
 
 
 @dataclass(frozen=True)
@@ -44,9 +44,7 @@ class Warehouse:
         """The table as it is stored now, or the columns of a known ``schema``, null where the table lacks them."""
         if schema is not None:
             return self.spark.read.schema(ddl(schema)).parquet(self.path(table)).selectExpr(*map(quoted, schema))
-        stored = self.spark.read.parquet(self.path(table))
-        bookkeeping = [name for name in stored.columns if name.startswith("_")]
-        return stored.drop(*bookkeeping) if bookkeeping else stored
+        return without_bookkeeping(self.spark.read.parquet(self.path(table)))
 
     def read_or_empty(self, table: str, schema: Schema) -> DataFrame:
         """Like ``read``, for a table that has no rows until something first writes to it."""

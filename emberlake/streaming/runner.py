@@ -13,16 +13,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from emberlake import schemas
+from emberlake.runtime.session import is_single_machine, shuffle_partitions
 from emberlake.sources.keyed import RowRule
 from emberlake.sources.warehouse import Warehouse
 
 BYTES_PER_CORE_AND_BATCH = 128 << 20
 BATCH_COLUMN = "_batch"
 
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _starting = Lock()
 
 StreamJob = Callable[[DataFrame, Warehouse], DataStreamWriter]
@@ -78,11 +76,23 @@ def adding(*counts: str) -> RowRule:
     return add
 
 
+def _state_partitions(spark: SparkSession) -> int:
+    """One per core. A job keeps its first number for good, so a cluster, which may grow, gets at least the usual."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores if is_single_machine(spark) else max(cores, shuffle_partitions(spark))
+
+
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+    """Fill in the settings for large state that the session has not chosen itself."""
+    defaults = {
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True,
+        "spark.sql.shuffle.partitions": _state_partitions(spark),
+    }
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, _STATE_SETTINGS[name])
+        spark.conf.set(name, defaults[name])
     try:
         yield
     finally:

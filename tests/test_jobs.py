@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 
 from emberlake import schemas
 from emberlake.operators.constraints import ConstraintError
-from emberlake.plans import refresh, report, star, upserts
+from emberlake.plans import audit, refresh, report, star, upserts
 from emberlake.plans.staging import load_staging
-from emberlake.queries import workspace
+from emberlake.queries import audits, workspace
 from emberlake.schemas import FACT_TABLE, KEY, QUARANTINE_TABLE, STAGING_TABLE
 from emberlake.sources.extracts import Source
 from emberlake.sources.warehouse import Warehouse
-from tests.building import contents, feed, mapping, records, write_parquet
+from tests.building import contents, feed, mapping, records, settings, write_parquet
 
 # A made-up extract of ten rows: one repeats a number, one has none, and several hold broken cells.
 EXAMPLE = Source(str(Path(__file__).with_name("example_extract.csv")), "csv")
@@ -70,6 +70,23 @@ def test_report_of_the_example_replaces_an_earlier_one(spark, example, tmp_path,
     assert len(list(tmp_path.iterdir())) == 7 + 6 + 1
 
 
+def test_an_audit_names_the_lines_to_correct(spark, warehouse):
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
+        audit.audit_extract(EXAMPLE, warehouse)
+
+    def findings(table: str, *columns: str) -> list[tuple]:
+        return sorted(warehouse.read(table).select(*columns).collect())
+
+    assert findings("audit_unreadable_cells", "line_no.line_no", "raw_value") == [
+        (6, "(37.7, -122.4)"),
+        *((8, cell) for cell in ("1,200", "POINT (-122.5 abc)", "not a date", "x")),
+    ]
+    dropped = findings("quarantine_dropped_rows", "line_no.line_no", "reason", "kept_line_no.line_no")
+    assert dropped == [(4, "conflict", 2), (5, "no_key", None)]
+    assert findings("audit_alarm_dates", KEY, "days_off") == [("102", 1)]
+    assert not warehouse.exists(STAGING_TABLE)
+
+
 def test_a_retry_mends_a_refresh_that_stopped_between_tables(spark, example, awkward_dataset, monkeypatch):
     warehouse, errors, replace = workspace.copied_warehouse(spark, awkward_dataset), [], Warehouse.replace
 
@@ -160,6 +177,7 @@ def test_feeds_keep_the_star_whole_even_out_of_order(spark, example_copy):
     for deliveries in ([moved], older):
         upserts.apply_feed(feed(spark, deliveries), example_copy)
     star.check_star(example_copy.read_all(refresh.REFRESHED), example_copy.read(STAGING_TABLE))
+    assert records(audits.staging_fact_reconciliation(spark, example_copy.location)) == []
     changed = star.named_facts(example_copy).where(F.col("incident_id").isin(101, 900))
     assert mapping(changed, "incident_id", "address", "battalion_name", "date_time_key") == {
         101: ("1 New St", "B77", date(2025, 5, 5)),
