@@ -22,11 +22,12 @@ def association_rules(staging: DataFrame) -> DataFrame:
         rules = lookup(rules, singles.toDF(side, f"with_{side}"), [side])
     incidents = staging.agg(F.count("*")).scalar()
     confidence = F.col("together") / F.col("with_action")
+    together_by_chance = F.col("with_action") * (F.col("with_other_action") / incidents)
     return rules.select(
         "action",
         "other_action",
         "together",
         (F.col("together") / incidents).alias("support"),
         confidence.alias("confidence"),
-        (F.col("together").cast("double") * incidents / F.expr("double(with_action) * with_other_action")).alias("lift"),
+        (F.col("together") / together_by_chance).alias("lift"),
     )

@@ -60,8 +60,9 @@ def repeat_addresses(staging: DataFrame, quick_seconds: int = QUICK_RETURN_SECON
 
 def attribute_conflicts(staging: DataFrame, names: Sequence[str] = AREA_COLUMNS) -> DataFrame:
     """Addresses that were recorded with several values of an ``attribute``, and the usual one among them."""
-    values = with_address(staging).select("address", rows_of({"attribute": name, "value": F.col(name)} for name in names))
-    counts = values.where("value IS NOT NULL").groupBy("address", "attribute", "value").count()
+    attributes = rows_of({"attribute": name, "value": F.col(name)} for name in names)
+    values = with_address(staging).select("address", attributes).where("value IS NOT NULL")
+    counts = values.groupBy("address", "attribute", "value").count()
     summary = counts.groupBy("address", "attribute").agg(
         F.count("*").alias("distinct_values"),
         most_frequent("value", "count").alias("usual_value"),

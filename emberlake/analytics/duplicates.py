@@ -30,7 +30,8 @@ def _nearby_groups(reports: DataFrame, span_micros: int, radius_m: float) -> Cov
     """For each point and slot, the groups of reports around it in that slot and in the one before."""
     extent = {"reports": F.count("*"), "first": F.min("micros"), "last": F.max("micros")}
     sites = materialize(reports.groupBy(*_SITE).agg(*(value.alias(name) for name, value in extent.items())), "sites")
-    probes = sites.withColumnRenamed("slot", "own_slot").selectExpr("*", "explode(array(own_slot - 1, own_slot)) AS slot")
+    slots_in_reach = F.expr("explode(array(own_slot - 1, own_slot))")
+    probes = sites.withColumnRenamed("slot", "own_slot").withColumn("slot", slots_in_reach)
     block_extent = {"reports": F.sum("site.reports"), "first": F.min("site.first"), "last": F.max("site.last")}
     out_of_time = F.expr(f"first > probe.last OR last < probe.first - {span_micros}")
     only_itself = F.expr("reports = 1 AND near = 0 AND probe.slot = probe.own_slot")
@@ -94,10 +95,14 @@ def nearby_earlier_reports(
 def _same_address_edges(staging: DataFrame, span_micros: int) -> DataFrame:
     """Reports in one slot are all close enough. Neighbouring slots link if their facing reports are."""
     reports = _in_slots(with_address(staging), span_micros)
-    slots = reports.groupBy("address", "slot").agg(
-        F.min(KEY).alias("hub"), F.count("*").alias("reports"), F.min("micros").alias("first"), F.max("micros").alias("last")
+    slot = ["address", "slot"]
+    extents = reports.groupBy(*slot).agg(
+        F.min(KEY).alias("hub"),
+        F.count("*").alias("reports"),
+        F.min("micros").alias("first"),
+        F.max("micros").alias("last"),
     )
-    slots, slot = materialize(slots, "slots"), ["address", "slot"]
+    slots = materialize(extents, "slots")
     within = lookup(reports.select(KEY, *slot), slots.where("reports > 1").select(*slot, "hub"), slot, "inner")
     earlier = slots.selectExpr("address", "slot + 1 AS slot", "hub AS earlier_hub", "last AS earlier_last")
     across = slots.join(earlier, slot).where(F.col("first") - F.col("earlier_last") <= span_micros)

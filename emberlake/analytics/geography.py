@@ -38,7 +38,8 @@ def neighborhood_backfill(staging: DataFrame, radius_m: float = DONOR_RADIUS_M)
     located, unnamed = staging.where(geo.is_located()), F.col("neighborhood_district").isNull()
     votes = materialize(located.groupBy(*POINT, "neighborhood_district").count(), "votes")
     donors = votes.where(~unnamed)
-    nearest = nearest_sites(votes.where(unnamed).select(*POINT), donors.select(*POINT).distinct(), radius_m, DONOR_TIE_M)
+    probes, sites = votes.where(unnamed).select(*POINT), donors.select(*POINT).distinct()
+    nearest = nearest_sites(probes, sites, radius_m, DONOR_TIE_M)
     ballots = nearest.select("probe", "nearest_m", "site.*").join(donors, list(POINT))
     tallies = ballots.groupBy("probe", "nearest_m", "neighborhood_district").agg(F.sum("count").alias("votes"))
     winners = tallies.groupBy("probe", "nearest_m").agg(most_frequent("neighborhood_district", "votes").alias("winner"))
@@ -52,11 +53,13 @@ def hotspot_regions(staging: DataFrame, cell_microdegrees: int = CELL_MICRODEGRE
     def index(axis: str) -> Column:
         return times.floor_div((F.col(axis).cast("decimal(9,6)") * 1_000_000).cast("bigint"), cell_microdegrees)
 
-    grid = staging.where(geo.is_located()).groupBy(index("longitude").alias("cell_x"), index("latitude").alias("cell_y"))
+    located = staging.where(geo.is_located())
+    grid = located.groupBy(index("longitude").alias("cell_x"), index("latitude").alias("cell_y"))
     cells = materialize(grid.agg(F.count("*").alias("incidents")), "cells")
     occupied, incidents = cells.agg(F.count("*"), F.sum("incidents")).first()
-    at_least = -(-incidents // occupied) if occupied else 0
-    dense = cells.where(F.col("incidents") >= at_least).withColumn("cell", F.col("cell_x") * _CELL_STRIDE + F.col("cell_y"))
+    mean_rounded_up = -(-incidents // occupied) if occupied else 0
+    cell = F.col("cell_x") * _CELL_STRIDE + F.col("cell_y")
+    dense = cells.where(F.col("incidents") >= mean_rounded_up).withColumn("cell", cell)
 
     # Touching is mutual, so four of the eight directions find every edge.
     steps = F.lit([1, _CELL_STRIDE - 1, _CELL_STRIDE, _CELL_STRIDE + 1])

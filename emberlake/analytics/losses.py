@@ -7,6 +7,7 @@ from emberlake.operators.joins import lookup
 from emberlake.operators.percentiles import exact_percentiles, rank_values
 from emberlake.operators.ranking import top_per_group
 from emberlake.operators.reshape import rows_of
+from emberlake.runtime.concurrency import concurrently
 from emberlake.runtime.scratch import materialize
 from emberlake.schemas import KEY
 
@@ -16,6 +17,8 @@ COSTLIEST = 3
 
 SCOPE = ("scope", "battalion")
 
+_VARIABLES = ("units", "loss")
+
 
 def in_both_scopes(rows: DataFrame) -> DataFrame:
     """Each row twice: in the ``scope`` of its ``battalion``, and in the scope ``all`` with a null battalion."""
@@ -45,7 +48,28 @@ def costliest_incidents(staging: DataFrame, count: int = COSTLIEST) -> DataFrame
     losses = used.withColumn("year", F.year("incident_datetime"))
     totals = losses.groupBy(*group).agg(F.sum("property_loss").alias("total"))
     top = top_per_group(losses, group, [F.desc("property_loss"), KEY], count)
-    return top.join(totals, group).selectExpr(*group, "position", KEY, "property_loss", "property_loss / total AS loss_share")
+    share = (F.col("property_loss") / F.col("total")).alias("loss_share")
+    return top.join(totals, group).select(*group, "position", KEY, "property_loss", share)
+
+
+def _centred_ranks(pairs: DataFrame) -> DataFrame:
+    """For each scope, ``variable`` and value, how far the value's mean rank lies ``from_middle``."""
+    by_variable = [*SCOPE, "variable"]
+    each_alone = rows_of({"variable": name, **dict.fromkeys(_VARIABLES), name: F.col(name)} for name in _VARIABLES)
+    values = pairs.select(*SCOPE, "count", each_alone).groupBy(*by_variable, *_VARIABLES)
+    ranked = rank_values(values.agg(F.sum("count").alias("count")), by_variable, _VARIABLES)
+    return ranked.selectExpr(*by_variable, *_VARIABLES, "below + (count - total) / 2 AS from_middle")
+
+
+def _means(pairs: DataFrame) -> DataFrame:
+    means = (F.expr(f"sum(double({name}) * count) / sum(count) AS mean_{name}") for name in _VARIABLES)
+    return pairs.groupBy(*SCOPE).agg(*means)
+
+
+def _correlation(x: Column, y: Column) -> Column:
+    """An aggregate over counted pairs of centred values; null if either is 0 throughout."""
+    xy, xx, yy = (F.sum(F.col("count") * a * b) for a, b in ((x, y), (x, x), (y, y)))
+    return F.round(F.try_divide(xy, F.sqrt(xx) * F.sqrt(yy)), 14)
 
 
 def units_loss_correlation(staging: DataFrame) -> DataFrame:
@@ -54,29 +78,21 @@ def units_loss_correlation(staging: DataFrame) -> DataFrame:
     Rows are reduced to distinct pairs first. Ranks come from each variable's value counts, so the many rows
     that tie at a loss of zero are never sorted.
     """
-    variables = ("units", "loss")
-    pairs = staging.selectExpr("battalion", "number_units_responding AS units", "property_loss AS loss")
-    pairs = in_both_scopes(materialize(pairs.groupBy(*pairs.columns).count(), "pairs"))
-
-    one_variable = rows_of({"variable": name, "units": None, "loss": None, name: F.col(name)} for name in variables)
-    by_variable = [*SCOPE, "variable"]
-    values = pairs.select(*SCOPE, "count", one_variable).groupBy(*by_variable, *variables)
-    ranks = rank_values(values.agg(F.sum("count").alias("count")), by_variable, variables)
-    ranks = materialize(ranks.selectExpr(*by_variable, *variables, "below + (count - total) / 2 AS from_middle"), "ranks")
-
-    means = pairs.groupBy(*SCOPE).agg(*(F.expr(f"sum(double({v}) * count) / sum(count) AS mean_{v}") for v in variables))
-    centred = lookup(pairs, materialize(means, "means"), SCOPE, match_nulls=True)
-    for variable in variables:
-        own = ranks.where(F.col("variable") == variable).selectExpr(*SCOPE, variable, f"from_middle AS rank_{variable}")
-        centred = lookup(centred, own, [*SCOPE, variable], match_nulls=True, keys_as_in=pairs)
-
-    def correlation(x: str, y: str) -> Column:
-        xy, xx, yy = (F.expr(f"sum(count * ({a}) * ({b}))") for a, b in ((x, y), (x, x), (y, y)))
-        return F.round(F.try_divide(xy, F.sqrt(xx) * F.sqrt(yy)), 14)
-
-    # The overall row exists even without incidents. A constant variable has all its ranks exactly in the middle.
-    overall = staging.sparkSession.range(1, numPartitions=1).selectExpr("'all' AS scope", "0L AS count")
-    spearman = correlation("rank_units", "rank_loss")
-    pearson = F.when(spearman.isNotNull(), correlation("units - mean_units", "loss - mean_loss"))
+    spark = staging.sparkSession
+    incidents = staging.selectExpr("battalion", "number_units_responding AS units", "property_loss AS loss")
+    pairs = in_both_scopes(materialize(incidents.groupBy("battalion", *_VARIABLES).count(), "pairs"))
+    means, ranks = concurrently(
+        spark, [lambda: materialize(_means(pairs), "means"), lambda: materialize(_centred_ranks(pairs), "ranks")]
+    )
+    centred = lookup(pairs, means, SCOPE, match_nulls=True)
+    for name in _VARIABLES:
+        own_ranks = ranks.where(F.col("variable") == name).selectExpr(*SCOPE, name, f"from_middle AS rank_{name}")
+        centred = lookup(centred, own_ranks, [*SCOPE, name], match_nulls=True, keys_as_in=pairs)
+
+    # A constant variable has all its ranks exactly in the middle, whereas its mean may be off by rounding.
+    spearman = _correlation(F.col("rank_units"), F.col("rank_loss"))
+    pearson = F.when(spearman.isNotNull(), _correlation(F.expr("units - mean_units"), F.expr("loss - mean_loss")))
+    # The overall row exists even without incidents.
+    overall = spark.range(1, numPartitions=1).selectExpr("'all' AS scope", "0L AS count")
     groups = centred.unionByName(overall, allowMissingColumns=True).groupBy(*SCOPE)
     return groups.agg(F.sum("count").alias("incidents"), pearson.alias("pearson"), spearman.alias("spearman"))

@@ -20,7 +20,8 @@ def calendar_rollup(facts: DataFrame, battalions: DataFrame) -> DataFrame:
     """
 
     def both_kinds(casualties: str) -> Column:
-        return F.expr(f"zeroifnull(sum(civilian_{casualties})) + zeroifnull(sum(firefighter_{casualties})) AS {casualties}")
+        civilians, firefighters = (F.zeroifnull(F.sum(f"{who}_{casualties}")) for who in ("civilian", "firefighter"))
+        return (civilians + firefighters).alias(casualties)
 
     day = F.col("date_time_key")
     quarters = facts.groupBy(F.year(day).alias("year"), F.quarter(day).alias("quarter"), BATTALIONS.id).agg(

@@ -14,7 +14,8 @@ NOT_AVAILABLE = "N/A"
 def severity_level(loss: Column) -> Column:
     """The severity level of a property loss. A negative loss is low."""
     none, low, medium, high = SEVERITY_LEVELS
-    return F.when(loss == 0, none).when(loss < MEDIUM_LOSS_FROM, low).when(loss < HIGH_LOSS_FROM, medium).otherwise(high)
+    lower_levels = F.when(loss == 0, none).when(loss < MEDIUM_LOSS_FROM, low).when(loss < HIGH_LOSS_FROM, medium)
+    return lower_levels.otherwise(high)
 
 
 def injured() -> Column:

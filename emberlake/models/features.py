@@ -58,11 +58,16 @@ def traits(aspects: Iterable[str]) -> Column:
     return F.array(*(F.concat_ws("=", F.lit(name), values[name].cast("string")) for name in aspects)).alias("traits")
 
 
+def commonest(examples: DataFrame, value: Column, count: int) -> list[str]:
+    """The ``count`` values with the greatest total ``weight``."""
+    weights = examples.select(value.alias("value"), "weight").groupBy("value").agg(F.sum("weight").alias("weight"))
+    return [row.value for row in head_rows(weights, [F.desc("weight"), "value"], count).collect()]
+
+
 def vectorizer(examples: DataFrame) -> CountVectorizerModel | None:
     """A transformer from ``traits`` to ``features``, or None without examples.
 
     The model learns a weight for the commonest traits, which bounds its size. Rarer ones count as average.
     """
-    counts = examples.select(F.explode("traits").alias("trait"), "weight").groupBy("trait").agg(F.sum("weight").alias("n"))
-    vocabulary = [row.trait for row in head_rows(counts, [F.desc("n"), "trait"], VOCABULARY_SIZE).collect()]
+    vocabulary = commonest(examples, F.explode("traits"), VOCABULARY_SIZE)
     return CountVectorizerModel.from_vocabulary(vocabulary, "traits", "features") if vocabulary else None

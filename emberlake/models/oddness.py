@@ -10,6 +10,7 @@ from emberlake.operators.reshape import rows_of
 from emberlake.runtime.scratch import materialize
 from emberlake.schemas import KEY
 
+ASPECTS = ("actions", "units", "loss", "casualties")
 # A situation's own frequencies are blended with this many average incidents, so a rare one is judged by the rest.
 PRIOR_INCIDENTS = 20
 
@@ -41,7 +42,7 @@ def unusual_incidents(staging: DataFrame) -> DataFrame:
     """
     incidents = _profiles(staging)
     profiles = materialize(incidents.groupBy("profile").count(), "profiles")
-    aspects = ({"aspect": name, "values": F.col("profile")[name]} for name in ("actions", "units", "loss", "casualties"))
+    aspects = ({"aspect": name, "values": F.col("profile")[name]} for name in ASPECTS)
     traits = profiles.select("*", "profile.situation", rows_of(aspects)).withColumn("value", F.explode("values"))
 
     trait = ["situation", "aspect", "value"]

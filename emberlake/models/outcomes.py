@@ -4,17 +4,17 @@ Training rows with the same traits are merged into one weighted example first. T
 and the solvers then pass over far fewer rows than there are incidents.
 """
 
+from pyspark.ml import Transformer
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberlake.functions.measures import injured
 from emberlake.models import features
 from emberlake.models.features import LEARN_BEFORE
-from emberlake.operators.ranking import head_rows
 from emberlake.runtime.scratch import materialize, scratch_scope
 from emberlake.schemas import KEY
 
@@ -24,35 +24,42 @@ SITUATION_ASPECTS = ("first_action", "second_action", "last_action", "units", "l
 
 # The penalty on squared weights, counted in incidents: it steadies rare traits and fades as data grows.
 PRIOR_INCIDENTS = 2.0
+# Only the commonest situations are ever suggested. The rest are one-off spellings and free text.
 SUGGESTED_SITUATIONS = 200
 
 
-def _with_size(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("size", F.log1p(features.units()))
+def _size() -> Column:
+    return F.log1p(features.units()).alias("size")
 
 
-def _inputs(rows: DataFrame, vectorizer) -> DataFrame:
+def _examples(rows: DataFrame, alike_in: list[Column | str], *aggregates: Column) -> DataFrame:
+    """The ``known`` rows as a stored table of weighted examples."""
+    merged = rows.where("known").groupBy(*alike_in).agg(F.count("*").alias("weight"), *aggregates)
+    return materialize(merged, "examples")
+
+
+def _with_inputs(rows: DataFrame, vectorizer: Transformer) -> DataFrame:
     return VectorAssembler(inputCols=["features", "size"], outputCol="inputs").transform(vectorizer.transform(rows))
 
 
-def _ridge(examples: DataFrame) -> dict[str, object]:
-    incidents = examples.agg(F.sum("weight")).first()[0]
-    return {"featuresCol": "inputs", "weightCol": "weight", "regParam": PRIOR_INCIDENTS / incidents, "standardization": False}
+def _ridge_parameters(examples: DataFrame) -> dict[str, object]:
+    penalty = PRIOR_INCIDENTS / examples.agg(F.sum("weight")).first()[0]
+    return {"featuresCol": "inputs", "weightCol": "weight", "regParam": penalty, "standardization": False}
 
 
 @scratch_scope()
 def injury_risk(staging: DataFrame, learn_before: str = LEARN_BEFORE) -> DataFrame:
     """The probability of an injury for each incident from ``learn_before`` on, by logistic regression."""
-    rows = _with_size(staging.where("incident_datetime IS NOT NULL")).select(
-        KEY, features.traits(RISK_ASPECTS), "size", injured().alias("injured"), features.before(learn_before).alias("known")
-    )
-    grouped = rows.where("known").groupBy("traits", "size", F.col("injured").cast("double").alias("label"))
-    examples = materialize(grouped.agg(F.count("*").alias("weight")), "examples")
+    known = features.before(learn_before).alias("known")
+    timed = staging.where("incident_datetime IS NOT NULL")
+    rows = timed.select(KEY, injured().alias("injured"), features.traits(RISK_ASPECTS), _size(), known)
+    examples = _examples(rows, ["traits", "size", F.col("injured").cast("double").alias("label")])
     scored, vectorizer = rows.where("NOT known"), features.vectorizer(examples)
     if vectorizer is None:
         return scored.selectExpr(KEY, "injured", "double(NULL) AS risk")
-    model = LogisticRegression(**_ridge(examples), family="binomial", tol=1e-5).fit(_inputs(examples, vectorizer))
-    predicted = model.transform(_inputs(scored, vectorizer))
+
+    regression = LogisticRegression(**_ridge_parameters(examples), family="binomial", tol=1e-5)
+    predicted = regression.fit(_with_inputs(examples, vectorizer)).transform(_with_inputs(scored, vectorizer))
     return predicted.select(KEY, "injured", vector_to_array("probability")[1].alias("risk"))
 
 
@@ -62,36 +69,35 @@ def estimate_losses(staging: DataFrame, learn_before: str = LEARN_BEFORE) -> Dat
 
     A ridge regression on the logarithm of earlier positive losses, solved in one pass by normal equations.
     """
-    known = features.before(learn_before) & (F.col("property_loss") > 0)
-    rows = _with_size(staging).select(KEY, "property_loss", features.traits(LOSS_ASPECTS), "size", known.alias("known"))
-    grouped = rows.where("known").groupBy("traits", "size")
-    examples = materialize(grouped.agg(F.count("*").alias("weight"), F.avg(F.ln("property_loss")).alias("label")), "examples")
+    known = (features.before(learn_before) & (F.col("property_loss") > 0)).alias("known")
+    rows = staging.select(KEY, "property_loss", features.traits(LOSS_ASPECTS), _size(), known)
+    examples = _examples(rows, ["traits", "size"], F.avg(F.ln("property_loss")).alias("label"))
     scored, vectorizer = rows.where("NOT known"), features.vectorizer(examples)
     if vectorizer is None:
         return scored.selectExpr(KEY, "property_loss", "double(NULL) AS estimated_loss")
     lowest, highest = examples.agg(F.min("label"), F.max("label")).first()
     if highest - lowest < 1e-6:
         return scored.select(KEY, "property_loss", F.exp(F.lit(lowest)).alias("estimated_loss"))
-    model = LinearRegression(**_ridge(examples), solver="normal").fit(_inputs(examples, vectorizer))
+
+    regression = LinearRegression(**_ridge_parameters(examples), solver="normal")
+    predicted = regression.fit(_with_inputs(examples, vectorizer)).transform(_with_inputs(scored, vectorizer))
     within_experience = F.least(F.greatest("prediction", F.lit(lowest)), F.lit(highest))
-    predicted = model.transform(_inputs(scored, vectorizer))
     return predicted.select(KEY, "property_loss", F.exp(within_experience).alias("estimated_loss"))
 
 
 @scratch_scope()
 def suggest_situations(staging: DataFrame, learn_before: str = LEARN_BEFORE) -> DataFrame:
     """The likeliest situation, by naive Bayes on actions and outcome, of each incident that is not learned from."""
-    known = features.before(learn_before) & F.col("prime_situation").isNotNull()
-    rows = staging.select(KEY, "prime_situation", features.traits(SITUATION_ASPECTS), known.alias("known"))
-    grouped = rows.where("known").groupBy("prime_situation", "traits")
-    examples = materialize(grouped.agg(F.count("*").alias("weight")), "examples")
+    situation = F.col("prime_situation")
+    known = (features.before(learn_before) & situation.isNotNull()).alias("known")
+    rows = staging.select(KEY, situation, features.traits(SITUATION_ASPECTS), known)
+    examples = _examples(rows, [situation, "traits"])
     scored, vectorizer = rows.where("NOT known"), features.vectorizer(examples)
     if vectorizer is None:
         return scored.selectExpr(KEY, "prime_situation", "string(NULL) AS suggested_situation")
-    counts = examples.groupBy("prime_situation").agg(F.sum("weight").alias("n"))
-    commonest = head_rows(counts, [F.desc("n"), "prime_situation"], SUGGESTED_SITUATIONS).collect()
-    situations = F.lit([row.prime_situation for row in commonest])
-    labelled = examples.withColumn("label", F.array_position(situations, F.col("prime_situation")) - 1).where("label >= 0")
+
+    classes = F.lit(features.commonest(examples, situation, SUGGESTED_SITUATIONS))
+    labelled = examples.withColumn("label", F.array_position(classes, situation) - 1).where("label >= 0")
     model = NaiveBayes(weightCol="weight", smoothing=0.5).fit(vectorizer.transform(labelled))
-    suggestion = situations[F.col("prediction").cast("int")].alias("suggested_situation")
-    return model.transform(vectorizer.transform(scored)).select(KEY, "prime_situation", suggestion)
+    suggestion = classes[F.col("prediction").cast("int")].alias("suggested_situation")
+    return model.transform(vectorizer.transform(scored)).select(KEY, situation, suggestion)

@@ -76,7 +76,8 @@ def _judge(cells: DataFrame) -> DataFrame:
 def median_points(staging: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
     """Per station area, the point with the least mean straight distance to its located incidents."""
     located = staging.where(geo.is_located() & F.col(_AREA).isNotNull())
-    points = located.groupBy(_AREA, "latitude", "longitude").count().toDF(_AREA, "point_latitude", "point_longitude", "weight")
+    counted = located.groupBy(_AREA, "latitude", "longitude").count()
+    points = counted.toDF(_AREA, "point_latitude", "point_longitude", "weight")
     first_guesses = located.groupBy(_AREA).agg(
         F.count("*").alias("incidents"),
         *(F.percentile_approx(axis, 0.5, 200).alias(axis) for axis in ("latitude", "longitude")),

@@ -28,7 +28,7 @@ def _with_nearest(points: DataFrame, centres: list[Centre], squeeze: float) -> D
 
 
 def _first_centres(points: DataFrame, zones: int, squeeze: float, seed: int) -> list[Centre]:
-    plane = points.select(array_to_vector(F.array("latitude", F.col("longitude") * squeeze)).alias("features"), "weight")
+    plane = points.withColumn("features", array_to_vector(F.array("latitude", F.col("longitude") * squeeze)))
     model = KMeans(k=zones, weightCol="weight", seed=seed, maxIter=10).fit(plane)
     return [(float(north), float(east) / squeeze) for north, east in model.clusterCenters()]
 
@@ -51,8 +51,10 @@ def _settle(points: DataFrame, centres: list[Centre], zones: int, squeeze: float
                 return [centres[zone.zone - 1] for zone in used]
             centres = means + [(point.latitude, point.longitude) for point in outermost]
             continue
-        shifts = ((zone, *centres[zone.zone - 1]) for zone in used)
-        gain = sum(z.weight * ((z.latitude - lat) ** 2 + ((z.longitude - lon) * squeeze) ** 2) for z, lat, lon in shifts)
+        gain = sum(
+            zone.weight * ((zone.latitude - latitude) ** 2 + ((zone.longitude - longitude) * squeeze) ** 2)
+            for zone, (latitude, longitude) in zip(used, centres)
+        )
         if gain <= SETTLED_GAIN * sum(zone.cost for zone in used):
             return centres
         centres = means

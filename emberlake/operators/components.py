@@ -35,7 +35,7 @@ def connected_components(edges: DataFrame, finishing_edges: int = FINISHING_EDGE
     while (remaining := edges.count()) > finishing_edges:
         # Each hash serves two passes: the first renames a hub after its lowest spoke, the second gathers the rest.
         moves = materialize(_lowest_neighbours(edges, seed=len(passes) // 2), "moves")
-        edges = materialize(_contract(edges, moves), "edges")
+        edges = materialize(_between_targets(edges, moves), "edges")
         passes.append(moves)
     labels = materialize(_finish(edges), "components") if remaining else edges.toDF("node", "component")
     for moves in reversed(passes):
@@ -56,7 +56,7 @@ def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     return offers.groupBy("node").agg(F.expr(f"min_by(target, xxhash64({seed}, target)) AS target"))
 
 
-def _contract(edges: DataFrame, moves: DataFrame) -> DataFrame:
+def _between_targets(edges: DataFrame, moves: DataFrame) -> DataFrame:
     moved = edges
     for end in ("a", "b"):
         moved = lookup(moved, moves.toDF(end, f"new_{end}"), [end], keys_as_in=edges)

@@ -71,6 +71,7 @@ def validation_summary(staging: DataFrame, facts: DataFrame) -> DataFrame:
         exact_percentiles(staging, [], "property_loss", {"median": 0.5}).select("median").scalar().alias("median"),
     )
     staged, fact_rows = F.col("staged"), F.col("facts")
+    # The labels that readers of the summary know, in the order they are printed.
     metrics = {
         "Count staging": staged,
         "Count fact": fact_rows,

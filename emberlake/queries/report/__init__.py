@@ -1,5 +1,7 @@
 """The validation report, whole and in its parts."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,10 +38,10 @@ def validation_report(spark: SparkSession, folder: str) -> DataFrame:
 
     def headlines(name: str) -> DataFrame:
         label, value = _HEADLINES[name]
-        title = f"'{report.TITLES[name]}' AS report_table"
-        return output.read(spark, name).selectExpr(title, "int(position)", f"{label} AS label", f"string({value}) AS value")
+        rows = output.read(spark, name).selectExpr("int(position)", f"{label} AS label", f"string({value}) AS value")
+        return rows.select(F.lit(report.TITLES[name]).alias("report_table"), "*")
 
-    return union_all(concurrently(spark, (lambda name=name: headlines(name) for name in report.TITLES)))
+    return union_all(concurrently(spark, (partial(headlines, name) for name in report.TITLES)))
 
 
 def load_then_summary(spark: SparkSession, folder: str) -> DataFrame:

@@ -144,4 +144,5 @@ def monthly_trend_refresh(spark: SparkSession, folder: str) -> DataFrame:
     staging, warehouse = staged(spark, folder), new_warehouse(spark)
     upserts.store_trend(staging, warehouse)
     merge = upserts.restate_trend(staging, workspace.feed(spark, folder), warehouse)
-    return upserts.trend_table(warehouse).read_with_changes(merge).selectExpr(*upserts.TREND, "change != 'kept' AS touched")
+    months = upserts.trend_table(warehouse).read_with_changes(merge)
+    return months.selectExpr(*upserts.TREND, "change != 'kept' AS touched")

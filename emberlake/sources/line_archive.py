@@ -29,7 +29,9 @@ def restore_exports(archive: DataFrame, folder: str, *group_by: str, lines_per_p
         F.ceil(F.count("*") / lines_per_part).alias("parts"),
     )
     extents = materialize(extents, "exports")
-    headers = extents.selectExpr(*export, "explode(sequence(1, parts)) AS part", "first AS line_no", "header AS line_text")
+    headers = extents.selectExpr(
+        *export, "explode(sequence(1, parts)) AS part", "first AS line_no", "header AS line_text"
+    )
     part = F.least(F.width_bucket(line_no, "first", "last", "parts"), F.col("parts"))
     bodies = lookup(archive, extents, export, "inner").where(line_no > F.col("first")).withColumn("part", part)
     lines = headers.unionByName(bodies.select(*headers.columns)).withColumn("part", F.format_string("%09d", "part"))

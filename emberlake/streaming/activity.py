@@ -23,7 +23,8 @@ def _reports(feed: DataFrame, attribute: str) -> DataFrame:
 
 def battalion_windows(warehouse: Warehouse) -> KeyedTable:
     """Incidents per battalion and sliding period."""
-    schema = {"battalion": "string", "window_start": "timestamp_ntz", "window_end": "timestamp_ntz", "incidents": "bigint"}
+    period = {"window_start": "timestamp_ntz", "window_end": "timestamp_ntz"}
+    schema = {"battalion": "string", **period, "incidents": "bigint"}
     return KeyedTable(warehouse, "battalion_windows", schema, ["battalion", "window_start"], F.year("window_start"))
 
 

@@ -55,7 +55,8 @@ def ingest_exports(text: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
             MALFORMED_TABLE: rows.where(malformed).select("file_name", "line_text"),
             LEDGER_TABLE: entries.toDF(*_FILE, *_TOTALS),
         }
-        concurrently(warehouse.spark, (partial(append_batch, warehouse, *output, batch_id) for output in outputs.items()))
+        writes = (partial(append_batch, warehouse, table, output, batch_id) for table, output in outputs.items())
+        concurrently(warehouse.spark, writes)
 
     return each_batch(text, warehouse, "csv_ingest", ingest)
 

@@ -51,16 +51,18 @@ def monitor_quality(feed: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     deliveries = feed.select(day, "delivery_id", *(fault.alias(name) for name, fault in faults.items()))
     # Stamped with the batch's time, a day is new in every batch, and its copies are the rows read for it.
     tallies = feed.select(day, F.current_timestamp().alias("read_at"))
-    return each_batch(first_sightings(deliveries.unionByName(tallies, allowMissingColumns=True)), warehouse, table.name, add)
+    sightings = first_sightings(deliveries.unionByName(tallies, allowMissingColumns=True))
+    return each_batch(sightings, warehouse, table.name, add)
 
 
 def route_by_lateness(feed: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Append each delivery once to its route: ``on_time``, ``late``, ``future`` or ``undated``."""
     lag = F.col("lag_seconds")
     route = F.when(lag.isNull(), "undated").when(lag < 0, "future").when(lag <= ON_TIME_SECONDS, "on_time")
+    delay = times.whole_seconds(F.col("delivered_at")) - F.col("incident_datetime")
     routed = (
         clean(feed, *ARRIVAL_ORDER)
-        .withColumn("lag_seconds", (times.whole_seconds(F.col("delivered_at")) - F.col("incident_datetime")).cast("bigint"))
+        .withColumn("lag_seconds", delay.cast("bigint"))
         .withColumn("route", route.otherwise("late"))
     )
 

@@ -88,12 +88,14 @@ def maintain_trend(feed: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
         merge = incidents.merge(with_arrival(keep_first(batch, [KEY], deliveries.newest_first())), not_outdated)
         months = incidents.read_buckets(merge).groupBy("bucket", "month")
         subtotals = months.agg(F.count("*"), F.sum("property_loss"), F.sum("number_units_responding"))
-        warehouse.replace_partitions(_SUBTOTALS_TABLE, subtotals.toDF("bucket", *_SUBTOTALS).repartition("bucket"), ["bucket"])
+        subtotals = subtotals.toDF("bucket", *_SUBTOTALS).repartition("bucket")
+        warehouse.replace_partitions(_SUBTOTALS_TABLE, subtotals, ["bucket"])
         months = warehouse.read_or_empty(_SUBTOTALS_TABLE, _SUBTOTALS).groupBy("month")
         trend = months.agg(F.sum("incidents"), F.sum("loss"), F.sum("units") / F.sum("incidents"))
         warehouse.replace(LIVE_TREND_TABLE, trend.toDF(*LIVE_TREND))
 
-    cleaned = clean(deliveries.numbered(feed), *ARRIVAL_ORDER).withColumn("month", month_start(F.col("incident_datetime")))
+    month = month_start(F.col("incident_datetime"))
+    cleaned = clean(deliveries.numbered(feed), *ARRIVAL_ORDER).withColumn("month", month)
     return each_batch(cleaned.select(*schema, *ARRIVAL_ORDER), warehouse, "trend", update)
 
 

@@ -25,12 +25,14 @@ TIMES = [
     *("2023-03-12", "2023-03-12T02:30:00", "2023-03-12 02:30:00.750", "2023-03-12T03:30:00", "2023-11-05 01:30:00"),
     *("3/12/2023", "2023/3/12 2:30:00", "03/12/2023 12:05:00 AM", "2023/03/12 12:05:00 PM", "3/2/2023 4:30:01 PM"),
     *("1969-12-31 23:59:59.999999", "1500-01-01", "1582-10-10", "9998-12-31", "2024-02-29", "2023-02-29", "0000-01-01"),
-    *("2023-03-12T24:00:00", "2023-03-12 10:00:60", "2023-03-12T10:00", "2023-3-12", "2023", " 2023-03-12", "13/1/2023"),
+    *("2023-03-12T24:00:00", "2023-03-12 10:00:60", "2023-03-12T10:00", "2023-3-12", "2023", " 2023-03-12"),
+    "13/1/2023",
     *("3/12/2023 0:30:00 AM", "3/12/2023 13:00:00 PM", "3/12/2023 1:00:00 pm", "2023-03-12T10:00:00Z", "3/12/23"),
 ]
 POINTS = [
     *("POINT (1 2)", "POINT(1 2 3)", "x(1e1  -2)", "POINT (1 2", "( .5\t5.)", "(1 2(3)", "(1 2)", "(999.9999995 0)"),
-    *("POINT (1)", "POINT EMPTY", "POLYGON((1 2))", "(1d 2)", "(1 2d)", "(1, 2)", "(1e999 2)", "(nan 2)", ") (1 2)", "1 2"),
+    *("POINT (1)", "POINT EMPTY", "POLYGON((1 2))", "(1d 2)", "(1 2d)", "(1, 2)", "(1e999 2)", "(nan 2)"),
+    *(") (1 2)", "1 2"),
 ]
 IDENTIFIERS = ["007", "7", "7.0", "007.0", "7.00", "0", "00.0", "-7", "+7", "7 ", "T-1", "t-1", "9223372036854775808"]
 ACTIONS = ["Vent", "Vent ", "vent", "Hose", "Tow", "\t", "　", "​", "y" * 200, "y" * 201]
@@ -38,6 +40,7 @@ MISSING = [None, "", "NA", "#N/A N/A", "-1.#QNAN", "None"]
 
 # Clusters of positions, each with its spread in degrees of latitude and longitude.
 PLACES = [((33.2, -41.5), (0.002, 0.002)), ((-0.0005, 179.9995), (0.001, 0.002)), ((89.9995, 0), (0.0005, 180))]
+ODD_POSITIONS = [(0.0, 0.0), (None, None), (33.2, None), (332.0, 1.0), (0.0, -0.0020005), (999.9999995, 0.0)]
 MOMENTS = [datetime(2021, 3, 14, 2, 10), datetime(2021, 12, 31, 23, 50), datetime(1969, 12, 31, 23, 45)]
 LOSSES = [0.0, -0.0, -125.0, -1000.0, 0.005, 1.005, 2.675, 999.99, 1000.0, 9999.99, 1e4, 9999999999.994, 9999999999.995]
 
@@ -91,9 +94,13 @@ def _export_lines(pick: random.Random) -> list[dict]:
         "001": ["Incident Number"],
         "keyless.csv": ["incident number", "Address"],
     }
-    files = {"only-header.csv": [_csv_line(everything)], "blank.csv": ["", "1"], "broken.csv": ['Incident Number,"x', "1"]}
+    files = {
+        "only-header.csv": [_csv_line(everything)],
+        "blank.csv": ["", "1"],
+        "broken.csv": ['Incident Number,"x', "1"],
+    }
     for name, header in headers.items():
-        rows = ({**_raw_row(pick), **{own: pick.choice(NUMBERS) for own in schemas.FALLBACK_HEADERS}} for _ in range(50))
+        rows = ({**_raw_row(pick), **{h: pick.choice(NUMBERS) for h in schemas.FALLBACK_HEADERS}} for _ in range(50))
         lines = [_csv_line((row.get(schemas.field_name(h)) for h in header), pick.random() < 0.2) for row in rows]
         lines += ["", " ", "901", '902,a"b', '903,"open', '904,"a"b', "905" + "," * 30, '""', _csv_line(header)]
         pick.shuffle(lines)
@@ -107,7 +114,7 @@ def _export_lines(pick: random.Random) -> list[dict]:
 
 def _position(pick: random.Random) -> tuple:
     if pick.random() < 0.15:
-        return pick.choice([(0.0, 0.0), (None, None), (33.2, None), (332.0, 1.0), (0.0, -0.0020005), (999.9999995, 0.0)])
+        return pick.choice(ODD_POSITIONS)
     if pick.random() < 0.35:
         return PLACES[0][0]
     centre, spread = pick.choice(PLACES)

@@ -29,14 +29,16 @@ def test_spellings_merge_and_neighbours_do_not(spark):
         "elmhurst street / oakwood avenue": (500, corner, "variant"),
     }
     rows = [row for address, (north, _, _) in cases.items() for row in at(address, north)]
-    found = mapping(resolve_places(staging(spark, rows + at(home, 0, 9) + at(corner, 500))), "address", "place_address", "match")
+    rows += at(home, 0, incidents=9) + at(corner, 500)
+    found = mapping(resolve_places(staging(spark, rows)), "address", "place_address", "match")
     assert found == {address: (place, match) for address, (_, place, match) in cases.items()}
 
 
 def with_a_slip(text: str, pick: random.Random) -> str:
     place, letter = pick.randrange(len(text) - 1), pick.choice(ascii_lowercase)
     first, second = text[place : place + 2]
-    return text[:place] + pick.choice([second, second + first, letter + second, first + letter + second]) + text[place + 2 :]
+    slipped = pick.choice([second, second + first, letter + second, first + letter + second])
+    return text[:place] + slipped + text[place + 2 :]
 
 
 def test_planted_misspellings_are_found_without_merging_houses(spark):
@@ -53,7 +55,8 @@ def test_planted_misspellings_are_found_without_merging_houses(spark):
 
 
 def test_every_address_gets_one_place_and_no_incident_is_lost(spark, awkward_dataset, like_a_cluster):
-    exact = dict(fetch(awkward_dataset, "SELECT address, count(*) FROM staged_incidents WHERE address <> '' GROUP BY 1"))
+    counts = "SELECT address, count(*) FROM staged_incidents WHERE address <> '' GROUP BY 1"
+    exact = dict(fetch(awkward_dataset, counts))
     resolved = places.address_entity_resolution(spark, awkward_dataset)
     found = mapping(resolved, "address", "place_address", "incidents", "place_incidents", "place_spellings")
     members = defaultdict(Counter)
