@@ -117,8 +117,9 @@ def _renamed_header(text: str) -> tuple[str, str]:
 
 def _shared_options() -> tuple[argparse.ArgumentParser, ...]:
     warehouse, extract, trial, database = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    folder = os.environ.get(WAREHOUSE_VARIABLE)
     warehouse.add_argument(
-        "--warehouse", default=os.environ.get(WAREHOUSE_VARIABLE), help=f"its folder (default: ${WAREHOUSE_VARIABLE})"
+        "--warehouse", default=folder, required=not folder, help=f"its folder (default: ${WAREHOUSE_VARIABLE})"
     )
     warehouse.add_argument("--namespace", help="keep the tables in this subfolder and catalog database")
     extract.add_argument("input", help="a file or a folder")

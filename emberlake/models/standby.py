@@ -21,9 +21,9 @@ TOLERANCE = 0.0005
 MAX_PASSES = 12
 
 _AREA = "station_area"
-# Cells are this many radians wide and as deep, relative to their distance; all within a micrometre share a ring.
+# Cells are this many radians wide and as deep, relative to their distance. The innermost ring is the guess itself.
 _CELL_ANGLE = pi / 64
-_INNERMOST_M = 1e-6
+_INNERMOST_M = 1e-30
 
 
 def _cells(points: DataFrame, guesses: DataFrame, angle: float) -> DataFrame:
@@ -42,9 +42,10 @@ def _cells(points: DataFrame, guesses: DataFrame, angle: float) -> DataFrame:
     )
 
 
-def _judge(cells: DataFrame) -> DataFrame:
+def _assess(cells: DataFrame) -> DataFrame:
     """Per area: the guess with its true mean distance, the lower bound, and the move to the next guess."""
 
+    # A nested function is sent to the executors whole, so they do not need this package.
     def minimise(area):
         """The ellipsoid method, which needs no smoothness and bounds its own error."""
         import numpy as np
@@ -84,19 +85,18 @@ def median_points(staging: DataFrame, tolerance: float = TOLERANCE) -> DataFrame
         (geo.METRES_PER_DEGREE * F.cos(F.radians(F.avg("latitude")))).alias("metres_east"),
     )
     points, guesses = materialize(points, "points"), materialize(first_guesses, "guesses")
+    moved = {
+        "latitude": F.col("latitude") + F.col("move_y") / geo.METRES_PER_DEGREE,
+        "longitude": F.col("longitude") + F.col("move_x") / F.col("metres_east"),
+    }
     proven = F.col("mean_distance_m") <= F.col("bound") * (1 + tolerance)
-    accepted = []
+    too_fine_for_doubles = (moved["latitude"] == F.col("latitude")) & (moved["longitude"] == F.col("longitude"))
+    accepted, is_final = [], proven | too_fine_for_doubles
     for number in range(MAX_PASSES):
         # The rare area that needs a third pass gets finer cells.
-        judged = materialize(_judge(_cells(points, guesses, _CELL_ANGLE / min(max(number, 1), 4))), "guesses")
-        accepted.append(judged.where(proven).select(_AREA, "incidents", "latitude", "longitude", "mean_distance_m"))
-        guesses = judged.where(~proven).selectExpr(
-            _AREA,
-            "incidents",
-            f"latitude + move_y / {geo.METRES_PER_DEGREE} AS latitude",
-            "longitude + move_x / metres_east AS longitude",
-            "metres_east",
-        )
+        assessed = materialize(_assess(_cells(points, guesses, _CELL_ANGLE / min(max(number, 1), 4))), "guesses")
+        accepted.append(assessed.where(is_final).select(_AREA, "incidents", *moved, "mean_distance_m"))
+        guesses = assessed.where(~is_final).withColumns(moved).select(*guesses.columns)
         if not guesses.count():
             return union_all(accepted)
     raise RuntimeError(f"some standby points are not within {tolerance:.2%} of the best after {MAX_PASSES} passes")

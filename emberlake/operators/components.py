@@ -65,6 +65,9 @@ def _between_targets(edges: DataFrame, moves: DataFrame) -> DataFrame:
 
 
 def _finish(edges: DataFrame) -> DataFrame:
+    """Label what is left of the graph by union-find."""
+
+    # A nested function is sent to the executor whole, so that it does not need this package.
     def label(batches):
         import numpy as np
         import pyarrow as pa

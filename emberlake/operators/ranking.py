@@ -14,6 +14,11 @@ Order = Sequence[Column | str]
 _INDEX_BITS = 33
 
 
+def index_in_partition() -> Column:
+    """The row's place in its partition, from 0."""
+    return F.monotonically_increasing_id().bitwiseAND((1 << _INDEX_BITS) - 1)
+
+
 def top_per_group(rows: DataFrame, by: Sequence[str], order: Order, count: int, rank: str = "position") -> DataFrame:
     """The first ``count`` rows of each group, numbered from 1 in the column ``rank``.
 
@@ -52,7 +57,7 @@ def leading_rows(rows: DataFrame, order: Sequence[str], count: int) -> DataFrame
 def leaderboard(rows: DataFrame, order: Order, count: int) -> DataFrame:
     """The first ``count`` rows in ``order``, led by their ``position``. Only those rows meet in one task."""
     ranked = head_rows(rows, order, count).coalesce(1).sortWithinPartitions(*order)
-    return ranked.select((F.monotonically_increasing_id() + 1).cast("int").alias("position"), "*")
+    return ranked.select((index_in_partition() + 1).cast("int").alias("position"), "*")
 
 
 def number_rows(rows: DataFrame, order: Order, name: str, start: int = 1) -> DataFrame:
@@ -63,10 +68,9 @@ def number_rows(rows: DataFrame, order: Order, name: str, start: int = 1) -> Dat
     range is collected. The indexed rows are stored first, so a lost executor cannot renumber them.
     """
     ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    indexed = materialize(ranged.withColumn("_index", F.monotonically_increasing_id()), "numbered")
-    part = F.shiftright("_index", _INDEX_BITS).cast("int")
-    sizes = dict(indexed.groupBy(part).count().collect())
+    places = {"_range": F.spark_partition_id(), "_index": index_in_partition()}
+    indexed = materialize(ranged.withColumns(places), "numbered")
+    sizes = dict(indexed.groupBy("_range").count().collect())
     starts = accumulate((sizes.get(earlier, 0) for earlier in range(max(sizes, default=0))), initial=start)
-    first_number = F.get(F.expr(f"array({', '.join(f'{first}L' for first in starts)})"), part)
-    number = first_number + F.col("_index").bitwiseAND((1 << _INDEX_BITS) - 1)
-    return indexed.select(number.alias(name), "*").drop("_index")
+    number = F.expr(f"get(array({', '.join(f'{first}L' for first in starts)}), _range) + _index")
+    return indexed.select(number.alias(name), "*").drop(*places)

@@ -9,6 +9,12 @@ def resolve(spark: SparkSession, location: str):
     return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
 
 
+def absolute(spark: SparkSession, location: str) -> str:
+    """The location with its file system and its full path."""
+    file_system, path = resolve(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether there is a file or a folder at the location."""
     file_system, path = resolve(spark, location)

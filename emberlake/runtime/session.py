@@ -10,9 +10,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Recording the Python call site of every expression triples the time it takes to build a wide plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # With these two, generated code is compiled once and then serves every job and micro-batch that needs it.
+    # A refresh or a micro-batch generates more classes than the default cache keeps, and would compile them again.
     "spark.sql.codegen.cache.maxEntries": "1000",
-    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

@@ -78,7 +78,9 @@ def _open_exports(lines: DataFrame, source: Source) -> Extract:
     accepted = headers.where("accepted")
     data = csv_lines.data_lines(lines, accepted)
     rows = csv_lines.bind_cells(data.where("NOT malformed"), *csv_lines.LINE_ORDER)
-    malformed = data.where("malformed").selectExpr("file_name", "text AS line_text")
+    malformed = materialize(data.where("malformed").selectExpr("file_name", "text AS line_text"), "malformed")
+    if broken := malformed.count():
+        log.warning("%d line(s) go to %s; if cells hold line breaks, use multiline-csv", broken, MALFORMED_TABLE)
     findings = {FILE_REPORT_TABLE: report, MALFORMED_TABLE: malformed}
     return Extract(rows, csv_lines.LINE_ORDER, findings, csv_lines.below_headers(lines, accepted).count)
 

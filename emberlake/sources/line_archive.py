@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberlake.operators.joins import lookup
+from emberlake.operators.ranking import index_in_partition
 from emberlake.runtime.scratch import materialize, scratch_scope
 
-LINES_PER_PART = 100_000
-
 
 def as_lines(archive: DataFrame) -> DataFrame:
     """The archive in the shape that ``csv_lines`` works on, without a detour through files."""
@@ -15,25 +14,20 @@ def as_lines(archive: DataFrame) -> DataFrame:
 
 
 @scratch_scope()
-def restore_exports(archive: DataFrame, folder: str, *group_by: str, lines_per_part: int = LINES_PER_PART) -> None:
+def restore_exports(archive: DataFrame, folder: str, *group_by: str) -> None:
     """Write the archived exports back as CSV files under a new ``folder``, in subfolders per ``group_by``.
 
-    A long export is written by several tasks, as ordered parts that each repeat its header.
+    The lines are cut into ranges of even size. A long export is thus written by several tasks, as ordered
+    parts that each repeat its header.
     """
     export = [*group_by, "file_name"]
-    line_no = F.col("line_no")
-    extents = archive.groupBy(*export).agg(
-        F.min(line_no).alias("first"),
-        F.max(line_no).alias("last"),
-        F.min_by("line_text", line_no).alias("header"),
-        F.ceil(F.count("*") / lines_per_part).alias("parts"),
-    )
-    extents = materialize(extents, "exports")
-    headers = extents.selectExpr(
-        *export, "explode(sequence(1, parts)) AS part", "first AS line_no", "header AS line_text"
+    line = F.struct("line_no", "line_text")
+    headers = materialize(archive.groupBy(*export).agg(F.min(line).alias("header")), "headers")
+    ranged = lookup(archive, headers, export, "inner").repartitionByRange(*export, "line_no")
+    placed = ranged.sortWithinPartitions(*export, "line_no").withColumns(
+        {"part": F.format_string("%09d", F.spark_partition_id()), "index": index_in_partition()}
     )
-    part = F.least(F.width_bucket(line_no, "first", "last", "parts"), F.col("parts"))
-    bodies = lookup(archive, extents, export, "inner").where(line_no > F.col("first")).withColumn("part", part)
-    lines = headers.unionByName(bodies.select(*headers.columns)).withColumn("part", F.format_string("%09d", "part"))
-    in_order = lines.repartition(*export, "part").sortWithinPartitions(*export, "part", line_no)
-    in_order.drop("line_no").write.partitionBy(*export, "part").text(folder)
+    continues_an_export = (F.col("index") == 0) & (F.col("line_no") > F.col("header.line_no"))
+    to_write = F.when(continues_an_export, F.array("header", line)).otherwise(F.array(line))
+    lines = placed.select(*export, "part", F.inline(to_write)).sortWithinPartitions(*export, "part", "line_no")
+    lines.drop("line_no").write.partitionBy(*export, "part").text(folder)

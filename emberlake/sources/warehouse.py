@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,11 +30,16 @@ class Warehouse:
         if self.namespace is not None and not self.namespace.isidentifier():
             raise ValueError(f"{self.namespace!r} is not a valid namespace")
 
+    @cached_property
+    def folder(self) -> str:
+        """The folder that holds the tables. It is absolute, as the catalog would look for a relative one elsewhere."""
+        return files.absolute(self.spark, f"{self.location}/{self.namespace or ''}")
+
     def path(self, table: str) -> str:
         """The folder of a table."""
         if not table.isidentifier():
             raise ValueError(f"{table!r} is not a valid table name")
-        return "/".join(filter(None, (self.location.rstrip("/"), self.namespace, table)))
+        return f"{self.folder}/{table}"
 
     def exists(self, table: str) -> bool:
         """Whether the table has been written, even without rows."""
@@ -61,7 +66,7 @@ class Warehouse:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         if self.namespace:
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(self.namespace)}")
+            self._create_namespace()
             writer.saveAsTable(self._catalog_name(table))
         else:
             writer.save()
@@ -102,6 +107,10 @@ class Warehouse:
             self.spark.sql(f"DROP TABLE {self._catalog_name(table)}")
         self.replace(table, empty_table(self.spark, schema))
 
+    def _create_namespace(self) -> None:
+        statement = f"CREATE DATABASE IF NOT EXISTS {quoted(self.namespace)} LOCATION :folder"
+        self.spark.sql(statement, {"folder": self.folder})
+
     def _catalog_name(self, table: str) -> str:
         return f"{quoted(self.namespace)}.{quoted(table)}"
 

@@ -1,11 +1,12 @@
 """Live views of where and when incidents happen. A report counts once, however often it is delivered."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from emberlake.functions import addresses, times
 from emberlake.operators.cleaning import clean
+from emberlake.operators.ordered import OrderedGroups, previous, sum_before
 from emberlake.plans.deliveries import numbered
 from emberlake.schemas import KEY
 from emberlake.sources.keyed import KeyedTable
@@ -68,15 +69,16 @@ def gather_episodes(feed: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
 
 
 def address_episodes(warehouse: Warehouse) -> DataFrame:
-    """Runs of reports at one address without a gap of over an hour. An address has at most 24 rows a day here."""
-    in_order = Window.partitionBy("address").orderBy("slot")
-    gap = F.col("first_at") - F.lag("last_at").over(in_order)
+    """Runs of reports at one address without a gap of over an hour."""
+    gap = F.col("first_at") - F.col("last_before")
+    starts_episode = F.when(gap > F.make_dt_interval(mins=F.lit(EPISODE_GAP_MINUTES)), 1).otherwise(0)
+    slots = (
+        OrderedGroups.of(_address_slots(warehouse).read(), ["address"], ["slot"])
+        .with_columns(last_before=previous(F.col("last_at")))
+        .with_columns(starts_before=sum_before(starts_episode))
+    )
     return (
-        _address_slots(warehouse)
-        .read()
-        .withColumn("starts", gap > F.make_dt_interval(mins=F.lit(EPISODE_GAP_MINUTES)))
-        .withColumn("episode", F.count_if("starts").over(in_order))
-        .groupBy("address", "episode")
+        slots.rows.groupBy("address", (F.col("starts_before") + starts_episode).alias("episode"))
         .agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"), F.sum("reports").alias("reports"))
         .drop("episode")
     )

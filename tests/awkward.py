@@ -160,9 +160,9 @@ def _facts(pick: random.Random) -> list[dict]:
     ]
 
 
-def awkward_tables() -> dict[str, list[dict]]:
-    """All tables of the dataset, the same on every call."""
-    pick = random.Random(7)
+def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
+    """All tables of the dataset, the same for the same ``seed``."""
+    pick = random.Random(seed)
     names = {schemas.LOCATIONS: ["", *ADDRESSES[::2], "Gone St"], schemas.ACTIONS: ACTIONS[::2]}
     dimensions = {
         table: [{d.id: 3 * place, d.name: name} for place, name in enumerate(names.get(d, TEXTS[::2]), start=1)]

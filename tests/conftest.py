@@ -10,6 +10,9 @@ from tests.building import cluster_settings, write_dataset
 
 pytest.register_assert_rewrite("tests.comparing")
 
+# On small tables, the optimising compiler costs more time than it saves.
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -20,7 +23,7 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.sql.warehouse.dir": str(home / "catalog"),
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={home / 'derby.log'}",
+        "spark.driver.extraJavaOptions": f"{QUICK_JVM} -Dderby.stream.error.file={home / 'derby.log'}",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }

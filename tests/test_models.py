@@ -1,6 +1,7 @@
 """Models are judged on incidents that they did not learn from, and optimisers against a brute-force search."""
 
 import math
+import random
 from collections import Counter
 from datetime import datetime, timedelta
 
@@ -12,7 +13,8 @@ from pyspark.sql import functions as F
 from emberlake.models import forecast, oddness, outcomes, standby, zones
 from emberlake.queries import estimates, workspace
 from emberlake.schemas import KEY
-from tests.building import mapping, records, staging
+from emberlake.sources import datasets
+from tests.building import mapping, records, staged_rows, staging, write_dataset
 
 CUTOFF = datetime(2022, 1, 1)
 LATER = {"incident_datetime": datetime(2022, 6, 1)}
@@ -155,26 +157,53 @@ def test_few_points_make_few_zones(spark, points, expected_zones):
     assert set(zoned.values()) == set(range(1, expected_zones + 1))
 
 
-def least_mean_distance(points: np.ndarray) -> float:
+def least_mean_distance(points: np.ndarray, metres_per_degree: np.ndarray) -> float:
     """Tries every incident, and then ever finer grids around the best place so far."""
     steps = np.stack(np.meshgrid(*[np.linspace(-1, 1, 9)] * 2), axis=-1).reshape(-1, 2)
     places, reach = points, np.ptp(points, axis=0).max()
     for _ in range(40):
-        costs = np.linalg.norm(places[:, None] - points, axis=2).mean(axis=1)
+        costs = np.linalg.norm((places[:, None] - points) * metres_per_degree, axis=2).mean(axis=1)
         places, reach = places[costs.argmin()] + reach * steps, reach / 2
     return costs.min()
 
 
+def hard_station_layouts() -> dict[str, list[tuple[float, float]]]:
+    pick = random.Random(2)
+    cloud = [(33 + pick.random() / 100, -41 + pick.random() / 100) for _ in range(40)]
+    return {
+        "two points": cloud[:2],
+        "on a line": [(33.0, -41.0 + step**2 / 1000) for step in range(10)],
+        "half on one point": cloud + cloud[:1] * 38,
+        "two towns": cloud + [(-latitude, -longitude) for latitude, longitude in cloud[1:]],
+        "one far off": [*cloud, (-80.0, 179.0)],
+        "blunt triangle": [(33.0, -41.0), (33.0001, -40.99), (32.9999, -40.98)],
+        "nanometres apart": [(33 + (lat - 33) / 1e11, -41 + (lon + 41) / 1e11) for lat, lon in cloud],
+        "at the pole": [(90.0, pick.uniform(-180, 180)) for _ in range(600)],
+    }
+
+
+@pytest.fixture(scope="module")
+def stations_dataset(spark, tmp_path_factory) -> str:
+    rows = (
+        {"station_area": area, "latitude": latitude, "longitude": longitude}
+        for area, points in hard_station_layouts().items()
+        for latitude, longitude in points
+    )
+    return write_dataset(tmp_path_factory.mktemp("stations"), {datasets.STAGED: staged_rows(rows)})
+
+
+@pytest.mark.parametrize("folder", ["sample", "awkward", "stations"], indirect=True)
 def test_standby_points_are_within_a_thousandth_of_the_best(spark, folder):
     found = {row["station_area"]: row for row in records(estimates.station_median_points(spark, folder))}
     areas = located(staged_frame(folder)).groupby("station_area")
     assert set(found) == set(areas.groups)
     for area, incidents in areas:
         row, scale = found[area], 111_195 * np.array([1, np.cos(np.radians(incidents.latitude.mean()))])
-        offsets = (incidents[["latitude", "longitude"]].to_numpy() - [row["latitude"], row["longitude"]]) * scale
+        points = incidents[["latitude", "longitude"]].to_numpy()
+        offsets = (points - [row["latitude"], row["longitude"]]) * scale
         assert row["incidents"] == len(incidents)
         assert row["mean_distance_m"] == pytest.approx(np.linalg.norm(offsets, axis=1).mean())
-        assert row["mean_distance_m"] <= 1.001 * least_mean_distance(offsets)
+        assert row["mean_distance_m"] <= 1.001 * least_mean_distance(points, scale)
 
 
 def test_standby_point_of_a_single_place_is_that_place(spark):

@@ -1,6 +1,7 @@
 """CSV files, warehouse tables, merges, the database transfer and scratch space. Broken lines are made up."""
 
 import gzip
+import os
 from datetime import datetime
 from pathlib import Path
 from urllib.parse import urlparse
@@ -48,7 +49,7 @@ def test_each_export_is_read_by_its_own_header(tmp_path, warehouse, caplog):
     assert statuses == {"a.csv": "loaded", "b.csv.gz": "loaded", "c.csv": "rejected"}
     malformed = mapping(warehouse.read(extracts.MALFORMED_TABLE), "line_text", "file_name")
     assert malformed == {'3,a"b': "a.csv", "4,1,2,3": "a.csv"}
-    assert "rejected 1 file(s)" in caplog.text and "zipcode (1)" in caplog.text
+    assert all(warning in caplog.text for warning in ("rejected 1 file(s)", "zipcode (1)", "2 line(s) go to"))
 
 
 @pytest.mark.parametrize(("limit", "incidents"), [(None, 700), (250, 250)])
@@ -72,12 +73,12 @@ def test_a_shared_header_must_be_the_same_in_every_file(spark, tmp_path):
         csv_table.read_csv(spark, folder).collect()
 
 
-def test_a_long_archived_export_is_restored_in_ordered_parts(spark, tmp_path):
-    lines = [("x.csv", number * number, f"line {number}") for number in range(50)]
+def test_a_long_archived_export_is_restored_in_even_ordered_parts(spark, tmp_path, like_a_cluster):
+    lines = [("x.csv", 2**number, f"line {number}") for number in range(50)]
     archive = table(spark, {"file_name": "string", "line_no": "bigint", "line_text": "string"}, lines[::-1])
-    restore_exports(archive, str(tmp_path / "out"), lines_per_part=10)
+    restore_exports(archive, str(tmp_path / "out"))
     parts = [part.read_text().splitlines() for part in sorted(tmp_path.glob("out/*/*/part-*"))]
-    assert len(parts) == 5 and {part[0] for part in parts} == {"line 0"}
+    assert max(map(len, parts)) <= 10 and {part[0] for part in parts} == {"line 0"}
     assert [line for part in parts for line in part[1:]] == [text for _, _, text in lines[1:]]
 
 
@@ -115,7 +116,7 @@ def test_a_failed_merge_changes_nothing(spark, counts):
 
 
 def test_tables_in_a_namespace_stay_current_in_the_catalog(spark, tmp_path):
-    warehouse = Warehouse(spark, str(tmp_path), "brigade")
+    warehouse = Warehouse(spark, os.path.relpath(tmp_path / "it's 100% relative"), "brigade")
     counts = KeyedTable(warehouse, "counts", COUNTS, ["id"], F.col("id"))
     warehouse.recreate("counts", COUNTS)
     warehouse.append("counts", table(spark, COUNTS, [(1, 1)]))
