@@ -1,14 +1,17 @@
 """One event filed under several incident numbers, which deduplication by key cannot see."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberlake.analytics.addresses import with_address
 from emberlake.functions import geo, times
-from emberlake.operators.components import connected_components, star_edges
+from emberlake.operators.components import with_component
 from emberlake.operators.joins import lookup
 from emberlake.operators.ordered import OrderedGroups, max_before, sum_before, whole_group
 from emberlake.operators.proximity import Cover, sites_within
+from emberlake.operators.reshape import rows_of
 from emberlake.runtime.concurrency import concurrently
 from emberlake.runtime.scratch import materialize
 from emberlake.schemas import KEY
@@ -17,6 +20,7 @@ SAME_EVENT_SECONDS = 600
 SAME_EVENT_M = 100.0
 
 _SITE = ("latitude", "longitude", "slot")
+_ADDRESS_SLOT = ["address", "slot"]
 
 
 def _in_slots(staging: DataFrame, span_micros: int) -> DataFrame:
@@ -92,36 +96,55 @@ def nearby_earlier_reports(
     )
 
 
-def _same_address_edges(staging: DataFrame, span_micros: int) -> DataFrame:
-    """Reports in one slot are all close enough. Neighbouring slots link if their facing reports are."""
-    reports = _in_slots(with_address(staging), span_micros)
-    slot = ["address", "slot"]
-    extents = reports.groupBy(*slot).agg(
-        F.min(KEY).alias("hub"),
+def _shared_calls(staging: DataFrame) -> DataFrame:
+    """Each call that several incidents share, with the smallest of their numbers as ``call_hub``."""
+    calls = staging.where("call_number IS NOT NULL").groupBy("call_number")
+    hubs = calls.agg(F.min(KEY).alias("call_hub"), F.count("*").alias("incidents"))
+    return materialize(hubs.where("incidents > 1").drop("incidents"), "calls")
+
+
+def _linked_slots(reports: DataFrame, span_micros: int) -> DataFrame:
+    """Each address and slot that links reports, with the smallest of their numbers as ``slot_hub``.
+
+    Reports in one slot are all close enough. The slot links to the ``earlier_hub`` of the one before if
+    their facing reports are.
+    """
+    extents = reports.groupBy(*_ADDRESS_SLOT).agg(
+        F.min(KEY).alias("slot_hub"),
         F.count("*").alias("reports"),
         F.min("micros").alias("first"),
         F.max("micros").alias("last"),
     )
     slots = materialize(extents, "slots")
-    within = lookup(reports.select(KEY, *slot), slots.where("reports > 1").select(*slot, "hub"), slot, "inner")
-    earlier = slots.selectExpr("address", "slot + 1 AS slot", "hub AS earlier_hub", "last AS earlier_last")
-    across = slots.join(earlier, slot).where(F.col("first") - F.col("earlier_last") <= span_micros)
-    return within.select(KEY, "hub").union(across.select("hub", "earlier_hub"))
+    earlier = slots.selectExpr("address", "slot + 1 AS slot", "slot_hub AS hub_before", "last AS last_before")
+    links = slots.join(earlier, _ADDRESS_SLOT, "left").withColumn(
+        "earlier_hub", F.when(F.col("first") - F.col("last_before") <= span_micros, F.col("hub_before"))
+    )
+    own_end = {"slot": F.col("slot"), "slot_hub": F.col("slot_hub"), "earlier_hub": F.col("earlier_hub")}
+    earlier_end = {"slot": F.col("slot") - 1, "slot_hub": F.col("earlier_hub"), "earlier_hub": None}
+    ends = links.where("reports > 1 OR earlier_hub IS NOT NULL").select("address", rows_of([own_end, earlier_end]))
+    linked = ends.where("slot_hub IS NOT NULL").groupBy(*_ADDRESS_SLOT, "slot_hub")
+    return materialize(linked.agg(F.max("earlier_hub").alias("earlier_hub")), "slots")
 
 
 def linked_groups(staging: DataFrame, seconds: int = SAME_EVENT_SECONDS) -> DataFrame:
     """Each incident's event: all incidents chained to it by a shared call, or by one address at close times.
 
-    The group is named by its smallest incident number. Links are laid as stars, a few per incident.
+    The group is named by its smallest incident number. Chains are followed between *hubs*, each of which
+    stands for a whole call or slot, so a placeholder call with a billion incidents is a single node.
     """
-    by_call, by_address = concurrently(
-        staging.sparkSession,
-        [
-            lambda: star_edges(staging, ["call_number"], KEY),
-            lambda: _same_address_edges(staging, seconds * times.MICROS_PER_SECOND),
-        ],
+    span = seconds * times.MICROS_PER_SECOND
+    reports = _in_slots(with_address(staging), span)
+    calls, slots = concurrently(
+        staging.sparkSession, [partial(_shared_calls, staging), partial(_linked_slots, reports, span)]
     )
-    labels = connected_components(by_call.union(by_address)).toDF(KEY, "component")
-    groups = labels.groupBy("component").agg(F.min(KEY).alias("smallest"), F.count("*").alias("size"))
-    linked = staging.select(KEY).join(lookup(labels, groups, ["component"]), KEY, "left")
+    by_call = lookup(staging.select(KEY, "call_number"), calls, ["call_number"], "inner").select(KEY, "call_hub")
+    by_slot = lookup(reports.select(KEY, *_ADDRESS_SLOT), slots, _ADDRESS_SLOT, "inner").select(KEY, "slot_hub")
+    hub = F.coalesce("call_hub", "slot_hub")
+    members = materialize(by_call.join(by_slot, KEY, "full").withColumn("hub", hub), "members")
+
+    edges = members.select("call_hub", "slot_hub").union(slots.select("slot_hub", "earlier_hub")).dropna().distinct()
+    labelled = with_component(members.select(KEY, "hub"), "hub", edges)
+    groups = labelled.groupBy("component").agg(F.min(KEY).alias("smallest"), F.count("*").alias("size"))
+    linked = staging.select(KEY).join(lookup(labelled, materialize(groups, "groups"), ["component"]), KEY, "left")
     return linked.selectExpr(KEY, f"coalesce(smallest, {KEY}) AS group_number", "coalesce(size, 1) AS group_size")

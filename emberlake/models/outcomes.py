@@ -5,10 +5,9 @@ and the solvers then pass over far fewer rows than there are incidents.
 """
 
 from pyspark.ml import Transformer
-from pyspark.ml.classification import LogisticRegression, NaiveBayes
+from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,7 +31,7 @@ def _size() -> Column:
     return F.log1p(features.units()).alias("size")
 
 
-def _examples(rows: DataFrame, alike_in: list[Column | str], *aggregates: Column) -> DataFrame:
+def _examples(rows: DataFrame, alike_in: list[str], *aggregates: Column) -> DataFrame:
     """The ``known`` rows as a stored table of weighted examples."""
     merged = rows.where("known").groupBy(*alike_in).agg(F.count("*").alias("weight"), *aggregates)
     return materialize(merged, "examples")
@@ -42,9 +41,8 @@ def _with_inputs(rows: DataFrame, vectorizer: Transformer) -> DataFrame:
     return VectorAssembler(inputCols=["features", "size"], outputCol="inputs").transform(vectorizer.transform(rows))
 
 
-def _ridge_parameters(examples: DataFrame) -> dict[str, object]:
-    penalty = PRIOR_INCIDENTS / examples.agg(F.sum("weight")).first()[0]
-    return {"featuresCol": "inputs", "weightCol": "weight", "regParam": penalty, "standardization": False}
+def _ridge_parameters(total_weight: float) -> dict[str, object]:
+    return {"featuresCol": "inputs", "weightCol": "weight", "regParam": PRIOR_INCIDENTS / total_weight}
 
 
 @scratch_scope()
@@ -53,14 +51,19 @@ def injury_risk(staging: DataFrame, learn_before: str = LEARN_BEFORE) -> DataFra
     known = features.before(learn_before).alias("known")
     timed = staging.where("incident_datetime IS NOT NULL")
     rows = timed.select(KEY, injured().alias("injured"), features.traits(RISK_ASPECTS), _size(), known)
-    examples = _examples(rows, ["traits", "size", F.col("injured").cast("double").alias("label")])
+    examples = _examples(rows, ["traits", "size"], F.avg(F.col("injured").cast("double")).alias("label"))
     scored, vectorizer = rows.where("NOT known"), features.vectorizer(examples)
     if vectorizer is None:
         return scored.selectExpr(KEY, "injured", "double(NULL) AS risk")
+    incidents, rate = examples.selectExpr("sum(weight)", "sum(weight * label) / sum(weight)").first()
+    if rate in (0, 1):
+        return scored.select(KEY, "injured", F.lit(rate).alias("risk"))
 
-    regression = LogisticRegression(**_ridge_parameters(examples), family="binomial", tol=1e-5)
+    # Reweighted least squares, which needs few passes, gives each incident about the weight of its variance.
+    parameters = _ridge_parameters(incidents * rate * (1 - rate))
+    regression = GeneralizedLinearRegression(**parameters, family="binomial", tol=1e-3)
     predicted = regression.fit(_with_inputs(examples, vectorizer)).transform(_with_inputs(scored, vectorizer))
-    return predicted.select(KEY, "injured", vector_to_array("probability")[1].alias("risk"))
+    return predicted.select(KEY, "injured", F.col("prediction").alias("risk"))
 
 
 @scratch_scope()
@@ -75,11 +78,11 @@ def estimate_losses(staging: DataFrame, learn_before: str = LEARN_BEFORE) -> Dat
     scored, vectorizer = rows.where("NOT known"), features.vectorizer(examples)
     if vectorizer is None:
         return scored.selectExpr(KEY, "property_loss", "double(NULL) AS estimated_loss")
-    lowest, highest = examples.agg(F.min("label"), F.max("label")).first()
+    incidents, lowest, highest = examples.agg(F.sum("weight"), F.min("label"), F.max("label")).first()
     if highest - lowest < 1e-6:
         return scored.select(KEY, "property_loss", F.exp(F.lit(lowest)).alias("estimated_loss"))
 
-    regression = LinearRegression(**_ridge_parameters(examples), solver="normal")
+    regression = LinearRegression(**_ridge_parameters(incidents), standardization=False, solver="normal")
     predicted = regression.fit(_with_inputs(examples, vectorizer)).transform(_with_inputs(scored, vectorizer))
     within_experience = F.least(F.greatest("prediction", F.lit(lowest)), F.lit(highest))
     return predicted.select(KEY, "property_loss", F.exp(within_experience).alias("estimated_loss"))
@@ -91,7 +94,7 @@ def suggest_situations(staging: DataFrame, learn_before: str = LEARN_BEFORE) ->
     situation = F.col("prime_situation")
     known = (features.before(learn_before) & situation.isNotNull()).alias("known")
     rows = staging.select(KEY, situation, features.traits(SITUATION_ASPECTS), known)
-    examples = _examples(rows, [situation, "traits"])
+    examples = _examples(rows, ["prime_situation", "traits"])
     scored, vectorizer = rows.where("NOT known"), features.vectorizer(examples)
     if vectorizer is None:
         return scored.selectExpr(KEY, "prime_situation", "string(NULL) AS suggested_situation")

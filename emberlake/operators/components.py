@@ -5,8 +5,6 @@ The graph shrinks by a constant factor in expectation, whatever its shape, so a
 needs a few dozen passes over ever smaller tables. A node's neighbours are only aggregated, never listed.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,14 +15,6 @@ from emberlake.runtime.scratch import materialize
 FINISHING_EDGES = 250_000
 
 
-def star_edges(rows: DataFrame, keys: Sequence[str], node: str) -> DataFrame:
-    """Edges that connect all nodes with equal non-null ``keys``: n - 1 for a group of n, not all its pairs."""
-    keyed = rows.select(node, *keys).dropna(subset=list(keys))
-    groups = keyed.groupBy(*keys).agg(F.min(node).alias("hub"), F.count("*").alias("nodes"))
-    hubs = materialize(groups.where("nodes > 1").drop("nodes"), "hubs")
-    return lookup(keyed, hubs, keys, "inner").select(node, "hub")
-
-
 def connected_components(edges: DataFrame, finishing_edges: int = FINISHING_EDGES) -> DataFrame:
     """``node`` and ``component`` for each node that is linked to another. A component is named by one of its nodes.
 
@@ -47,7 +37,7 @@ def connected_components(edges: DataFrame, finishing_edges: int = FINISHING_EDGE
 def with_component(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     """Add the ``component`` of each row's ``node``. A node without edges is its own."""
     labels = connected_components(edges).toDF(node, "component")
-    return rows.join(labels, node, "left").withColumn("component", F.coalesce("component", node))
+    return lookup(rows, labels, [node]).withColumn("component", F.coalesce("component", node))
 
 
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:

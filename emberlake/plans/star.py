@@ -1,7 +1,6 @@
 """Loading the star schema: build it aside, check it, and only then publish it."""
 
 from collections.abc import Mapping
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +11,7 @@ from emberlake.operators import constraints
 from emberlake.operators.cleaning import add_missing_columns
 from emberlake.operators.joins import lookup
 from emberlake.operators.profiling import row_counts
+from emberlake.operators.ranking import head_rows
 from emberlake.plans import dimensions
 from emberlake.runtime.concurrency import concurrently
 from emberlake.runtime.scratch import materialize, scratch_scope
@@ -110,7 +110,7 @@ def check_star(star: Mapping[str, DataFrame], staging: DataFrame) -> None:
     orphans = constraints.orphan_keys(facts, {"date_time_key": days, **{d.id: star[d.table] for d in DIMENSIONS}})
 
     counts = row_counts({STAGING_TABLE: staging, FACT_TABLE: facts, QUARANTINE_TABLE: star[QUARANTINE_TABLE]})
-    examples = (partial(violations.take, VIOLATIONS_SHOWN) for violations in (bad_keys, orphans))
+    examples = (head_rows(violations, ["key_value"], VIOLATIONS_SHOWN).collect for violations in (bad_keys, orphans))
     counted, *found = concurrently(staging.sparkSession, [counts.collect, *examples])
     if any(found):
         raise constraints.ConstraintError(f"the star has broken keys, such as {sum(found, [])}")

@@ -26,7 +26,8 @@ def battalion_windows(warehouse: Warehouse) -> KeyedTable:
     """Incidents per battalion and sliding period."""
     period = {"window_start": "timestamp_ntz", "window_end": "timestamp_ntz"}
     schema = {"battalion": "string", **period, "incidents": "bigint"}
-    return KeyedTable(warehouse, "battalion_windows", schema, ["battalion", "window_start"], F.year("window_start"))
+    day = times.midnight(F.col("window_start"))
+    return KeyedTable(warehouse, "battalion_windows", schema, ["battalion", "window_start"], day)
 
 
 def count_battalion_windows(feed: DataFrame, warehouse: Warehouse) -> DataStreamWriter:

@@ -111,6 +111,13 @@ def test_learning_from_one_incident_or_none(spark, model, output, from_one_incid
     assert mapping(model(rows), KEY, output) == {"1": from_one_incident}
 
 
+@pytest.mark.parametrize(("harmless", "lowest", "highest"), [("Fire", 0.49, 0.51), ("Alarm", 0.9, 1)])
+def test_injury_risk_when_the_situation_tells_nothing_or_everything(spark, harmless, lowest, highest):
+    history = [{"prime_situation": "Fire", "civilian_injuries": 1}, {"prime_situation": harmless}] * 50
+    rows = staging(spark, [{**LATER, "prime_situation": "Fire"}, *history])
+    assert lowest <= mapping(outcomes.injury_risk(rows), KEY, "risk")["1"] <= highest
+
+
 def test_forecast_beats_repeating_the_year_before(spark, sample_dataset):
     timed = staged_frame(sample_dataset).dropna(subset=["battalion", "incident_datetime"])
     counts = Counter(zip(timed.battalion, timed.incident_datetime.dt.year, timed.incident_datetime.dt.month))
