@@ -29,15 +29,20 @@ def lookup(
     """Join ``rows`` to a ``table`` that has few rows per key. ``how`` is ``"left"`` or ``"inner"``.
 
     A table within the session's broadcast threshold is broadcast and ``rows`` does not move. A larger one
-    is shuffled, with each hot key of ``rows`` spread over several tasks that all get its table rows. Finding
-    those keys takes a pass; if ``rows`` is costly, ``keys_as_in`` names a cheaper table with the same keys.
-    With ``match_nulls``, a null key finds the table's null key, as in a grouping.
+    is shuffled, with each hot key of ``rows`` spread over several tasks that all get its table rows. If the
+    keys of ``rows`` are within the threshold, as in a small batch, only the table rows they match are shuffled.
+
+    Inspecting the keys takes a pass; if ``rows`` is costly, ``keys_as_in`` names a cheaper table with the
+    same keys. With ``match_nulls``, a null key finds the table's null key, as in a grouping.
     """
     if any(rows.schema[key].dataType.simpleString() != table.schema[key].dataType.simpleString() for key in on):
         raise TypeError(f"{', '.join(on)} must have the same type on both sides, or equal keys would hash apart")
     if fits_broadcast(table):
         return _join(rows, F.broadcast(table), on, how, match_nulls)
-    hot = _hot_keys(rows if keys_as_in is None else keys_as_in, on)
+    keys = (rows if keys_as_in is None else keys_as_in).select(*on)
+    if fits_broadcast(keys):
+        table = _join(table, F.broadcast(keys.distinct()), on, "left_semi", match_nulls)
+    hot = _hot_keys(keys, on)
     if not hot:
         return _join(rows, table, on, how, match_nulls)
     key_hash = F.xxhash64(*on)

@@ -47,7 +47,7 @@ def fact_table(warehouse: Warehouse) -> KeyedTable:
 
 def location_table(warehouse: Warehouse) -> KeyedTable:
     """The location dimension, as a table to merge into."""
-    return KeyedTable(warehouse, LOCATIONS.table, schemas.LOCATION, [LOCATIONS.name], F.col(LOCATIONS.name))
+    return KeyedTable(warehouse, LOCATIONS.table, schemas.LOCATION, [LOCATIONS.id], serial_run(LOCATIONS.id))
 
 
 def trend_table(warehouse: Warehouse) -> KeyedTable:
@@ -94,15 +94,20 @@ def upsert_calendar(staging: DataFrame, warehouse: Warehouse) -> None:
 
 @scratch_scope()
 def upsert_locations(staging: DataFrame, warehouse: Warehouse) -> Merge:
-    """Update the attributes of known addresses under their keys, and give new ones keys above all stored ones."""
+    """Update the attributes of known addresses under their keys, and give new ones keys above all stored ones.
+
+    Addresses whose attributes are as stored are left out of the merge, so their buckets are not rewritten.
+    """
     table = location_table(warehouse)
-    keys = table.read().select(LOCATIONS.name, LOCATIONS.id)
-    current = dimensions.location_attributes(constraints.fitting(staging))
-    current = materialize(current.join(keys, LOCATIONS.name, "left"), "locations")
+    current = materialize(dimensions.location_attributes(constraints.fitting(staging)), "locations")
+    attributes = F.struct(*current.columns)
+    stored = table.read().select(LOCATIONS.name, LOCATIONS.id, attributes.alias("stored"))
+    differing = lookup(current, stored, [LOCATIONS.name]).where(~attributes.eqNullSafe(F.col("stored")))
+    changes = materialize(differing.drop("stored"), "changes")
     is_new = F.col(LOCATIONS.id).isNull()
-    first_free = (keys.agg(F.max(LOCATIONS.id)).first()[0] or 0) + 1
-    added = number_rows(current.where(is_new).drop(LOCATIONS.id), [LOCATIONS.name], LOCATIONS.id, first_free)
-    return table.merge(added.unionByName(current.where(~is_new)), update_if=lambda old, new: old != new)
+    first_free = (stored.agg(F.max(LOCATIONS.id)).first()[0] or 0) + 1
+    added = number_rows(changes.where(is_new).drop(LOCATIONS.id), [LOCATIONS.name], LOCATIONS.id, first_free)
+    return table.merge(added.unionByName(changes.where(~is_new)))
 
 
 def keep_call_type(old: Column, new: Column) -> Column:

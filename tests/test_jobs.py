@@ -167,6 +167,7 @@ def test_merging_twice_changes_nothing(spark, awkward_dataset):
         return all_contents(warehouse)
 
     assert merged() == merged()
+    assert upserts.upsert_locations(staged, warehouse).buckets == []
     assert warehouse.read(upserts.KEYLESS_TABLE).count() and warehouse.read(QUARANTINE_TABLE).count()
 
 

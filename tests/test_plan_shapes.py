@@ -6,6 +6,7 @@ import pytest
 
 from emberlake import schemas
 from emberlake.operators.constraints import fitting
+from emberlake.operators.joins import lookup
 from emberlake.plans.staging import build_staging
 from emberlake.plans.star import build_facts
 from emberlake.queries import report, workspace
@@ -39,6 +40,14 @@ def test_the_profile_scans_the_table_once(spark, sample_dataset):
     assert plan.count("FileScan") == 1 and "Expand" not in plan
 
 
+def test_a_small_batch_shuffles_only_the_dimension_rows_it_needs(spark):
+    dimension = spark.range(1_000_000).selectExpr("id", "id * 2 AS doubled")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "4k"}):
+        joined = lookup(spark.range(-2, 50), dimension, ["id"])
+        assert re.search(r"BroadcastHashJoin .* LeftSemi", final_plan(joined))
+    assert dict(joined.collect()) == {number: 2 * number if number >= 0 else None for number in range(-2, 50)}
+
+
 def test_a_dimension_over_the_size_limit_is_salted_instead_of_broadcast(spark, sample_dataset):
     known = datasets.read_dimensions(spark, sample_dataset, *schemas.STAGED_DIMENSIONS)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "4k"}):
