@@ -10,6 +10,7 @@ from emberlake.operators.inference import with_inferred_types
 from emberlake.plans.staging import TRIAL_ROWS, load_staging
 from emberlake.queries import workspace
 from emberlake.runtime.scratch import scratch_folder
+from emberlake.runtime.session import is_single_machine
 from emberlake.sources import csv_table
 from emberlake.sources.database import Database
 from emberlake.sources.extracts import Source
@@ -53,6 +54,8 @@ def staging_database_transfer(spark: SparkSession, folder: str, uri: str | None
     Without a ``uri``, this uses an in-memory Derby database, which only the process that opened it can
     see. That suits ``local[n]``; with separate executors, name a database that all of them can reach.
     """
+    if uri is None and not is_single_machine(spark):
+        raise ValueError("on a cluster, give the URI of a database that every executor can reach")
     database = Database(spark, f"jdbc:derby:memory:staging_{uuid4().hex};create=true" if uri is None else uri)
     staging = workspace.staged(spark, folder)
     database.replace(schemas.STAGING_TABLE, staging)

@@ -22,6 +22,7 @@ MAX_BUCKETS = 1 << 15
 
 # The partition column is named after the number of buckets, which therefore never has to be stored or passed.
 _BUCKET_PREFIX = "_bucket_of_"
+_SPARES_FOLDER = "spare_tables"
 _AUDIT: Schema = {"_merge_id": "string", "_change": "string"}
 
 RowRule = Callable[[Column, Column], Column]
@@ -125,10 +126,17 @@ class KeyedTable:
         return f"{_BUCKET_PREFIX}{buckets}"
 
     def _lay_out(self, updates: DataFrame) -> str:
-        """Choose the buckets of a new table, or partition one that a full load wrote in one piece."""
-        if not self.warehouse.exists(self.name):
+        """Choose the buckets of a new table, or partition one that a full load wrote in one piece.
+
+        The rows wait in a spare table meanwhile. If the rewrite fails, the next merge finds them there.
+        """
+        spares = Warehouse(self.warehouse.spark, self.warehouse.path(_SPARES_FOLDER))
+        if self.warehouse.exists(self.name):
+            spares.replace(self.name, self.read())
+        elif not spares.exists(self.name) or spares.read(self.name).isEmpty():
             return self._new_bucket_column(updates)
-        self.replace(materialize(self.read(), self.name))
+        self.replace(spares.read(self.name, self.schema))
+        spares.recreate(self.name, self.schema)
         return self._bucket_column()
 
     def _bucketed(self, rows: DataFrame, bucket: str) -> DataFrame:

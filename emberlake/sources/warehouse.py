@@ -64,7 +64,7 @@ class Warehouse:
         """Replace the table's rows and schema. ``rows`` must not be read from that table."""
         writer = rows.write.format("parquet").mode("overwrite").option("path", self.path(table))
         if partition_by:
-            writer = writer.partitionBy(*partition_by)
+            writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "static")
         if self.namespace:
             self._create_namespace()
             writer.saveAsTable(self._catalog_name(table))

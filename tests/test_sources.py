@@ -115,6 +115,27 @@ def test_a_failed_merge_changes_nothing(spark, counts):
     assert mapping(counts.read(), "id", "n") == {1: 2**62, 5000: 1}
 
 
+def test_replacing_leaves_nothing_behind_where_overwrites_default_to_dynamic(spark, counts):
+    with settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
+        counts.replace(spark.range(50_000))
+        counts.replace(table(spark, COUNTS, [(1, 1)]))
+    assert mapping(counts.read(), "id", "n") == {1: 1}
+
+
+def test_a_loaded_table_survives_a_failure_while_it_is_first_partitioned(spark, counts, monkeypatch):
+    replace = Warehouse.replace
+
+    def failing_while_writing(self, name, rows, partition_by=()):
+        replace(self, name, rows.mapInArrow(lambda _: 1 / 0, rows.schema) if partition_by else rows, partition_by)
+
+    counts.warehouse.replace(counts.name, table(spark, COUNTS, [(1, 1)]))
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="ZeroDivisionError"):
+        patch.setattr(Warehouse, "replace", failing_while_writing)
+        counts.merge(table(spark, COUNTS, [(2, 2)]))
+    counts.merge(table(spark, COUNTS, [(2, 2)]))
+    assert mapping(counts.read(), "id", "n") == {1: 1, 2: 2}
+
+
 def test_tables_in_a_namespace_stay_current_in_the_catalog(spark, tmp_path):
     warehouse = Warehouse(spark, os.path.relpath(tmp_path / "it's 100% relative"), "brigade")
     counts = KeyedTable(warehouse, "counts", COUNTS, ["id"], F.col("id"))
