@@ -42,17 +42,12 @@ def _nearby_groups(reports: DataFrame, span_micros: int, radius_m: float) -> Cov
     return sites_within(probes, sites, radius_m, ["slot"], block_extent, out_of_time | only_itself)
 
 
-def nearby_earlier_reports(
-    staging: DataFrame, seconds: int = SAME_EVENT_SECONDS, radius_m: float = SAME_EVENT_M
-) -> DataFrame:
-    """Incidents reported shortly after others close by: how many such ``candidates`` there are, and the last one.
+def _timelines(reports: DataFrame, cover: Cover, span_micros: int) -> OrderedGroups:
+    """Per group of ``cover``, in time order, its reports and the questions that reports around it ask.
 
-    Candidates are counted without being listed. Each incident places one question into the timeline of
-    every group of reports around it, and running totals over those timelines answer all questions at once.
+    A ``member`` is a report of the group. A report in the same slot asks for the members ``until`` itself.
+    One in the next slot asks for those ``since`` the start of its span, and stands before all of that moment.
     """
-    span = seconds * times.MICROS_PER_SECOND
-    reports = _in_slots(staging.where(geo.is_located()), span).select(KEY, "micros", *_SITE)
-    cover = _nearby_groups(reports, span, radius_m)
     asking = cover.reach.selectExpr(
         "probe.latitude",
         "probe.longitude",
@@ -61,37 +56,51 @@ def nearby_earlier_reports(
         "IF(probe.slot = probe.own_slot, 'until', 'since') AS role",
     )
     answering = cover.members.selectExpr(*(f"site.{name}" for name in _SITE), "group", "'member' AS role")
-    roles = materialize(asking.union(answering), "roles")
-
-    # "until" stands just before the incident itself, and "since" before all that is not yet too old for it.
-    timeline = lookup(reports, roles, _SITE, "inner").selectExpr(
+    entries = lookup(reports, materialize(asking.union(answering), "roles"), _SITE, "inner").selectExpr(
         "group",
         "role",
-        f"IF(role = 'since', micros - {span}, micros) AS at",
+        f"IF(role = 'since', micros - {span_micros}, micros) AS at",
         "role != 'since' AS among_reports",
         KEY,
         "role = 'member' AS is_member",
         f"struct(micros, {KEY}, latitude, longitude) AS report",
     )
+    return OrderedGroups.of(entries, ["group"], ["at", "among_reports", KEY, "is_member"])
+
+
+def _answers(timelines: OrderedGroups) -> DataFrame:
+    """For each question, the asking ``report``, its ``candidates`` in that group and the last of them."""
     one, member = F.col("is_member").cast("int"), F.when(F.col("is_member"), F.col("report"))
-    totals = OrderedGroups.of(timeline, ["group"], ["at", "among_reports", KEY, "is_member"]).with_columns(
+    totals = timelines.with_columns(
         before=sum_before(one),
         members=whole_group(F.sum, one),
         last_before=max_before(member),
         last_member=whole_group(F.max, member),
     )
-    answers = totals.rows.where("NOT is_member").selectExpr(
+    return totals.rows.where("NOT is_member").selectExpr(
         "report",
         "IF(role = 'since', members - before, before) AS candidates",
         "IF(role = 'since', last_member, last_before) AS earlier",
     )
-    found = answers.where("candidates > 0").groupBy("report")
-    ends = (F.col(f"{end}.{axis}") for end in ("report", "earlier") for axis in ("latitude", "longitude"))
-    return found.agg(F.max("earlier").alias("earlier"), F.sum("candidates").alias("candidates")).select(
+
+
+def nearby_earlier_reports(
+    staging: DataFrame, seconds: int = SAME_EVENT_SECONDS, radius_m: float = SAME_EVENT_M
+) -> DataFrame:
+    """Incidents reported shortly after others close by: how many such ``candidates`` there are, and the last one.
+
+    Candidates are counted without being listed. Each incident places one question into the timeline of
+    every group of reports around it, and running totals over those timelines answer all questions at once.
+    """
+    span = seconds * times.MICROS_PER_SECOND
+    reports = _in_slots(staging.where(geo.is_located()), span).select(KEY, "micros", *_SITE)
+    answers = _answers(_timelines(reports, _nearby_groups(reports, span, radius_m), span)).where("candidates > 0")
+    found = answers.groupBy("report").agg(F.max("earlier").alias("earlier"), F.sum("candidates").alias("candidates"))
+    return found.select(
         f"report.{KEY}",
         F.col(f"earlier.{KEY}").alias("earlier_number"),
         (F.expr("report.micros - earlier.micros") / times.MICROS_PER_SECOND).alias("seconds_apart"),
-        geo.distance_m(*ends).alias("distance_m"),
+        geo.distance_m(F.col("report"), F.col("earlier")).alias("distance_m"),
         "candidates",
     )
 

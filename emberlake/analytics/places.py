@@ -122,8 +122,7 @@ def _slips(spellings: DataFrame) -> DataFrame:
     """Each misspelt form with the one it stands for: the busiest match, and one with its house numbers if any."""
     meetings = _meetings(spellings)
     pairs = lookup(meetings, meetings.groupBy("meeting").agg(F.max("candidate").alias("leader")), ["meeting"])
-    ends = (F.col(f"{end}.position.{axis}") for end in ("candidate", "leader") for axis in ("latitude", "longitude"))
-    distance = geo.distance_m(*ends)
+    distance = geo.distance_m(F.col("candidate.position"), F.col("leader.position"))
     same_numbers = F.col("candidate.numbers") == F.col("leader.numbers")
     agrees = F.when(same_numbers, F.coalesce(distance <= SAME_PLACE_M, F.lit(True))).otherwise(distance <= SAME_DOOR_M)
     matches = pairs.where(agrees & (F.col("candidate.form") != F.col("leader.form")))

@@ -14,12 +14,15 @@ def is_located() -> Column:
     return possible & ((latitude != 0) | (longitude != 0))
 
 
-def distance_m(latitude: Column, longitude: Column, other_latitude: Column, other_longitude: Column) -> Column:
-    """Great-circle distance by the haversine formula, which stays accurate down to millimetres."""
-    north = F.sin(F.radians(other_latitude - latitude) / 2)
-    east = F.sin(F.radians(other_longitude - longitude) / 2)
-    haversine = north * north + F.cos(F.radians(latitude)) * F.cos(F.radians(other_latitude)) * east * east
-    return 2 * EARTH_RADIUS_M * F.asin(F.sqrt(F.when(haversine > 1, 1.0).otherwise(haversine)))
+def distance_m(here: Column, there: Column) -> Column:
+    """The great-circle distance between two structs with ``latitude`` and ``longitude``; null if either is null.
+
+    This is the haversine formula, which stays accurate down to millimetres.
+    """
+    north, east = (F.sin(F.radians(there[axis] - here[axis]) / 2) ** 2 for axis in ("latitude", "longitude"))
+    haversine = north + F.cos(F.radians(here["latitude"])) * F.cos(F.radians(there["latitude"])) * east
+    distance = 2 * EARTH_RADIUS_M * F.asin(F.sqrt(F.least(haversine, F.lit(1.0))))
+    return F.when(here.isNotNull() & there.isNotNull(), distance)
 
 
 def cartesian(latitude: Column, longitude: Column) -> dict[str, Column]:

@@ -14,6 +14,8 @@ ASPECTS = ("actions", "units", "loss", "casualties")
 # A situation's own frequencies are blended with this many average incidents, so a rare one is judged by the rest.
 PRIOR_INCIDENTS = 20
 
+_TRAIT = ("situation", "aspect", "value")
+
 
 def _profiles(staging: DataFrame) -> DataFrame:
     """Each incident's ``situation`` and, per aspect, the list of its coarse values."""
@@ -34,6 +36,29 @@ def _profiles(staging: DataFrame) -> DataFrame:
     return staging.select(KEY, "prime_situation", profile.alias("profile"))
 
 
+def _surprises(profiles: DataFrame, traits: DataFrame) -> DataFrame:
+    """For each situation, aspect and value, how many ``bits`` of surprise it is to see that value there."""
+    here = materialize(traits.groupBy(*_TRAIT).agg(F.sum("count").alias("here")), "traits")
+    anywhere = here.groupBy("aspect", "value").agg(F.sum("here").alias("anywhere"))
+    peers = profiles.groupBy("profile.situation").agg(F.sum("count").alias("peers"))
+    counts = lookup(lookup(here, anywhere, ["aspect", "value"]), peers, ["situation"], keys_as_in=here)
+    usual_share = F.col("anywhere") / profiles.agg(F.sum("count")).scalar()
+    # An incident does not vouch for itself.
+    chance = (F.col("here") - 1 + PRIOR_INCIDENTS * usual_share) / (F.col("peers") - 1 + PRIOR_INCIDENTS)
+    return counts.select(*_TRAIT, (-F.log2(chance)).alias("bits"))
+
+
+def _scores(profiles: DataFrame) -> DataFrame:
+    """The ``score`` and the ``oddest_aspect`` of each counted profile."""
+    aspects = rows_of({"aspect": name, "values": F.col("profile")[name]} for name in ASPECTS)
+    traits = profiles.select("*", "profile.situation", aspects).withColumn("value", F.explode("values"))
+    rated = lookup(traits, materialize(_surprises(profiles, traits), "surprises"), _TRAIT)
+    by_aspect = rated.groupBy("profile", "aspect").agg(F.max("bits").alias("bits"))
+    return by_aspect.groupBy("profile").agg(
+        F.round(F.sum("bits"), 6).alias("score"), F.max(F.struct("bits", "aspect"))["aspect"].alias("oddest_aspect")
+    )
+
+
 def unusual_incidents(staging: DataFrame) -> DataFrame:
     """Every incident with its ``position`` (1 is the oddest), its ``score`` and the ``oddest_aspect``.
 
@@ -42,21 +67,5 @@ def unusual_incidents(staging: DataFrame) -> DataFrame:
     """
     incidents = _profiles(staging)
     profiles = materialize(incidents.groupBy("profile").count(), "profiles")
-    aspects = ({"aspect": name, "values": F.col("profile")[name]} for name in ASPECTS)
-    traits = profiles.select("*", "profile.situation", rows_of(aspects)).withColumn("value", F.explode("values"))
-
-    trait = ["situation", "aspect", "value"]
-    seen = materialize(traits.groupBy(*trait).agg(F.sum("count").alias("here")), "traits")
-    seen = lookup(seen, seen.groupBy("aspect", "value").agg(F.sum("here").alias("anywhere")), ["aspect", "value"])
-    seen = lookup(seen, profiles.groupBy("profile.situation").agg(F.sum("count").alias("peers")), ["situation"])
-    usual_share = F.col("anywhere") / profiles.agg(F.sum("count")).scalar()
-    # An incident does not vouch for itself.
-    chance = (F.col("here") - 1 + PRIOR_INCIDENTS * usual_share) / (F.col("peers") - 1 + PRIOR_INCIDENTS)
-    surprises = materialize(seen.select(*trait, (-F.log2(chance)).alias("bits")), "surprises")
-
-    by_aspect = lookup(traits, surprises, trait).groupBy("profile", "aspect").agg(F.max("bits").alias("bits"))
-    scores = by_aspect.groupBy("profile").agg(
-        F.round(F.sum("bits"), 6).alias("score"), F.max(F.struct("bits", "aspect"))["aspect"].alias("oddest_aspect")
-    )
-    scored = lookup(incidents, materialize(scores, "scores"), ["profile"]).drop("profile")
+    scored = lookup(incidents, materialize(_scores(profiles), "scores"), ["profile"]).drop("profile")
     return number_rows(materialize(scored, "scored"), [F.desc("score"), KEY], "position")

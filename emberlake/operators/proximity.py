@@ -103,10 +103,6 @@ def _descend(
     return pairs, materialize(lookup(nested, pairs.select("block").distinct(), ["block"], "inner"), "members")
 
 
-def _distance_to(site: Column) -> Column:
-    return geo.distance_m(F.col("probe.latitude"), F.col("probe.longitude"), site["latitude"], site["longitude"])
-
-
 def nearest_sites(
     probes: DataFrame, sites: DataFrame, radius_m: float, tolerance_m: float = 0.0, leaf_sites: int = 128
 ) -> DataFrame:
@@ -121,7 +117,9 @@ def nearest_sites(
     pairs, members = _descend(probes, sites, grid, could_hold_nearest, F.col("sites") <= leaf_sites, {})
     # These blocks are small, so each travels as one list and only its nearest sites are shuffled on.
     leaves = members.groupBy("block").agg(F.collect_list("site").alias("sites"))
-    measured = F.transform("sites", lambda site: F.struct(_distance_to(site).alias("distance_m"), site.alias("site")))
+    measured = F.transform(
+        "sites", lambda site: F.struct(geo.distance_m(F.col("probe"), site).alias("distance_m"), site.alias("site"))
+    )
     contenders = (
         lookup(pairs, leaves, ["block"], "inner")
         .select("probe", measured.alias("measured"))
@@ -170,6 +168,7 @@ def sites_within(
     block_group = F.expr("struct(block, double(NULL) AS latitude, double(NULL) AS longitude)")
     site_group = F.struct("block", "site.latitude", "site.longitude")
     at_the_rim = lookup(pairs.where(~whole), members, ["block"], "inner")
-    single_sites = at_the_rim.where(_distance_to(F.col("site")) <= radius_m).select("probe", site_group)
+    in_reach = geo.distance_m(F.col("probe"), F.col("site")) <= radius_m
+    single_sites = at_the_rim.where(in_reach).select("probe", site_group)
     reach = pairs.where(whole).select("probe", block_group.alias("group")).union(single_sites)
     return Cover(reach, members.select(F.explode(F.array(block_group, site_group)).alias("group"), "site"))
