@@ -10,6 +10,8 @@
    to their end.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from emberlake.analytics.addresses import most_frequent, with_address
 from emberlake.functions import geo
 from emberlake.operators.components import with_component
 from emberlake.operators.joins import lookup
+from emberlake.operators.reshape import with_column_once
 from emberlake.runtime.scratch import materialize
 
 # Street types as written out, and their usual abbreviations.
@@ -87,35 +90,62 @@ def _spellings(staging: DataFrame) -> DataFrame:
     return _with_form(counted.agg(_incidents("count"), _best_position()))
 
 
-def _map_cell(degrees: float) -> Column:
-    return F.struct(*(F.floor(F.col(f"position.{axis}") / degrees) for axis in ("latitude", "longitude")))
+def _with_deletions(forms: DataFrame) -> DataFrame:
+    """Add ``deletions``: the fingerprint of ``as_written`` without each ``character`` in turn, and without none.
+
+    A fingerprint combines the length and the hashes of all neighbouring characters by exclusive or. A
+    deletion changes only three of those hashes, so the work is linear even in a pasted note.
+    """
+    characters, all_pairs, length = F.col("characters"), F.col("all_pairs"), F.size("characters")
 
+    def pair(first: Column, second: Column) -> Column:
+        return F.xxhash64(characters[first], characters[second])
 
-def _meetings(spellings: DataFrame) -> DataFrame:
-    """Each form, as a ``candidate``, at every ``meeting`` point that it shares with another.
+    def without(place: Column) -> Column:
+        changes = (pair(place - 1, place), pair(place, place + 1), pair(place - 1, place + 1), length - 1)
+        shortened = reduce(lambda so_far, change: so_far.bitwiseXOR(change), changes, all_pairs)
+        fingerprint = F.when(place == 0, all_pairs.bitwiseXOR(length)).otherwise(shortened)
+        return F.struct(characters[place].alias("character"), fingerprint.alias("fingerprint"))
 
-    A meeting point is a deletion in one of three contexts. The house numbers alone find spellings without
-    coordinates; with the area, those that have a busier namesake across town. The very spot finds a slip in
-    the number itself.
+    places = F.sequence(F.lit(0), length - 2)
+    total = F.aggregate(places, F.lit(0).cast("bigint"), lambda so_far, at: so_far.bitwiseXOR(pair(at, at + 1)))
+    padded = with_column_once(forms, "characters", F.split(F.concat(F.lit(" "), "as_written", F.lit(" ")), ""))
+    return with_column_once(padded, "all_pairs", total).withColumn("deletions", F.transform(places, without))
+
+
+def _visits(forms: DataFrame) -> DataFrame:
+    """Each form's ``id`` at each of its ``meeting`` points: a deletion in one of three contexts.
+
+    The house numbers alone find spellings without coordinates; with the area, those that have a busier
+    namesake across town. The very spot finds a slip in the number itself.
     """
-    long_enough = spellings.where(F.length("as_written") >= MIN_FORM_LENGTH)
-    forms = long_enough.groupBy("form", "as_written", "numbers").agg(_incidents("incidents"), _best_position())
-    cuts = forms.selectExpr("*", "explode(sequence(0, length(as_written))) AS cut").selectExpr(
-        "*", "xxhash64(concat(left(as_written, cut), substr(as_written, cut + 2))) AS deletion"
-    )
-    placed = F.col("position").isNotNull()
-    spares_letters = F.expr("substr(as_written, cut + 1, 1) <= '9'")
+
+    def map_cell(degrees: float) -> Column:
+        indexes = (F.floor(F.col(f"position.{axis}") / degrees) for axis in ("latitude", "longitude"))
+        return F.when(F.col("position").isNotNull(), F.xxhash64(*indexes))
+
+    contexts = {"house": F.xxhash64("numbers"), "area": map_cell(_AREA_DEGREES), "door": map_cell(_DOOR_DEGREES)}
+    cuts = _with_deletions(forms).withColumns(contexts).select("id", *contexts, F.inline("deletions"))
     meetings = F.array(
-        F.xxhash64("deletion", "numbers"),
-        F.when(placed, F.xxhash64("deletion", "numbers", _map_cell(_AREA_DEGREES))),
-        F.when(placed & spares_letters, F.xxhash64("deletion", _map_cell(_DOOR_DEGREES))),
+        F.xxhash64("fingerprint", "house"),
+        F.when(F.col("area").isNotNull(), F.xxhash64("fingerprint", "house", "area")),
+        F.when(F.col("door").isNotNull() & (F.col("character") <= "9"), F.xxhash64("fingerprint", "door")),
     )
-    candidate = F.struct("incidents", "form", "numbers", "position").alias("candidate")
-    visits = cuts.select(candidate, F.explode(meetings).alias("meeting")).where("meeting IS NOT NULL")
-    # Nearly all meeting points have one visitor. They are ruled out on two numbers per row.
-    form_hash = F.xxhash64("candidate.form")
-    shared = visits.groupBy("meeting").agg((F.min(form_hash) != F.max(form_hash)).alias("shared")).where("shared")
-    return materialize(lookup(visits, materialize(shared.drop("shared"), "shared"), ["meeting"], "inner"), "meetings")
+    return cuts.select("id", F.explode(meetings).alias("meeting")).where("meeting IS NOT NULL")
+
+
+def _meetings(spellings: DataFrame) -> DataFrame:
+    """Each form, as a ``candidate``, at every ``meeting`` point that it shares with another."""
+    form = ["form", "as_written", "numbers"]
+    long_enough = spellings.where(F.length("as_written") >= MIN_FORM_LENGTH)
+    counted = long_enough.groupBy(*form).agg(_incidents("incidents"), _best_position())
+    forms = materialize(counted.withColumn("id", F.xxhash64(*form)), "forms")
+    visits = _visits(forms)
+    # Nearly all meeting points have one visitor, so the text is fetched only for the others.
+    shared = visits.groupBy("meeting").agg((F.min("id") != F.max("id")).alias("shared")).where("shared")
+    met = lookup(visits, materialize(shared.drop("shared"), "shared"), ["meeting"], "inner").distinct()
+    candidates = forms.select("id", F.struct("incidents", "form", "numbers", "position").alias("candidate"))
+    return materialize(met.join(candidates, "id"), "meetings")
 
 
 def _slips(spellings: DataFrame) -> DataFrame:

@@ -34,6 +34,14 @@ def test_spellings_merge_and_neighbours_do_not(spark):
     assert found == {address: (place, match) for address, (_, place, match) in cases.items()}
 
 
+def test_a_very_long_address_is_compared_to_its_end(spark):
+    note = "".join(random.Random(1).choices(ascii_lowercase, k=100_000))
+    endings = {"gate": "gate", "gaet": "gate", "door": "door"}
+    rows = [row for ending in [*endings, "gate"] for row in at(note + ending, 0)]
+    found = mapping(resolve_places(staging(spark, rows)), "address", "place_address")
+    assert {address[-4:]: place[-4:] for address, place in found.items()} == endings
+
+
 def with_a_slip(text: str, pick: random.Random) -> str:
     place, letter = pick.randrange(len(text) - 1), pick.choice(ascii_lowercase)
     first, second = text[place : place + 2]

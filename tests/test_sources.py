@@ -61,6 +61,14 @@ def test_file_order_holds_across_splits(spark, tmp_path, warehouse, limit, incid
     assert mapping(warehouse.read(STAGING_TABLE), KEY, "city") == {str(n): str(n) for n in range(incidents)}
 
 
+def test_a_very_long_quoted_cell_loads_whole(tmp_path, warehouse):
+    note = 'said "stop", ' * 50_000
+    in_quotes = '"' + note.replace('"', '""') + '"'
+    folder = write_files(tmp_path / "in", {"a.csv": f"Incident Number,Address\n1,{in_quotes}\n2,{in_quotes[:-1]}\n"})
+    load_staging(Source(folder, "csv"), warehouse)
+    assert mapping(warehouse.read(STAGING_TABLE), KEY, "address") == {"1": note}
+
+
 def test_cells_may_span_lines_in_the_multiline_format(tmp_path, warehouse):
     folder = write_files(tmp_path / "in", {"a.csv": 'Incident Number,Note,Address\n1,x,"9 Oak St\nRear"\n1,x,Later\n'})
     load_staging(Source(folder, "multiline-csv"), warehouse, limit=5)
