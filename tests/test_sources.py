@@ -4,6 +4,7 @@ import gzip
 import os
 from datetime import datetime
 from pathlib import Path
+from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
@@ -177,6 +178,14 @@ def test_an_empty_database_uri_is_an_error(spark, uri):
         Database(spark, uri)
 
 
+def test_a_cluster_must_name_its_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    configured = SimpleNamespace(sparkContext=context, conf={scratch.CHECKPOINT_SETTING: "hdfs:///shared/"})
+    assert scratch.shared_root(configured) == "hdfs:///shared"
+    with pytest.raises(RuntimeError, match=scratch.CHECKPOINT_SETTING):
+        scratch.shared_root(SimpleNamespace(sparkContext=context, conf={}))
+
+
 def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):
     kept = scratch.materialize(spark.range(3), "kept")
     with scratch.scratch_scope():
