@@ -9,29 +9,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberlake.operators.joins import lookup
-from emberlake.runtime.scratch import materialize
+from emberlake.runtime.scratch import discard, materialize
 
-# A graph that has shrunk to this many edges takes a few megabytes, and one task finishes it.
-FINISHING_EDGES = 250_000
 
-
-def connected_components(edges: DataFrame, finishing_edges: int = FINISHING_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` for each node that is linked to another. A component is named by one of its nodes.
 
-    ``edges`` has two non-null columns of one integer or text type.
+    ``edges`` has two non-null columns of one integer or text type. Only the result stays in the scratch folder.
     """
     edges = materialize(edges.toDF("a", "b").where("a != b"), "edges")
     passes = []
-    while (remaining := edges.count()) > finishing_edges:
+    while not passes or not edges.isEmpty():
         # Each hash serves two passes: the first renames a hub after its lowest spoke, the second gathers the rest.
         moves = materialize(_lowest_neighbours(edges, seed=len(passes) // 2), "moves")
-        edges = materialize(_between_targets(edges, moves), "edges")
+        finished, edges = edges, materialize(_between_targets(edges, moves), "edges")
+        discard(finished)
         passes.append(moves)
-    labels = materialize(_finish(edges), "components") if remaining else edges.toDF("node", "component")
+    discard(edges)
+    labels = passes.pop()
     for moves in reversed(passes):
-        followed = lookup(moves, labels.toDF("target", "component"), ["target"])
-        labels = materialize(followed.selectExpr("node", "coalesce(component, target) AS component"), "components")
-    return labels
+        followed = lookup(moves, labels.toDF("target", "final"), ["target"])
+        finished, labels = labels, materialize(followed.selectExpr("node", "nvl(final, target) AS target"), "labels")
+        discard(finished, moves)
+    return labels.toDF("node", "component")
 
 
 def with_component(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
@@ -52,24 +52,3 @@ def _between_targets(edges: DataFrame, moves: DataFrame) -> DataFrame:
         moved = lookup(moved, moves.toDF(end, f"new_{end}"), [end], keys_as_in=edges)
     between = moved.where("new_a != new_b")
     return between.selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b").distinct()
-
-
-def _finish(edges: DataFrame) -> DataFrame:
-    """Label what is left of the graph by union-find."""
-
-    # A nested function is sent to the executor whole, so that it does not need this package.
-    def label(batches):
-        import numpy as np
-        import pyarrow as pa
-
-        table = pa.Table.from_batches(batches)
-        ends = pa.concat_arrays(table["a"].chunks + table["b"].chunks).dictionary_encode()
-        a, b = np.split(ends.indices.to_numpy(), 2)
-        root = np.arange(len(ends.dictionary))
-        while (root[a] != root[b]).any():
-            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-            while (root[root] != root).any():
-                root = root[root]
-        yield pa.record_batch({"node": ends.dictionary, "component": ends.dictionary.take(root)})
-
-    return edges.coalesce(1).mapInArrow(label, edges.toDF("node", "component").schema)

@@ -1,5 +1,7 @@
 """Folder inspection through Hadoop, so that any location Spark can read works: HDFS, object stores or disk."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -43,3 +45,17 @@ def move(spark: SparkSession, source: str, target: str) -> None:
     file_system.mkdirs(target_path.getParent())
     if file_system.exists(target_path) or not file_system.rename(source_path, target_path):
         raise OSError(f"cannot move {source} to {target}")
+
+
+def read_bytes(spark: SparkSession, location: str) -> bytes:
+    """The whole content of a small file."""
+    file_system, path = resolve(spark, location)
+    with closing(file_system.open(path)) as stream:
+        return bytes(stream.readAllBytes())
+
+
+def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
+    """Create a small file that does not exist yet."""
+    file_system, path = resolve(spark, location)
+    with closing(file_system.create(path, False)) as stream:
+        stream.write(content)

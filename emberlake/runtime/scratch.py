@@ -8,8 +8,8 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from functools import cache
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,12 +19,8 @@ from emberlake.runtime.session import is_single_machine
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _RUN_NAME = f"emberlake-{uuid4().hex}"
-_open_scope: ContextVar[list[tuple[SparkSession, str]] | None] = ContextVar("scratch_scope", default=None)
-
-
-@cache
-def _local_root() -> str:
-    return tempfile.mkdtemp(prefix="emberlake-")
+_open_scope: ContextVar["Scope | None"] = ContextVar("scratch_scope", default=None)
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -34,7 +30,7 @@ def shared_root(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if not is_single_machine(spark):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    return _local_root()
+    return tempfile.gettempdir()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -53,23 +49,47 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     folder = scratch_folder(spark, label)
     scope = _open_scope.get()
     if scope is not None:
-        scope.append((spark, folder))
+        scope.written[folder] = spark
     rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    table = spark.read.schema(rows.schema).parquet(folder)
+    _folders[table] = folder
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Free tables that ``materialize`` returned, once nothing will read them again."""
+    for table in tables:
+        _remove(table.sparkSession, _folders.pop(table))
+
+
+class Scope:
+    """The folders that ``materialize`` has written inside a ``scratch_scope``."""
+
+    def __init__(self):
+        self.written: dict[str, SparkSession] = {}
+
+    def keep(self, table: DataFrame) -> DataFrame:
+        """Let a table that ``materialize`` returned outlive the block."""
+        del self.written[_folders[table]]
+        return table
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
+def scratch_scope() -> Iterator[Scope]:
     """Remove the tables that ``materialize`` writes inside this block when it ends.
 
     Also a decorator. Meant for jobs and micro-batches, which store their results elsewhere.
     """
-    written: list[tuple[SparkSession, str]] = []
-    token = _open_scope.set(written)
+    scope = Scope()
+    token = _open_scope.set(scope)
     try:
-        yield
+        yield scope
     finally:
         _open_scope.reset(token)
-        for spark, folder in written:
-            file_system, path = files.resolve(spark, folder)
-            file_system.delete(path, True)
+        for folder, spark in scope.written.items():
+            _remove(spark, folder)
+
+
+def _remove(spark: SparkSession, folder: str) -> None:
+    file_system, path = files.resolve(spark, folder)
+    file_system.delete(path, True)

@@ -1,5 +1,6 @@
 """Creating a session, and reading the settings that operators size their work by."""
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,8 @@ RECOMMENDED_SETTINGS = {
     # A refresh or a micro-batch generates more classes than the default cache keeps, and would compile them again.
     "spark.sql.codegen.cache.maxEntries": "1000",
 }
+# Plan steps that can give many rows for one, although the optimizer's size estimate assumes that they don't.
+_MULTIPLYING_STEP = re.compile(r"^[ :+-]*(Generate|MapIn|FlatMap)", re.MULTILINE)
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -37,6 +40,8 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether ``rows`` is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
+    """Whether ``rows`` is known to be within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= threshold
+    if estimated_bytes(rows) > threshold:
+        return False
+    return not _MULTIPLYING_STEP.search(rows._jdf.queryExecution().optimizedPlan().toString())

@@ -88,12 +88,11 @@ def test_leading_rows_are_exactly_the_first(skewed, count):
     assert sorted((row["value"], row["id"]) for row in found) == everything[:count]
 
 
-@pytest.mark.parametrize("finishing_edges", [40, 10_000])
-def test_components_of_a_long_chain_a_star_and_pairs(spark, finishing_edges):
+def test_components_of_a_long_chain_a_star_and_pairs(spark):
     nodes = random.Random(1).sample(range(-1000, 1000), 1000)
     chain, star, pairs = nodes[:300], nodes[300:900], list(zip(nodes[900::2], nodes[901::2]))
     edges = [*zip(chain, chain[1:]), *((star[0], spoke) for spoke in star), *pairs, *pairs, (5000, 5000)]
-    labels = connected_components(table(spark, {"a": "bigint", "b": "bigint"}, edges), finishing_edges)
+    labels = connected_components(table(spark, {"a": "bigint", "b": "bigint"}, edges))
     found = defaultdict(set)
     for node, component in mapping(labels, "node", "component").items():
         found[component].add(node)
