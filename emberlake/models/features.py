@@ -1,16 +1,13 @@
-"""Describing incidents as sets of traits such as ``situation=ROOM ALIGHT``, and those as feature vectors."""
+"""Describing incidents as sets of traits such as ``situation=ROOM ALIGHT``."""
 
 from collections.abc import Iterable
 
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from emberlake.functions.measures import injured
-from emberlake.operators.ranking import head_rows
 
 LEARN_BEFORE = "2022-01-01"
-VOCABULARY_SIZE = 500
 HOURS_PER_WATCH = 3
 
 
@@ -56,18 +53,3 @@ def traits(aspects: Iterable[str]) -> Column:
     """The ``traits`` of an incident in the named aspects. An unknown value is a trait too."""
     values = _aspects()
     return F.array(*(F.concat_ws("=", F.lit(name), values[name].cast("string")) for name in aspects)).alias("traits")
-
-
-def commonest(examples: DataFrame, value: Column, count: int) -> list[str]:
-    """The ``count`` values with the greatest total ``weight``."""
-    weights = examples.select(value.alias("value"), "weight").groupBy("value").agg(F.sum("weight").alias("weight"))
-    return [row.value for row in head_rows(weights, [F.desc("weight"), "value"], count).collect()]
-
-
-def vectorizer(examples: DataFrame) -> CountVectorizerModel | None:
-    """A transformer from ``traits`` to ``features``, or None without examples.
-
-    The model learns a weight for the commonest traits, which bounds its size. Rarer ones count as average.
-    """
-    vocabulary = commonest(examples, F.explode("traits"), VOCABULARY_SIZE)
-    return CountVectorizerModel.from_vocabulary(vocabulary, "traits", "features") if vocabulary else None

@@ -1,88 +1,115 @@
 """Forecasting each battalion's monthly incidents a year ahead.
 
-A single battalion's months are too noisy to show a season or a trend, so both are learned from the daily
-totals of the whole brigade. The forecast for the brigade is then shared out among the battalions.
+A single battalion's months are too noisy to show a season or a trend, so both are learned from the daily totals
+of the whole brigade. The forecast for the brigade is then shared out among the battalions.
+
+Every recorded day counts, and old days fade by weight. A long silence is a gap in the records, not a time without
+incidents, and the level may differ after it. Season and trend are therefore learned within each *spell* between
+such silences, and the level from the latest days.
 """
 
 from datetime import date
+from math import tau
 
-import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emberlake.runtime.scratch import materialize
+from emberlake.operators.joins import lookup
+from emberlake.operators.ordered import OrderedGroups, previous, sum_before
+from emberlake.runtime.scratch import materialize, scratch_scope
 
 FORECAST_YEAR = 2022
-HISTORY_YEARS = 10
 SEASON_HARMONICS = 2
-# Records that are followed by a silence this long are stray dates, not the start of the history.
-STRAY_GAP_DAYS = 90
-# A day further from the fit than this many standard deviations is a surge or a gap in the records.
+SILENCE_DAYS = 90
+# A day further from its spell's mean than this many standard deviations, plus what a season explains, is pulled in.
 OUTLIER_DEVIATIONS = 3.0
-# A year counts this much less than the next towards a battalion's share.
+SEASONAL_SWING = 0.5
+# A year counts this much less than the next towards season, trend and shares, and towards the present level.
 YEARLY_FADING = 0.85
+LEVEL_FADING = 0.25
 
 _DAYS_PER_YEAR = 365.25
-_FITTING_STEPS = 30
 _PRIOR_INCIDENTS = 20.0
-
-
-def _calendar_terms(days: np.ndarray, origin: int) -> np.ndarray:
-    """Level, trend, yearly waves and weekday of each day, given as an ordinal."""
-    years = (days - origin) / _DAYS_PER_YEAR
-    waves = [wave(2 * np.pi * turns * years) for turns in range(1, SEASON_HARMONICS + 1) for wave in (np.sin, np.cos)]
-    return np.column_stack([np.ones(len(days)), years, *waves, *(days % 7 == weekday for weekday in range(7))])
-
-
-def _brigade_forecast(totals: dict[date, int], year: int) -> list[float]:
-    """The brigade's incidents in each month of ``year``, by a Poisson regression that resists odd days."""
-    origin = date(year, 1, 1).toordinal()
-    recorded = np.array(sorted(day.toordinal() for day in totals))
-    spells = np.split(recorded, np.flatnonzero(np.diff(recorded) > STRAY_GAP_DAYS) + 1)
-    longest = max(spells, key=len)
-    days = np.arange(longest[0], longest[-1] + 1)
-    counts = np.array([totals.get(date.fromordinal(day), 0) for day in days], dtype=float)
-
-    terms = _calendar_terms(days, origin)
-    ahead = np.arange(origin, date(year + 1, 1, 1).toordinal())
-    terms_ahead = _calendar_terms(ahead, origin)
-    if len(days) < 2 * _DAYS_PER_YEAR:
-        # Season and trend cannot be told apart in under two years, and one year is needed for a season.
-        usable = [0, *range(2, terms.shape[1])] if len(days) >= 360 else [0]
-        terms, terms_ahead = terms[:, usable], terms_ahead[:, usable]
-
-    penalty = np.diag([0.0] + [_PRIOR_INCIDENTS] * (terms.shape[1] - 1))
-    weights = np.r_[np.log(counts.mean()), np.zeros(terms.shape[1] - 1)]
-    for _ in range(_FITTING_STEPS):
-        expected = np.exp(terms @ weights)
-        allowed = OUTLIER_DEVIATIONS * np.sqrt(expected) + 0.1 * expected + 1
-        surprise = np.clip(counts - expected, -allowed, allowed)
-        weights += np.linalg.solve(terms.T * expected @ terms + penalty, terms.T @ surprise - penalty @ weights)
-    months = [date.fromordinal(day).month - 1 for day in ahead]
-    return np.bincount(months, np.exp(terms_ahead @ weights)).tolist()
+_LOWEST_SEASON = 0.1
 
 
 def battalion_forecast(staging: DataFrame, year: int = FORECAST_YEAR) -> DataFrame:
-    """Per battalion and month of ``year``, the ``forecast`` made from earlier years and the true ``incidents``.
-
-    Spark reduces the incidents to counts per battalion and day. Only the brigade's daily totals, at most
-    ``HISTORY_YEARS`` of them, are collected for the curve fit.
-    """
+    """Per battalion and month of ``year``, the ``forecast`` made from all earlier days and the true ``incidents``."""
     timed = staging.where("battalion IS NOT NULL AND incident_datetime IS NOT NULL")
     days = materialize(timed.groupBy("battalion", F.col("incident_datetime").cast("date").alias("day")).count(), "days")
-    years_back = year - F.year("day")
-    history = days.where(years_back > 0)
-    totals = dict(history.where(years_back <= HISTORY_YEARS).groupBy("day").sum("count").collect())
-    monthly = _brigade_forecast(totals, year) if totals else [0.0] * 12
-
-    faded = F.when(years_back <= HISTORY_YEARS, F.col("count") * F.pow(F.lit(YEARLY_FADING), years_back)).otherwise(0.0)
-    faded_total = sum(count * YEARLY_FADING ** (year - day.year) for day, count in sorted(totals.items())) or 1.0
-    shares = history.groupBy("battalion").agg((F.sum(faded) / faded_total).alias("share"))
-    forecasts = shares.select("*", F.posexplode(F.lit(monthly))).select(
+    history = days.where(F.year("day") < year)
+    faded = F.sum(F.col("count") * F.pow(F.lit(YEARLY_FADING), year - F.year("day")))
+    shares = history.groupBy("battalion").agg(faded.alias("faded")).withColumn("total", history.agg(faded).scalar())
+    forecasts = shares.select("*", F.posexplode(F.lit(_brigade_forecast(history, year)))).select(
         "battalion",
         F.make_date(F.lit(year), F.col("pos") + 1, F.lit(1)).alias("month"),
-        F.round(F.col("share") * F.col("col"), 6).alias("forecast"),
+        F.round(F.col("faded") / F.col("total") * F.col("col"), 6).alias("forecast"),
     )
-    actual = days.where(years_back == 0).groupBy("battalion", F.trunc("day", "month").alias("month"))
+    actual = days.where(F.year("day") == year).groupBy("battalion", F.trunc("day", "month").alias("month"))
     compared = forecasts.join(actual.agg(F.sum("count").alias("incidents")), ["battalion", "month"], "left")
     return compared.select("battalion", "month", F.zeroifnull("incidents").alias("incidents"), "forecast")
+
+
+@scratch_scope()
+def _brigade_forecast(history: DataFrame, year: int) -> list[float]:
+    """The brigade's incidents in each month of ``year``."""
+    observed = _observed_days(history)
+    day_count, last_day = observed.agg(F.count("*"), F.max(F.unix_date("day"))).first()
+    if not day_count:
+        return [0.0] * 12
+    years_on = (F.unix_date("day") - last_day) / _DAYS_PER_YEAR
+    shape = _fitted_shape(observed, day_count, years_on)
+    recency = F.pow(F.lit(LEVEL_FADING), -years_on)
+    level = observed.agg(F.sum(recency * F.col("incidents")) / F.sum(recency * shape)).first()[0]
+    first, following = date(year, 1, 1), date(year + 1, 1, 1)
+    numbers = history.sparkSession.range((following - first).days, numPartitions=1)
+    ahead = numbers.select(F.date_add(F.lit(first), F.col("id").cast("int")).alias("day"))
+    return [level * total for _, total in sorted(ahead.groupBy(F.month("day")).agg(F.sum(shape)).collect())]
+
+
+def _observed_days(history: DataFrame) -> DataFrame:
+    """Each ``day`` outside the long silences, with its ``incidents`` and its spell's ``usual`` count and ``middle``."""
+    starts_spell = F.coalesce(F.datediff("day", "day_before") > SILENCE_DAYS, F.lit(True))
+    recorded = (
+        OrderedGroups.of(history.groupBy("day").agg(F.sum("count").alias("count")), [], ["day"])
+        .with_columns(day_before=previous(F.col("day")))
+        .with_columns(starts_before=sum_before(starts_spell.cast("int")))
+    )
+    since = F.when(starts_spell, F.col("day")).otherwise(F.date_add("day_before", 1))
+    spell = (F.col("starts_before") + starts_spell.cast("int")).alias("spell")
+    covered = recorded.rows.select(spell, "day", "count", F.explode(F.sequence(since, "day")).alias("covered"))
+    days = materialize(covered.selectExpr("spell", "covered AS day", "IF(covered = day, count, 0) AS count"), "days")
+    spells = days.groupBy("spell").agg(F.avg("count").alias("usual"), F.avg(F.unix_date("day")).alias("middle"))
+    usual = F.col("usual")
+    allowed = OUTLIER_DEVIATIONS * F.sqrt(usual) + SEASONAL_SWING * usual + 1
+    pulled_in = F.least(F.greatest("count", usual - allowed), usual + allowed)
+    return materialize(lookup(days, spells, ["spell"]).withColumn("incidents", pulled_in), "observed")
+
+
+def _fitted_shape(observed: DataFrame, day_count: int, years_on: Column) -> Column:
+    """A day's incidents relative to the level, by a weighted ridge regression on season, weekday and trend.
+
+    A season takes one year of days to show, and two to be told from a trend. The trend is continued for a year.
+    """
+    if day_count < 360:
+        return F.lit(1.0)
+    waves = [wave(tau * turns * years_on) for turns in range(1, SEASON_HARMONICS + 1) for wave in (F.sin, F.cos)]
+    cycles = [*waves, *((F.weekday("day") == weekday).cast("double") for weekday in range(7))]
+    in_spell = (F.unix_date("day") - F.col("middle")) / _DAYS_PER_YEAR * float(day_count >= 2 * _DAYS_PER_YEAR)
+    examples = observed.select(
+        array_to_vector(F.array(in_spell, *cycles)).alias("features"),
+        (F.col("incidents") / F.col("usual")).alias("label"),
+        (F.col("usual") * F.pow(F.lit(YEARLY_FADING), -years_on)).alias("weight"),
+    )
+    weight, spread = examples.agg(F.sum("weight"), F.stddev("label")).first()
+    if not spread:
+        return F.lit(1.0)
+    ridge = LinearRegression(weightCol="weight", regParam=_PRIOR_INCIDENTS / weight, standardization=False)
+    model = ridge.setSolver("normal").fit(examples)
+    trend, *amplitudes = map(float, model.coefficients)
+    season = sum((amplitude * cycle for amplitude, cycle in zip(amplitudes, cycles)), F.lit(model.intercept))
+    # Over all the silences together, the trend acts no longer than it was observed.
+    trend_years = F.least(F.greatest(years_on, F.lit(-day_count / _DAYS_PER_YEAR)), F.lit(1.0))
+    return F.greatest(season, F.lit(_LOWEST_SEASON)) * F.exp(trend * trend_years)

@@ -1,12 +1,13 @@
 """Predicting an incident's injuries, loss and situation from earlier incidents.
 
-Training rows with the same traits are merged into one weighted example first. That changes no estimate,
-and the solvers then pass over far fewer rows than there are incidents.
+Training rows with the same traits are merged into one weighted example first. What each trait says about the
+outcome is then summed up in a table and joined to the rows, so there may be any number of traits and situations.
+The regressions only weigh those statistics against each other, with one coefficient per aspect.
 """
 
-from pyspark.ml import Transformer
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import VectorAssembler
+from collections.abc import Sequence
+
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,17 +15,19 @@ from pyspark.sql import functions as F
 from emberlake.functions.measures import injured
 from emberlake.models import features
 from emberlake.models.features import LEARN_BEFORE
-from emberlake.runtime.scratch import materialize, scratch_scope
+from emberlake.operators.joins import lookup
+from emberlake.runtime.scratch import materialize
 from emberlake.schemas import KEY
 
 RISK_ASPECTS = ("situation", "watch", "crossing")
 LOSS_ASPECTS = ("situation", "first_action", "watch", "battalion", "burned", "injured")
 SITUATION_ASPECTS = ("first_action", "second_action", "last_action", "units", "loss", "burned", "injured", "quarter")
 
-# The penalty on squared weights, counted in incidents: it steadies rare traits and fades as data grows.
+# So many average incidents are added to every trait: this steadies rare ones and fades as data grows.
 PRIOR_INCIDENTS = 2.0
-# Only the commonest situations are ever suggested. The rest are one-off spellings and free text.
-SUGGESTED_SITUATIONS = 200
+NOMINATING_RATIO = 0.25
+
+_SMOOTHING = 0.5
 
 
 def _size() -> Column:
@@ -37,36 +40,49 @@ def _examples(rows: DataFrame, alike_in: list[str], *aggregates: Column) -> Data
     return materialize(merged, "examples")
 
 
-def _with_inputs(rows: DataFrame, vectorizer: Transformer) -> DataFrame:
-    return VectorAssembler(inputCols=["features", "size"], outputCol="inputs").transform(vectorizer.transform(rows))
+def _per_trait(examples: DataFrame, value: str, *by: str) -> DataFrame:
+    """A stored table of the aggregate ``value`` for every ``trait``."""
+    traits = examples.withColumn("trait", F.explode("traits"))
+    return materialize(traits.groupBy("trait", *by).agg(F.expr(value).cast("double").alias("value")), "traits")
+
+
+def _with_values(rows: DataFrame, per_trait: DataFrame, aspects: Sequence[str]) -> DataFrame:
+    """Add ``values``: what ``per_trait`` holds for each of the row's traits, and 0 for one that it lacks."""
+    keys, names = per_trait.drop("value").columns, [f"{aspect}_value" for aspect in aspects]
+    joined = rows
+    for place, name in enumerate(names):
+        trait = {"trait": F.col("traits")[place]}
+        found = lookup(joined.withColumns(trait), per_trait, keys, keys_as_in=rows.withColumns(trait))
+        joined = found.withColumnRenamed("value", name)
+    return joined.select(*rows.columns, F.array(*map(F.zeroifnull, names)).alias("values"))
 
 
-def _ridge_parameters(total_weight: float) -> dict[str, object]:
-    return {"featuresCol": "inputs", "weightCol": "weight", "regParam": PRIOR_INCIDENTS / total_weight}
+def _with_features(rows: DataFrame, effects: DataFrame, aspects: Sequence[str]) -> DataFrame:
+    inputs = array_to_vector(F.array_append("values", F.col("size")))
+    return _with_values(rows, effects, aspects).withColumn("features", inputs)
 
 
-@scratch_scope()
 def injury_risk(staging: DataFrame, learn_before: str = LEARN_BEFORE) -> DataFrame:
     """The probability of an injury for each incident from ``learn_before`` on, by logistic regression."""
     known = features.before(learn_before).alias("known")
     timed = staging.where("incident_datetime IS NOT NULL")
     rows = timed.select(KEY, injured().alias("injured"), features.traits(RISK_ASPECTS), _size(), known)
     examples = _examples(rows, ["traits", "size"], F.avg(F.col("injured").cast("double")).alias("label"))
-    scored, vectorizer = rows.where("NOT known"), features.vectorizer(examples)
-    if vectorizer is None:
-        return scored.selectExpr(KEY, "injured", "double(NULL) AS risk")
+    scored = rows.where("NOT known")
     incidents, rate = examples.selectExpr("sum(weight)", "sum(weight * label) / sum(weight)").first()
-    if rate in (0, 1):
-        return scored.select(KEY, "injured", F.lit(rate).alias("risk"))
-
-    # Reweighted least squares, which needs few passes, gives each incident about the weight of its variance.
-    parameters = _ridge_parameters(incidents * rate * (1 - rate))
-    regression = GeneralizedLinearRegression(**parameters, family="binomial", tol=1e-3)
-    predicted = regression.fit(_with_inputs(examples, vectorizer)).transform(_with_inputs(scored, vectorizer))
+    if rate in (None, 0, 1):
+        return scored.select(KEY, "injured", F.lit(rate).cast("double").alias("risk"))
+
+    # An incident tells about as much of the log-odds as the variance of its label.
+    prior = PRIOR_INCIDENTS / (rate * (1 - rate))
+    hurt, unhurt = f"sum(weight * label) / {rate}D", f"sum(weight * (1 - label)) / {1 - rate}D"
+    effects = _per_trait(examples, f"ln(({hurt} + {prior}D) / ({unhurt} + {prior}D))")
+    regression = GeneralizedLinearRegression(family="binomial", weightCol="weight", tol=1e-3)
+    model = regression.setRegParam(prior / incidents).fit(_with_features(examples, effects, RISK_ASPECTS))
+    predicted = model.transform(_with_features(scored, effects, RISK_ASPECTS))
     return predicted.select(KEY, "injured", F.col("prediction").alias("risk"))
 
 
-@scratch_scope()
 def estimate_losses(staging: DataFrame, learn_before: str = LEARN_BEFORE) -> DataFrame:
     """The typical loss, given that there was one, of each incident that is not learned from.
 
@@ -75,32 +91,44 @@ def estimate_losses(staging: DataFrame, learn_before: str = LEARN_BEFORE) -> Dat
     known = (features.before(learn_before) & (F.col("property_loss") > 0)).alias("known")
     rows = staging.select(KEY, "property_loss", features.traits(LOSS_ASPECTS), _size(), known)
     examples = _examples(rows, ["traits", "size"], F.avg(F.ln("property_loss")).alias("label"))
-    scored, vectorizer = rows.where("NOT known"), features.vectorizer(examples)
-    if vectorizer is None:
-        return scored.selectExpr(KEY, "property_loss", "double(NULL) AS estimated_loss")
-    incidents, lowest, highest = examples.agg(F.sum("weight"), F.min("label"), F.max("label")).first()
-    if highest - lowest < 1e-6:
+    scored = rows.where("NOT known")
+    summary = examples.selectExpr("sum(weight)", "sum(weight * label) / sum(weight)", "min(label)", "max(label)")
+    incidents, mean, lowest, highest = summary.first()
+    if not incidents or highest - lowest < 1e-6:
         return scored.select(KEY, "property_loss", F.exp(F.lit(lowest)).alias("estimated_loss"))
 
-    regression = LinearRegression(**_ridge_parameters(incidents), standardization=False, solver="normal")
-    predicted = regression.fit(_with_inputs(examples, vectorizer)).transform(_with_inputs(scored, vectorizer))
+    effects = _per_trait(examples, f"sum(weight * (label - {mean}D)) / (sum(weight) + {PRIOR_INCIDENTS}D)")
+    ridge = LinearRegression(weightCol="weight", regParam=PRIOR_INCIDENTS / incidents, solver="normal")
+    model = ridge.fit(_with_features(examples, effects, LOSS_ASPECTS))
+    predicted = model.transform(_with_features(scored, effects, LOSS_ASPECTS))
     within_experience = F.least(F.greatest("prediction", F.lit(lowest)), F.lit(highest))
     return predicted.select(KEY, "property_loss", F.exp(within_experience).alias("estimated_loss"))
 
 
-@scratch_scope()
-def suggest_situations(staging: DataFrame, learn_before: str = LEARN_BEFORE) -> DataFrame:
-    """The likeliest situation, by naive Bayes on actions and outcome, of each incident that is not learned from."""
+def suggest_situations(
+    staging: DataFrame, learn_before: str = LEARN_BEFORE, nominating_ratio: float = NOMINATING_RATIO
+) -> DataFrame:
+    """The likeliest situation, by naive Bayes on actions and outcome, of each incident that is not learned from.
+
+    Every situation is learned. It competes for an incident if, with any one of that incident's traits, it is at
+    least ``nominating_ratio`` times as frequent as the most frequent; 0 compares all that share a trait with it.
+    """
     situation = F.col("prime_situation")
     known = (features.before(learn_before) & situation.isNotNull()).alias("known")
     rows = staging.select(KEY, situation, features.traits(SITUATION_ASPECTS), known)
-    examples = _examples(rows, ["prime_situation", "traits"])
-    scored, vectorizer = rows.where("NOT known"), features.vectorizer(examples)
-    if vectorizer is None:
-        return scored.selectExpr(KEY, "prime_situation", "string(NULL) AS suggested_situation")
-
-    classes = F.lit(features.commonest(examples, situation, SUGGESTED_SITUATIONS))
-    labelled = examples.withColumn("label", F.array_position(classes, situation) - 1).where("label >= 0")
-    model = NaiveBayes(weightCol="weight", smoothing=0.5).fit(vectorizer.transform(labelled))
-    suggestion = classes[F.col("prediction").cast("int")].alias("suggested_situation")
-    return model.transform(vectorizer.transform(scored)).select(KEY, situation, suggestion)
+    counts = _per_trait(rows.where("known"), "count(*)", "prime_situation")
+    leaders = materialize(counts.groupBy("trait").agg(F.max("value").alias("most")), "leaders")
+    nominees = lookup(counts, leaders, ["trait"]).where(F.col("value") >= nominating_ratio * F.col("most"))
+    scored = rows.where("NOT known")
+    cases = scored.select("traits").distinct().withColumn("trait", F.explode("traits"))
+    nominated = lookup(cases, materialize(nominees.select("trait", situation), "nominees"), ["trait"], "inner")
+    contests = materialize(nominated.drop("trait").distinct(), "contests")
+
+    totals = counts.groupBy(situation).agg(F.sum("value").alias("total"))
+    evidence = F.aggregate("values", F.ln("total"), lambda so_far, count: so_far + F.ln(count + _SMOOTHING))
+    log_odds = evidence - len(SITUATION_ASPECTS) * F.ln(F.col("total") + _SMOOTHING * leaders.count())
+    judged = lookup(_with_values(contests, counts, SITUATION_ASPECTS), totals, ["prime_situation"], keys_as_in=contests)
+    winners = judged.groupBy("traits").agg(F.max_by(situation, F.struct(log_odds, situation)).alias("winner"))
+    commonest = totals.agg(F.max_by(situation, F.struct("total", situation))).scalar()
+    suggested = lookup(scored, materialize(winners, "winners"), ["traits"])
+    return suggested.select(KEY, situation, F.coalesce("winner", commonest).alias("suggested_situation"))

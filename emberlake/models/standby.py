@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from emberlake.functions import geo
 from emberlake.operators.joins import lookup
 from emberlake.operators.reshape import union_all
-from emberlake.runtime.scratch import materialize
+from emberlake.runtime.scratch import materialize, scratch_scope
 
 # A point is accepted when its mean distance is proven to be within this share of the least possible.
 TOLERANCE = 0.0005
@@ -77,6 +77,11 @@ def _assess(cells: DataFrame) -> DataFrame:
 def median_points(staging: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
     """Per station area, the point with the least mean straight distance to its located incidents."""
     located = staging.where(geo.is_located() & F.col(_AREA).isNotNull())
+    with scratch_scope() as passes:
+        return passes.keep(materialize(_proven_guesses(located, tolerance), "standby_points"))
+
+
+def _proven_guesses(located: DataFrame, tolerance: float) -> DataFrame:
     counted = located.groupBy(_AREA, "latitude", "longitude").count()
     points = counted.toDF(_AREA, "point_latitude", "point_longitude", "weight")
     first_guesses = located.groupBy(_AREA).agg(

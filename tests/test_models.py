@@ -118,6 +118,41 @@ def test_injury_risk_when_the_situation_tells_nothing_or_everything(spark, harml
     assert lowest <= mapping(outcomes.injury_risk(rows), KEY, "risk")["1"] <= highest
 
 
+def test_one_of_very_many_situations_is_estimated_from_its_own_losses(spark):
+    usual = [{"prime_situation": f"Kind {number}", "property_loss": 100.0 + number} for number in range(520)] * 31
+    costly = [{"prime_situation": "Rare", "property_loss": 1e6}] * 30
+    rows = staging(spark, [{**LATER, "prime_situation": "Rare"}, *usual, *costly])
+    assert mapping(outcomes.estimate_losses(rows), KEY, "estimated_loss") == {"1": pytest.approx(1e6, rel=0.1)}
+
+
+def test_the_rarest_of_very_many_situations_is_learned(spark, like_a_cluster):
+    kinds = [{"prime_situation": f"Kind {number}", "actions_taken": [f"Action {number}"]} for number in range(301)]
+    rows = staging(spark, [{**LATER, "actions_taken": ["Action 300"]}, *kinds * 20, *kinds[:300]])
+    assert mapping(outcomes.suggest_situations(rows), KEY, "suggested_situation") == {"1": "Kind 300"}
+
+
+@pytest.mark.parametrize(
+    ("spells", "january"),
+    [
+        ([("2015-01-01", "2018-12-31", 1), ("2019-05-01", "2021-12-31", 10)], 310),
+        ([("2008-01-01", "2010-12-31", 2)], 62),
+    ],
+)
+def test_forecast_follows_the_latest_days_however_long_the_silences(spark, spells, january):
+    moments = [day for first, last, daily in spells for day in list(pd.date_range(first, last)) * daily]
+    found = forecast.battalion_forecast(staging(spark, ({"battalion": "B1", "incident_datetime": m} for m in moments)))
+    assert mapping(found, "month", "forecast")[CUTOFF.date()] == pytest.approx(january, rel=0.03)
+
+
+def test_forecast_continues_season_and_trend(spark):
+    days = pd.date_range("2018-01-01", "2022-12-31")
+    years = np.arange(len(days)) / 365.25
+    daily = np.round(20 * 1.1**years * (1 + 0.3 * np.sin(2 * np.pi * years))).astype(int)
+    rows = staging(spark, ({"battalion": "B1", "incident_datetime": moment} for moment in days.repeat(daily)))
+    found = forecast.battalion_forecast(rows).toPandas()
+    assert list(found.forecast) == pytest.approx(list(found.incidents), rel=0.04)
+
+
 def test_forecast_beats_repeating_the_year_before(spark, sample_dataset):
     timed = staged_frame(sample_dataset).dropna(subset=["battalion", "incident_datetime"])
     counts = Counter(zip(timed.battalion, timed.incident_datetime.dt.year, timed.incident_datetime.dt.month))
