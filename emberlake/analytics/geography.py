@@ -39,8 +39,8 @@ def neighborhood_backfill(staging: DataFrame, radius_m: float = DONOR_RADIUS_M)
     votes = materialize(located.groupBy(*POINT, "neighborhood_district").count(), "votes")
     donors = votes.where(~unnamed)
     probes, sites = votes.where(unnamed).select(*POINT), donors.select(*POINT).distinct()
-    nearest = nearest_sites(probes, sites, radius_m, DONOR_TIE_M)
-    ballots = nearest.select("probe", "nearest_m", "site.*").join(donors, list(POINT))
+    nearest = nearest_sites(probes, sites, radius_m, DONOR_TIE_M).select("probe", "nearest_m", "site.*")
+    ballots = lookup(materialize(nearest, "nearest"), donors, POINT, "inner")
     tallies = ballots.groupBy("probe", "nearest_m", "neighborhood_district").agg(F.sum("count").alias("votes"))
     winners = tallies.groupBy("probe", "nearest_m").agg(most_frequent("neighborhood_district", "votes").alias("winner"))
     answers = winners.selectExpr("probe.*", "winner AS neighborhood_district", "nearest_m AS distance_m")

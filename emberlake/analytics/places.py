@@ -1,7 +1,8 @@
 """Resolving the many ways an address is written into real places.
 
 1. Rules remove what never tells places apart: case, accents, spacing, punctuation, appended notes, spelled-out
-   street types and the order of crossing streets. Addresses with the same remainder, their *form*, are one place.
+   street types and the order of crossing streets. Addresses with the same remainder, their *form*, are one place
+   unless their coordinates lie far apart. The gaps between numbers are part of the form.
 2. Forms that are one slip apart (a letter dropped, added, changed or swapped) become equal when one
    character is deleted from either or both. They meet on those deletions, where the busiest of them is taken
    for the intended spelling. The work therefore grows with the number of forms, not of their pairs.
@@ -42,24 +43,33 @@ _FOLDED = ("ÀÁÂÃÄÅÇÈÉÊËÌÍÎÏÑÒÓÔÕÖØÙÚÛÜÝ０１２３
 # How far apart two spellings may lie if their house numbers agree, and if a slip has changed the number.
 SAME_PLACE_M = 100.0
 SAME_DOOR_M = 1.0
-# In shorter text, one character is too large a part to be taken for a slip.
-MIN_FORM_LENGTH = 6
-
-_NOTES = r"(?s)\s-\s.*+|\([^()]*+\)"
+# A spelling that lies this far from the usual point of its form is a namesake elsewhere.
+ELSEWHERE_M = 1_000.0
+# In shorter text, one character is so large a part that only lying at the same door shows a slip.
+TELLING_LENGTH = 6
+
+# A dash starts a note only after a complete address: a word that follows a number or a crossing's slash.
+_DASHED_NOTE = r"(?s)\A((?>[^\p{N}/]*+.*?\p{L}{2}).*?)\s-\s.*+"
+_BRACKETED_NOTE = r"\([^()]*+\)"
 _AREA_DEGREES = 0.01
 _DOOR_DEGREES = 0.00002
 
 
 def _words(address: Column) -> Column:
     """The address in plain capitals, without notes."""
-    return F.translate(F.upper(F.regexp_replace(address, rf"{_NOTES}|\p{{M}}", "")), *_FOLDED)
+    plain = F.regexp_replace(address, rf"{_BRACKETED_NOTE}|\p{{M}}", "")
+    return F.translate(F.upper(F.regexp_replace(plain, _DASHED_NOTE, "$1")), *_FOLDED)
 
 
 def _streets(words: Column) -> Column:
-    """The letters and digits of each crossing street, with street types abbreviated. "1/2" is no crossing."""
+    """The letters and digits of each crossing street, with street types abbreviated. "1/2" is no crossing.
+
+    A dash stands between two numbers, so that "12 3rd" and "1 23rd" differ.
+    """
     for written_out, short in STREET_TYPES.items():
         words = F.regexp_replace(words, rf"\b{written_out}\b", short)
-    return F.split(F.regexp_replace(words, r"(?<=\b\d)/(?=\d\b)|[^\p{L}\p{N}/]", ""), "/")
+    dashed = F.regexp_replace(words, r"(?<=\b\d)/(?=\d\b)|[^\p{L}\p{N}/]++", "-")
+    return F.split(F.regexp_replace(dashed, r"(?<!\d)-|-(?!\d)", ""), "/")
 
 
 def _with_form(spellings: DataFrame) -> DataFrame:
@@ -90,6 +100,18 @@ def _spellings(staging: DataFrame) -> DataFrame:
     return _with_form(counted.agg(_incidents("count"), _best_position()))
 
 
+def _map_cell(degrees: float) -> Column:
+    indexes = (F.floor(F.col(f"position.{axis}") / degrees) for axis in ("latitude", "longitude"))
+    return F.when(F.col("position").isNotNull(), F.xxhash64(*indexes))
+
+
+def _without_namesakes(spellings: DataFrame) -> DataFrame:
+    """Give the spellings that lie far from the others of their form a form of their own, one per area."""
+    usual = materialize(spellings.groupBy("form").agg(F.max("position").alias("usual")), "usual_points")
+    area = F.when(geo.distance_m(F.col("position"), F.col("usual")) > ELSEWHERE_M, _map_cell(_AREA_DEGREES))
+    return lookup(spellings, usual, ["form"]).withColumn("form", F.concat_ws("@", "form", area)).drop("usual")
+
+
 def _with_deletions(forms: DataFrame) -> DataFrame:
     """Add ``deletions``: the fingerprint of ``as_written`` without each ``character`` in turn, and without none.
 
@@ -119,12 +141,7 @@ def _visits(forms: DataFrame) -> DataFrame:
     The house numbers alone find spellings without coordinates; with the area, those that have a busier
     namesake across town. The very spot finds a slip in the number itself.
     """
-
-    def map_cell(degrees: float) -> Column:
-        indexes = (F.floor(F.col(f"position.{axis}") / degrees) for axis in ("latitude", "longitude"))
-        return F.when(F.col("position").isNotNull(), F.xxhash64(*indexes))
-
-    contexts = {"house": F.xxhash64("numbers"), "area": map_cell(_AREA_DEGREES), "door": map_cell(_DOOR_DEGREES)}
+    contexts = {"house": F.xxhash64("numbers"), "area": _map_cell(_AREA_DEGREES), "door": _map_cell(_DOOR_DEGREES)}
     cuts = _with_deletions(forms).withColumns(contexts).select("id", *contexts, F.inline("deletions"))
     meetings = F.array(
         F.xxhash64("fingerprint", "house"),
@@ -137,14 +154,14 @@ def _visits(forms: DataFrame) -> DataFrame:
 def _meetings(spellings: DataFrame) -> DataFrame:
     """Each form, as a ``candidate``, at every ``meeting`` point that it shares with another."""
     form = ["form", "as_written", "numbers"]
-    long_enough = spellings.where(F.length("as_written") >= MIN_FORM_LENGTH)
-    counted = long_enough.groupBy(*form).agg(_incidents("incidents"), _best_position())
+    counted = spellings.groupBy(*form).agg(_incidents("incidents"), _best_position())
     forms = materialize(counted.withColumn("id", F.xxhash64(*form)), "forms")
     visits = _visits(forms)
     # Nearly all meeting points have one visitor, so the text is fetched only for the others.
     shared = visits.groupBy("meeting").agg((F.min("id") != F.max("id")).alias("shared")).where("shared")
     met = lookup(visits, materialize(shared.drop("shared"), "shared"), ["meeting"], "inner").distinct()
-    candidates = forms.select("id", F.struct("incidents", "form", "numbers", "position").alias("candidate"))
+    is_telling = (F.length("as_written") >= TELLING_LENGTH).alias("is_telling")
+    candidates = forms.select("id", F.struct("incidents", "form", "numbers", "position", is_telling).alias("candidate"))
     return materialize(met.join(candidates, "id"), "meetings")
 
 
@@ -154,7 +171,8 @@ def _slips(spellings: DataFrame) -> DataFrame:
     pairs = lookup(meetings, meetings.groupBy("meeting").agg(F.max("candidate").alias("leader")), ["meeting"])
     distance = geo.distance_m(F.col("candidate.position"), F.col("leader.position"))
     same_numbers = F.col("candidate.numbers") == F.col("leader.numbers")
-    agrees = F.when(same_numbers, F.coalesce(distance <= SAME_PLACE_M, F.lit(True))).otherwise(distance <= SAME_DOOR_M)
+    text_tells = same_numbers & F.col("candidate.is_telling") & F.col("leader.is_telling")
+    agrees = F.when(text_tells, F.coalesce(distance <= SAME_PLACE_M, F.lit(True))).otherwise(distance <= SAME_DOOR_M)
     matches = pairs.where(agrees & (F.col("candidate.form") != F.col("leader.form")))
     best = F.max(F.struct(same_numbers, "leader.incidents", "leader.form"))["form"]
     return matches.groupBy("candidate.form").agg(best.alias("leading_form"))
@@ -166,7 +184,7 @@ def resolve_places(staging: DataFrame) -> DataFrame:
     A place is named by its most used spelling and lies at its most reported point. ``match`` tells how the
     address got there: it is that ``preferred`` spelling, a ``variant`` under the rules, or ``misspelt``.
     """
-    spellings = materialize(_spellings(staging), "spellings")
+    spellings = materialize(_without_namesakes(materialize(_spellings(staging), "spellings")), "spellings")
     resolved = materialize(with_component(spellings, "form", _slips(spellings)), "resolved")
     places = resolved.withColumn("spelling", F.struct("address", "form")).groupBy("component").agg(
         most_frequent("spelling", "incidents").alias("preferred"),

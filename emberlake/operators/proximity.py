@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from emberlake.functions import geo
 from emberlake.operators.joins import lookup
 from emberlake.operators.reshape import union_all
-from emberlake.runtime.scratch import materialize
+from emberlake.runtime.scratch import discard, materialize
 
 _AXES = ("x", "y", "z")
 _SPLITS_PER_AXIS = 4
@@ -84,7 +84,7 @@ def _descend(
         "near": _box_distance("greatest(min_{0} - {0}, {0} - max_{0}, 0)"),
         "far": _box_distance("greatest({0} - min_{0}, max_{0} - {0})"),
     }
-    active, found = sites.withColumn("parent", F.expr(grid.block(0))), []
+    active, found, crowded = sites.withColumn("parent", F.expr(grid.block(0))), [], []
     while True:
         depth = len(found)
         blocks = materialize(active.groupBy("parent", F.expr(grid.block(depth)).alias("block")).agg(*summary), "blocks")
@@ -92,12 +92,14 @@ def _descend(
         pairs = narrow(pairs.where(F.col("near") <= grid.chord_m + _MARGIN_M))
         is_settled = settled | F.lit(grid.side_m(depth) < _MARGIN_M)
         pairs = materialize(pairs.select("probe", *_AXES, "block", "far", is_settled.alias("settled")), "pairs")
+        discard(blocks, *crowded)
         found.append(pairs.where("settled").select("probe", "block", "far"))
         frontier = pairs.where("NOT settled").selectExpr("probe", *_AXES, "block AS parent")
         if not frontier.count():
             break
         inside = sites.withColumn("parent", F.expr(grid.block(depth)))
-        active = lookup(inside, materialize(frontier.select("parent").distinct(), "crowded"), ["parent"], "inner")
+        crowded = [materialize(frontier.select("parent").distinct(), "crowded")]
+        active = lookup(inside, crowded[0], ["parent"], "inner")
     pairs = union_all(found)
     nested = sites.selectExpr("site", f"explode(array({', '.join(map(grid.block, range(len(found))))})) AS block")
     return pairs, materialize(lookup(nested, pairs.select("block").distinct(), ["block"], "inner"), "members")

@@ -34,6 +34,19 @@ def test_spellings_merge_and_neighbours_do_not(spark):
     assert found == {address: (place, match) for address, (_, place, match) in cases.items()}
 
 
+def test_other_numbers_ranges_and_distant_namesakes_stay_apart(spark):
+    apart = {
+        **{"12 3rd St": 0, "1 23rd St": 5_000, "123rd St": None},
+        **{"100 - 120 Oak St": 20_000, "100 - 104 Harbor Blvd": 30_000, "100 - 110 Elm St": None},
+        **{"5 Mill Rd": 40_000, "5 MILL ROAD": 60_000, "7 Elm": 70_000, "7 Elk": 70_050},
+    }
+    merged = {"100-120 Oak Street - rear": (20_000, "100 - 120 Oak St"), "7 Eml": (70_000, "7 Elm")}
+    rows = [row for address, north in apart.items() for row in at(address, north, 3 if address == "7 Elm" else 2)]
+    rows += [row for address, (north, _) in merged.items() for row in at(address, north)]
+    found = mapping(resolve_places(staging(spark, rows)), "address", "place_address")
+    assert found == {**{address: address for address in apart}, **{address: to for address, (_, to) in merged.items()}}
+
+
 def test_a_very_long_address_is_compared_to_its_end(spark):
     note = "".join(random.Random(1).choices(ascii_lowercase, k=100_000))
     endings = {"gate": "gate", "gaet": "gate", "door": "door"}
