@@ -1,5 +1,7 @@
 """What starts fires, from the ignition columns that the extract has and staging leaves out."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,9 +9,10 @@ from emberlake.functions import cells
 from emberlake.functions.measures import injured
 from emberlake.operators.cleaning import with_amounts, with_counts
 from emberlake.plans.staging import first_rows
+from emberlake.sources.extracts import LINE_ORDER
 
 
-def ignition_losses(extract: DataFrame) -> DataFrame:
+def ignition_losses(extract: DataFrame, order: Sequence[str] = LINE_ORDER) -> DataFrame:
     """Incidents, loss and injury rate per ignition cause and factor, over the rows that the load keeps.
 
     The secondary factor stands in for a missing primary one. Incidents with neither cause nor factor form
@@ -17,7 +20,7 @@ def ignition_losses(extract: DataFrame) -> DataFrame:
     """
     cause = cells.value("ignition_cause").alias("ignition_cause")
     factor = F.coalesce(cells.value("ignition_factor_primary"), cells.value("ignition_factor_secondary"))
-    incidents = with_counts(with_amounts(first_rows(extract)))
+    incidents = with_counts(with_amounts(first_rows(extract, order)))
     return incidents.groupBy(cause, factor.alias("ignition_factor")).agg(
         F.count("*").alias("incidents"),
         F.sum("property_loss").alias("total_loss"),

@@ -1,6 +1,7 @@
 """The figures of the standard report: when, where and how severe incidents are, and what answers them.
 
-Each is one aggregation with map-side combining, over the few staging columns that it needs.
+Each is one aggregation with map-side combining, over the few staging columns that it needs. Given ``SharedTotals``
+in place of the staging table, they all draw on a single scan.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +11,7 @@ from emberlake.functions import measures, times
 from emberlake.operators.percentiles import histogram_percentiles
 from emberlake.operators.ranking import leaderboard, number_rows, top_per_group
 from emberlake.operators.reshape import rows_of
+from emberlake.runtime.scratch import materialize
 
 TOP_CATEGORIES = 5
 TOP_NEIGHBORHOODS = 10
@@ -24,22 +26,66 @@ def _busiest_first(name: str) -> list[Column]:
     return [F.desc("incidents"), F.asc_nulls_last(name)]
 
 
-def monthly_trend(staging: DataFrame) -> DataFrame:
+def _breakdowns() -> dict[str, Column]:
+    moment = F.col("incident_datetime")
+    as_staged = ("battalion", "supervisor_district", "neighborhood_district", "property_loss")
+    return {
+        "month": times.month_start(moment),
+        "hour": F.hour(moment),
+        "day_of_week": times.padded_weekday_name(moment),
+        "severity_level": measures.severity_level(F.col("property_loss")),
+        **{name: F.col(name) for name in as_staged},
+    }
+
+
+def _totals() -> list[Column]:
+    return [
+        _incidents(),
+        F.count_if(measures.injured()).alias("injured"),
+        F.expr("sum(property_loss) AS total_loss"),
+        F.expr("avg(property_loss) AS avg_loss"),
+        F.expr("sum(double(number_units_responding)) AS units"),
+        F.expr("avg(number_units_responding) AS avg_units"),
+        F.expr("try_sum(try_add(civilian_injuries, firefighter_injuries)) AS total_injuries"),
+        F.expr("min(incident_datetime) AS first_at"),
+        F.expr("max(incident_datetime) AS last_at"),
+    ]
+
+
+class SharedTotals:
+    """The totals of a staging table under every breakdown of the report, stored after one pass with grouping sets."""
+
+    def __init__(self, staging: DataFrame):
+        breakdowns = _breakdowns()
+        grouped = staging.withColumns(breakdowns).groupingSets([[name] for name in breakdowns], *breakdowns)
+        breakdown = F.coalesce(*(F.when(F.grouping(name) == 0, name) for name in breakdowns))
+        self.table = materialize(grouped.agg(breakdown.alias("breakdown"), *_totals()), "totals")
+
+
+Incidents = DataFrame | SharedTotals
+
+
+def totals_by(staging: Incidents, breakdown: str) -> DataFrame:
+    """The count, loss, units, injuries and time span of the incidents, per value of one breakdown."""
+    if isinstance(staging, SharedTotals):
+        return staging.table.where(F.col("breakdown") == breakdown)
+    return staging.groupBy(_breakdowns()[breakdown].alias(breakdown)).agg(*_totals())
+
+
+def monthly_trend(staging: Incidents) -> DataFrame:
     """Incidents, total loss and mean responding units per month. Rows without a time form a null month."""
-    return staging.groupBy(times.month_start(F.col("incident_datetime")).alias("month")).agg(
-        _incidents(), F.sum("property_loss").alias("total_loss"), F.avg("number_units_responding").alias("avg_units")
-    )
+    return totals_by(staging, "month").select("month", "incidents", "total_loss", "avg_units")
 
 
-def hourly_pattern(staging: DataFrame) -> DataFrame:
+def hourly_pattern(staging: Incidents) -> DataFrame:
     """Incidents per wall-clock hour of the day."""
-    return staging.groupBy(F.hour("incident_datetime").alias("hour")).agg(_incidents())
+    return totals_by(staging, "hour").select("hour", "incidents")
 
 
-def weekday_pattern(staging: DataFrame) -> DataFrame:
+def weekday_pattern(staging: Incidents) -> DataFrame:
     """Incidents per day of the week, busiest first."""
-    days = staging.groupBy(times.padded_weekday_name(F.col("incident_datetime")).alias("day_of_week"))
-    return leaderboard(days.agg(_incidents()), _busiest_first("day_of_week"), len(times.WEEKDAYS) + 1)
+    days = totals_by(staging, "day_of_week").select("day_of_week", "incidents")
+    return leaderboard(days, _busiest_first("day_of_week"), len(times.WEEKDAYS) + 1)
 
 
 def top_categories(staging: DataFrame, *names: str, count: int = TOP_CATEGORIES) -> DataFrame:
@@ -50,32 +96,31 @@ def top_categories(staging: DataFrame, *names: str, count: int = TOP_CATEGORIES)
     return top.select("dimension", "position", "category", "incidents")
 
 
-def _neighborhoods(staging: DataFrame) -> DataFrame:
-    return (
-        staging.where(F.col("neighborhood_district").isNotNull())
-        .groupBy("neighborhood_district")
-        .agg(
-            _incidents(),
-            F.avg("property_loss").alias("avg_loss"),
-            F.sum(F.col("civilian_injuries") + F.col("firefighter_injuries")).alias("total_injuries"),
-        )
-    )
+def top_values(staging: Incidents, breakdown: str, count: int = TOP_CATEGORIES) -> DataFrame:
+    """``top_categories`` for one of the report's breakdowns."""
+    counts = totals_by(staging, breakdown).select(F.col(breakdown).alias("category"), "incidents")
+    return leaderboard(counts, _busiest_first("category"), count).select(F.lit(breakdown).alias("dimension"), "*")
+
 
+def _neighborhoods(staging: Incidents) -> DataFrame:
+    named = totals_by(staging, "neighborhood_district").where("neighborhood_district IS NOT NULL")
+    return named.select("neighborhood_district", "incidents", "avg_loss", "total_injuries")
 
-def neighborhood_stats(staging: DataFrame) -> DataFrame:
+
+def neighborhood_stats(staging: Incidents) -> DataFrame:
     """Incidents, mean loss and injuries of every neighborhood, numbered from the busiest."""
     ranked = number_rows(_neighborhoods(staging), _busiest_first("neighborhood_district"), "position")
     return ranked.withColumn("position", F.col("position").cast("int"))
 
 
-def top_neighborhoods(staging: DataFrame, count: int = TOP_NEIGHBORHOODS) -> DataFrame:
+def top_neighborhoods(staging: Incidents, count: int = TOP_NEIGHBORHOODS) -> DataFrame:
     """The first rows of ``neighborhood_stats``, without ranking the rest."""
     return leaderboard(_neighborhoods(staging), _busiest_first("neighborhood_district"), count)
 
 
-def severity_distribution(staging: DataFrame) -> DataFrame:
+def severity_distribution(staging: Incidents) -> DataFrame:
     """Number and percentage of incidents at each severity level, most frequent first."""
-    levels = staging.groupBy(measures.severity_level(F.col("property_loss")).alias("severity_level")).agg(_incidents())
+    levels = totals_by(staging, "severity_level").select("severity_level", "incidents")
     with_total = levels.selectExpr("collect_list(struct(*)) AS levels", "sum(incidents) AS total")
     share = F.round(measures.percent(F.col("incidents"), F.col("total")), 1)
     shares = with_total.selectExpr("inline(levels)", "total").withColumn("pct", share).drop("total")
@@ -90,22 +135,24 @@ def response_rates(staging: DataFrame) -> DataFrame:
     )
 
 
-def response_metrics(staging: DataFrame) -> DataFrame:
-    """One row: ``response_rates`` and the exact median loss, from a single scan."""
-    by_loss = staging.groupBy("property_loss").agg(
-        F.count("*").alias("count"),
-        F.sum(F.col("number_units_responding").cast("double")).alias("units"),
-        F.count_if(measures.injured()).alias("injured"),
-    )
-    metrics = histogram_percentiles(
-        by_loss,
+def headline_figures(staging: Incidents) -> DataFrame:
+    """One row from one scan: ``count``, exact ``median_loss``, ``avg_units``, ``injured`` and the dates spanned."""
+    by_loss = totals_by(staging, "property_loss")
+    return histogram_percentiles(
+        by_loss.selectExpr("property_loss", "incidents AS count", "units", "injured", "first_at", "last_at"),
         [],
         "property_loss",
         {"median_loss": 0.5},
-        (F.sum("units") / F.sum("count")).alias("avg_units"),
-        (F.sum("injured") / F.sum("count")).alias("injury_rate"),
+        F.expr("sum(units) / sum(count) AS avg_units"),
+        F.expr("sum(injured) AS injured"),
+        F.expr("date(min(first_at)) AS first_day"),
+        F.expr("date(max(last_at)) AS last_day"),
     )
-    return metrics.select("avg_units", "median_loss", "injury_rate")
+
+
+def response_metrics(staging: Incidents) -> DataFrame:
+    """One row: ``response_rates`` and the exact median loss."""
+    return headline_figures(staging).selectExpr("avg_units", "median_loss", "try_divide(injured, count) AS injury_rate")
 
 
 def units_loss_points(staging: DataFrame) -> DataFrame:

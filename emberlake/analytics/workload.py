@@ -6,6 +6,7 @@ Every plain window here runs over counts per day or month, so the calendar bound
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from emberlake.analytics.response import with_times
 from emberlake.operators.ordered import OrderedGroups, sum_before
 from emberlake.operators.reshape import rows_of
 
@@ -78,17 +79,18 @@ def station_rolling_load(staging: DataFrame) -> DataFrame:
     return days.select("station_area", "day", "incidents", *spans)
 
 
-def station_call_overlap(staging: DataFrame, busy_minutes: int = BUSY_MINUTES) -> DataFrame:
+def station_call_overlap(staging: DataFrame, call_times: DataFrame, busy_minutes: int = BUSY_MINUTES) -> DataFrame:
     """Per station, how many calls came while another was open, and the most that were open at once.
 
     A high share means that neighbouring stations often have to step in. Calls are not compared in pairs:
-    each adds one to a running total when it starts, and takes it back when it ends.
+    each adds one to a running total when it starts, and takes it back when it is closed. A call without a
+    plausible closing time lasts ``busy_minutes``.
     """
     start = F.col("incident_datetime")
-    end = start + F.make_dt_interval(mins=F.lit(busy_minutes))
+    end = F.coalesce("closed_at", start + F.make_dt_interval(mins=F.lit(busy_minutes)))
     changes = rows_of([{"at": start, "calls": 1, "change": 1}, {"at": end, "calls": 0, "change": -1}])
     moments = (
-        _timed(staging, "station_area")
+        with_times(_timed(staging, "station_area"), call_times)
         .select("station_area", changes)
         .groupBy("station_area", "at")
         .agg(F.sum("calls").alias("calls"), F.sum("change").alias("change"))

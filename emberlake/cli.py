@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from emberlake import queries, schemas
-from emberlake.plans import audit, refresh, report, staging, star, upserts
+from emberlake.plans import audit, inferred, refresh, report, staging, star, upserts
 from emberlake.runtime.scratch import materialize
 from emberlake.runtime.session import build_session
 from emberlake.sources import extracts
@@ -39,7 +39,8 @@ def _warehouse(spark: SparkSession, args: Arguments) -> Warehouse:
 
 
 def _source(args: Arguments) -> extracts.Source:
-    return extracts.Source(args.input, args.format, {**schemas.HEADER_FIELDS, **dict(args.header)})
+    headers = {**schemas.HEADER_FIELDS, **dict(args.header)}
+    return extracts.Source(args.input, args.format, headers, time_formats=args.time_format, detail_headers=args.keep)
 
 
 def _reset(spark: SparkSession, args: Arguments) -> None:
@@ -60,7 +61,13 @@ def _load(spark: SparkSession, args: Arguments) -> None:
 def _star(spark: SparkSession, args: Arguments) -> None:
     """Replace the dimensions and facts from the stored staging table."""
     warehouse = _warehouse(spark, args)
-    star.load_star(warehouse.read(schemas.STAGING_TABLE, schemas.STAGING), warehouse)
+    details = warehouse.read(schemas.DETAILS_TABLE) if warehouse.exists(schemas.DETAILS_TABLE) else None
+    star.load_star(warehouse.read(schemas.STAGING_TABLE, schemas.STAGING), warehouse, details)
+
+
+def _infer(spark: SparkSession, args: Arguments) -> None:
+    """Load CSV files of any layout, with every column's type inferred from all its cells."""
+    inferred.load_inferred(args.input, _warehouse(spark, args))
 
 
 def _refresh(spark: SparkSession, args: Arguments) -> None:
@@ -135,6 +142,9 @@ def _shared_options() -> tuple[argparse.ArgumentParser, ...]:
         metavar="FOUND=STANDARD",
         help="read a renamed column as the standard one",
     )
+    repeatable = {"action": "append", "default": []}
+    extract.add_argument("--time-format", **repeatable, metavar="PATTERN", help='also read times like "d/M/yyyy"')
+    extract.add_argument("--keep", **repeatable, metavar="HEADER", help='also store a column such as "Call Type"')
     database.add_argument(
         "--database", default=os.environ.get(DATABASE_VARIABLE), help=f"a JDBC URI (default: ${DATABASE_VARIABLE})"
     )
@@ -156,6 +166,7 @@ def build_parser() -> argparse.ArgumentParser:
     command("audit", _audit, extract, warehouse)
     command("load", _load, extract, trial, warehouse)
     command("star", _star, warehouse)
+    command("infer", _infer, warehouse).add_argument("input", help="a CSV file or a folder of them")
 
     options = command("refresh", _refresh, extract, trial, warehouse)
     options.add_argument("--staging-only", action="store_true", help="leave dimensions and facts empty")

@@ -4,6 +4,9 @@ Each function takes the name of a text column. They are applied to dozens of col
 written as SQL text, which reaches the JVM in one call instead of one per operator.
 """
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,6 +27,10 @@ _SLASH_DATE = rf"\A(?:{_YEAR}/\d\d?/\d\d?|\d\d?/\d\d?/{_YEAR})"
 _SLASH_TIME = rf"{_SLASH_DATE}(?: \d\d?:\d\d:\d\d| (?:0?[1-9]|1[0-2]):\d\d:\d\d [AP]M)?\z"
 _YEAR_LAST = r"\A(\d\d?/\d\d?)/(\d{4})"
 
+# A datetime pattern consists of runs of one letter, quoted text and marks. Spark would take any number of digits.
+_PATTERN_PART = re.compile(r"(?P<letter>[A-Za-z])(?P=letter)*|'[^']*'|.")
+_PATTERN_DIGITS = {"yyyy": _YEAR, **{letter * n: rf"\d{{{n},2}}" for letter in "MdHhms" for n in (1, 2)}}
+
 _TOKENS = ", ".join(f"'{token}'" for token in NULL_TOKENS)
 
 
@@ -82,20 +89,36 @@ def whole_number(name: str) -> Column:
     )
 
 
-def time(name: str) -> Column:
+def time(name: str, formats: Sequence[str] = ()) -> Column:
     """The cell as a wall-clock timestamp.
 
     Reads ISO dates and times, and ``yyyy/M/d`` or ``M/d/yyyy`` with a 24-hour or AM/PM clock. The format
     is recognised cell by cell, and no time zone is involved, so 02:30 on a daylight-saving day survives.
+    A cell that cannot be read so is tried in the further ``formats`` in turn, which are Spark datetime patterns.
     """
     cell = quoted(name)
     in_iso_order = f"translate(regexp_replace({cell}, r'{_YEAR_LAST}', '$2/$1'), '/APM', '-')"
     half_days = f"IF(endswith({cell}, 'M'), int(endswith({cell}, 'PM')) - int(contains({cell}, ' 12:')), 0)"
-    return F.expr(
+    standard = F.expr(
         f"""CASE WHEN {cell} RLIKE r'{_ISO_TIME}' THEN try_cast({cell} AS timestamp_ntz)
                  WHEN {cell} RLIKE r'{_SLASH_TIME}'
                  THEN try_cast({in_iso_order} AS timestamp_ntz) + make_dt_interval(0, 12 * {half_days}) END"""
     )
+    return F.coalesce(standard, *(_time_in_format(F.col(cell), pattern) for pattern in formats))
+
+
+def _time_in_format(cell: Column, pattern: str) -> Column:
+    """The cell is parsed as a time in UTC, which skips no hour, and then relieved of that zone."""
+
+    def shape(part: re.Match) -> str:
+        if not part["letter"]:
+            return re.escape(part[0].strip("'") or "'")
+        return _PATTERN_DIGITS.get(part[0], ".+?")
+
+    has_shape = cell.rlike(rf"\A{_PATTERN_PART.sub(shape, pattern)}\z")
+    instant = F.try_to_timestamp(F.concat(cell, F.lit(" Z")), F.lit(f"{pattern} X"))
+    epoch = F.expr("TIMESTAMP_NTZ '1970-01-01'")
+    return F.when(has_shape, F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch))
 
 
 def point(name: str) -> Column:

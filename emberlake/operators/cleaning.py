@@ -61,19 +61,19 @@ def _with_cells(rows: DataFrame, *fields: str) -> DataFrame:
     return add_missing_columns(rows, dict.fromkeys(fields, "string"))
 
 
-def parse_times(rows: DataFrame, *names: str) -> DataFrame:
-    """Replace the named text columns by timestamps."""
-    return _with_cells(rows, *names).withColumns({name: cells.time(name) for name in names})
+def parse_times(rows: DataFrame, *names: str, formats: Sequence[str] = ()) -> DataFrame:
+    """Replace the named text columns by timestamps. ``formats`` are tried after the standard ones."""
+    return _with_cells(rows, *names).withColumns({name: cells.time(name, formats) for name in names})
 
 
-def with_incident_datetime(rows: DataFrame) -> DataFrame:
+def with_incident_datetime(rows: DataFrame, formats: Sequence[str] = ()) -> DataFrame:
     """Parse both time columns and add ``incident_datetime``: the incident's date at the alarm's time of day.
 
     The alarm's own date is discarded. A source without an alarm column gives the incident date as written.
     """
     day, alarm = F.col("incident_date"), F.col("alarm_dttm")
     combined = F.when(_source_has(rows, "alarm_dttm"), times.at_time_of_day(day, alarm)).otherwise(day)
-    return parse_times(rows, "incident_date", "alarm_dttm").withColumn("incident_datetime", combined)
+    return parse_times(rows, "incident_date", "alarm_dttm", formats=formats).withColumn("incident_datetime", combined)
 
 
 def with_coordinates(rows: DataFrame) -> DataFrame:
@@ -138,7 +138,7 @@ def project_staging(rows: DataFrame, *keep: str) -> DataFrame:
     return rows.selectExpr(*schemas.STAGING, *keep)
 
 
-def clean(raw: DataFrame, *keep: str) -> DataFrame:
+def clean(raw: DataFrame, *keep: str, time_formats: Sequence[str] = ()) -> DataFrame:
     """Every raw row as a staging row, followed by the ``keep`` columns. Works on streams too.
 
     Nothing is dropped here: a row without an incident number comes out with a null one.
@@ -146,7 +146,7 @@ def clean(raw: DataFrame, *keep: str) -> DataFrame:
     return (
         _with_cells(raw, "call_number")
         .transform(read_identifiers, schemas.KEY, "call_number")
-        .transform(with_incident_datetime)
+        .transform(with_incident_datetime, time_formats)
         .transform(with_address_parts)
         .transform(with_coordinates)
         .transform(with_texts)

@@ -1,12 +1,15 @@
 """Inferring column types from all of a table's text cells, for sources that declare none."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberlake.functions import cells
 
 # From narrowest to widest. A missing cell needs at least a double, because integer columns have no gaps.
-TYPES = ("bigint", "double", "string")
+READERS = {"bigint": cells.whole_number, "double": cells.number, "string": cells.value}
+TYPES = tuple(READERS)
 
 
 def type_rank(name: str) -> Column:
@@ -15,12 +18,10 @@ def type_rank(name: str) -> Column:
     return F.when(cells.is_short_integer(name), 0).when(numeric, 1).otherwise(2)
 
 
-def with_inferred_types(rows: DataFrame) -> DataFrame:
-    """Convert every text column to the narrowest type that holds all its cells.
+def with_inferred_types(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Convert each named text column to the narrowest type that holds all its cells.
 
     Codes that look like numbers lose their leading zeros, so the load never falls back on this by itself.
     """
-    names = [name for name, data_type in rows.dtypes if data_type == "string"]
-    ranks = rows.agg(*(F.coalesce(F.max(type_rank(name)), F.lit(2)) for name in names)).first()
-    readers = (cells.whole_number, cells.number, cells.value)
-    return rows.withColumns({name: readers[rank](name) for name, rank in zip(names, ranks)})
+    ranks = rows.agg(F.array(*(F.coalesce(F.max(type_rank(name)), F.lit(2)) for name in names))).first()[0]
+    return rows.withColumns({name: READERS[TYPES[rank]](name) for name, rank in zip(names, ranks)})

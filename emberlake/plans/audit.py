@@ -14,13 +14,6 @@ from emberlake.runtime.scratch import materialize, scratch_scope
 from emberlake.sources.extracts import Extract, Source, open_extract
 from emberlake.sources.warehouse import Warehouse
 
-AUDITS = {
-    extracts.MISSING_TABLE: extracts.missing_profile,
-    extracts.UNREADABLE_TABLE: extracts.unreadable_cells,
-    extracts.DROPPED_TABLE: extracts.dropped_rows,
-    extracts.ALARM_DATES_TABLE: extracts.alarm_date_mismatches,
-}
-
 
 def _lines_and_cells(extract: Extract) -> DataFrame:
     """The extract's text cells and one ``line_no``: a number, or a struct that names the file too."""
@@ -41,9 +34,15 @@ def audit_extract(source: Source, warehouse: Warehouse) -> DataFrame:
     if source.format != "parquet":
         # Every audit reads other columns, so text is split only once.
         rows = materialize(rows, "cells")
+    audits = {
+        extracts.MISSING_TABLE: extracts.missing_profile,
+        extracts.UNREADABLE_TABLE: partial(extracts.unreadable_cells, time_formats=source.time_formats),
+        extracts.DROPPED_TABLE: extracts.dropped_rows,
+        extracts.ALARM_DATES_TABLE: partial(extracts.alarm_date_mismatches, time_formats=source.time_formats),
+    }
 
     def write(table: str) -> None:
-        warehouse.replace(table, AUDITS[table](rows))
+        warehouse.replace(table, audits[table](rows))
 
-    concurrently(spark, [partial(warehouse.replace_all, extract.findings), *(partial(write, name) for name in AUDITS)])
-    return row_counts(warehouse.read_all([*AUDITS, *extract.findings]))
+    concurrently(spark, [partial(warehouse.replace_all, extract.findings), *(partial(write, name) for name in audits)])
+    return row_counts(warehouse.read_all([*audits, *extract.findings]))

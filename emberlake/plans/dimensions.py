@@ -15,6 +15,8 @@ from emberlake.schemas import ACTIONS, BATTALIONS, CALL_TYPES, KEY, LOCATIONS, S
 
 BRIDGE_TABLE = "bridge_incident_action"
 MAX_CALL_TYPE_LENGTH = 100
+# A bookkeeping column of the locations: the incident whose attributes a location has.
+DESCRIBED_BY = "_described_by"
 
 _LOCATION_NAMES = {"intersection_directions": "intersection_dirs", "neighborhood_district": "neighborhood"}
 
@@ -69,9 +71,9 @@ def code_dimensions(staging: DataFrame) -> dict[Dimension, DataFrame]:
 def location_attributes(staging: DataFrame) -> DataFrame:
     """One row per address, described by its incident with the lowest number. Needs rows that fit."""
     known = staging.where(addresses.is_known(F.col("address")))
-    first = keep_first(known, ["address"], [F.col(KEY).try_cast("bigint")])
+    first = keep_first(known.withColumn(DESCRIBED_BY, F.col(KEY).try_cast("bigint")), ["address"], [DESCRIBED_BY])
     columns = {name: kind for name, kind in schemas.LOCATION.items() if name != LOCATIONS.id}
-    return first.withColumnsRenamed(_LOCATION_NAMES).selectExpr(*casts(columns))
+    return first.withColumnsRenamed(_LOCATION_NAMES).selectExpr(*casts(columns), DESCRIBED_BY)
 
 
 def location_dimension(staging: DataFrame) -> DataFrame:

@@ -6,26 +6,26 @@ from collections.abc import Callable
 from functools import cache, partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberlake import schemas
-from emberlake.operators.constraints import with_reasons
 from emberlake.operators.profiling import list_columns, row_counts
 from emberlake.operators.reshape import union_all
 from emberlake.plans import star
-from emberlake.plans.staging import build_staging
+from emberlake.plans.staging import staging_tables
 from emberlake.runtime.concurrency import concurrently
-from emberlake.runtime.scratch import materialize, scratch_scope
+from emberlake.runtime.scratch import scratch_scope
 from emberlake.schemas import FACT_TABLE, QUARANTINE_TABLE, STAGING_TABLE, WAREHOUSE
 from emberlake.sources.datasets import empty_table
+from emberlake.sources.draft import Draft
 from emberlake.sources.extracts import Source, open_extract
 from emberlake.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 # The tables as a refresh writes them.
-REFRESHED = {**WAREHOUSE, STAGING_TABLE: schemas.STAGING, QUARANTINE_TABLE: {**schemas.STAGING, "reason": "string"}}
+REFRESHED = {**WAREHOUSE, STAGING_TABLE: schemas.STAGING, QUARANTINE_TABLE: schemas.QUARANTINE}
 
 
 class Retry(NamedTuple):
@@ -66,17 +66,15 @@ def describe_warehouse(warehouse: Warehouse) -> DataFrame:
     return union_all(list_columns(rows).select(F.lit(name).alias("table_name"), "*") for name, rows in tables.items())
 
 
-def _prepare(spark: SparkSession, source: Source, load_star: bool, limit: int | None) -> dict[str, DataFrame]:
-    """Every table of the refreshed warehouse, computed in scratch space and checked."""
-    extract = open_extract(spark, source)
-    judged = materialize(with_reasons(build_staging(extract.rows, extract.order, limit)), STAGING_TABLE)
-    staging = judged.drop("reason")
+def _prepare(draft: Draft, source: Source, load_star: bool, limit: int | None) -> Draft:
+    """The draft with every table of the refreshed warehouse, checked."""
+    spark = draft.warehouse.spark
+    draft.write_all(staging_tables(open_extract(spark, source), source, draft.warehouse, limit))
     if load_star:
-        tables = star.build_star(judged)
-        star.check_star(tables, staging)
+        star.draft_star(draft.tables[STAGING_TABLE], draft.tables.get(schemas.DETAILS_TABLE), draft)
     else:
-        tables = {table: empty_table(spark, schema) for table, schema in REFRESHED.items()}
-    return {**tables, STAGING_TABLE: staging, **extract.findings}
+        draft.write_all({name: empty_table(spark, REFRESHED[name]) for name in REFRESHED if name != STAGING_TABLE})
+    return draft
 
 
 @scratch_scope()
@@ -85,12 +83,13 @@ def full_refresh(
 ) -> DataFrame:
     """Replace the nine tables and the quarantine from an extract, and return their row counts.
 
-    Everything is computed and checked before the first stored table is touched, so bad input leaves the
-    warehouse as it was. Every table is replaced whole, so a run that stopped is mended by running again;
+    Every table is written once, aside, and checked before the first stored one is touched, so bad input leaves
+    the warehouse as it was. Every table is replaced whole, so a run that stopped is mended by running again;
     a ``retry`` reuses the checked tables if only their publication failed. Without ``load_star``, only
     staging is filled and the other tables end up empty.
     """
-    prepared = cache(partial(_prepare, warehouse.spark, source, load_star, limit))
-    retry.run(lambda: star.publish(warehouse, prepared()))
+    with Draft(warehouse) as draft:
+        prepared = cache(partial(_prepare, draft, source, load_star, limit))
+        retry.run(lambda: prepared().publish(FACT_TABLE))
     log.info("refreshed %s from %s", warehouse.location, source.path)
     return row_counts({table: warehouse.read(table, schema) for table, schema in REFRESHED.items()})

@@ -1,5 +1,6 @@
 """The validation report: seven tables and the data behind six charts."""
 
+from collections.abc import Callable
 from functools import partial
 from typing import NamedTuple
 
@@ -9,11 +10,10 @@ from pyspark.sql import functions as F
 from emberlake.analytics import overview
 from emberlake.functions import measures
 from emberlake.operators import profiling
-from emberlake.operators.percentiles import exact_percentiles
 from emberlake.operators.ranking import number_rows
 from emberlake.operators.reshape import rows_of
 from emberlake.runtime.concurrency import concurrently
-from emberlake.runtime.scratch import scratch_scope
+from emberlake.runtime.scratch import materialize, scratch_scope
 from emberlake.schemas import FACT_TABLE, KEY, STAGING_TABLE
 from emberlake.sources import csv_table
 from emberlake.sources.warehouse import Warehouse
@@ -52,25 +52,18 @@ class ExportFolder(NamedTuple):
         """Read an exported table. From CSV, every column is text."""
         path = f"{self.location}/{name}"
         if self.format == "csv":
-            return csv_table.read_csv(spark, path, multiline=True).drop(csv_table.FILE_ORDER)
+            return csv_table.read_csv(spark, path, multiline=True)
         return spark.read.parquet(path)
 
 
-def validation_summary(staging: DataFrame, facts: DataFrame) -> DataFrame:
+def validation_summary(staging: DataFrame, facts: DataFrame, totals: overview.SharedTotals | None = None) -> DataFrame:
     """The nine headline metrics as text: staging reconciled with the facts, and described."""
-    figures = staging.agg(
-        F.count("*").alias("staged"),
-        F.min("incident_datetime").cast("date").alias("first_day"),
-        F.max("incident_datetime").cast("date").alias("last_day"),
-        F.avg("number_units_responding").alias("units"),
-        F.count_if(measures.injured()).alias("injured"),
-    ).select(
+    figures = overview.headline_figures(totals or staging).select(
         "*",
         facts.agg(F.count("*")).scalar().alias("facts"),
         profiling.duplicate_key_count(staging, KEY).scalar().alias("duplicates"),
-        exact_percentiles(staging, [], "property_loss", {"median": 0.5}).select("median").scalar().alias("median"),
     )
-    staged, fact_rows = F.col("staged"), F.col("facts")
+    staged, fact_rows = F.col("count"), F.col("facts")
     # The labels that readers of the summary know, in the order they are printed.
     metrics = {
         "Count staging": staged,
@@ -79,8 +72,8 @@ def validation_summary(staging: DataFrame, facts: DataFrame) -> DataFrame:
         "Ratio staging/fact": measures.formatted(F.try_divide(staged, fact_rows), 2),
         "Date range": measures.formatted_range(F.col("first_day"), F.col("last_day")),
         "Duplicate incident_id count": F.col("duplicates"),
-        "Average units per incident": measures.formatted(F.col("units"), 2),
-        "Median loss per incident": measures.formatted(F.col("median"), 2, prefix="$"),
+        "Average units per incident": measures.formatted(F.col("avg_units"), 2),
+        "Median loss per incident": measures.formatted(F.col("median_loss"), 2, prefix="$"),
         "Injury rate in incidents": measures.formatted(measures.percent(F.col("injured"), staged), 1, suffix="%"),
     }
     return figures.select(
@@ -91,40 +84,53 @@ def validation_summary(staging: DataFrame, facts: DataFrame) -> DataFrame:
     )
 
 
-def build_report(staging: DataFrame, facts: DataFrame) -> dict[str, DataFrame]:
-    """The seven report tables and the six ``chart_`` tables, by folder name."""
-    summary, months, neighborhoods = concurrently(
-        staging.sparkSession,
-        [
-            lambda: validation_summary(staging, facts),
-            lambda: number_rows(overview.monthly_trend(staging), [F.asc_nulls_last("month")], "position"),
-            lambda: overview.neighborhood_stats(staging),
-        ],
-    )
-    severity = overview.severity_distribution(staging)
-    busiest = neighborhoods.where(F.col("position") <= overview.TOP_NEIGHBORHOODS)
-    return {
-        "summary": summary,
-        "nulls": profiling.column_profile(staging).orderBy("position"),
-        "top_battalions": overview.top_categories(staging, "battalion"),
-        "top_districts": overview.top_categories(staging, "supervisor_district"),
-        "temporal_analysis": months,
-        "geographic_statistics": neighborhoods,
-        "severity_levels": severity,
-        "chart_months": months.select("month", "incidents"),
-        "chart_neighborhoods": busiest.select("position", "neighborhood_district", "incidents"),
-        "chart_severity": severity.select("severity_level", "incidents", "pct"),
-        "chart_hours": overview.hourly_pattern(staging).orderBy(F.asc_nulls_last("hour")),
-        "chart_weekdays": overview.weekday_pattern(staging),
-        "chart_units_loss": overview.units_loss_points(staging),
-    }
+def _small_tables(staging: DataFrame, facts: DataFrame) -> list[Callable[[], dict[str, DataFrame]]]:
+    """Makers of the report and chart tables that come from shared totals, each giving its tables by folder name."""
+    totals = overview.SharedTotals(staging)
+
+    def months() -> dict[str, DataFrame]:
+        numbered = number_rows(overview.monthly_trend(totals), [F.asc_nulls_last("month")], "position")
+        return {"temporal_analysis": numbered, "chart_months": numbered.select("month", "incidents")}
+
+    def neighborhoods() -> dict[str, DataFrame]:
+        ranked = overview.neighborhood_stats(totals)
+        busiest = ranked.where(F.col("position") <= overview.TOP_NEIGHBORHOODS)
+        return {"geographic_statistics": ranked, "chart_neighborhoods": busiest.drop("avg_loss", "total_injuries")}
+
+    def severity() -> dict[str, DataFrame]:
+        levels = materialize(overview.severity_distribution(totals), "severity")
+        return {"severity_levels": levels, "chart_severity": levels.drop("position")}
+
+    def patterns() -> dict[str, DataFrame]:
+        return {
+            "top_battalions": overview.top_values(totals, "battalion"),
+            "top_districts": overview.top_values(totals, "supervisor_district"),
+            "chart_hours": overview.hourly_pattern(totals).orderBy(F.asc_nulls_last("hour")),
+            "chart_weekdays": overview.weekday_pattern(totals),
+        }
+
+    return [lambda: {"summary": validation_summary(staging, facts, totals)}, months, neighborhoods, severity, patterns]
 
 
 @scratch_scope()
 def export_report(staging: DataFrame, facts: DataFrame, output: ExportFolder) -> None:
-    """Write the report on the given tables, replacing an earlier one."""
-    tables = build_report(staging, facts)
-    concurrently(staging.sparkSession, (partial(output.write, name, rows) for name, rows in tables.items()))
+    """Write the seven report tables and the six ``chart_`` tables, replacing an earlier report.
+
+    Staging is read four times: for the shared totals, the repeated keys, the column profile and the scatter plot.
+    """
+    spark = staging.sparkSession
+
+    def write(make: Callable[[], dict[str, DataFrame]]) -> None:
+        concurrently(spark, (partial(output.write, name, rows) for name, rows in make().items()))
+
+    concurrently(
+        spark,
+        [
+            lambda: concurrently(spark, (partial(write, make) for make in _small_tables(staging, facts))),
+            lambda: output.write("nulls", profiling.column_profile(staging).orderBy("position")),
+            lambda: output.write("chart_units_loss", overview.units_loss_points(staging)),
+        ],
+    )
 
 
 def report_on_warehouse(warehouse: Warehouse, output: ExportFolder) -> None:

@@ -6,12 +6,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from emberlake.operators.cleaning import clean, drop_null_keys, read_identifiers
+from emberlake.functions.columns import column
+from emberlake.operators.cleaning import clean, drop_null_keys, read_identifiers, with_texts
 from emberlake.operators.ranking import keep_first, leading_rows
 from emberlake.runtime.concurrency import concurrently
 from emberlake.runtime.scratch import scratch_scope
-from emberlake.schemas import KEY, STAGING_TABLE
-from emberlake.sources.extracts import LINE_ORDER, Source, open_extract
+from emberlake.schemas import DETAILS_TABLE, KEY, STAGING_TABLE
+from emberlake.sources.extracts import LINE_ORDER, Extract, Source, open_extract
 from emberlake.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -19,26 +20,38 @@ log = logging.getLogger(__name__)
 TRIAL_ROWS = 10_000
 
 
-def first_rows(extract: DataFrame, order: Sequence[str] = LINE_ORDER) -> DataFrame:
-    """The raw row that the load keeps for each incident number: its first in file order."""
-    return keep_first(drop_null_keys(read_identifiers(extract, KEY), KEY), [KEY], order)
-
+def first_rows(extract: DataFrame, order: Sequence[str] = LINE_ORDER, limit: int | None = None) -> DataFrame:
+    """The raw row that the load keeps for each incident number: its first in file order.
 
-def build_staging(extract: DataFrame, order: Sequence[str] = LINE_ORDER, limit: int | None = None) -> DataFrame:
-    """The staging rows of an extract, in one shuffle. Rows are cleaned only after the repeats are gone.
-
-    ``limit`` stages just the first rows of the file, as a trial. Keyless and repeated rows use it up too.
+    ``limit`` takes just the first rows of the file, as a trial. Keyless and repeated rows use it up too.
     """
     if limit is not None:
         extract = leading_rows(extract, order, limit)
-    return clean(first_rows(extract, order))
+    return keep_first(drop_null_keys(read_identifiers(extract, KEY), KEY), [KEY], order)
+
+
+def build_staging(
+    extract: DataFrame, order: Sequence[str] = LINE_ORDER, limit: int | None = None, time_formats: Sequence[str] = ()
+) -> DataFrame:
+    """The staging rows of an extract, in one shuffle. Rows are cleaned only after the repeats are gone."""
+    return clean(first_rows(extract, order, limit), time_formats=time_formats)
+
+
+def staging_tables(extract: Extract, source: Source, warehouse: Warehouse, limit: int | None) -> dict[str, DataFrame]:
+    """What a load writes: staging, the extract's findings, and details if any are asked for or were stored before."""
+    tables = {STAGING_TABLE: build_staging(extract.rows, extract.order, limit, source.time_formats), **extract.findings}
+    if source.detail_headers or warehouse.exists(DETAILS_TABLE):
+        fields = {source.fields[header]: source.fields[header] for header in source.detail_headers}
+        kept = with_texts(first_rows(extract.rows, extract.order, limit), fields)
+        tables[DETAILS_TABLE] = kept.select(KEY, *map(column, fields))
+    return tables
 
 
 @scratch_scope()
 def load_staging(source: Source, warehouse: Warehouse, limit: int | None = None) -> int:
     """Replace the staging table from an extract, and return the number of rows in the extract."""
     extract = open_extract(warehouse.spark, source)
-    tables = {STAGING_TABLE: build_staging(extract.rows, extract.order, limit), **extract.findings}
+    tables = staging_tables(extract, source, warehouse, limit)
     _, rows_read = concurrently(warehouse.spark, [partial(warehouse.replace_all, tables), extract.count_records])
     log.info("read %d rows from %s", rows_read, source.path)
     return rows_read

@@ -1,6 +1,7 @@
 """Loading the star schema: build it aside, check it, and only then publish it."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,13 +15,14 @@ from emberlake.operators.profiling import row_counts
 from emberlake.operators.ranking import head_rows
 from emberlake.plans import dimensions
 from emberlake.runtime.concurrency import concurrently
-from emberlake.runtime.scratch import materialize, scratch_scope
+from emberlake.runtime.scratch import scratch_scope
 from emberlake.schemas import (
     CALENDAR_TABLE,
     CALL_TYPES,
     CODE_DIMENSIONS,
     DIMENSIONS,
     FACT_TABLE,
+    KEY,
     LOCATIONS,
     QUARANTINE_TABLE,
     STAGED_DIMENSIONS,
@@ -28,6 +30,7 @@ from emberlake.schemas import (
     Dimension,
 )
 from emberlake.sources.datasets import empty_table
+from emberlake.sources.draft import Draft
 from emberlake.sources.warehouse import Warehouse
 
 VIOLATIONS_SHOWN = 5
@@ -41,14 +44,17 @@ _FACT_NAMES = {
 
 
 def build_facts(staging: DataFrame, tables: Mapping[Dimension, DataFrame], *keep: str) -> DataFrame:
-    """One fact per staging row, which must fit. An id is null where its dimension lacks the name."""
+    """One fact per staging row, which must fit. An id is null where its dimension lacks the name.
+
+    If ``tables`` has the call types, the rows must have a ``call_type``.
+    """
     names = dimensions.staged_names()
     named = staging.withColumns({dimension.name: name for dimension, name in names.items()})
     named = named.withColumnsRenamed(_FACT_NAMES)
-    needed = {*schemas.FACT, *keep, *(dimension.name for dimension in names)}
+    needed = {*schemas.FACT, *keep, *(dimension.name for dimension in tables)}
     facts = named.selectExpr(*(name for name in named.columns if name in needed))
     # The locations come last: if they need a shuffle, the other names have shrunk to ids by then.
-    for dimension in (*CODE_DIMENSIONS, LOCATIONS):
+    for dimension in sorted(tables, key=lambda dimension: dimension == LOCATIONS):
         ids = tables[dimension].select(dimension.name, dimension.id)
         facts = lookup(facts, ids, [dimension.name], keys_as_in=named).drop(dimension.name)
     return add_missing_columns(facts, schemas.FACT).selectExpr(*casts(schemas.FACT), *keep)
@@ -67,35 +73,42 @@ def stored_dimensions(warehouse: Warehouse, *wanted: Dimension) -> dict[Dimensio
     return {dimension: warehouse.read(dimension.table, schemas.WAREHOUSE[dimension.table]) for dimension in wanted}
 
 
-def named_facts(warehouse: Warehouse) -> DataFrame:
-    """The stored facts, with the names that their ids lead to in the dimensions that staging feeds."""
-    tables = stored_dimensions(warehouse, *STAGED_DIMENSIONS)
+def named_facts(warehouse: Warehouse, named: Sequence[Dimension] = STAGED_DIMENSIONS) -> DataFrame:
+    """The stored facts, with the names that their ids lead to, by default in the dimensions that staging feeds."""
+    tables = stored_dimensions(warehouse, *named)
     names = {dimension: table.select(dimension.id, dimension.name) for dimension, table in tables.items()}
     return with_dimensions(warehouse.read(FACT_TABLE, schemas.FACT), names)
 
 
-def build_star(judged: DataFrame) -> dict[str, DataFrame]:
-    """The seven dimensions, the facts and the quarantine, by table name.
+def draft_star(staging: DataFrame, details: DataFrame | None, draft: Draft) -> None:
+    """Write the seven dimensions, the facts and the quarantine of a stored staging table to ``draft``, and check them.
 
-    ``judged`` is a stored staging table with the ``reason`` that ``constraints.with_reasons`` adds.
+    If ``details`` has the call type of each incident, it feeds that dimension, which otherwise stays empty.
     """
-    spark, fitting = judged.sparkSession, judged.where("reason IS NULL")
-    locations, codes, quarantine = concurrently(
-        spark,
-        [
-            lambda: dimensions.location_dimension(fitting),
-            lambda: dimensions.code_dimensions(fitting),
-            lambda: materialize(judged.where("reason IS NOT NULL"), QUARANTINE_TABLE),
-        ],
-    )
-    tables = {LOCATIONS: locations, **codes, CALL_TYPES: empty_table(spark, schemas.WAREHOUSE[CALL_TYPES.table])}
-    facts = materialize(build_facts(fitting, tables), FACT_TABLE)
-    return {
-        **{dimension.table: table for dimension, table in tables.items()},
-        CALENDAR_TABLE: materialize(dimensions.calendar_dimension(facts, "date_time_key"), CALENDAR_TABLE),
-        QUARANTINE_TABLE: quarantine,
-        FACT_TABLE: facts,
+    spark, fitting = staging.sparkSession, constraints.fitting(staging)
+    numberings = [
+        lambda: {LOCATIONS: dimensions.location_dimension(fitting)},
+        lambda: dimensions.code_dimensions(fitting),
+    ]
+    unnumbered = {
+        QUARANTINE_TABLE: constraints.misfits(staging),
+        CALENDAR_TABLE: dimensions.calendar_dimension(fitting),
     }
+    incidents = fitting
+    if details is not None and CALL_TYPES.name in details.columns:
+        incidents = fitting.join(details.select(KEY, dimensions.call_type(CALL_TYPES.name)), KEY, "left")
+        numberings.append(lambda: {CALL_TYPES: dimensions.call_type_dimension(incidents, CALL_TYPES.name)})
+    else:
+        unnumbered[CALL_TYPES.table] = empty_table(spark, schemas.WAREHOUSE[CALL_TYPES.table])
+
+    def write_numbered() -> None:
+        tables = {dimension: rows for made in concurrently(spark, numberings) for dimension, rows in made.items()}
+        by_name = {dimension.table: rows for dimension, rows in tables.items()}
+        writes = [partial(draft.write_all, by_name), lambda: draft.write(FACT_TABLE, build_facts(incidents, tables))]
+        concurrently(spark, writes)
+
+    concurrently(spark, [write_numbered, partial(draft.write_all, unnumbered)])
+    check_star(draft.tables, staging)
 
 
 def check_star(star: Mapping[str, DataFrame], staging: DataFrame) -> None:
@@ -119,15 +132,9 @@ def check_star(star: Mapping[str, DataFrame], staging: DataFrame) -> None:
         raise constraints.ConstraintError(f"facts and quarantine do not add up to staging: {rows}")
 
 
-def publish(warehouse: Warehouse, tables: Mapping[str, DataFrame]) -> None:
-    """Replace the given tables, the facts last: new facts appear only once all they point at is there."""
-    warehouse.replace_all({name: rows for name, rows in tables.items() if name != FACT_TABLE})
-    warehouse.replace(FACT_TABLE, tables[FACT_TABLE])
-
-
 @scratch_scope()
-def load_star(staging: DataFrame, warehouse: Warehouse) -> None:
+def load_star(staging: DataFrame, warehouse: Warehouse, details: DataFrame | None = None) -> None:
     """Replace dimensions, facts and quarantine from a staging table, unless a check fails."""
-    star = build_star(constraints.with_reasons(staging))
-    check_star(star, staging)
-    publish(warehouse, star)
+    with Draft(warehouse) as draft:
+        draft_star(staging, details, draft)
+        draft.publish(FACT_TABLE)

@@ -1,6 +1,7 @@
 """Bringing stored tables up to date without a full reload. Every merge here can safely be run twice."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -8,21 +9,21 @@ from pyspark.sql import functions as F
 
 from emberlake import schemas
 from emberlake.analytics.overview import monthly_trend
-from emberlake.functions.times import month_start
+from emberlake.functions.times import epoch_micros, month_start
 from emberlake.operators import constraints
 from emberlake.operators.joins import lookup
 from emberlake.operators.ranking import number_rows
 from emberlake.operators.reshape import union_all
 from emberlake.plans import deliveries, dimensions
+from emberlake.plans.dimensions import DESCRIBED_BY
 from emberlake.plans.star import build_facts, stored_dimensions
 from emberlake.runtime.concurrency import concurrently
 from emberlake.runtime.scratch import materialize, scratch_scope
 from emberlake.schemas import CALL_TYPES, KEY, LOCATIONS, Dimension
-from emberlake.sources.keyed import KeyedTable, Merge, serial_run
+from emberlake.sources.keyed import KeyedTable, Merge, by_serial
 from emberlake.sources.warehouse import Warehouse
 
 KEYLESS_TABLE = "keyless_deliveries"
-MISFIT_DELIVERIES_TABLE = "misfit_deliveries"
 
 TREND = {
     "month": "timestamp_ntz",
@@ -32,27 +33,42 @@ TREND = {
     "avg_units": "double",
 }
 
+# Stands for the describing incident of an address that has none left. Any later one has a lower number.
+_NO_INCIDENT = (1 << 63) - 1
+
 
 def staging_table(warehouse: Warehouse) -> KeyedTable:
     """Staging, as a table to merge into."""
     schema = {**schemas.STAGING, **deliveries.ARRIVAL_SCHEMA}
-    return KeyedTable(warehouse, schemas.STAGING_TABLE, schema, [KEY], serial_run(KEY))
+    return KeyedTable(warehouse, schemas.STAGING_TABLE, schema, [KEY], by_serial(KEY))
 
 
 def fact_table(warehouse: Warehouse) -> KeyedTable:
     """The facts, as a table to merge into."""
     schema = {**schemas.FACT, **deliveries.ARRIVAL_SCHEMA}
-    return KeyedTable(warehouse, schemas.FACT_TABLE, schema, ["incident_id"], serial_run("incident_id"))
+    return KeyedTable(warehouse, schemas.FACT_TABLE, schema, ["incident_id"], by_serial("incident_id"))
 
 
 def location_table(warehouse: Warehouse) -> KeyedTable:
     """The location dimension, as a table to merge into."""
-    return KeyedTable(warehouse, LOCATIONS.table, schemas.LOCATION, [LOCATIONS.id], serial_run(LOCATIONS.id))
+    schema = {**schemas.LOCATION, DESCRIBED_BY: "bigint"}
+    return KeyedTable(warehouse, LOCATIONS.table, schema, [LOCATIONS.id], by_serial(LOCATIONS.id))
+
+
+def quarantine_table(warehouse: Warehouse) -> KeyedTable:
+    """The staged rows that don't fit, as a table to merge into."""
+    return KeyedTable(warehouse, schemas.QUARANTINE_TABLE, schemas.QUARANTINE, [KEY], by_serial(KEY))
+
+
+def keyless_table(warehouse: Warehouse) -> KeyedTable:
+    """The deliveries of all feeds that had no incident number, once each."""
+    schema = {**schemas.FEED, "reason": "string"}
+    return KeyedTable(warehouse, KEYLESS_TABLE, schema, ["delivery_id"], by_serial("delivery_id"))
 
 
 def trend_table(warehouse: Warehouse) -> KeyedTable:
     """The stored monthly trend, as a table to merge into."""
-    return KeyedTable(warehouse, "monthly_trend", TREND, ["month"], F.col("month"))
+    return KeyedTable(warehouse, "monthly_trend", TREND, ["month"], epoch_micros(F.col("month")))
 
 
 def upsert_staging(feed: DataFrame, warehouse: Warehouse) -> Merge:
@@ -61,7 +77,7 @@ def upsert_staging(feed: DataFrame, warehouse: Warehouse) -> Merge:
     A row that a later delivery has written stays, so feeds may be merged in any order.
     """
     merge = partial(staging_table(warehouse).merge, deliveries.latest_versions(feed), deliveries.not_outdated)
-    quarantine = partial(warehouse.replace, KEYLESS_TABLE, deliveries.keyless(feed))
+    quarantine = partial(keyless_table(warehouse).merge, deliveries.keyless(feed))
     return concurrently(warehouse.spark, [merge, quarantine])[0]
 
 
@@ -96,58 +112,89 @@ def upsert_calendar(staging: DataFrame, warehouse: Warehouse) -> None:
 def upsert_locations(staging: DataFrame, warehouse: Warehouse) -> Merge:
     """Update the attributes of known addresses under their keys, and give new ones keys above all stored ones.
 
-    Addresses whose attributes are as stored are left out of the merge, so their buckets are not rewritten.
+    Addresses whose attributes are as stored are left out of the merge, so their ranges are not rewritten.
     """
     table = location_table(warehouse)
     current = materialize(dimensions.location_attributes(constraints.fitting(staging)), "locations")
-    attributes = F.struct(*current.columns)
-    stored = table.read().select(LOCATIONS.name, LOCATIONS.id, attributes.alias("stored"))
-    differing = lookup(current, stored, [LOCATIONS.name]).where(~attributes.eqNullSafe(F.col("stored")))
-    changes = materialize(differing.drop("stored"), "changes")
+    attributes = F.struct(*current.drop(DESCRIBED_BY).columns)
+    stored = _stored_locations(warehouse).select(
+        LOCATIONS.name, LOCATIONS.id, attributes.alias("stored"), F.col(DESCRIBED_BY).alias("stored_incident")
+    )
+    differs = ~attributes.eqNullSafe(F.col("stored")) | (F.col("stored_incident") != F.col(DESCRIBED_BY))
+    differing = lookup(current, stored, [LOCATIONS.name]).where(differs)
+    changes = materialize(differing.drop("stored", "stored_incident"), "changes")
     is_new = F.col(LOCATIONS.id).isNull()
     first_free = (stored.agg(F.max(LOCATIONS.id)).first()[0] or 0) + 1
     added = number_rows(changes.where(is_new).drop(LOCATIONS.id), [LOCATIONS.name], LOCATIONS.id, first_free)
     return table.merge(added.unionByName(changes.where(~is_new)))
 
 
+@scratch_scope()
+def relocate(delivered: DataFrame, warehouse: Warehouse) -> None:
+    """Bring the locations up to date after the ``delivered`` rows were merged into staging.
+
+    A location remembers the incident that describes it, so a delivery alone shows whether it takes over. Staging
+    is searched only for addresses that this very incident has left, and for those stored without that memory.
+    """
+    address, number, described_by = F.col(LOCATIONS.name), F.col(KEY).try_cast("bigint"), F.col(DESCRIBED_BY)
+    now_at = F.when(F.col("reason").isNull(), address).alias("now_at")
+    whereabouts = constraints.with_reasons(delivered).select(number.alias(DESCRIBED_BY), now_at, KEY)
+    whereabouts = whereabouts.where(described_by.cast("string") == F.col(KEY))
+
+    def left_behind() -> DataFrame:
+        return _stored_locations(warehouse).join(whereabouts, DESCRIBED_BY).where(~address.eqNullSafe(F.col("now_at")))
+
+    known = _stored_locations(warehouse).select(address, LOCATIONS.id, described_by)
+    arrivals = lookup(constraints.fitting(delivered), known, [LOCATIONS.name])
+    describing = materialize(arrivals.where(described_by.isNull() | (number <= described_by)), "describing")
+    untracked = describing.where(F.col(LOCATIONS.id).isNotNull() & described_by.isNull()).select(address)
+    in_doubt = materialize(untracked.union(left_behind().select(address)).distinct(), "addresses")
+    if in_doubt.isEmpty():
+        upsert_locations(describing, warehouse)
+        return
+    searched = lookup(staging_table(warehouse).read(), in_doubt, [LOCATIONS.name], "inner")
+    upsert_locations(searched.unionByName(describing.select(*schemas.STAGING)), warehouse)
+    location_table(warehouse).merge(left_behind().withColumn(DESCRIBED_BY, F.lit(_NO_INCIDENT)))
+
+
+def _stored_locations(warehouse: Warehouse) -> DataFrame:
+    return warehouse.read_or_empty(LOCATIONS.table, location_table(warehouse).schema)
+
+
 def keep_call_type(old: Column, new: Column) -> Column:
     """The new fact with the stored one's call type, which staging cannot supply."""
     return new.withField(CALL_TYPES.id, old[CALL_TYPES.id])
 
 
 def upsert_facts(
-    staging: DataFrame,
-    tables: Mapping[Dimension, DataFrame],
-    warehouse: Warehouse,
-    quarantine_table: str = schemas.QUARANTINE_TABLE,
+    staging: DataFrame, tables: Mapping[Dimension, DataFrame], warehouse: Warehouse, retire_misfits: bool = False
 ) -> Merge:
-    """Merge staging rows into the facts, with ids from the given dimensions, and quarantine those that don't fit."""
-    facts = build_facts(constraints.fitting(staging), tables)
-    merge = partial(fact_table(warehouse).merge, facts, updated_row=keep_call_type)
-    quarantine = partial(warehouse.replace, quarantine_table, constraints.misfits(staging))
+    """Merge staging rows into the facts, with ids from the given dimensions.
+
+    Rows that don't fit enter the quarantine, and those that fit again leave it. With ``retire_misfits``, the stored
+    fact of a row that no longer fits is removed, so that each incident is in exactly one of the two tables.
+    """
+    fitting, misfits = constraints.fitting(staging), constraints.misfits(staging)
+    number = F.col(KEY).try_cast("bigint")
+    retired = misfits.where(number.cast("string") == F.col(KEY)).select(number.alias("incident_id"))
+    rules = {"updated_row": keep_call_type, "removals": retired if retire_misfits else None}
+    merge = partial(fact_table(warehouse).merge, build_facts(fitting, tables), **rules)
+    quarantine = partial(quarantine_table(warehouse).merge, misfits, removals=fitting.select(KEY))
     return concurrently(warehouse.spark, [merge, quarantine])[0]
 
 
 @scratch_scope()
 def apply_feed(feed: DataFrame, warehouse: Warehouse) -> Merge:
-    """Carry a feed through staging and the dimensions into the facts, and return the merge of the facts.
+    """Carry a feed through staging and the dimensions into facts and quarantine, and return the merge of the facts.
 
     Only the delivered incidents and their addresses are worked on. Dimensions come before facts, so no
     fact ever points at a missing row, and a run that stopped anywhere is completed by running it again.
     """
-    staging = staging_table(warehouse)
-    delivered = materialize(staging.read_written(upsert_staging(feed, warehouse)), "delivered")
-    addresses = materialize(constraints.fitting(delivered).select("address").distinct(), "addresses")
-    concurrently(
-        warehouse.spark,
-        [
-            partial(upsert_calendar, delivered, warehouse),
-            partial(upsert_code_dimensions, delivered, warehouse),
-            partial(upsert_locations, lookup(staging.read(), addresses, ["address"], "inner"), warehouse),
-        ],
-    )
+    delivered = materialize(staging_table(warehouse).read_written(upsert_staging(feed, warehouse)), "delivered")
+    steps = (upsert_calendar, upsert_code_dimensions, relocate)
+    concurrently(warehouse.spark, (partial(step, delivered, warehouse) for step in steps))
     tables = stored_dimensions(warehouse, *schemas.STAGED_DIMENSIONS)
-    return upsert_facts(delivered, tables, warehouse, MISFIT_DELIVERIES_TABLE)
+    return upsert_facts(delivered, tables, warehouse, retire_misfits=True)
 
 
 @scratch_scope()
@@ -157,22 +204,38 @@ def store_trend(staging: DataFrame, warehouse: Warehouse) -> None:
     trend_table(warehouse).replace(materialize(trend, "trend"))
 
 
+@scratch_scope()
 def restate_trend(staging: DataFrame, feed: DataFrame, warehouse: Warehouse) -> Merge:
     """Replace those months of the stored trend that merging ``feed`` into ``staging`` would touch.
 
-    They are recomputed from their rows and not adjusted by differences, so no rounding error builds up.
+    The months are found first, and the scan skips all others. They are recomputed from their rows and not
+    adjusted by differences, so no rounding error builds up.
     """
-    measures = [month_start(F.col("incident_datetime")).alias("month"), "property_loss", "number_units_responding"]
-    winners = deliveries.latest_versions(feed).select(*measures, F.lit("delivered").alias("origin"))
-    delivered = deliveries.numbered(feed).select(KEY).distinct().withColumn("origin", F.lit("replaced"))
-    staged = staging.join(delivered, KEY, "left").select(*measures, F.coalesce("origin", F.lit("kept")).alias("origin"))
-    stays = F.col("origin") != "replaced"
-    months = staged.unionByName(winners).groupBy("month")
+    month = month_start(F.col("incident_datetime")).alias("month")
+    measures = [KEY, month, "property_loss", "number_units_responding"]
+    winners = materialize(deliveries.latest_versions(feed).select(*measures), "winners")
+    replacing = winners.select(KEY, F.lit(False).alias("stays"))
+    replaced = lookup(staging.select(KEY, month), replacing, [KEY], "inner")
+    touched = [start for (start,) in replaced.select("month").union(winners.select("month")).distinct().collect()]
+    staged = lookup(staging.where(_in_months(touched)).select(*measures), replacing, [KEY]).fillna(True, "stays")
+    delivered = winners.withColumns({"stays": F.lit(True), "was_staged": F.lit(False)})
+    stays, months = F.col("stays"), staged.withColumn("was_staged", F.lit(True)).unionByName(delivered).groupBy("month")
     restated = months.agg(
-        F.count_if(F.col("origin") != "delivered").alias("incidents_before"),
+        F.count_if("was_staged").alias("incidents_before"),
         F.count_if(stays).alias("incidents"),
         F.sum(F.when(stays, F.col("property_loss")).otherwise(0.0)).alias("total_loss"),
         F.avg(F.when(stays, F.col("number_units_responding"))).alias("avg_units"),
-        F.bool_or(F.col("origin") != "kept").alias("touched"),
     )
-    return trend_table(warehouse).merge(restated.where("touched"))
+    return trend_table(warehouse).merge(restated)
+
+
+def _in_months(starts: Sequence[datetime | None]) -> str:
+    """A condition on ``incident_datetime`` in a form that Parquet's statistics can answer."""
+
+    def within(start: datetime | None) -> str:
+        if start is None:
+            return "incident_datetime IS NULL"
+        first = f"TIMESTAMP_NTZ '{start}'"
+        return f"incident_datetime >= {first} AND incident_datetime < {first} + INTERVAL 1 MONTH"
+
+    return " OR ".join(map(within, starts)) or "false"

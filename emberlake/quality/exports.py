@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from emberlake.functions import cells
 from emberlake.operators.inference import TYPES, type_rank
-from emberlake.operators.reshape import with_column_once
 from emberlake.runtime.scratch import materialize
 from emberlake.schemas import LOAD_HEADERS
 from emberlake.sources import csv_lines
@@ -29,12 +28,15 @@ def header_drift(lines: DataFrame, expected: Sequence[str] = LOAD_HEADERS) -> Da
 
 def inferred_types(lines: DataFrame) -> DataFrame:
     """Per file and column, the type that all its cells allow, and how many would lose leading zeros in it."""
-    headers = materialize(csv_lines.read_headers(lines), "headers")
-    data = csv_lines.data_lines(lines, headers).where("NOT malformed")
-    split = with_column_once(data, "fields", csv_lines.split_fields(F.col("text")))
+    return column_types(csv_lines.data_lines(lines, materialize(csv_lines.read_headers(lines), "headers")))
+
+
+def column_types(data: DataFrame) -> DataFrame:
+    """``inferred_types`` for lines that are bound to their headers already."""
+    split = data.where("NOT malformed").withColumn("cells", csv_lines.all_cells())
     # Zipping with the names pads a short line with nulls.
-    listed = split.select("file_name", F.posexplode(F.arrays_zip("names", "fields"))).selectExpr(
-        "file_name", "pos + 1 AS position", "col.names AS header", "col.fields AS cell"
+    listed = split.select("file_name", F.posexplode(F.arrays_zip("names", "cells"))).selectExpr(
+        "file_name", "pos + 1 AS position", "col.names AS header", "col.cells AS cell"
     )
     columns = listed.groupBy("file_name", "position", "header").agg(
         F.lit(list(TYPES))[F.max(type_rank("cell"))].alias("inferred_type"),

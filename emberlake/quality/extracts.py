@@ -62,14 +62,16 @@ def missing_profile(extract: DataFrame) -> DataFrame:
     ).drop("position")
 
 
-def is_unreadable(field: str) -> Column:
+def is_unreadable(field: str, time_formats: Sequence[str] = ()) -> Column:
     """Whether the field holds something that is not the time, point or number it should be."""
-    return cells.value(field).isNotNull() & _READERS[field](field).isNull()
+    read = cells.time(field, time_formats) if _READERS[field] is cells.time else _READERS[field](field)
+    return cells.value(field).isNotNull() & read.isNull()
 
 
-def unreadable_cells(extract: DataFrame) -> DataFrame:
+def unreadable_cells(extract: DataFrame, time_formats: Sequence[str] = ()) -> DataFrame:
     """Every cell that the load would silently turn into zero or null, with its line and column."""
-    faults = extract.select("line_no", *(F.when(is_unreadable(field), F.col(field)).alias(field) for field in _READERS))
+    unreadable = (F.when(is_unreadable(field, time_formats), F.col(field)).alias(field) for field in _READERS)
+    faults = extract.select("line_no", *unreadable)
     findings = rows_of({"column_name": field, "raw_value": F.col(field)} for field in _READERS)
     return faults.select("line_no", findings).where(F.col("raw_value").isNotNull())
 
@@ -94,9 +96,9 @@ def dropped_rows(extract: DataFrame) -> DataFrame:
     return later.unionByName(rows.where(~has_number).withColumn("reason", F.lit("no_key")), allowMissingColumns=True)
 
 
-def alarm_date_mismatches(extract: DataFrame) -> DataFrame:
+def alarm_date_mismatches(extract: DataFrame, time_formats: Sequence[str] = ()) -> DataFrame:
     """Incidents whose alarm rang on another date than they are filed under, so that their staged time is off."""
-    kept = with_incident_datetime(first_rows(extract))
+    kept = with_incident_datetime(first_rows(extract), time_formats)
     days_off = F.date_diff(F.col("alarm_dttm").cast("date"), F.col("incident_date").cast("date"))
     alarm = times.whole_seconds(F.col("alarm_dttm")).alias("alarm_datetime")
     return kept.select(KEY, "incident_datetime", alarm, days_off.alias("days_off")).where("days_off != 0")

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emberlake.analytics import actions, ignition, losses, star, workload
+from emberlake.analytics import actions, ignition, losses, response, star, workload
 from emberlake.plans.report import ExportFolder
-from emberlake.queries.workspace import extract, facts, staged
+from emberlake.queries.workspace import call_times, extract, facts, staged
 from emberlake.runtime.scratch import scratch_folder
 from emberlake.schemas import BATTALIONS, DIMENSIONS
 from emberlake.sources import datasets
@@ -40,7 +40,12 @@ def station_rolling_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def station_call_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """How often each station gets a call while another is open, and how many were open at most."""
-    return workload.station_call_overlap(staged(spark, folder))
+    return workload.station_call_overlap(staged(spark, folder), call_times(spark, folder))
+
+
+def response_time_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How long the first unit takes to arrive, per year, overall and per battalion, station area and neighborhood."""
+    return response.response_times(staged(spark, folder), call_times(spark, folder))
 
 
 def daily_volume_alerts(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,10 +1,10 @@
-WITH calls AS (FROM staged_incidents WHERE station_area IS NOT NULL AND incident_datetime IS NOT NULL),
+WITH calls AS (FROM (${timed_calls}) WHERE station_area IS NOT NULL),
 on_arrival AS (
     SELECT a.station_area, a.incident_datetime, count(*) AS open_calls
     FROM calls a JOIN calls b
         ON a.station_area = b.station_area
         AND b.incident_datetime <= a.incident_datetime
-        AND b.incident_datetime > a.incident_datetime - INTERVAL 30 MINUTES
+        AND coalesce(b.closed_at, b.incident_datetime + INTERVAL 30 MINUTES) > a.incident_datetime
     GROUP BY a.incident_number, a.station_area, a.incident_datetime
 )
 SELECT

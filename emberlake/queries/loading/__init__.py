@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from emberlake import schemas
 from emberlake.operators.cleaning import rename_columns
-from emberlake.operators.inference import with_inferred_types
+from emberlake.plans import inferred
 from emberlake.plans.staging import TRIAL_ROWS, load_staging
 from emberlake.queries import workspace
 from emberlake.runtime.scratch import scratch_folder
@@ -14,7 +14,6 @@ from emberlake.runtime.session import is_single_machine
 from emberlake.sources import csv_table
 from emberlake.sources.database import Database
 from emberlake.sources.extracts import Source
-from emberlake.sources.line_archive import restore_exports
 
 
 def _load(spark: SparkSession, source: Source, limit: int | None = None) -> DataFrame:
@@ -35,9 +34,14 @@ def staging_load_capped(spark: SparkSession, folder: str) -> DataFrame:
 
 def csv_staging_load(spark: SparkSession, folder: str) -> DataFrame:
     """Restore the archived exports as CSV files, and load that folder into a staging table."""
-    exports = scratch_folder(spark, "exports")
-    restore_exports(workspace.archived_exports(spark, folder), exports)
-    return _load(spark, Source(exports, "csv", allow_all_rejected=True))
+    return _load(spark, Source(workspace.restored_exports(spark, folder), "csv", allow_all_rejected=True))
+
+
+def csv_inferred_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Restore the archived exports as CSV files, load them with inferred types, and list every stored cell."""
+    warehouse = workspace.new_warehouse(spark)
+    inferred.load_inferred(workspace.restored_exports(spark, folder), warehouse)
+    return inferred.stored_cells(warehouse)
 
 
 def staging_overwrite(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,15 +66,19 @@ def staging_database_transfer(spark: SparkSession, folder: str, uri: str | None
     return database.read(schemas.STAGING_TABLE, staging.schema)
 
 
-def csv_round_trip(spark: SparkSession, folder: str) -> DataFrame:
-    """Export the extract as CSV under the source system's headers, and read it back with codes kept as text."""
+def _through_csv(spark: SparkSession, folder: str, infer_types: bool) -> DataFrame:
     fields = {header: schemas.field_name(header) for header in schemas.LOAD_HEADERS + schemas.UNSTAGED_HEADERS}
     export = scratch_folder(spark, "export")
     csv_table.write_csv(rename_columns(workspace.extract(spark, folder), dict(zip(fields.values(), fields))), export)
-    rows = csv_table.read_csv(spark, export, {"line_no": "bigint"}, multiline=True)
-    return rename_columns(rows.drop(csv_table.FILE_ORDER), fields)
+    rows = csv_table.read_csv(spark, export, {"line_no": "bigint"}, multiline=True, infer_types=infer_types)
+    return rename_columns(rows, fields)
+
+
+def csv_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Export the extract as CSV under the source system's headers, and read it back with codes kept as text."""
+    return _through_csv(spark, folder, infer_types=False)
 
 
 def inferred_extract(spark: SparkSession, folder: str) -> DataFrame:
-    """The extract with every column in the type that its cells suggest, as a read without declared types gives."""
-    return with_inferred_types(workspace.extract(spark, folder))
+    """Export the extract as CSV, and read it back with every column in the type that its cells suggest."""
+    return _through_csv(spark, folder, infer_types=True)

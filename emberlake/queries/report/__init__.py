@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from emberlake.analytics import overview
 from emberlake.functions import measures, times
 from emberlake.operators import profiling
-from emberlake.operators.cleaning import read_identifiers
+from emberlake.operators.cleaning import drop_null_keys, read_identifiers
 from emberlake.operators.percentiles import exact_percentiles
 from emberlake.operators.reshape import union_all
 from emberlake.plans import refresh, report
@@ -76,7 +76,7 @@ def date_range(spark: SparkSession, folder: str) -> DataFrame:
 
 def duplicate_key_count(spark: SparkSession, folder: str) -> DataFrame:
     """How many incident numbers the extract repeats, before the load removes the repeats."""
-    return profiling.duplicate_key_count(read_identifiers(extract(spark, folder), KEY), KEY)
+    return profiling.duplicate_key_count(drop_null_keys(read_identifiers(extract(spark, folder), KEY), KEY), KEY)
 
 
 def catalog_columns(spark: SparkSession, folder: str) -> DataFrame:

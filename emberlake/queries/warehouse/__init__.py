@@ -16,8 +16,12 @@ from emberlake.queries.workspace import new_warehouse, staged, stored
 from emberlake.runtime.scratch import materialize
 from emberlake.schemas import CALL_TYPES, CODE_DIMENSIONS, KEY, LOCATIONS
 from emberlake.sources import datasets
+from emberlake.sources.extracts import Source
 from emberlake.sources.warehouse import Warehouse
 
+# Later exports also write times without seconds, and dates with the day first.
+EXPORT_TIME_FORMATS = ("yyyy-MM-dd HH:mm", "d/M/yyyy")
+
 
 def warehouse_reset(spark: SparkSession, folder: str) -> DataFrame:
     """Reset a copy of the stored warehouse, and list the columns of its nine empty tables."""
@@ -38,23 +42,34 @@ def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return refresh.full_refresh(workspace.extract_source(folder), new_warehouse(spark))
 
 
+def csv_warehouse_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Build a whole warehouse from the restored CSV exports, and list its facts with call type and ignition details."""
+    options = {"time_formats": EXPORT_TIME_FORMATS, "detail_headers": schemas.UNSTAGED_HEADERS}
+    source = Source(workspace.restored_exports(spark, folder), "csv", allow_all_rejected=True, **options)
+    warehouse = new_warehouse(spark)
+    refresh.full_refresh(source, warehouse)
+    facts = star.named_facts(warehouse, (*schemas.STAGED_DIMENSIONS, CALL_TYPES))
+    details = warehouse.read(schemas.DETAILS_TABLE).drop(CALL_TYPES.name)
+    return facts.join(details, F.col("incident_id").cast("string") == F.col(KEY)).drop(KEY)
+
+
 @dataclass(frozen=True)
 class _InterruptedWarehouse(Warehouse):
-    """Refuses the first write of each table in ``unavailable``."""
+    """Refuses the first new rows of each table in ``unavailable``."""
 
     unavailable: set[str] = field(default_factory=set)
 
-    def replace(self, table, rows, partition_by=()):
+    def take_in(self, table: str, folder: str) -> None:
         if table in self.unavailable:
             self.unavailable.remove(table)
             raise OSError(f"restart drill: stopped before writing {table}")
-        super().replace(table, rows, partition_by)
+        super().take_in(table, folder)
 
 
 def daily_refresh_restart(spark: SparkSession, folder: str) -> DataFrame:
     """A restart drill on a copy of the stored warehouse. Returns the final facts with their names.
 
-    The first attempt is stopped at the worst moment, with new dimensions beside old facts. One retry mends that.
+    The first attempt is stopped at the worst moment, with new dimensions but no facts yet. One retry mends that.
     """
     location = workspace.copied_warehouse(spark, folder).location
     warehouse = _InterruptedWarehouse(spark, location, unavailable={schemas.FACT_TABLE})

@@ -34,6 +34,11 @@ def feed(spark: SparkSession, folder: str) -> DataFrame:
     return datasets.read_table(spark, folder, datasets.FEED)
 
 
+def call_times(spark: SparkSession, folder: str) -> DataFrame:
+    """The control room's arrival and closing times."""
+    return datasets.read_table(spark, folder, datasets.TIMES)
+
+
 def archived_exports(spark: SparkSession, folder: str) -> DataFrame:
     """The archived CSV exports."""
     return datasets.read_table(spark, folder, datasets.EXTRACT_LINES)
@@ -44,6 +49,13 @@ def export_lines(spark: SparkSession, folder: str) -> DataFrame:
     return line_archive.as_lines(archived_exports(spark, folder))
 
 
+def restored_exports(spark: SparkSession, folder: str) -> str:
+    """A new folder that holds the archived exports as CSV files."""
+    exports = scratch_folder(spark, "exports")
+    line_archive.restore_exports(archived_exports(spark, folder), exports)
+    return exports
+
+
 def extract_source(folder: str) -> Source:
     """The new extract, as the input of a load."""
     return Source(datasets.table_path(folder, datasets.EXTRACT))

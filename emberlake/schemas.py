@@ -53,7 +53,7 @@ LOAD_HEADERS = (
 )
 # Headers that are read only from files without "point" or without "Address".
 FALLBACK_HEADERS = ("latitude", "longitude", "block")
-# Headers that the source system sends and staging leaves out.
+# Headers that the source system sends and staging leaves out. A load can keep them as details.
 UNSTAGED_HEADERS = ("Ignition Cause", "Ignition Factor Primary", "Ignition Factor Secondary", "Call Type")
 
 HEADER_FIELDS = {header: field_name(header) for header in LOAD_HEADERS + FALLBACK_HEADERS}
@@ -209,6 +209,10 @@ STAGING_TABLE = "stg_incident"
 FACT_TABLE = "fact_incident"
 CALENDAR_TABLE = "dim_date_time"
 QUARANTINE_TABLE = "quarantine"
+# Further columns of the extract that a load was asked to keep, with one row per staged incident.
+DETAILS_TABLE = "stg_incident_detail"
+
+QUARANTINE: Schema = {**STAGING, "reason": "string"}
 
 
 class Dimension(NamedTuple):

@@ -1,7 +1,7 @@
 """CSV exports whose headers differ from file to file.
 
-Spark's CSV reader applies one header to a whole folder, and repairs broken lines without telling. Here
-files are read as splittable text, and each line is checked and bound to its own file's header by a join.
+Spark's CSV reader applies one header to a whole folder, and repairs broken lines without telling. Here files are
+read as splittable text, each line is split into its fields once, and a join binds it to its own file's header.
 The plan is the same for ten files and for a million. Records must not span lines.
 
 An export is one file, or a folder ``file_name=<name>`` of parts that each start with the header.
@@ -28,24 +28,38 @@ BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 # A field is free of quotes, or wholly quoted with inner quotes doubled.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+# The width of a line with misplaced quotes, which is thus too long for any header.
+_BROKEN = (1 << 31) - 1
 
 
-def is_well_formed(line: Column, max_fields: Column) -> Column:
-    """Whether the line consists of proper fields, and of no more than ``max_fields``."""
-    pattern = F.concat(F.lit(rf"\A(?:{_FIELD},){{0,"), max_fields.cast("string"), F.lit(r"}+\z"))
-    # Unlike rlike, regexp_instr keeps the compiled pattern for as long as it does not change.
-    return F.regexp_instr(F.concat(line, F.lit(",")), pattern) > 0
+def split_lines(lines: DataFrame) -> DataFrame:
+    """Replace ``text`` by its ``fields`` as written, quotes included, and their number as ``width``.
 
+    An empty line has the width 0. A line with misplaced quotes is one field, and wider than any header.
+    """
+    text, fields = F.col("text"), F.col("fields")
+    has_quotes = text.contains('"')
+    proper_fields = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(rf"\G({_FIELD}),"))
+    split = with_column_once(lines, "fields", F.when(has_quotes, proper_fields).otherwise(F.split(text, ",")))
+    is_broken = has_quotes & (F.array_join(fields, ",") != text)
+    width = F.when(is_broken, _BROKEN).when(text == "", 0).otherwise(F.size(fields))
+    whole_if_broken = F.when(is_broken, F.array(text)).otherwise(fields)
+    return split.withColumns({"fields": whole_if_broken, "width": width}).drop("text")
+
+
+def line_text() -> Column:
+    """The text of a line that ``split_lines`` has split."""
+    return F.array_join("fields", ",")
 
-def split_fields(line: Column) -> Column:
-    """The fields of a well-formed line, without their quotes."""
 
-    def unquoted(field: Column) -> Column:
-        inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-        return F.when(field.startswith('"'), inner).otherwise(field)
+def unquoted(field: str) -> str:
+    """SQL for the content of a field, which is given as SQL."""
+    return f"""IF(startswith({field}, '"'), replace(substr({field}, 2, length({field}) - 2), '""', '"'), {field})"""
 
-    as_written = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
-    return F.when(line.contains('"'), F.transform(as_written, unquoted)).otherwise(F.split(line, ","))
+
+def all_cells() -> Column:
+    """The contents of all ``fields``."""
+    return F.expr(f"transform(fields, field -> {unquoted('field')})")
 
 
 def _unescaped(name: Column) -> Column:
@@ -59,12 +73,12 @@ def scan_text(reader: DataFrameReader | DataStreamReader, path: str) -> DataFram
 
 
 def number_lines(text: DataFrame) -> DataFrame:
-    """Give scanned text its ``LINE_ORDER``.
+    """Split scanned text into fields, and give it its ``LINE_ORDER``.
 
     ``line_no`` rises within a file split and depends on how files were split, so the lines are stored
-    with it: every later pass then agrees on which line is the header.
+    with it: every later pass then agrees on which line is the header, and none parses a line again.
     """
-    lines = materialize(text.withColumn("line_no", F.monotonically_increasing_id()), "lines")
+    lines = materialize(split_lines(text.withColumn("line_no", F.monotonically_increasing_id())), "lines")
     path = _unescaped(F.col("part"))
     export_folder = F.substring_index(F.substring_index(path, "/file_name=", -1), "/", 1)
     name = F.when(path.contains("/file_name="), _unescaped(export_folder)).otherwise(F.substring_index(path, "/", -1))
@@ -82,11 +96,12 @@ def count_from_one(lines: DataFrame) -> DataFrame:
 
 def read_headers(lines: DataFrame) -> DataFrame:
     """Per file, the line number of its header and its ``names``; an empty or malformed header has none."""
-    first = F.min(F.struct("line_no", "text")).alias("first")
-    headers = lines.where(F.col("split_start") == 0).groupBy(*PART).agg(first)
-    text = F.regexp_replace("first.text", rf"\A{BYTE_ORDER_MARK}", "")
-    names = F.when((text != "") & is_well_formed(text, F.length(text) + 1), split_fields(text)).otherwise(F.array())
-    return headers.select(*PART, F.col("first.line_no").alias("header_line_no"), names.alias("names"))
+    first = F.min(F.struct("line_no", "fields")).alias("first")
+    headers = lines.where(F.col("split_start") == 0).groupBy(*PART).agg(first).select(*PART, "first.*")
+    # A byte-order mark would spoil the quoting of the first name, so headers are split again without it.
+    unmarked = split_lines(headers.withColumn("text", F.regexp_replace(line_text(), rf"\A{BYTE_ORDER_MARK}", "")))
+    names = F.when(F.col("width").isin(0, _BROKEN), F.array()).otherwise(all_cells())
+    return unmarked.select(*PART, F.col("line_no").alias("header_line_no"), names.alias("names"))
 
 
 def bind_headers(headers: DataFrame, header_fields: Mapping[str, str] = schemas.HEADER_FIELDS) -> DataFrame:
@@ -102,21 +117,24 @@ def bind_headers(headers: DataFrame, header_fields: Mapping[str, str] = schemas.
     )
 
 
-def below_headers(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """The non-empty lines below the given headers, each with its header's columns."""
-    joined = lookup(lines.where(F.col("text") != "").drop("file_name"), headers, ["part"], "inner")
-    return joined.where("split_start != 0 OR line_no != header_line_no")
-
-
 def data_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """The lines ``below_headers``, and whether they are ``malformed``: wrongly quoted, or longer than the header."""
-    malformed = ~is_well_formed(F.col("text"), F.size("names"))
-    return with_column_once(below_headers(lines, headers), "malformed", malformed)
+    """The non-empty lines below the given headers, each with its header's columns.
+
+    A line is ``malformed`` if it is wrongly quoted, or longer than its header.
+    """
+    joined = lookup(lines.where("width > 0").drop("file_name"), headers, ["part"], "inner")
+    below = joined.where("split_start != 0 OR line_no != header_line_no")
+    return below.withColumn("malformed", F.col("width") > F.size("names"))
 
 
 def bind_cells(data: DataFrame, *keep: str) -> DataFrame:
     """Data lines as one text column per extract field. Malformed lines and short lines give null cells."""
-    split = with_column_once(data, "fields", F.when(~F.col("malformed"), split_fields(F.col("text"))))
-    bound = (f"get(fields, places.{name}) AS {name}" for name in map(quoted, data.schema["places"].dataType.names))
+    split = data.withColumn("cells", F.when(~F.col("malformed"), all_cells()))
+    bound = (f"get(cells, places.{name}) AS {name}" for name in map(quoted, data.schema["places"].dataType.names))
     present = ", ".join(f"places.{field} >= 0 AS {field}" for field in DECIDING_FIELDS)
     return split.selectExpr(*bound, f"struct({present}) AS {SOURCE_HAS}", *keep)
+
+
+def malformed_lines(data: DataFrame) -> DataFrame:
+    """The ``file_name`` and ``line_text`` of the malformed data lines."""
+    return data.where("malformed").select("file_name", line_text().alias("line_text"))

@@ -4,25 +4,52 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberlake.functions import cells
+from emberlake.functions.columns import column
+from emberlake.operators.inference import with_inferred_types
+from emberlake.runtime.scratch import materialize
 from emberlake.schemas import Schema
+from emberlake.sources.csv_lines import line_text, split_lines
 
 FILE_ORDER = "file_order"
+MALFORMED_LINE = "malformed_line"
 
 # Inner quotes are doubled, as in RFC 4180, and white space belongs to the cell.
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
-def read_csv(spark: SparkSession, path: str, types: Schema | None = None, multiline: bool = False) -> DataFrame:
-    """Read by header, with a sortable ``FILE_ORDER`` column added.
+def scan_csv(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
+    """A stored table of every record's text cells by header, its sortable ``FILE_ORDER`` and ``MALFORMED_LINE``.
 
-    Columns stay text, so codes keep their leading zeros, unless ``types`` names them; a cell that does
-    not fit its type becomes null. A file whose header differs from the others is an error. ``multiline``
-    allows line breaks inside quotes, at the price of reading each file in a single task.
+    The last holds the text of a record with more fields than the header, whose cells cannot be trusted. A short
+    record has null cells. A file whose header differs from the others is an error. ``multiline`` allows line
+    breaks inside quotes, at the price of reading each file in a single task.
     """
-    rows = spark.read.options(**_DIALECT, enforceSchema=False, multiLine=multiline).csv(path)
+    reader = spark.read.options(**_DIALECT, enforceSchema=False, multiLine=multiline)
+    header = reader.csv(path).schema
+    record = F.struct(*map(column, header.names)).alias("record")
+    rows = reader.csv(path, header.add(MALFORMED_LINE, "string"), columnNameOfCorruptRecord=MALFORMED_LINE)
     order = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("row"))
-    typed = {name: cells.value(name).try_cast(data_type) for name, data_type in (types or {}).items()}
-    return rows.withColumns({**typed, FILE_ORDER: order})
+    # Spark reports short records too, so the fields of those that it reports are counted.
+    counted = split_lines(rows.select(record, order.alias(FILE_ORDER), F.col(MALFORMED_LINE).alias("text")))
+    too_long = F.when(F.col("width") >= len(rows.columns), line_text())
+    return materialize(counted.select("record.*", FILE_ORDER, too_long.alias(MALFORMED_LINE)), "records")
+
+
+def read_csv(
+    spark: SparkSession, path: str, types: Schema | None = None, multiline: bool = False, infer_types: bool = False
+) -> DataFrame:
+    """The records of ``scan_csv`` as a table. A record with more fields than the header is an error.
+
+    Columns stay text, so codes keep their leading zeros, unless ``types`` names them; a cell that does not fit
+    its type becomes null. With ``infer_types``, each other column gets the narrowest type that holds all its cells.
+    """
+    scanned = scan_csv(spark, path, multiline)
+    if broken := scanned.dropna(subset=MALFORMED_LINE).select(f"{FILE_ORDER}.file_path", MALFORMED_LINE).first():
+        raise ValueError(f"{broken[0]} has a line with more fields than its header: {broken[1]:.200}")
+    rows, declared = scanned.drop(FILE_ORDER, MALFORMED_LINE), types or {}
+    if infer_types:
+        rows = with_inferred_types(rows, [name for name in rows.columns if name not in declared])
+    return rows.withColumns({name: cells.value(name).try_cast(data_type) for name, data_type in declared.items()})
 
 
 def write_csv(rows: DataFrame, path: str, mode: str = "error") -> None:

@@ -14,6 +14,7 @@ EXTRACT_LINES = "extract_lines"
 FEED = "incident_feed"
 STAGED = "staged_incidents"
 FACTS = "prior_facts"
+TIMES = "incident_times"
 DIMENSION_TABLES = {
     schemas.LOCATIONS: "prior_locations",
     schemas.BATTALIONS: "prior_battalions",
@@ -28,6 +29,7 @@ SCHEMAS = {
     FEED: schemas.FEED,
     STAGED: schemas.STAGING,
     FACTS: schemas.FACT,
+    TIMES: {"incident_id": "bigint", "arrived_at": "timestamp_ntz", "closed_at": "timestamp_ntz"},
     **{name: schemas.WAREHOUSE[dimension.table] for dimension, name in DIMENSION_TABLES.items()},
 }
 _WAREHOUSE_TABLES = {

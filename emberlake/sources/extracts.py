@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from emberlake import schemas
 from emberlake.functions.columns import column
 from emberlake.operators.cleaning import rename_columns, require_columns
+from emberlake.runtime.concurrency import concurrently
 from emberlake.runtime.scratch import materialize
 from emberlake.sources import csv_lines, csv_table
 
@@ -40,12 +42,21 @@ class Source(NamedTuple):
 
     ``headers`` maps CSV headers to extract fields; extend it when the source system renames a column.
     Unless ``allow_all_rejected`` is set, a folder in which no file has the key column is an error.
+    ``time_formats`` are Spark datetime patterns to try after the standard ones. ``detail_headers`` names further
+    columns to keep beside staging, such as ``schemas.UNSTAGED_HEADERS``; ``Call Type`` then reaches the facts.
     """
 
     path: str
     format: str = "parquet"
     headers: Mapping[str, str] = schemas.HEADER_FIELDS
     allow_all_rejected: bool = False
+    time_formats: Sequence[str] = ()
+    detail_headers: Sequence[str] = ()
+
+    @property
+    def fields(self) -> dict[str, str]:
+        """The extract field of every header that is read."""
+        return {**{header: schemas.field_name(header) for header in self.detail_headers}, **self.headers}
 
 
 def open_extract(spark: SparkSession, source: Source, count_lines: bool = False) -> Extract:
@@ -56,33 +67,41 @@ def open_extract(spark: SparkSession, source: Source, count_lines: bool = False)
     if source.format == "csv":
         lines = csv_lines.number_lines(csv_lines.scan_text(spark.read, source.path))
         return _open_exports(csv_lines.count_from_one(lines) if count_lines else lines, source)
+    findings = {}
     if source.format == "multiline-csv":
-        rows, order = csv_table.read_csv(spark, source.path, multiline=True), (csv_table.FILE_ORDER,)
-        rows = rows.select(*(column(name) for name in rows.columns if name in (*source.headers, *order)))
+        records, order = csv_table.scan_csv(spark, source.path, multiline=True), (csv_table.FILE_ORDER,)
+        line_text = F.col(csv_table.MALFORMED_LINE)
+        file_name = F.substring_index(f"{csv_table.FILE_ORDER}.file_path", "/", -1).alias("file_name")
+        findings[MALFORMED_TABLE] = _reported(records.select(file_name, line_text.alias("line_text")).dropna())
+        wanted = (column(name) for name in records.columns if name in (*source.fields, *order))
+        rows = records.where(line_text.isNull()).select(*wanted)
     elif source.format == "parquet":
-        rows, order = spark.read.parquet(source.path), LINE_ORDER
+        rows = records = spark.read.parquet(source.path)
+        order = LINE_ORDER
     else:
         raise ValueError(f"unknown format {source.format!r}; choose from {', '.join(FORMATS)}")
-    rows = require_columns(rename_columns(rows, source.headers), [schemas.KEY, *order])
+    rows = require_columns(rename_columns(rows, source.fields), [schemas.KEY, *order])
     absent = [field for field in schemas.LOAD_FIELDS if field not in rows.columns]
     if absent:
         log.warning("the extract lacks %s; they load as missing", ", ".join(absent))
-    return Extract(rows, order, {}, rows.count)
+    return Extract(rows, order, findings, records.count)
 
 
 def _open_exports(lines: DataFrame, source: Source) -> Extract:
-    headers = materialize(csv_lines.bind_headers(csv_lines.read_headers(lines), source.headers), "headers")
+    headers = materialize(csv_lines.bind_headers(csv_lines.read_headers(lines), source.fields), "headers")
     report = headers.selectExpr("file_name", "IF(accepted, 'loaded', 'rejected') AS status", "absent_fields").distinct()
-    _review_files(report, source)
-
-    accepted = headers.where("accepted")
-    data = csv_lines.data_lines(lines, accepted)
+    data = csv_lines.data_lines(lines, headers.where("accepted"))
+    reviews = [partial(_review_files, report, source), partial(_reported, csv_lines.malformed_lines(data))]
+    _, malformed = concurrently(lines.sparkSession, reviews)
     rows = csv_lines.bind_cells(data.where("NOT malformed"), *csv_lines.LINE_ORDER)
-    malformed = materialize(data.where("malformed").selectExpr("file_name", "text AS line_text"), "malformed")
+    return Extract(rows, csv_lines.LINE_ORDER, {FILE_REPORT_TABLE: report, MALFORMED_TABLE: malformed}, data.count)
+
+
+def _reported(malformed: DataFrame) -> DataFrame:
+    """The malformed lines, after a warning if there are any. Counting them reads no text."""
     if broken := malformed.count():
-        log.warning("%d line(s) go to %s; if cells hold line breaks, use multiline-csv", broken, MALFORMED_TABLE)
-    findings = {FILE_REPORT_TABLE: report, MALFORMED_TABLE: malformed}
-    return Extract(rows, csv_lines.LINE_ORDER, findings, csv_lines.below_headers(lines, accepted).count)
+        log.warning("%d line(s) go to %s; cells with line breaks need multiline-csv", broken, MALFORMED_TABLE)
+    return malformed
 
 
 def _review_files(report: DataFrame, source: Source) -> None:

@@ -1,7 +1,14 @@
-"""Upserts into Parquet tables, rewriting only the partitions that the changed keys fall in."""
+"""Upserts into Parquet tables, rewriting only the key ranges that the changed keys fall in.
 
+A table is partitioned into ranges, and each partition is named after the lowest position that it may hold. A
+range that a merge overfills is cut up, so their number grows with the table, and new serial numbers or new days
+open new partitions instead of joining old ones.
+"""
+
+from bisect import bisect_right
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import groupby
 from math import ceil
 from typing import NamedTuple
 from uuid import uuid4
@@ -9,55 +16,54 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emberlake.functions.columns import casts
+from emberlake.functions.columns import casts, literal_array
 from emberlake.operators.cleaning import add_missing_columns
 from emberlake.runtime import files
 from emberlake.runtime.scratch import materialize, scratch_scope
-from emberlake.runtime.session import estimated_bytes
 from emberlake.schemas import Schema
 from emberlake.sources.warehouse import Warehouse
 
-BYTES_PER_BUCKET = 1 << 30
-MAX_BUCKETS = 1 << 15
+ROWS_PER_RANGE = 10_000_000
 
-# The partition column is named after the number of buckets, which therefore never has to be stored or passed.
-_BUCKET_PREFIX = "_bucket_of_"
+_RANGE = "_range"
+_LOWEST = -(1 << 63)
+_SAMPLES_PER_RANGE = 32
 _SPARES_FOLDER = "spare_tables"
 _AUDIT: Schema = {"_merge_id": "string", "_change": "string"}
 
 RowRule = Callable[[Column, Column], Column]
 
 
-def serial_run(key: str) -> Column:
-    """A serial number without its last three digits: new numbers, being consecutive, then touch few buckets."""
-    return F.expr(f"left(string({key}), length(string({key})) - 3)")
+def by_serial(key: str) -> Column:
+    """The position of a serial number. A key that is no number is hashed to a negative position."""
+    return F.expr(f"coalesce(try_cast({key} AS bigint), -1 - shiftrightunsigned(xxhash64({key}), 1))")
 
 
 class Merge(NamedTuple):
-    """A finished merge and the buckets that it rewrote."""
+    """A finished merge and the ranges that it rewrote."""
 
     id: str
-    bucket_column: str
-    buckets: list[int]
+    ranges: list[int]
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A warehouse table with one row per ``key``, partitioned into buckets by a hash of ``locality``.
+    """A warehouse table with one row per ``key``, partitioned into ranges of ``position``.
 
-    ``locality`` is an expression over the key columns. Rows that tend to change together should share it.
+    ``position`` is an integer expression over the key columns. Rows that tend to change together should be close.
     """
 
     warehouse: Warehouse
     name: str
     schema: Schema
     key: Sequence[str]
-    locality: Column
+    position: Column
+    rows_per_range: int = ROWS_PER_RANGE
 
     def replace(self, rows: DataFrame) -> None:
         """Replace the whole table by stored ``rows``, laid out for later merges."""
-        bucket = self._new_bucket_column(rows)
-        self.warehouse.replace(self.name, self._bucketed(rows, bucket).hint("rebalance", bucket), [bucket])
+        placed = self._complete(rows).withColumn(_RANGE, self._range_in([_LOWEST, *self._cuts([_LOWEST], rows)]))
+        self.warehouse.replace(self.name, placed.hint("rebalance", _RANGE), [_RANGE])
 
     @scratch_scope()
     def merge(
@@ -66,83 +72,108 @@ class KeyedTable:
         update_if: RowRule = lambda old, new: F.lit(True),
         updated_row: RowRule = lambda old, new: new,
         merge_id: str | None = None,
+        removals: DataFrame | None = None,
     ) -> Merge:
         """Insert the ``updates`` (one per key) with new keys, and update the stored rows that the others match.
 
         Both rules get the stored row and the update as structs. Rows that ``merge_id`` has written already
         are left alone, so repeating a merge under its id is harmless even if ``updated_row`` adds up counts.
+        ``removals`` holds further keys, whose rows are taken out of the table.
         """
-        updates = materialize(updates, "updates")
-        bucket = self._bucket_column() or self._lay_out(updates)
-        updates = self._bucketed(updates, bucket)
-        touched = sorted(number for (number,) in updates.select(bucket).distinct().collect())
-        merge = Merge(merge_id or uuid4().hex, bucket, touched)
-
-        key, row = F.struct(bucket, *self.key).alias("key"), F.expr(f"struct({', '.join(self.schema)})")
-        stored = self._rewritten(merge).select(key, row.alias("old"), *_AUDIT)
+        key, row = F.struct(*self.key).alias("key"), F.expr(f"struct({', '.join(self.schema)})")
+        changes = self._complete(updates).select(*self.key, row.alias("new"))
+        if removals is not None:
+            changes = changes.unionByName(self._complete(removals).select(*self.key), allowMissingColumns=True)
+        changes = materialize(changes, "changes")
+        starts = self._starts() or self._lay_out()
+        touched = [start for (start,) in changes.select(self._range_in(starts)).distinct().collect()]
+        stored = self._stored().where(F.col(_RANGE).isin(touched))
+        cuts = self._cuts(starts, stored.select(*self.key).union(changes.select(*self.key)))
+        merge = Merge(merge_id or uuid4().hex, sorted([*touched, *cuts]))
+
         old, new = F.col("old"), F.col("new")
+        incoming = changes.select(key, new, new.isNull().alias("removed"))
+        matched = stored.select(key, row.alias("old"), *_AUDIT).join(incoming, "key", "full")
         updated = new.isNotNull() & ~F.col("_merge_id").eqNullSafe(merge.id) & update_if(old, new)
-        merged = stored.join(updates.select(key, row.alias("new")), "key", "full").select(
+        merged = matched.where("removed IS NOT TRUE").select(
             F.when(old.isNull(), new).when(updated, updated_row(old, new)).otherwise(old).alias("row"),
             F.when(old.isNull() | updated, merge.id).otherwise(F.col("_merge_id")).alias("_merge_id"),
             F.when(old.isNull(), "inserted").when(updated, "updated").otherwise(F.col("_change")).alias("_change"),
-            F.col("key")[bucket].alias(bucket),
         )
-        rows = merged.select("row.*", *_AUDIT, bucket).hint("rebalance", bucket)
-        self.warehouse.replace_partitions(self.name, rows, [bucket])
+        rows = merged.select("row.*", *_AUDIT).withColumn(_RANGE, self._range_in(merge.ranges))
+        may_be_emptied = [] if removals is None else [f"{_RANGE}={start}" for start in touched]
+        self.warehouse.replace_partitions(self.name, rows.hint("rebalance", _RANGE), [_RANGE], may_be_emptied)
         return merge
 
     def read(self) -> DataFrame:
         """The table's rows."""
-        return self._stored(self._bucket_column()).selectExpr(*self._visible_columns())
+        return self._stored().selectExpr(*self._visible_columns())
 
     def read_with_changes(self, merge: Merge) -> DataFrame:
         """The table's rows, with what the latest ``merge`` did to each: inserted, updated or kept."""
         change = F.when(F.col("_merge_id") == merge.id, F.col("_change")).otherwise("kept")
-        stored = self._stored(self._bucket_column())
-        return stored.withColumn("change", change).selectExpr(*self._visible_columns(), "change")
+        return self._stored().withColumn("change", change).selectExpr(*self._visible_columns(), "change")
 
     def read_written(self, merge: Merge) -> DataFrame:
-        """The rows that the latest ``merge`` inserted or updated. Only its buckets are read."""
+        """The rows that the latest ``merge`` inserted or updated. Only its ranges are read."""
         return self._rewritten(merge).where(F.col("_merge_id") == merge.id).selectExpr(*self._visible_columns())
 
-    def read_buckets(self, merge: Merge) -> DataFrame:
-        """All rows of the buckets that ``merge`` rewrote, each with its ``bucket``."""
-        return self._rewritten(merge).selectExpr(*self._visible_columns(), f"{merge.bucket_column} AS bucket")
+    def read_ranges(self, merge: Merge) -> DataFrame:
+        """All rows of the ranges that ``merge`` rewrote, each with its ``key_range``."""
+        return self._rewritten(merge).selectExpr(*self._visible_columns(), f"{_RANGE} AS key_range")
 
     def _rewritten(self, merge: Merge) -> DataFrame:
-        return self._stored(merge.bucket_column).where(F.col(merge.bucket_column).isin(merge.buckets))
+        return self._stored().where(F.col(_RANGE).isin(merge.ranges))
 
     def _visible_columns(self) -> list[str]:
         return [name for name in self.schema if not name.startswith("_")]
 
-    def _bucket_column(self) -> str | None:
-        folder = files.first_child(self.warehouse.spark, self.warehouse.path(self.name), f"{_BUCKET_PREFIX}*")
-        return folder and folder.partition("=")[0]
+    def _starts(self) -> list[int]:
+        """The lowest position of each range, in order; none if the table is not laid out in ranges yet."""
+        entries = files.children(self.warehouse.spark, self.warehouse.path(self.name))
+        starts = {int(entry.partition("=")[2]) for entry in entries if entry.startswith(f"{_RANGE}=")}
+        return sorted({_LOWEST, *starts}) if starts else []
+
+    def _known_position(self) -> Column:
+        return F.coalesce(self.position.cast("bigint"), F.lit(_LOWEST))
+
+    def _range_in(self, starts: Sequence[int]) -> Column:
+        """The last of the sorted ``starts`` that is not above the row's position, found by halving."""
+        bounds, position = literal_array(starts, "bigint"), self._known_position()
+        steps = literal_array([1 << bit for bit in reversed(range((len(starts) - 1).bit_length()))], "int")
+
+        def advanced(place: Column, step: Column) -> Column:
+            return F.when(F.get(bounds, place + step) <= position, place + step).otherwise(place)
+
+        return F.get(bounds, F.aggregate(steps, F.lit(0), advanced))
 
-    def _new_bucket_column(self, rows: DataFrame) -> str:
-        by_size = ceil(estimated_bytes(rows) / BYTES_PER_BUCKET)
-        buckets = min(MAX_BUCKETS, max(by_size, self.warehouse.spark.sparkContext.defaultParallelism))
-        return f"{_BUCKET_PREFIX}{buckets}"
+    def _cuts(self, starts: Sequence[int], rows: DataFrame) -> list[int]:
+        """Where to cut the ranges that ``rows`` overfill into half-full ones. A few keys per range are collected."""
+        is_sampled = F.pmod(F.xxhash64(*self.key), F.lit(ceil(self.rows_per_range / _SAMPLES_PER_RANGE))) == 0
+        sample = rows.where(is_sampled).select(*self.key).distinct().select(self._known_position())
+        cuts = set()
+        for _, in_range in groupby(sorted(at for (at,) in sample.collect()), lambda at: bisect_right(starts, at)):
+            if len(positions := list(in_range)) > _SAMPLES_PER_RANGE:
+                cuts |= set(positions[:: _SAMPLES_PER_RANGE // 2]) - {positions[0]}
+        return sorted(cuts)
 
-    def _lay_out(self, updates: DataFrame) -> str:
-        """Choose the buckets of a new table, or partition one that a full load wrote in one piece.
+    def _lay_out(self) -> list[int]:
+        """Start a new table with one range, or partition a table that a full load wrote in one piece.
 
         The rows wait in a spare table meanwhile. If the rewrite fails, the next merge finds them there.
         """
         spares = Warehouse(self.warehouse.spark, self.warehouse.path(_SPARES_FOLDER))
         if self.warehouse.exists(self.name):
-            spares.replace(self.name, self.read())
+            spares.replace(self.name, self.warehouse.read(self.name, self.schema))
         elif not spares.exists(self.name) or spares.read(self.name).isEmpty():
-            return self._new_bucket_column(updates)
+            return [_LOWEST]
         self.replace(spares.read(self.name, self.schema))
         spares.recreate(self.name, self.schema)
-        return self._bucket_column()
+        return self._starts()
 
-    def _bucketed(self, rows: DataFrame, bucket: str) -> DataFrame:
+    def _complete(self, rows: DataFrame) -> DataFrame:
         columns = {**self.schema, **_AUDIT}
-        number = F.pmod(F.xxhash64(self.locality), F.lit(int(bucket.removeprefix(_BUCKET_PREFIX))))
-        return add_missing_columns(rows, columns).selectExpr(*casts(columns)).withColumn(bucket, number.cast("int"))
+        return add_missing_columns(rows, columns).selectExpr(*casts(columns))
 
-    def _stored(self, bucket: str | None) -> DataFrame:
-        return self.warehouse.read_or_empty(self.name, {**self.schema, **_AUDIT, **({bucket: "int"} if bucket else {})})
+    def _stored(self) -> DataFrame:
+        return self.warehouse.read_or_empty(self.name, {**self.schema, **_AUDIT, _RANGE: "bigint"})

@@ -6,11 +6,13 @@ from pyspark.sql import functions as F
 from emberlake.operators.joins import lookup
 from emberlake.operators.ranking import index_in_partition
 from emberlake.runtime.scratch import materialize, scratch_scope
+from emberlake.sources.csv_lines import split_lines
 
 
 def as_lines(archive: DataFrame) -> DataFrame:
     """The archive in the shape that ``csv_lines`` works on, without a detour through files."""
-    return archive.selectExpr("file_name", "file_name AS part", "0L AS split_start", "line_no", "line_text AS text")
+    text = archive.selectExpr("file_name", "file_name AS part", "0L AS split_start", "line_no", "line_text AS text")
+    return split_lines(text)
 
 
 @scratch_scope()

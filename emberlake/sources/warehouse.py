@@ -79,19 +79,37 @@ class Warehouse:
         """Replace several independent tables at the same time."""
         concurrently(self.spark, (partial(self.replace, table, rows) for table, rows in tables.items()))
 
-    def replace_partitions(self, table: str, rows: DataFrame, partition_by: Sequence[str]) -> None:
+    def replace_partitions(
+        self, table: str, rows: DataFrame, partition_by: Sequence[str], even_if_empty: Iterable[str] = ()
+    ) -> None:
         """Replace only the partitions that ``rows`` has rows for. ``rows`` may be read from the table itself.
 
-        Spark swaps the partitions in when the whole write has succeeded, so a failed one changes nothing.
+        Spark swaps the partitions in when the whole write has succeeded, so a failed one changes nothing. The
+        partitions whose folders ``even_if_empty`` names are then replaced too, by no rows if ``rows`` had none.
         """
         if not self.exists(table):
             self.replace(table, rows, partition_by)
             return
+        folders = (f"{self.path(table)}/{partition}" for partition in even_if_empty)
+        files_before = {folder: files.children(self.spark, folder) for folder in folders}
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(*partition_by).parquet(self.path(table))
+        for folder, names in files_before.items():
+            if names and names == files.children(self.spark, folder):
+                empty_table(self.spark, dict(rows.drop(*partition_by).dtypes)).write.mode("overwrite").parquet(folder)
         if self._is_registered(table):
             self.spark.catalog.recoverPartitions(self._catalog_name(table))
 
+    def take_in(self, table: str, folder: str) -> None:
+        """Add the Parquet files of a folder on the warehouse's own file system to a table, by moving them."""
+        if not files.exists(self.spark, self.path(table)):
+            files.move(self.spark, folder, self.path(table))
+        parts = (name for name in files.children(self.spark, folder) if name.endswith(".parquet"))
+        moves = (partial(files.move, self.spark, f"{folder}/{name}", f"{self.path(table)}/{name}") for name in parts)
+        concurrently(self.spark, moves)
+        if self._is_registered(table):
+            self.spark.catalog.refreshTable(self._catalog_name(table))
+
     def append(self, table: str, rows: DataFrame) -> None:
         """Add rows to an unpartitioned table, which is created if it is not there."""
         if not self.exists(table):

@@ -26,8 +26,8 @@ def battalion_windows(warehouse: Warehouse) -> KeyedTable:
     """Incidents per battalion and sliding period."""
     period = {"window_start": "timestamp_ntz", "window_end": "timestamp_ntz"}
     schema = {"battalion": "string", **period, "incidents": "bigint"}
-    day = times.midnight(F.col("window_start"))
-    return KeyedTable(warehouse, "battalion_windows", schema, ["battalion", "window_start"], day)
+    start = times.epoch_micros(F.col("window_start"))
+    return KeyedTable(warehouse, "battalion_windows", schema, ["battalion", "window_start"], start)
 
 
 def count_battalion_windows(feed: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
@@ -45,7 +45,7 @@ def count_battalion_windows(feed: DataFrame, warehouse: Warehouse) -> DataStream
 def _address_slots(warehouse: Warehouse) -> KeyedTable:
     extent = {"first_at": "timestamp_ntz", "last_at": "timestamp_ntz", "reports": "bigint"}
     schema = {"address": "string", "slot": "timestamp_ntz", **extent}
-    return KeyedTable(warehouse, "address_slots", schema, ["address", "slot"], times.midnight(F.col("slot")))
+    return KeyedTable(warehouse, "address_slots", schema, ["address", "slot"], times.epoch_micros(F.col("slot")))
 
 
 def gather_episodes(feed: DataFrame, warehouse: Warehouse) -> DataStreamWriter:

@@ -37,8 +37,9 @@ def ingest_exports(text: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     def ingest(batch: DataFrame, batch_id: int) -> None:
         lines = csv_lines.number_lines(batch)
         headers = materialize(csv_lines.bind_headers(csv_lines.read_headers(lines)), "headers")
-        malformed_text = "IF(accepted AND malformed, text, NULL) AS line_text"
-        raw = csv_lines.bind_cells(csv_lines.data_lines(lines, headers), "file_name", "accepted", malformed_text)
+        malformed_text = F.when(F.col("accepted") & F.col("malformed"), csv_lines.line_text())
+        data = csv_lines.data_lines(lines, headers).withColumn("line_text", malformed_text)
+        raw = csv_lines.bind_cells(data, "file_name", "accepted", "line_text")
         rows = materialize(clean(raw, "file_name", "accepted", "line_text"), "landed")
 
         # Neither a malformed line nor a line of a rejected file has a number.

@@ -29,7 +29,7 @@ _QUALITY_COUNTS = ("rows_read", "deliveries", "keyless", "undated", "unplaced",
 def feed_quality(warehouse: Warehouse) -> KeyedTable:
     """Per day of delivery: rows read, distinct deliveries, and the deliveries with each kind of fault."""
     schema = {"day": "date", **dict.fromkeys(_QUALITY_COUNTS, "bigint")}
-    return KeyedTable(warehouse, "feed_quality", schema, ["day"], F.year("day"))
+    return KeyedTable(warehouse, "feed_quality", schema, ["day"], F.unix_date("day"))
 
 
 def monitor_quality(feed: DataFrame, warehouse: Warehouse) -> DataStreamWriter:

@@ -21,7 +21,7 @@ from emberlake.plans.star import build_facts, stored_dimensions
 from emberlake.runtime.concurrency import concurrently
 from emberlake.runtime.scratch import materialize, scratch_scope
 from emberlake.schemas import ARRIVAL_ORDER, KEY
-from emberlake.sources.keyed import KeyedTable, serial_run
+from emberlake.sources.keyed import KeyedTable, by_serial
 from emberlake.sources.warehouse import Warehouse
 from emberlake.streaming.runner import each_batch
 
@@ -50,7 +50,7 @@ def staged_deliveries(warehouse: Warehouse) -> DataFrame:
 def refused_deliveries(warehouse: Warehouse) -> KeyedTable:
     """The cleaned deliveries that could not become facts, once each, with the ``reason``."""
     schema = {"delivery_id": "bigint", "delivered_at": "timestamp_ntz", **schemas.STAGING, "reason": "string"}
-    return KeyedTable(warehouse, "refused_deliveries", schema, ["delivery_id"], serial_run("delivery_id"))
+    return KeyedTable(warehouse, "refused_deliveries", schema, ["delivery_id"], by_serial("delivery_id"))
 
 
 def upsert_facts(feed: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
@@ -78,18 +78,18 @@ def upsert_facts(feed: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
 def maintain_trend(feed: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep a monthly trend in which each incident counts once, as last delivered.
 
-    The trend is the sum of subtotals per bucket of incidents. A batch recomputes those of the buckets it
+    The trend is the sum of subtotals per range of incidents. A batch recomputes those of the ranges it
     touches, so a correction takes the old version back without any subtraction.
     """
     schema = {KEY: "string", "month": "timestamp_ntz", "property_loss": "double", "number_units_responding": "double"}
-    incidents = KeyedTable(warehouse, "live_trend_incidents", {**schema, **ARRIVAL_SCHEMA}, [KEY], serial_run(KEY))
+    incidents = KeyedTable(warehouse, "live_trend_incidents", {**schema, **ARRIVAL_SCHEMA}, [KEY], by_serial(KEY))
 
     def update(batch: DataFrame, _: int) -> None:
         merge = incidents.merge(with_arrival(keep_first(batch, [KEY], deliveries.newest_first())), not_outdated)
-        months = incidents.read_buckets(merge).groupBy("bucket", "month")
+        months = incidents.read_ranges(merge).groupBy("key_range", "month")
         subtotals = months.agg(F.count("*"), F.sum("property_loss"), F.sum("number_units_responding"))
-        subtotals = subtotals.toDF("bucket", *_SUBTOTALS).repartition("bucket")
-        warehouse.replace_partitions(_SUBTOTALS_TABLE, subtotals, ["bucket"])
+        subtotals = subtotals.toDF("key_range", *_SUBTOTALS).repartition("key_range")
+        warehouse.replace_partitions(_SUBTOTALS_TABLE, subtotals, ["key_range"])
         months = warehouse.read_or_empty(_SUBTOTALS_TABLE, _SUBTOTALS).groupBy("month")
         trend = months.agg(F.sum("incidents"), F.sum("loss"), F.sum("units") / F.sum("incidents"))
         warehouse.replace(LIVE_TREND_TABLE, trend.toDF(*LIVE_TREND))

@@ -160,6 +160,15 @@ def _facts(pick: random.Random) -> list[dict]:
     ]
 
 
+def _times(pick: random.Random, staged: list[dict]) -> list[dict]:
+    def later(row: dict) -> datetime | None:
+        seconds = pick.choice([None, -1, 0, 0.000001, 299.5, 300, 300.5, 600, 3000, 86_400, 86_400.5])
+        return None if seconds is None else (row["incident_datetime"] or MOMENTS[0]) + timedelta(seconds=seconds)
+
+    timed = pick.sample(staged[:700], 600)
+    return [{"incident_id": int(row[schemas.KEY]), "arrived_at": later(row), "closed_at": later(row)} for row in timed]
+
+
 def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
     """All tables of the dataset, the same for the same ``seed``."""
     pick = random.Random(seed)
@@ -168,7 +177,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         table: [{d.id: 3 * place, d.name: name} for place, name in enumerate(names.get(d, TEXTS[::2]), start=1)]
         for d, table in datasets.DIMENSION_TABLES.items()
     }
-    return {
+    tables = {
         datasets.EXTRACT: _extract(pick),
         datasets.FEED: _feed(pick),
         datasets.EXTRACT_LINES: _export_lines(pick),
@@ -176,3 +185,4 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         datasets.FACTS: _facts(pick),
         **dimensions,
     }
+    return {**tables, datasets.TIMES: _times(pick, tables[datasets.STAGED])}

@@ -4,9 +4,13 @@ from datetime import date, datetime, timedelta
 
 import pytest
 
-from emberlake.analytics import actions, addresses, duplicates, geography, losses, overview, workload
+from emberlake.analytics import actions, addresses, duplicates, geography, losses, overview, response, workload
+from emberlake.queries import places
 from emberlake.schemas import KEY
-from tests.building import NOON, mapping, staging
+from emberlake.sources import datasets
+from tests.building import NOON, mapping, staged_rows, staging, table, write_dataset
+
+TIMES = datasets.SCHEMAS[datasets.TIMES]
 
 
 def after(seconds: float) -> dict:
@@ -49,8 +53,22 @@ def test_a_surge_is_more_than_thrice_the_baseline(spark, incidents, surge):
 
 def test_a_call_that_starts_as_another_ends_does_not_overlap_it(spark):
     rows = staging(spark, ({"station_area": "07", **after(seconds)} for seconds in [0, 1800, 3599, 3599, 9000]))
-    overlap = workload.station_call_overlap(rows)
+    overlap = workload.station_call_overlap(rows, table(spark, TIMES, []))
     assert mapping(overlap, "station_area", "incidents", "overlapping", "peak_calls") == {"07": (5, 2, 3)}
+    closed_late = table(spark, TIMES, [(1, None, NOON + timedelta(seconds=9000)), (2, None, NOON + timedelta(days=2))])
+    overlap = workload.station_call_overlap(rows, closed_late)
+    assert mapping(overlap, "station_area", "incidents", "overlapping", "peak_calls") == {"07": (5, 3, 4)}
+
+
+def test_only_plausible_response_times_are_measured(spark):
+    delays = [100, 300, 301, 86_400, 86_401, 0]
+    times = table(spark, TIMES, ((n, NOON + timedelta(seconds=delay), None) for n, delay in enumerate(delays, start=1)))
+    rows = staging(spark, [*[{"battalion": "B1"}] * 6, {KEY: "01"}, {"incident_datetime": None}])
+    found = response.response_times(rows, times).where("level = 'battalion'")
+    assert mapping(found, "area", "incidents", "measured", "median_seconds", "on_time_share") == {
+        "B1": (6, 4, 300.5, 0.5),
+        None: (1, 0, None, None),
+    }
 
 
 def test_gaps_between_visits_to_an_address(spark):
@@ -74,6 +92,13 @@ def test_links_of_both_kinds_form_one_chain(spark):
     assert found == {**dict.fromkeys(["7", "8", "9", "10"], ("10", 4)), **{alone: (alone, 1) for alone in "456"}}
 
 
+def test_a_long_chain_of_text_keys_is_one_group(spark, tmp_path):
+    links = ({KEY: f"T-{n}", "call_number": f"call {n // 2}", "address": f"{(n + 1) // 2} Oak St"} for n in range(400))
+    folder = write_dataset(tmp_path, {datasets.STAGED: staged_rows(links)})
+    groups = mapping(places.linked_incident_groups(spark, folder), KEY, "group_number", "group_size")
+    assert len(groups) == 400 and set(groups.values()) == {("T-0", 400)}
+
+
 def test_earlier_reports_must_be_near_in_both_time_and_place(spark):
     reports = [(0, 0), (0, 0), (600, 99.9), (600.5, 0), (601, 200.1)]
     rows = staging(spark, ({**after(seconds), **north(metres)} for seconds, metres in reports))

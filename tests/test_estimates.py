@@ -45,6 +45,14 @@ def test_estimated_quantiles_are_losses_of_nearly_the_right_rank(spark, folder):
         assert first - slack <= len(losses) * row["percentile"] / 100 <= last + slack
 
 
+def test_quantiles_of_far_more_losses_than_the_sketch_holds(spark):
+    losses = 50 * sketches.QUANTILE_SKETCH_SIZE
+    rows = spark.range(losses).selectExpr("'B1' AS battalion", f"double(id * 7919 % {losses}) AS property_loss")
+    found = records(sketches.loss_quantiles(rows))
+    assert len(found) == 6
+    assert all(abs(row["loss"] - losses * row["percentile"] / 100) <= 0.001 * losses for row in found)
+
+
 def test_frequent_addresses_are_found_and_rare_ones_are_not(spark, folder):
     exact = dict(fetch(folder, f"SELECT address, count(*) FROM ({duckdb_sql('null_tokens')}) GROUP BY 1"))
     exact.pop(None, None)

@@ -4,15 +4,18 @@ from datetime import date, datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from emberlake import schemas
+from emberlake.analytics.ignition import ignition_losses
 from emberlake.operators.constraints import ConstraintError
 from emberlake.plans import audit, refresh, report, star, upserts
 from emberlake.plans.staging import load_staging
 from emberlake.queries import audits, workspace
 from emberlake.schemas import FACT_TABLE, KEY, QUARANTINE_TABLE, STAGING_TABLE
-from emberlake.sources.extracts import Source
+from emberlake.sources.extracts import Source, open_extract
+from emberlake.sources.keyed import KeyedTable
 from emberlake.sources.warehouse import Warehouse
 from tests.building import contents, feed, mapping, records, settings, write_parquet
 
@@ -88,14 +91,15 @@ def test_an_audit_names_the_lines_to_correct(spark, warehouse):
 
 
 def test_a_retry_mends_a_refresh_that_stopped_between_tables(spark, example, awkward_dataset, monkeypatch):
-    warehouse, errors, replace = workspace.copied_warehouse(spark, awkward_dataset), [], Warehouse.replace
+    warehouse, errors, take_in = workspace.copied_warehouse(spark, awkward_dataset), [], Warehouse.take_in
 
-    def failing_once(self, table, *arguments):
+    def failing_once(self, table, folder):
         if table == schemas.LOCATIONS.table and not errors:
+            assert self.read(FACT_TABLE).isEmpty(), "old facts must not stand beside new dimensions"
             raise OSError("no space left")
-        replace(self, table, *arguments)
+        take_in(self, table, folder)
 
-    monkeypatch.setattr(Warehouse, "replace", failing_once)
+    monkeypatch.setattr(Warehouse, "take_in", failing_once)
     counts = refresh.full_refresh(EXAMPLE, warehouse, retry=refresh.Retry(delay_seconds=0, on_error=errors.append))
     expected = all_contents(example)
     assert [str(error) for error in errors] == ["no space left"]
@@ -103,6 +107,44 @@ def test_a_retry_mends_a_refresh_that_stopped_between_tables(spark, example, awk
     assert mapping(counts, "table_name", "row_count") == {table: len(rows) for table, rows in expected.items()}
 
 
+def test_a_refresh_writes_staging_and_facts_once_and_leaves_no_draft(warehouse, monkeypatch):
+    written, write = [], DataFrameWriter.__init__
+
+    def counting(self, rows):
+        written.append(set(rows.columns))
+        write(self, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", counting)
+    refresh.full_refresh(EXAMPLE, warehouse)
+    assert [written.count(set(schema)) for schema in (schemas.STAGING, schemas.FACT, schemas.QUARANTINE)] == [1, 1, 1]
+    assert not list(Path(warehouse.location).glob("draft*"))
+
+
+def test_call_types_ignition_and_further_time_formats_are_options(spark, warehouse, tmp_path):
+    lines = ["Incident Number,Incident Date,Call Type,Ignition Cause", "1,2023-03-12 02:30,Fire,Arson"]
+    lines += ["2,31/12/2024,Alarm,NA", "3,1/2/2024,Fire", "1,,Dropped,Dropped", "PENDING,031/12/2024,Unfit,Lightning"]
+    (tmp_path / "export.csv").write_text("\n".join(lines))
+    plain = Source(str(tmp_path / "export.csv"), "csv")
+    full = plain._replace(time_formats=["yyyy-MM-dd HH:mm", "d/M/yyyy"], detail_headers=schemas.UNSTAGED_HEADERS)
+
+    def loaded(source: Source) -> tuple[dict, dict]:
+        refresh.full_refresh(source, warehouse)
+        facts = star.named_facts(warehouse, [schemas.CALL_TYPES])
+        timed = warehouse.read(STAGING_TABLE).dropna(subset="incident_datetime")
+        return mapping(facts, "incident_id", "call_type_id", "call_type"), mapping(timed, KEY, "incident_datetime")
+
+    assert loaded(full) == (
+        {1: (2, "Fire"), 2: (1, "Alarm"), 3: (2, "Fire")},
+        {"1": datetime(2023, 3, 12, 2, 30), "2": datetime(2024, 12, 31), "3": datetime(2024, 1, 2)},
+    )
+    causes = mapping(warehouse.read(schemas.DETAILS_TABLE), KEY, "ignition_cause")
+    assert causes == {"1": "Arson", "2": None, "3": None, "PENDING": "Lightning"}
+    losses = ignition_losses(*open_extract(spark, full)[:2])
+    assert mapping(losses, "ignition_cause", "incidents") == {"Arson": 1, "Lightning": 1, None: 2}
+    assert loaded(plain) == (dict.fromkeys([1, 2, 3], (None, None)), {"3": datetime(2024, 1, 2)})
+    assert warehouse.read(schemas.CALL_TYPES.table).isEmpty() and warehouse.read(schemas.DETAILS_TABLE).columns == [KEY]
+
+
 def test_the_last_error_reaches_the_caller():
     errors = []
     with pytest.raises(ZeroDivisionError):
@@ -167,7 +209,7 @@ def test_merging_twice_changes_nothing(spark, awkward_dataset):
         return all_contents(warehouse)
 
     assert merged() == merged()
-    assert upserts.upsert_locations(staged, warehouse).buckets == []
+    assert upserts.upsert_locations(staged, warehouse).ranges == []
     assert warehouse.read(upserts.KEYLESS_TABLE).count() and warehouse.read(QUARANTINE_TABLE).count()
 
 
@@ -184,3 +226,34 @@ def test_feeds_keep_the_star_whole_even_out_of_order(spark, example_copy):
         101: ("1 New St", "B77", date(2025, 5, 5)),
         900: ("500", None, None),
     }
+
+
+def test_feeds_keep_facts_and_quarantines_in_step_with_staging(spark, example_copy):
+    breaking = {"delivery_id": 1, KEY: "101", "zipcode": "far too long a code", "estimated_property_loss": "7"}
+    first = [breaking, {"delivery_id": 2, KEY: "PENDING"}, {"delivery_id": 3, "city": "No number"}]
+    second = [{"delivery_id": 4, KEY: "101", "estimated_property_loss": "8"}]
+    for deliveries, quarantined, losses in [(first, {"101", "PENDING"}, {}), (second, {"PENDING"}, {101: 8})]:
+        upserts.apply_feed(feed(spark, deliveries), example_copy)
+        tables = example_copy.read_all([*refresh.REFRESHED, upserts.KEYLESS_TABLE])
+        star.check_star(tables, tables[STAGING_TABLE])
+        assert mapping(tables[QUARANTINE_TABLE], KEY, "reason").keys() == quarantined
+        assert mapping(tables[FACT_TABLE].where("incident_id = 101"), "incident_id", "property_loss_amount") == losses
+        assert mapping(tables[upserts.KEYLESS_TABLE], "delivery_id", "city") == {3: "No number"}
+
+
+def test_staging_is_searched_only_when_a_location_loses_its_describing_incident(spark, warehouse, monkeypatch):
+    refresh.full_refresh(EXAMPLE, warehouse)
+    searched, read = [], KeyedTable.read
+    monkeypatch.setattr(KeyedTable, "read", lambda table: searched.append(table.name) or read(table))
+
+    def cities_after(*deliveries: tuple) -> tuple:
+        rows = (dict(zip(("delivery_id", KEY, "address", "city"), delivery)) for delivery in deliveries)
+        upserts.apply_feed(feed(spark, rows), warehouse)
+        cities = mapping(warehouse.read(schemas.LOCATIONS.table), "address", "city")
+        return cities["100 Oak St"], cities["500"]
+
+    assert cities_after((1, "105", "100 Oak St", "Higher"), (2, "106", "500", "Own")) == ("Metro", "Own")
+    assert STAGING_TABLE not in searched
+    assert cities_after((3, "101", "1 New St", "Moved"), (4, "106", "1 New St", "Moved")) == ("Higher", "Own")
+    assert cities_after((5, "900", "500", "Successor")) == ("Higher", "Successor")
+    assert searched.count(STAGING_TABLE) == 1

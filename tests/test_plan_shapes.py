@@ -7,9 +7,11 @@ import pytest
 from emberlake import schemas
 from emberlake.operators.constraints import fitting
 from emberlake.operators.joins import lookup
+from emberlake.plans.report import ExportFolder, export_report
 from emberlake.plans.staging import build_staging
 from emberlake.plans.star import build_facts
 from emberlake.queries import report, workspace
+from emberlake.runtime.session import fits_broadcast
 from emberlake.sources import datasets
 from tests.building import final_plan, settings
 
@@ -48,6 +50,23 @@ def test_a_small_batch_shuffles_only_the_dimension_rows_it_needs(spark):
     assert dict(joined.collect()) == {number: 2 * number if number >= 0 else None for number in range(-2, 50)}
 
 
+def test_exploded_rows_are_never_taken_for_small(spark):
+    assert fits_broadcast(spark.range(10))
+    assert not fits_broadcast(spark.range(10).selectExpr("explode(sequence(0, id * 1000000)) AS id").distinct())
+
+
+def test_the_report_reads_staging_four_times(spark, sample_dataset, tmp_path):
+    staging, rows_read = workspace.staged(spark, sample_dataset), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    export_report(staging.mapInArrow(counted, staging.schema), spark.range(1), ExportFolder(str(tmp_path)))
+    assert rows_read.value == 4 * staging.count()
+
+
 def test_a_dimension_over_the_size_limit_is_salted_instead_of_broadcast(spark, sample_dataset):
     known = datasets.read_dimensions(spark, sample_dataset, *schemas.STAGED_DIMENSIONS)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "4k"}):

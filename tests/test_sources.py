@@ -11,17 +11,19 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from emberlake.plans import inferred
 from emberlake.plans.staging import load_staging
+from emberlake.queries import loading, report
 from emberlake.runtime import scratch
-from emberlake.schemas import HEADER_FIELDS, KEY, STAGING_TABLE
-from emberlake.sources import csv_table, extracts
+from emberlake.schemas import HEADER_FIELDS, KEY, STAGING, STAGING_TABLE
+from emberlake.sources import csv_table, datasets, extracts
 from emberlake.sources.database import Database
 from emberlake.sources.extracts import Source
-from emberlake.sources.keyed import KeyedTable, serial_run
+from emberlake.sources.keyed import KeyedTable, by_serial
 from emberlake.sources.line_archive import restore_exports
 from emberlake.sources.warehouse import Warehouse
 from emberlake.streaming.runner import adding
-from tests.building import mapping, records, settings, staging, table
+from tests.building import extract_rows, mapping, records, settings, staged_rows, staging, table, write_dataset
 
 COUNTS = {"id": "bigint", "n": "bigint"}
 
@@ -76,6 +78,44 @@ def test_cells_may_span_lines_in_the_multiline_format(tmp_path, warehouse):
     assert mapping(warehouse.read(STAGING_TABLE), KEY, "street") == {"1": "Oak St\nRear"}
 
 
+def test_a_line_longer_than_a_shared_header_is_never_cut(spark, tmp_path, warehouse):
+    text = 'Incident Number,Address,City,Call Type\n1,9 Oak St, Rear,Metro,Fire\n2,"a,b,c,d"\n3,x,y,z\n'
+    folder = write_files(tmp_path / "in", {"a.csv": text})
+    assert load_staging(Source(folder, "multiline-csv"), warehouse) == 3
+    assert mapping(warehouse.read(STAGING_TABLE), KEY, "city") == {"2": None, "3": "y"}
+    malformed = mapping(warehouse.read(extracts.MALFORMED_TABLE), "line_text", "file_name")
+    assert malformed == {"1,9 Oak St, Rear,Metro,Fire": "a.csv"}
+    with pytest.raises(ValueError, match="more fields than its header: 1,9 Oak St"):
+        csv_table.read_csv(spark, folder)
+
+
+def test_types_are_inferred_from_all_cells_of_a_csv_file(spark, tmp_path):
+    folder = write_files(tmp_path / "in", {"a.csv": "code,n,gappy,late\n007,1,1,1\n008,2,NA,x\n"})
+    rows = csv_table.read_csv(spark, folder, {"code": "string"}, infer_types=True)
+    assert sorted(rows.collect()) == [("007", 1, 1.0, "1"), ("008", 2, None, "x")]
+    assert [data_type for _, data_type in rows.dtypes] == ["string", "bigint", "double", "string"]
+
+
+def test_the_inferred_extract_and_the_listed_columns(spark, tmp_path):
+    cells = [{KEY: "007", "zipcode": "NA", "city": "Metro"}, {KEY: "8", "zipcode": "04101"}]
+    folder = write_dataset(tmp_path, {datasets.EXTRACT: extract_rows(cells), datasets.STAGED: staged_rows([{}])})
+    typed = loading.inferred_extract(spark, folder)
+    assert mapping(typed, KEY, "zipcode", "city") == {7: (None, "Metro"), 8: (4101.0, None)}
+    declared = [(position, *field, 1) for position, field in enumerate(STAGING.items(), start=1)]
+    assert report.catalog_columns(spark, folder).collect() == declared
+
+
+def test_an_inferred_load_types_each_file_by_itself_and_replaces_the_last(tmp_path, warehouse):
+    inferred.load_inferred(write_files(tmp_path / "old", {"old.csv": "x\n1\n"}), warehouse)
+    files = {"a.csv": 'x,y\n"007",1\n\n1,2,3\n8\n', "b.csv": "x\nseven\n"}
+    inferred.load_inferred(write_files(tmp_path / "new", files), warehouse)
+    typed = inferred.read_file(warehouse, "a.csv")
+    assert typed.dtypes == [("record_no", "bigint"), ("x", "bigint"), ("y", "double")]
+    assert sorted(typed.collect()) == [(1, 7, 1.0), (2, 8, None)]
+    assert {row["file_name"] for row in records(inferred.stored_cells(warehouse))} == set(files)
+    assert records(warehouse.read(inferred.MALFORMED_TABLE)) == [{"file_name": "a.csv", "line_text": "1,2,3"}]
+
+
 def test_a_shared_header_must_be_the_same_in_every_file(spark, tmp_path):
     folder = write_files(tmp_path / "in", {"a.csv": "x,y\n1,2\n", "b.csv": "y,x\n2,1\n"})
     with pytest.raises(Exception, match="CSV header does not conform"):
@@ -99,10 +139,10 @@ def test_names_cannot_lead_out_of_the_warehouse(spark, location, namespace, name
 
 @pytest.fixture
 def counts(warehouse) -> KeyedTable:
-    return KeyedTable(warehouse, "counts", COUNTS, ["id"], serial_run("id"))
+    return KeyedTable(warehouse, "counts", COUNTS, ["id"], by_serial("id"), rows_per_range=10_000)
 
 
-def test_a_merge_rewrites_only_the_buckets_it_touches(spark, counts):
+def test_a_merge_rewrites_only_the_ranges_it_touches(spark, counts):
     counts.replace(spark.range(50_000).withColumn("n", F.lit(1)))
     before = set(counts.read().inputFiles())
     merge = counts.merge(table(spark, COUNTS, [(7001, 5), (7002, None)]))
@@ -111,6 +151,28 @@ def test_a_merge_rewrites_only_the_buckets_it_touches(spark, counts):
     assert counts.read().count() == 50_000
 
 
+def test_a_growing_table_opens_new_ranges_and_leaves_the_old_ones_alone(spark, counts):
+    def files_by_range() -> dict[int, tuple]:
+        stored = spark.read.parquet(counts.warehouse.path(counts.name))
+        ranges = stored.groupBy("_range").agg(F.count("*").alias("rows"), F.max("_metadata.file_name").alias("file"))
+        return mapping(ranges, "_range", "rows", "file")
+
+    before = {}
+    for batch in range(8):
+        counts.merge(spark.range(6_000 * batch, 6_000 * (batch + 1)))
+        after = files_by_range()
+        assert all(after[start] == before[start] for start in sorted(before)[:-1])
+        before = after
+    sizes = [rows for rows, _ in before.values()]
+    assert sum(sizes) == 48_000 and max(sizes) < 15_000
+
+
+def test_removals_can_empty_a_range(spark, counts):
+    counts.replace(spark.range(50_000))
+    counts.merge(table(spark, COUNTS, [(49_999, 1)]), removals=spark.range(-5, 49_998))
+    assert mapping(counts.read(), "id", "n") == {49_998: None, 49_999: 1}
+
+
 def test_a_merge_repeated_under_its_id_adds_nothing(spark, counts):
     for merge_id, rows in [("a", [(1, 10), (None, 1)]), ("b", [(1, 5), (2, 5)]), ("b", [(1, 5), (2, 5)]), ("c", [])]:
         counts.merge(table(spark, COUNTS, rows), updated_row=adding("n"), merge_id=merge_id)
@@ -172,6 +234,20 @@ def test_the_database_gives_back_exactly_what_was_published_last(spark):
     assert read_back.rdd.getNumPartitions() == 3
 
 
+def test_the_published_columns_and_times_do_not_depend_on_the_zone_of_the_jvm(spark):
+    database, zones = Database(spark, "jdbc:derby:memory:zoned;create=true"), spark._jvm.java.util.TimeZone
+    skipped_in_new_york, own_zone = datetime(2023, 3, 12, 2, 30), zones.getDefault()
+    try:
+        zones.setDefault(zones.getTimeZone("America/New_York"))
+        database.replace("incidents", staging(spark, [{"incident_datetime": skipped_in_new_york}]))
+        zones.setDefault(zones.getTimeZone("Asia/Tokyo"))
+        stored = database.read("incidents")
+        assert dict(stored.dtypes) == {**STAGING, "actions_taken": "string"}
+        assert mapping(stored, KEY, "incident_datetime") == {"1": skipped_in_new_york}
+    finally:
+        zones.setDefault(own_zone)
+
+
 @pytest.mark.parametrize("uri", [None, "", " "])
 def test_an_empty_database_uri_is_an_error(spark, uri):
     with pytest.raises(ValueError, match="URI is empty"):
