@@ -3,9 +3,7 @@
 1. Texts with the same words become one *node*, so a group of copies costs no more than a single text.
 2. The forest's tries are cut into *branches*, at the prefix length that reaches the recall. A node that is alone
    on all its branches has no partner, and its text is not needed again.
-3. The other nodes are packed into *blocks* of bounded size, with neighbours together. Two blocks that share a
-   branch form a *tile*, to which only the nodes on their shared branches travel. Every candidate pair meets in
-   exactly one tile, and a branch of any size is spread over as many tiles as it needs.
+3. The other nodes meet in tiles of bounded size (see ``tiles``).
 4. A task sorts its tile's tries, shortens prefixes until the recall is reached and verifies the candidates exactly
    (see ``lsh_forest``). Candidate pairs never become rows, and links do so only for ``pairs``.
 """
@@ -19,16 +17,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from emberlake.llm import tiles
 from emberlake.llm.documents import row_key, rows_with_keys, utf8_of
 from emberlake.llm.lsh_forest import Forest, Links
 from emberlake.llm.tasks import annotate
 from emberlake.operators.components import connected_components
 from emberlake.operators.joins import lookup
-from emberlake.runtime.scratch import discard, materialize
-
-# A block is filled, on average, up to the first of these limits that it meets.
-BLOCK_TEXTS = 256
-BLOCK_WORDS = 250_000
+from emberlake.runtime.scratch import discard, materialize, scratch_scope
 
 
 @dataclass(frozen=True)
@@ -42,9 +37,11 @@ class JaccardJoin:
 
     forest: Forest
     id_column: str
+    block_texts: int
     rows: DataFrame
     nodes: DataFrame
-    tiles: DataFrame
+    leaves: DataFrame
+    candidates: DataFrame
 
     @classmethod
     def of(
@@ -53,18 +50,16 @@ class JaccardJoin:
         forest: Forest = Forest(),
         id_column: str = "doc_id",
         text_column: str = "text",
-        block_texts: int = BLOCK_TEXTS,
+        block_texts: int = tiles.BLOCK_TEXTS,
     ) -> "JaccardJoin":
-        """Enter every row of ``docs`` in the forest and plan the tiles."""
+        """Enter every row of ``docs`` in the forest, and fetch the texts of the nodes that share a branch."""
         texts = docs.select(row_key(id_column, text_column).alias("row_key"), utf8_of(text_column).alias("text"))
         rows = materialize(_signed(texts, forest), "signatures")
         first = F.min(F.struct("row_key", F.col("row").alias("node"), "words", "branches")).alias("first")
         grouped = rows.groupBy("digest").agg(first, F.count("*").alias("copies"))
         nodes = materialize(grouped.select("digest", "copies", "first.*"), "nodes")
-        visits = materialize(_visits(nodes, block_texts), "visits")
-        visitors = materialize(nodes.select("row_key", "node", "copies").join(visits, "node", "left_semi"), "visitors")
-        tiles = texts.join(visitors, "row_key").dropDuplicates(["row_key"]).join(visits, "node")
-        return cls(forest, id_column, rows, nodes, tiles.withColumn("id", F.col("row_key.id")).drop("row_key"))
+        leaves = _shared_leaves(nodes)
+        return cls(forest, id_column, block_texts, rows, nodes, leaves, _candidates(texts, nodes, leaves))
 
     def membership(self) -> DataFrame:
         """Each row's id with its ``representative_id``: the smallest id among the texts with the same words."""
@@ -79,8 +74,8 @@ class JaccardJoin:
             ids = tile["id"]
             return {"left_id": ids.take(links.left), "right_id": ids.take(links.right), "jaccard": links.jaccard}
 
-        id_type = self.tiles.schema["id"].dataType.simpleString()
-        return self._verified(listed, f"left_id {id_type}, right_id {id_type}, jaccard double")
+        id_type = self.candidates.schema["id"].dataType.simpleString()
+        return self._verified(self._all_visits(), listed, f"left_id {id_type}, right_id {id_type}, jaccard double")
 
     def classes(self) -> DataFrame:
         """Each row's id, ``class_id``, ``n_links``, ``class_size`` and ``kept``.
@@ -88,17 +83,52 @@ class JaccardJoin:
         A class holds all documents that chains of links connect, and is named by its smallest id. That one row
         is ``kept``. ``n_links`` counts the other documents that are similar to this one, its copies included.
         """
-        return self._classes().withColumn("row_key", F.col("row_key.id")).withColumnRenamed("row_key", self.id_column)
+        classes = self._classes(self._linked(self._all_visits()))
+        return classes.withColumn("row_key", F.col("row_key.id")).withColumnRenamed("row_key", self.id_column)
 
     def kept_keys(self) -> DataFrame:
-        """The ``row_key`` of the row that stays of each class."""
-        return self._classes().where("kept").select("row_key")
-
-    def _classes(self) -> DataFrame:
-        found = materialize(self._verified(_summarized, "node long, root long, partners long"), "links")
-        partners = found.groupBy("node").agg(F.sum("partners").alias("partners"))
-        linked = connected_components(found.select("node", "root")).join(partners, "node")
-        with_company = self.nodes.join(linked, "node", "left").where("copies > 1 OR partners > 0")
+        """The ``row_key`` of each row that ``classes`` keeps, found without counting links.
+
+        Nodes that are known to be connected need no comparing, so a large class of near copies takes linear time.
+        """
+        clans = self._clans()
+        homes = self.candidates.drop("text").join(clans, "node", "left").withColumn("home", F.expr("nvl(~clan, home)"))
+        linked = self._linked(tiles.visits_between_clans(self.leaves, tiles.pack(homes, self.block_texts)))
+        in_clans = clans.selectExpr("node", "clan AS root", "0L AS partners")
+        return self._classes(linked.unionByName(in_clans)).where("kept").select("row_key")
+
+    def _all_visits(self) -> DataFrame:
+        return tiles.all_visits(self.leaves, tiles.pack(self.candidates, self.block_texts))
+
+    def _clans(self) -> DataFrame:
+        """The ``clan`` of each node that its links to hubs alone connect with more nodes than a block holds."""
+        with scratch_scope() as scope:
+            crowds = tiles.pack(self.candidates, self.block_texts).where("crowded")
+            linked = self._linked(tiles.hub_visits(self.leaves, crowds))
+            members = connected_components(linked.select("node", "root")).toDF("node", "clan")
+            large = members.groupBy("clan").count().where(F.col("count") > self.block_texts).select("clan")
+            return scope.keep(materialize(lookup(members, large, ["clan"], "inner"), "clans"))
+
+    def _linked(self, visits: DataFrame) -> DataFrame:
+        return materialize(self._verified(visits, _summarized, "node long, root long, partners long"), "linked")
+
+    def _verified(self, visits: DataFrame, report: Callable[[pa.Table, Links], dict], schema: str) -> DataFrame:
+        forest = self.forest
+
+        def verify(tile: pa.Table) -> pa.Table:
+            tile = tile.sort_by("id")
+            blocks = tile["block"].to_numpy()
+            within_one_block = tile["low_block"][0] == tile["high_block"][0]
+            wanted = np.triu((blocks[:, None] != blocks) | within_one_block, 1)
+            return pa.table(report(tile, forest.links(tile["text"].to_pylist(), wanted)))
+
+        visitors = lookup(visits, self.candidates.select("node", "id", "copies", "text"), ["node"])
+        return visitors.groupBy("low_block", "high_block").applyInArrow(verify, schema)
+
+    def _classes(self, linked: DataFrame) -> DataFrame:
+        partners = linked.groupBy("node").agg(F.sum("partners").alias("partners"))
+        connected = connected_components(linked.select("node", "root")).join(partners, "node")
+        with_company = self.nodes.join(connected, "node", "left").where("copies > 1 OR component IS NOT NULL")
         members = materialize(
             with_company.selectExpr(
                 "digest",
@@ -119,24 +149,13 @@ class JaccardJoin:
             "nvl(keeper.node = row, true) AS kept",
         )
 
-    def _verified(self, report: Callable[[pa.Table, Links], dict], schema: str) -> DataFrame:
-        forest = self.forest
-
-        def verify(tile: pa.Table) -> pa.Table:
-            tile = tile.sort_by("id")
-            blocks = tile["block"].to_numpy()
-            within_one_block = tile["low_block"][0] == tile["high_block"][0]
-            wanted = np.triu((blocks[:, None] != blocks) | within_one_block, 1)
-            return pa.table(report(tile, forest.links(tile["text"].to_pylist(), wanted)))
-
-        return self.tiles.groupBy("low_block", "high_block").applyInArrow(verify, schema)
-
 
 def drop_near_duplicates(
     docs: DataFrame, forest: Forest = Forest(), id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
     """One row of each class of ``JaccardJoin``, that with the smallest id, with all its columns unchanged."""
-    keepers = JaccardJoin.of(docs, forest, id_column, text_column).kept_keys()
+    with scratch_scope() as scope:
+        keepers = scope.keep(materialize(JaccardJoin.of(docs, forest, id_column, text_column).kept_keys(), "keepers"))
     return rows_with_keys(docs, keepers, id_column, text_column)
 
 
@@ -149,29 +168,22 @@ def _signed(texts: DataFrame, forest: Forest) -> DataFrame:
     return signed.withColumn("row", F.monotonically_increasing_id())
 
 
-def _visits(nodes: DataFrame, block_texts: int) -> DataFrame:
-    """For each node with a candidate, its own ``block`` and the two blocks of each tile in which it has one."""
-    leaves = nodes.select("node", "words", F.explode("branches").alias("branch"))
+def _shared_leaves(nodes: DataFrame) -> DataFrame:
+    """Each ``node`` on each ``branch`` that it shares, with the branch's ``first`` node."""
+    leaves = nodes.select("node", F.explode("branches").alias("branch"))
     branches = leaves.groupBy("branch").agg(F.min("node").alias("first"), F.count("*").alias("leaves"))
     forks = materialize(branches.where("leaves > 1").drop("leaves"), "forks")
-    shared = materialize(lookup(leaves, forks, ["branch"], "inner"), "shared-leaves")
-    blocks = _blocks(shared, block_texts)
-    placed = materialize(shared.select("node", "branch").join(blocks, "node"), "placed-leaves")
-    discard(forks, shared)
-    present = placed.select("branch", F.col("block").alias("other")).distinct()
-    meetings = lookup(placed, present, ["branch"], "inner").select("node", "block", "other").distinct()
-    return meetings.selectExpr(
-        "node", "block", "least(block, other) AS low_block", "greatest(block, other) AS high_block"
-    )
-
-
-def _blocks(shared: DataFrame, block_texts: int) -> DataFrame:
-    """Gather nodes around their lowest neighbour, and cut a crowd into blocks. Any packing gives the same links."""
-    homes = shared.groupBy("node").agg(F.min("first").alias("home"), F.max("words").alias("words"))
-    needed = F.ceil(F.greatest(F.count("*") / block_texts, F.sum("words") / BLOCK_WORDS)).alias("blocks")
-    crowds = homes.groupBy("home").agg(needed).where("blocks > 1")
-    block = "xxhash64(home, pmod(xxhash64(node), nvl(blocks, 1))) AS block"
-    return lookup(homes, crowds, ["home"]).selectExpr("node", block)
+    shared = materialize(lookup(leaves, forks, ["branch"], "inner"), "leaves")
+    discard(forks)
+    return shared
+
+
+def _candidates(texts: DataFrame, nodes: DataFrame, leaves: DataFrame) -> DataFrame:
+    """The nodes that share a branch, each with its text and with its lowest neighbour as its ``home``."""
+    homes = leaves.groupBy("node").agg(F.min("first").alias("home"))
+    wanted = nodes.select("row_key", "node", "words", "copies").join(homes, "node")
+    fetched = texts.join(wanted, "row_key").dropDuplicates(["row_key"])
+    return materialize(fetched.withColumn("id", F.col("row_key.id")).drop("row_key"), "candidates")
 
 
 def _summarized(tile: pa.Table, links: Links) -> dict:
