@@ -8,19 +8,19 @@ Texts are read once. Every exchange aggregates the small table of traits, over a
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from math import log
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emberlake.functions.columns import column
+from emberlake.functions.columns import column, literal_array
 from emberlake.llm.calibration import Calibration, calibrate
-from emberlake.llm.documents import known_labels, literal_array, text_of, utf8_of
+from emberlake.llm.documents import known_labels, text_of, utf8_of
 from emberlake.llm.quality_views import LEVELS, content_traits, outline_traits
 from emberlake.llm.tasks import annotate
-from emberlake.runtime.scratch import materialize
+from emberlake.runtime.scratch import discard, materialize
 
 CONTENT, METADATA = "content", "metadata"
 TEACHERS = {CONTENT: METADATA, METADATA: CONTENT}
@@ -93,13 +93,13 @@ def cotrain(traits: DataFrame, exchanges: int = 3, confidence: float = 0.95) ->
     labels are not drowned by a large corpus.
     """
     calibrates = F.pmod(F.xxhash64("id"), F.lit(CALIBRATION_FOLDS)) == 0
-    calibration_rows = traits.where(F.col("label").isNotNull() & calibrates)
+    calibration_rows = materialize(traits.where(F.col("label").isNotNull() & calibrates), "calibration")
     unlabelled = traits.where("label IS NULL")
     true_counts = _slot_counts(traits.where(~calibrates), dict.fromkeys(TEACHERS, F.col("label")))
 
     def trained(view: str, pseudo_counts: np.ndarray) -> ViewClassifier:
         raw = ViewClassifier(view, _naive_bayes(true_counts[view], pseudo_counts))
-        return ViewClassifier(view, raw.weights, calibrate(calibration_rows, [raw.evidence], raw.calibration, step=0.05))
+        return replace(raw, calibration=calibrate(calibration_rows, [raw.evidence], raw.calibration, step=0.05))
 
     views = {view: trained(view, np.zeros((2, SLOTS))) for view in TEACHERS}
     history = []
@@ -110,6 +110,7 @@ def cotrain(traits: DataFrame, exchanges: int = 3, confidence: float = 0.95) ->
         history.append({view: int(_documents(counts[view]).sum()) for view in TEACHERS})
     log_odds = [classifier.log_odds for classifier in views.values()]
     blend = calibrate(calibration_rows, log_odds, Calibration(0.0, (0.5, 0.5)), step=0.25)
+    discard(calibration_rows)
     return QualityClassifier(views, blend, history)
 
 

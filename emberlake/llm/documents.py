@@ -1,8 +1,5 @@
 """Column expressions and row selection that the document operators share."""
 
-import json
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,11 +19,6 @@ def utf8_of(name: str) -> Column:
     return text_of(name).cast("binary")
 
 
-def literal_array(values: Sequence, element_type: str) -> Column:
-    """A constant array. It reaches Spark as one text, where ``lit`` would make a call for each element."""
-    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
-
-
 def row_key(id_column: str, text_column: str) -> Column:
     """What tells a document from the others even if ids are null or repeated. Keys sort by id, nulls last."""
     doc_id = column(id_column)

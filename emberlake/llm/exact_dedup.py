@@ -25,7 +25,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from emberlake.llm.documents import WHITE_SPACE, literal_array, row_key, rows_with_keys, text_of
+from emberlake.functions.columns import literal_array
+from emberlake.llm.documents import WHITE_SPACE, row_key, rows_with_keys, text_of
 from emberlake.operators.joins import lookup
 from emberlake.runtime import files
 from emberlake.runtime.scratch import discard, materialize, scratch_folder
@@ -107,8 +108,8 @@ class HashIndex:
         keyed = _keyed(docs, id_column, text_column, key_bits)
         load = F.sum(F.octet_length("content").cast("long") + ENTRY_BYTES).alias("load")
         loads = materialize(keyed.groupBy("key").agg(load), "key-loads")
-        directory, overflowing = _plan(loads, bucket_bytes, key_bits)
-        entries = _chained(_sent_to_owners(keyed, directory, overflowing))
+        directory, overflowing, owners = _plan(loads, bucket_bytes, key_bits)
+        entries = _chained(_sent_to_owners(keyed, directory, overflowing, owners))
         entries.write.partitionBy("bucket").parquet(f"{folder}/buckets")
         discard(loads)
         stored = spark.read.schema(entries.schema).parquet(f"{folder}/buckets")
@@ -179,13 +180,15 @@ def _key(content: Column, key_bits: int) -> Column:
 def _keyed(docs: DataFrame, id_column: str, text_column: str, key_bits: int) -> DataFrame:
     text = text_of(text_column)
     contents = docs.select(
-        row_key(id_column, text_column).alias("row_key"), F.length(text).alias("length"), _content(text).alias("content")
+        row_key(id_column, text_column).alias("row_key"),
+        F.length(text).alias("length"),
+        _content(text).alias("content"),
     )
     return contents.withColumn("key", _key(F.col("content"), key_bits))
 
 
-def _plan(loads: DataFrame, bucket_bytes: int, key_bits: int) -> tuple[Directory, DataFrame]:
-    """The directory for keys of these loads, and the number of ``pages`` of each key that overflows."""
+def _plan(loads: DataFrame, bucket_bytes: int, key_bits: int) -> tuple[Directory, DataFrame, int]:
+    """The directory for keys of these loads, the ``pages`` of each key that overflows, and the number of owners."""
     total = loads.agg(F.sum("load")).first()[0] or 1
     per_task = ceil(total / shuffle_partitions(loads.sparkSession))
     page_bytes = max(ceil(min(bucket_bytes, per_task) / PAGES_PER_BUCKET), ceil(total / (1 << MAX_DEPTH)))
@@ -194,17 +197,19 @@ def _plan(loads: DataFrame, bucket_bytes: int, key_bits: int) -> tuple[Directory
     by_prefix = dict(loads.where(~overflows).groupBy(F.shiftright("key", key_bits - depth)).sum("load").collect())
     prefix_loads = [by_prefix.get(prefix, 0) for prefix in range(1 << depth)]
     overflowing = loads.where(overflows).select("key", F.ceil(F.col("load") / page_bytes).cast("int").alias("pages"))
-    return Directory.grown(key_bits, prefix_loads, page_bytes * PAGES_PER_BUCKET), overflowing
+    capacity = page_bytes * PAGES_PER_BUCKET
+    directory = Directory.grown(key_bits, prefix_loads, capacity)
+    return directory, overflowing, max(directory.buckets, ceil(total / capacity))
 
 
-def _sent_to_owners(keyed: DataFrame, directory: Directory, overflowing: DataFrame) -> DataFrame:
+def _sent_to_owners(keyed: DataFrame, directory: Directory, overflowing: DataFrame, owners: int) -> DataFrame:
     """Each row in the task of its bucket. The pages of an overflowing key go to the tasks that follow it."""
     page = F.pmod(F.hash("row_key", F.spark_partition_id()), F.col("pages"))
     placed = keyed.join(F.broadcast(overflowing), "key", "left").withColumns(
         {"bucket": directory.bucket_of(F.col("key")), "page": page}
     )
-    owned = placed.withColumn("owner", F.expr(f"(bucket + coalesce(page, 0)) % {directory.buckets}"))
-    return owned.drop("pages").repartitionById(directory.buckets, "owner")
+    owned = placed.withColumn("owner", F.expr(f"(bucket + coalesce(page, 0)) % {owners}"))
+    return owned.drop("pages").repartitionById(owners, "owner")
 
 
 def _keeper_first() -> list[Column]:
