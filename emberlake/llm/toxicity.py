@@ -1,7 +1,8 @@
 """Toxicity scores from the clauses that ``abuse_grammar`` matches.
 
-A text's *evidence* is its expected number of abusive clauses. Labels teach the grammar further insults, and
-calibrate evidence into a probability. Scoring reads each text once and shuffles nothing.
+A text's *evidence* is its expected number of abusive clauses, and its *density* that number per thousand
+characters. Labels teach the grammar further insults, and calibrate both figures into a probability. Scoring reads
+each text once and shuffles nothing.
 """
 
 import re
@@ -9,12 +10,11 @@ from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from functools import cached_property
-from heapq import nlargest
 from math import exp, inf, log
 
 import ahocorasick
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberlake.functions.columns import column
@@ -28,12 +28,12 @@ from emberlake.runtime.scratch import discard, materialize
 MAX_TRAINING_ROWS = 50_000
 # A term is a word, or its first letters and this mark, which stands for all its inflected and compound forms.
 STEM_MARK = "-"
-STEM_LENGTHS = (4, 5)
+STEM_LENGTHS = range(3, 9)
 # Each term is either an insult, which makes this share of its documents toxic, or has no bearing on the label.
-INSULT_PRECISION = 0.97
+INSULT_PRECISION = 0.9
 INSULT_PRIOR_ODDS = 1e-3
-# A toxic document is put down to this many of its terms.
-TERMS_BLAMED = 2
+# A toxic document is put down to the terms with at least this share of the log-odds of its most suspect one.
+BLAME_SHARE = 0.1
 
 _CLAUSE = re.compile(r"[^.!?;\n]+")
 _TOKEN = re.compile(r"\w+(?:'\w+)?|[^\w\s]")
@@ -49,18 +49,18 @@ class ToxicityModel:
 
     weights: GrammarWeights = GrammarWeights()
     insults: Mapping[str, float] = field(default_factory=dict)
-    calibration: Calibration = Calibration(-3.0, (7.0,))
+    calibration: Calibration = Calibration(-3.0, (7.0, 0.0))
 
     def score(self, docs: DataFrame, text_column: str = "text", carry: Sequence[str] | None = None) -> DataFrame:
-        """The ``carry`` columns (by default all) of every row, with ``evidence``, ``worst_clause`` and ``score``.
+        """The ``carry`` columns (by default all) of every row, with evidence, density, worst clause and ``score``.
 
         The score, from 0 to 1, depends on the text alone. A text without a matching clause, such as a null or an
         empty one, has no evidence, no worst clause and the score for no evidence. Of equally bad clauses the
         first is shown. Repeated rows are each scored, alike.
         """
-        results = "evidence double, worst_clause string"
+        results = "evidence double, density double, worst_clause string"
         matched = annotate(docs, utf8_of(text_column), _ClauseScorer(self), results, carry)
-        return matched.withColumn("score", self.calibration.probability(F.log1p("evidence")))
+        return matched.withColumn("score", self.calibration.probability(*_log_figures()))
 
 
 def fit_toxicity(
@@ -85,53 +85,68 @@ def fit_toxicity(
     if 0 < toxic_share < 1:
         model = replace(model, insults=_blamed(examples, _suspects(examples, toxic_share)))
         scored = model.score(examples, carry=["label"])
-        model = replace(model, calibration=calibrate(scored, [F.log1p("evidence")], model.calibration, step=0.01))
+        model = replace(model, calibration=calibrate(scored, _log_figures(), model.calibration, step=0.05))
     discard(examples)
     return model
 
 
+def _log_figures() -> list[Column]:
+    return [F.log1p("evidence"), F.log1p("density")]
+
+
 def _lowered(text: bytes) -> str:
     return text.decode(errors="replace").lower().replace("’", "'")
 
 
-def _stems(word: str) -> list[str]:
-    return [word[:length] + STEM_MARK for length in STEM_LENGTHS if len(word) > length]
+def _words(text: bytes) -> set[str]:
+    return {token for token in set(_TOKEN.findall(_lowered(text))) if token[0].isalnum()}
 
 
-def _terms(text: bytes) -> set[str]:
-    words = {token for token in set(_TOKEN.findall(_lowered(text))) if token[0].isalnum()}
-    return words.union(*map(_stems, words))
+def _terms(word: str) -> list[str]:
+    """The word and its stems, the most specific first."""
+    return [word, *(word[:length] + STEM_MARK for length in reversed(STEM_LENGTHS) if len(word) > length)]
 
 
 def _suspects(examples: DataFrame, toxic_share: float) -> dict[str, float]:
-    """The terms that are likelier to be insults than not, with the log-odds that they are."""
+    """The terms that are likelier to be insults than not, with the log-odds that they are.
+
+    A stem is left out if a longer term under it is as suspect by itself.
+    """
 
     def counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             by_label = Counter(), Counter()
             for label, text in zip(batch["label"].to_pylist(), batch["text"].to_pylist()):
-                by_label[label].update(_terms(text))
+                by_label[label].update(_words(text))
             for label, documents in enumerate(by_label):
                 if documents:
-                    terms, counts = zip(*documents.items())
-                    yield pa.record_batch({"term": terms, "label": [label] * len(terms), "documents": counts})
+                    words, counts = zip(*documents.items())
+                    yield pa.record_batch({"word": words, "label": [label] * len(words), "documents": counts})
 
     ship_package(examples.sparkSession)
     if_toxic, if_clean = log(INSULT_PRECISION / toxic_share), log((1 - INSULT_PRECISION) / (1 - toxic_share))
     evidence = F.sum(F.col("documents") * F.when(F.col("label") == 1, if_toxic).otherwise(min(if_clean, 0)))
-    counts = examples.mapInArrow(counted, "term string, label long, documents long")
-    odds = counts.groupBy("term").agg((evidence + log(INSULT_PRIOR_ODDS)).alias("log_odds"))
-    return dict(odds.where("log_odds > 0").select("term", F.round("log_odds", 6)).collect())
+    counts = examples.mapInArrow(counted, "word string, label long, documents long")
+    stems = (F.expr(f"IF(length(word) > {n}, left(word, {n}) || '{STEM_MARK}', NULL)") for n in STEM_LENGTHS)
+    words = counts.groupBy("word").agg(evidence.alias("evidence"))
+    terms = words.withColumn("term", F.explode(F.array("word", *stems)))
+    odds = terms.dropna().groupBy("term").agg(F.round(F.sum("evidence") + log(INSULT_PRIOR_ODDS), 6).alias("log_odds"))
+    likely = dict(odds.where("log_odds > 0").collect())
+    nested = ((stem, term) for term in likely for stem in _terms(term) if stem != term)
+    too_short = {stem for stem, term in nested if likely.get(stem, 0) <= likely[term]}
+    return {term: log_odds for term, log_odds in likely.items() if term not in too_short}
 
 
 def _blamed(examples: DataFrame, suspects: dict[str, float]) -> dict[str, float]:
-    """The suspects that are the best explanation of some toxic text, with the log-probability of being an insult.
+    """The suspects that best explain some toxic text, with the log-probability of being an insult.
 
     This clears words that merely keep company with insults, as all the words of a much copied text do.
     """
 
     def strongest(text: bytes) -> tuple[list[str]]:
-        return (nlargest(TERMS_BLAMED, _terms(text) & suspects.keys(), key=lambda term: (suspects[term], term)),)
+        terms = {max(_terms(word), key=lambda term: suspects.get(term, 0)) for word in _words(text)} & suspects.keys()
+        needed = BLAME_SHARE * max(map(suspects.get, terms), default=0)
+        return ([term for term in terms if suspects[term] >= needed],)
 
     blame = annotate(examples.where("label = 1"), F.col("text"), strongest, "terms array<string>", carry=[])
     return {term: -log(1 + exp(-suspects[term])) for (term,) in blame.select(F.explode("terms")).distinct().collect()}
@@ -157,7 +172,7 @@ class _ClauseScorer:
         automaton.make_automaton()
         return automaton
 
-    def __call__(self, text: bytes) -> tuple[float, str | None]:
+    def __call__(self, text: bytes) -> tuple[float, float, str | None]:
         lowered = _lowered(text)
         evidence, worst_weight, worst_clause = 0.0, -inf, None
         for clause in filter(self.is_triggered, _CLAUSE.findall(lowered) if self.is_triggered(lowered) else ()):
@@ -165,10 +180,10 @@ class _ClauseScorer:
             evidence += 1 / (1 + exp(-weight))
             if weight > worst_weight:
                 worst_weight, worst_clause = weight, clause.strip()
-        return evidence, worst_clause
+        return evidence, 1_000 * evidence / (len(lowered) or 1), worst_clause
 
     def is_triggered(self, text: str) -> bool:
         return any(self.triggers.iter(text))
 
     def readings(self, token: str) -> Sequence[tuple[str, float]]:
-        return [reading for term in (token, *_stems(token)) for reading in self.lexicon.get(term, ())] or _PLAIN_WORD
+        return [reading for term in _terms(token) for reading in self.lexicon.get(term, ())] or _PLAIN_WORD
