@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import UTC, datetime
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,12 +28,20 @@ def register(spark: SparkSession) -> None:
     spark.dataSource.register(WarcDataSource)
 
 
-def read_warc(spark: SparkSession, path: str, columns: Sequence[str] = tuple(SCHEMA.names)) -> DataFrame:
-    """The records of an archive or a folder of them (see ``warc_source``). A damaged file is an error that names it."""
+def read_warc(
+    spark: SparkSession, path: str, columns: Sequence[str] = tuple(SCHEMA.names), where: Column | str = "true"
+) -> DataFrame:
+    """The records of an archive or a folder of them (see ``warc_source``). A damaged file is an error that names it.
+
+    What ``where`` says about headers is pushed into the scan, and later filters are not: Spark 4.1 keeps the last
+    filters that it pushed for all further scans of a loaded table, which would lose rows when one is used twice.
+    """
     register(spark)
     partition_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
     reader = spark.read.format("warc").schema(StructType([SCHEMA[name] for name in columns]))
-    return reader.load(files.absolute(spark, path), partitionBytes=partition_bytes)
+    wanted = reader.load(files.absolute(spark, path), partitionBytes=partition_bytes).where(where)
+    # No filter passes an observation.
+    return wanted.observe(f"warc-{uuid4().hex}", F.count("*").alias("records"))
 
 
 def write_warc(records: DataFrame, folder: str, **options: int) -> None:
@@ -74,6 +83,8 @@ def archive_pages(
         return _uuid_urn(F.md5(F.to_json(F.array(F.lit(captured_at), F.to_json(page), F.hex("content")))))
 
     is_revisit = F.col("original") != F.col("page")
+    further_headers = {PAGE_ID_HEADER: F.col("page.id"), "WARC-Profile": F.when(is_revisit, REVISIT_PROFILE)}
+    http_headers = {"Content-Type": F.lit("text/html; charset=utf-8"), "Content-Length": F.length("payload")}
     records = lookup(keyed, originals, ["content"]).select(
         F.when(is_revisit, "revisit").otherwise("response").alias("record_type"),
         record_id("page").alias("record_id"),
@@ -82,11 +93,9 @@ def archive_pages(
         F.when(is_revisit, record_id("original")).alias("refers_to"),
         F.concat(F.lit("sha1:"), F.sha1("payload")).alias("payload_digest"),
         F.lit("application/http; msgtype=response").alias("content_type"),
-        _fields({PAGE_ID_HEADER: F.col("page.id"), "WARC-Profile": F.when(is_revisit, REVISIT_PROFILE)}).alias("headers"),
+        _fields(further_headers).alias("headers"),
         F.lit("HTTP/1.1 200 OK").alias("http_line"),
-        _fields({"Content-Type": F.lit("text/html; charset=utf-8"), "Content-Length": F.length("payload")}).alias(
-            "http_headers"
-        ),
+        _fields(http_headers).alias("http_headers"),
         F.when(is_revisit, F.lit(b"")).otherwise(F.col("payload")).alias("payload"),
     )
     write_warc(records, folder)
@@ -103,10 +112,10 @@ def page_inventory(spark: SparkSession, folder: str) -> DataFrame:
     common = ["record_type", "headers", "target_uri"]
     own = [page_id, "record_type", F.col("target_uri").alias("url")]
     measures = [F.length("payload").cast("long").alias("payload_bytes"), F.sha1("payload").alias("payload_digest")]
-    stored = read_warc(spark, folder, [*common, "record_id", "payload"]).where("record_type = 'response'")
+    stored = read_warc(spark, folder, [*common, "record_id", "payload"], "record_type = 'response'")
     responses = materialize(stored.select(*own, *measures, "record_id"), "responses")
     originals = responses.selectExpr("record_id", "page_id AS refers_to", "payload_bytes", "payload_digest").distinct()
-    revisits = read_warc(spark, folder, [*common, "refers_to"]).where("record_type = 'revisit'")
+    revisits = read_warc(spark, folder, [*common, "refers_to"], "record_type = 'revisit'")
     pointers = materialize(revisits.select(*own, F.col("refers_to").alias("record_id")), "revisits")
     pages = responses.unionByName(lookup(pointers, originals, ["record_id"]), allowMissingColumns=True)
     return pages.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")

@@ -2,6 +2,7 @@
 
 Reading packs whole files into partitions. Filters on the header columns are pushed into the scan, where a record
 is judged by its headers before any of its block is decoded. A schema without ``payload`` never decodes one.
+A loaded table serves one set of filters; ``warc.read_warc`` gives one that can be used freely.
 
 Writing appends compressed files. They stay hidden until every task has succeeded, so a lost executor leaves
 neither half a file nor a repeated record in view.
@@ -90,7 +91,8 @@ class WarcDataSource(ds.DataSource):
         if unknown := [name for name in schema.names if name not in SCHEMA.names]:
             raise ValueError(f"a record has no place for {', '.join(unknown)}; put such values into headers")
         file_bytes = int(self.options.get("fileBytes", FILE_BYTES))
-        return WarcWriter(self.options["path"], file_bytes, int(self.options.get("compressionLevel", COMPRESSION_LEVEL)))
+        level = int(self.options.get("compressionLevel", COMPRESSION_LEVEL))
+        return WarcWriter(self.options["path"], file_bytes, level)
 
 
 class WarcReader(ds.DataSourceReader):
