@@ -1,8 +1,10 @@
 """Formatting pairs of a chosen and a rejected conversation for preference training.
 
 The turns that both conversations begin with are rendered once, as the prompt. What follows in each becomes its
-completion, with a mask over the characters that a model is to be trained on. A pair is one row throughout, so
-formatting uses only built-in functions and shuffles nothing.
+completion, with a mask over the characters that a model is to be trained on. Only built-in functions are used.
+
+A pair is normally one row. So that no conversation has to fit one task, one of thousands of turns may come in
+numbered *parts*; its formatted parts, joined in order, then give the same prompt and completions.
 """
 
 from collections.abc import Sequence
@@ -12,6 +14,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberlake.functions.columns import column
+from emberlake.operators.joins import lookup
+from emberlake.runtime.scratch import materialize
+
+TURNS_PER_PART = 4_096
+
+_RESULTS = ("prompt_turns", "prompt", "chosen", "rejected", "chosen_mask", "rejected_mask", "status")
+_FINDINGS = ("differs", "chosen_replies", "rejected_replies", "forged")
 
 
 @dataclass(frozen=True)
@@ -48,41 +57,32 @@ class ChatTemplate:
 
     def is_forged(self, turns: Column) -> Column:
         """Whether a turn holds the template's own marks, by which it could pose as other turns."""
-        marks = [mark for mark in (self.start, self.end) if mark.strip()]
-
-        def has_mark(turn: Column) -> Column:
-            return F.exists(F.lit(marks).cast("array<string>"), lambda mark: F.contains(_spoken(turn), mark))
-
-        return F.exists(turns, has_mark)
+        marks = F.lit([mark for mark in (self.start, self.end) if mark.strip()]).cast("array<string>")
+        spoken = F.concat(turns["role"], turns["text"])
+        return F.exists(marks, lambda mark: F.exists(spoken, lambda text: F.contains(text, mark)))
 
     def _turn(self, turn: Column) -> Column:
         closing = F.lit(self.end + self.separator)
         return F.concat(F.lit(self.start), turn["role"], F.lit(self.after_role), turn["text"], closing)
 
 
-def _spoken(turn: Column) -> Column:
-    return F.concat_ws(" ", turn["role"], turn["text"])
-
-
-def gather_turns(turns: DataFrame, by: Sequence[str] = ("conv_id",), name: str = "turns") -> DataFrame:
-    """One row per conversation, with the ``role`` and ``text`` of its rows as an array in the order of ``turn``.
+def gather_turns(
+    turns: DataFrame, by: Sequence[str] = ("conv_id",), name: str = "turns", turns_per_part: int = TURNS_PER_PART
+) -> DataFrame:
+    """The ``role`` and ``text`` of each conversation's rows as an array, in the order of ``turn``.
 
-    A repeated row counts once. Rows with the same number are ordered by role and text, and those without a number
-    come last. A null id names one conversation. A conversation becomes one value, like a document's text.
+    Every ``turns_per_part`` turn numbers make one ``part`` and one row. A repeated row counts once. Rows with the
+    same number are ordered by role and text, and those without one end part 0. A null id names one conversation.
     """
     turn = F.struct(F.col("turn").isNull().alias("unnumbered"), "turn", "role", "text")
-    ordered = F.sort_array(F.collect_set(turn))
-    spoken = F.transform(ordered, lambda each: each.dropFields("unnumbered", "turn"))
-    return turns.groupBy(*map(column, by)).agg(spoken.alias(name))
+    spoken = F.transform(F.sort_array(F.collect_set(turn)), lambda each: each.dropFields("unnumbered", "turn"))
+    return turns.groupBy(*map(column, by), F.expr(f"nvl(turn div {turns_per_part}, 0) AS part")).agg(spoken.alias(name))
 
 
 def format_preferences(
-    pairs: DataFrame,
-    template: ChatTemplate = ChatTemplate(),
-    chosen_column: str = "chosen",
-    rejected_column: str = "rejected",
+    pairs: DataFrame, template: ChatTemplate = ChatTemplate(), parts_of: Sequence[str] = ()
 ) -> DataFrame:
-    """Replace the two arrays of ``role`` and ``text`` in every row by these columns, and pass the others on.
+    """Replace the turn arrays ``chosen`` and ``rejected`` of every row by these columns, and pass the others on.
 
     - ``prompt_turns`` and ``prompt``: the longest run of leading turns that agree in role and text.
     - ``chosen`` and ``rejected``: the rest of each, so that prompt and completion give the whole conversation.
@@ -90,39 +90,60 @@ def format_preferences(
     - ``status``: ``ok``, or why the pair should not be trained on. It is ``identical``, has ``no_reply`` in a
       completion, or has ``forged_marks`` in a turn.
 
+    Rows that agree in the columns ``parts_of`` are parts of one pair, in the order of their ``part``.
+
     A null conversation has no turns, a null turn is skipped, a null text is empty, and a null role is the template's
     unknown role. No row is dropped, and repeated rows are each formatted.
     """
-    passed = F.struct(*(column(name) for name in pairs.columns if name not in (chosen_column, rejected_column)))
+    passed = [name for name in pairs.columns if name.lower() not in _RESULTS]
     sides = pairs.select(
-        passed.alias("passed"),
-        _complete(column(chosen_column), template).alias("chosen"),
-        _complete(column(rejected_column), template).alias("rejected"),
+        F.struct(*map(column, passed)).alias("passed"),
+        *(_complete(F.col(side), template).alias(side) for side in ("chosen", "rejected")),
+    )
+    split = _split_in_parts(sides, parts_of, template) if parts_of else _split(sides, F.lit(True), template)
+    status = (
+        F.when(~F.col("differs"), "identical")
+        .when(~F.col("chosen_replies") | ~F.col("rejected_replies"), "no_reply")
+        .when(F.col("forged"), "forged_marks")
+        .otherwise("ok")
     )
-    agreement = F.array_append(F.zip_with("chosen", "rejected", lambda left, right: left.eqNullSafe(right)), False)
-    counted = sides.withColumn("shared", (F.array_position(agreement, False) - 1).cast("int"))
-    parts = counted.selectExpr(
-        "passed",
-        "slice(chosen, 1, shared) AS prompt",
-        "slice(chosen, shared + 1, size(chosen)) AS chosen",
-        "slice(rejected, shared + 1, size(rejected)) AS rejected",
+    prompt, *completions = F.col("prompt"), F.col("chosen"), F.col("rejected")
+    texts = map(template.rendered, (prompt, *completions))
+    results = (F.size(prompt), *texts, *map(template.mask, completions), status)
+    return split.select("passed.*", *(result.alias(name) for result, name in zip(results, _RESULTS)))
+
+
+def _split(sides: DataFrame, agreed_so_far: Column, template: ChatTemplate) -> DataFrame:
+    """Move the turns that both sides begin with to ``prompt``, and add the findings that decide the status."""
+    agreement = F.array_append(F.zip_with("chosen", "rejected", F.equal_null), False)
+    shared = F.when(agreed_so_far, F.array_position(agreement, False) - 1).otherwise(0).cast("int")
+    rests = {side: F.expr(f"slice({side}, shared + 1, size({side}))") for side in ("chosen", "rejected")}
+    split = sides.withColumn("shared", shared).withColumns({"prompt": F.expr("slice(chosen, 1, shared)"), **rests})
+    findings = (
+        F.size("chosen") + F.size("rejected") > 0,
+        *(F.exists(side, lambda turn: turn["role"].isin(*template.trained_roles)) for side in rests),
+        template.is_forged(F.concat("prompt", *rests)),
     )
-    prompt, chosen, rejected = F.col("prompt"), F.col("chosen"), F.col("rejected")
-    results = {
-        "prompt_turns": F.size(prompt),
-        "prompt": template.rendered(prompt),
-        "chosen": template.rendered(chosen),
-        "rejected": template.rendered(rejected),
-        "chosen_mask": template.mask(chosen),
-        "rejected_mask": template.mask(rejected),
-        "status": F.when(F.size(chosen) + F.size(rejected) == 0, "identical")
-        .when(~_has_reply(chosen, template) | ~_has_reply(rejected, template), "no_reply")
-        .when(template.is_forged(F.concat(prompt, chosen, rejected)), "forged_marks")
-        .otherwise("ok"),
-    }
-    kept = (name for name in sides.schema["passed"].dataType.names if name.lower() not in results)
-    named = {**{name: F.col("passed")[name] for name in kept}, **results}
-    return parts.select(*(value.alias(name) for name, value in named.items()))
+    return split.withColumns(dict(zip(_FINDINGS, findings)))
+
+
+def _split_in_parts(sides: DataFrame, parts_of: Sequence[str], template: ChatTemplate) -> DataFrame:
+    """``_split``, where a part follows its pair's first difference and has the findings of the whole pair."""
+    keys = {f"key_{place}": F.col("passed")[name] for place, name in enumerate(parts_of)}
+    parts = sides.withColumns({**keys, "part": F.col("passed")["part"]})
+
+    def joined(rows: DataFrame, per_pair: DataFrame, how: str) -> DataFrame:
+        return lookup(rows, materialize(per_pair, "long-pairs"), list(keys), how, match_nulls=True)
+
+    long_pairs = parts.where("part != 0").select(*keys).distinct()
+    if long_pairs.isEmpty():
+        return _split(parts, F.lit(True), template)
+    first_difference = F.min(F.when(F.col("chosen") != F.col("rejected"), F.col("part"))).alias("parting")
+    partings = joined(parts, long_pairs, "inner").groupBy(*keys).agg(first_difference, F.lit(True).alias("is_long"))
+    split = _split(joined(parts, partings, "left"), F.expr("nvl(part <= parting, true)"), template)
+    overall = split.where("is_long").groupBy(*keys).agg(F.array(*map(F.bool_or, _FINDINGS)).alias("overall"))
+    of_whole_pair = {name: F.coalesce(F.col("overall")[place], name) for place, name in enumerate(_FINDINGS)}
+    return joined(split, overall, "left").withColumns(of_whole_pair)
 
 
 def _complete(turns: Column, template: ChatTemplate) -> Column:
@@ -131,7 +152,3 @@ def _complete(turns: Column, template: ChatTemplate) -> Column:
         return F.struct(role.alias("role"), F.coalesce(turn["text"], F.lit("")).alias("text"))
 
     return F.coalesce(F.transform(F.array_compact(turns), filled), F.array())
-
-
-def _has_reply(turns: Column, template: ChatTemplate) -> Column:
-    return F.exists(turns, lambda turn: turn["role"].isin(*template.trained_roles))
