@@ -47,7 +47,9 @@ def encode(
     return annotate(docs, utf8_of(text_column), lambda text: (encoder(text),), "ids array<int>", carry)
 
 
-def decode(rows: DataFrame, model: PieceModel, ids_column: str = "ids", carry: Sequence[str] | None = None) -> DataFrame:
+def decode(
+    rows: DataFrame, model: PieceModel, ids_column: str = "ids", carry: Sequence[str] | None = None
+) -> DataFrame:
     """The ``carry`` columns (by default all) of every row, with the ``decoded`` text of its ids.
 
     A null list is empty, null ids are skipped, and an id outside the vocabulary reads as the unknown piece.

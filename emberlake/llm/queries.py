@@ -62,7 +62,7 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's probability of being good, by its content and its metadata."""
     docs = read_corpus_table(spark, folder, "documents")
     predictions = _with_prediction(cotraining.classify_quality(docs, _training_labels(spark, folder)))
-    return predictions.withColumn("kept", F.col("predicted") == 1)
+    return predictions.selectExpr("doc_id", "predicted = 1 AS kept", "* EXCEPT (doc_id)")
 
 
 WORD_COUNTS_SQL = r"""
