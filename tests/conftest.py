@@ -23,7 +23,7 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.sql.warehouse.dir": str(home / "catalog"),
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": f"{QUICK_JVM} -Dderby.stream.error.file={home / 'derby.log'}",
+        "spark.driver.extraJavaOptions": f"{QUICK_JVM} -Duser.timezone=UTC -Dderby.stream.error.file={home}/derby.log",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }

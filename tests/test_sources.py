@@ -236,14 +236,17 @@ def test_the_database_gives_back_exactly_what_was_published_last(spark):
 
 def test_the_published_columns_and_times_do_not_depend_on_the_zone_of_the_jvm(spark):
     database, zones = Database(spark, "jdbc:derby:memory:zoned;create=true"), spark._jvm.java.util.TimeZone
-    skipped_in_new_york, own_zone = datetime(2023, 3, 12, 2, 30), zones.getDefault()
+    summer_night, skipped_hour = datetime(2023, 6, 12, 2, 30), datetime(2023, 3, 12, 2, 30)
+    own_zone = zones.getDefault()
     try:
         zones.setDefault(zones.getTimeZone("America/New_York"))
-        database.replace("incidents", staging(spark, [{"incident_datetime": skipped_in_new_york}]))
+        with pytest.raises(RuntimeError, match="run it in UTC"):
+            database.replace("incidents", staging(spark, [{"incident_datetime": skipped_hour}]))
+        database.replace("incidents", staging(spark, [{"incident_datetime": summer_night}]))
         zones.setDefault(zones.getTimeZone("Asia/Tokyo"))
         stored = database.read("incidents")
         assert dict(stored.dtypes) == {**STAGING, "actions_taken": "string"}
-        assert mapping(stored, KEY, "incident_datetime") == {"1": skipped_in_new_york}
+        assert mapping(stored, KEY, "incident_datetime") == {"1": summer_night}
     finally:
         zones.setDefault(own_zone)
 
