@@ -2,6 +2,9 @@
 
 Every stage is a function of ``(spark, docs, sf_dir)``. Its result is written as Parquet to the cluster's shared
 folder and read again as the next stage's input, so a lost executor repeats at most part of one stage.
+
+In every stage, a null text is empty, texts are processed whole, and no rows give no rows. All but the last return
+their input's columns unchanged, whatever further columns there are and whatever they are called.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,30 +16,45 @@ from emberlake.runtime.scratch import discard, materialize, scratch_scope
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that are long enough, and neither repetitive nor incompressible."""
+    """The documents that are long enough, and neither repetitive nor incompressible.
+
+    Empty texts are too short. Repeated rows are each judged, and nulls in other columns do not matter.
+    """
     return quality_rules.drop_low_quality(docs)
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of those that differ only in white space."""
+    """One document of those that differ only in white space: the longest, then that with the smallest id.
+
+    A null id comes last, and a repeated row stays once.
+    """
     return exact_dedup.drop_exact_duplicates(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each class of near copies."""
+    """One document of each class of near copies: that with the smallest id.
+
+    A null id comes last, a repeated row stays once, and all texts without words form one class.
+    """
     return jaccard_join.drop_near_duplicates(docs)
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """A sample whose tokens have the target shares of sources, languages and topics."""
+    """A sample whose tokens have the target shares of sources, languages and topics.
+
+    A null source is one more source, and a null language keeps its share. Repeated rows are all taken or all left.
+    """
     rows = docs.select(F.struct("*").alias("document"), "doc_id", "text", "source", "lang")
     described = mixing.with_tokens_and_topic(rows)
     mixture = mixing.fit_mixture(described, recipe.MIX_TARGETS, recipe.MIX_BUDGET_SHARE)
-    return mixture.weigh(described).where("sampled").select("document.*")
+    return mixture.weigh(described, key=["doc_id", "text"]).where("sampled").select("document.*")
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's SentencePiece ids, closed by the end id, in place of its text."""
+    """Each row's id, language and source, with its SentencePiece ids and their number.
+
+    The ids close with the end id, which is all that an empty text gets. Repeated rows are each encoded.
+    """
     encoded = pieces.encode(docs, recipe.tokenizer(spark), carry=["doc_id", "lang", "source"])
     return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
 
