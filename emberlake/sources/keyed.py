@@ -6,7 +6,7 @@ open new partitions instead of joining old ones.
 """
 
 from bisect import bisect_right
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from itertools import groupby
 from math import ceil
@@ -85,9 +85,9 @@ class KeyedTable:
         if removals is not None:
             changes = changes.unionByName(self._complete(removals).select(*self.key), allowMissingColumns=True)
         changes = materialize(changes, "changes")
-        starts = self._starts() or self._lay_out()
+        starts = self.starts() or self._lay_out()
         touched = [start for (start,) in changes.select(self._range_in(starts)).distinct().collect()]
-        stored = self._stored().where(F.col(_RANGE).isin(touched))
+        stored = self._stored_in(touched)
         cuts = self._cuts(starts, stored.select(*self.key).union(changes.select(*self.key)))
         merge = Merge(merge_id or uuid4().hex, sorted([*touched, *cuts]))
 
@@ -116,24 +116,23 @@ class KeyedTable:
 
     def read_written(self, merge: Merge) -> DataFrame:
         """The rows that the latest ``merge`` inserted or updated. Only its ranges are read."""
-        return self._rewritten(merge).where(F.col("_merge_id") == merge.id).selectExpr(*self._visible_columns())
+        return self._stored_in(merge.ranges).where(F.col("_merge_id") == merge.id).selectExpr(*self._visible_columns())
 
-    def read_ranges(self, merge: Merge) -> DataFrame:
-        """All rows of the ranges that ``merge`` rewrote, each with its ``key_range``."""
-        return self._rewritten(merge).selectExpr(*self._visible_columns(), f"{_RANGE} AS key_range")
+    def read_ranges(self, starts: Iterable[int]) -> DataFrame:
+        """All rows of the ranges with these ``starts``, each with its own as ``key_range``."""
+        return self._stored_in(starts).selectExpr(*self._visible_columns(), f"{_RANGE} AS key_range")
 
-    def _rewritten(self, merge: Merge) -> DataFrame:
-        return self._stored().where(F.col(_RANGE).isin(merge.ranges))
+    def starts(self) -> list[int]:
+        """The lowest position of each range, in order; none if the table is not laid out in ranges yet."""
+        stored = self.warehouse.partitions(self.name, _RANGE)
+        return sorted({_LOWEST, *stored}) if stored else []
+
+    def _stored_in(self, starts: Iterable[int]) -> DataFrame:
+        return self._stored().where(F.col(_RANGE).isin(*starts))
 
     def _visible_columns(self) -> list[str]:
         return [name for name in self.schema if not name.startswith("_")]
 
-    def _starts(self) -> list[int]:
-        """The lowest position of each range, in order; none if the table is not laid out in ranges yet."""
-        entries = files.children(self.warehouse.spark, self.warehouse.path(self.name))
-        starts = {int(entry.partition("=")[2]) for entry in entries if entry.startswith(f"{_RANGE}=")}
-        return sorted({_LOWEST, *starts}) if starts else []
-
     def _known_position(self) -> Column:
         return F.coalesce(self.position.cast("bigint"), F.lit(_LOWEST))
 
@@ -169,7 +168,7 @@ class KeyedTable:
             return [_LOWEST]
         self.replace(spares.read(self.name, self.schema))
         spares.recreate(self.name, self.schema)
-        return self._starts()
+        return self.starts()
 
     def _complete(self, rows: DataFrame) -> DataFrame:
         columns = {**self.schema, **_AUDIT}

@@ -45,6 +45,11 @@ class Warehouse:
         """Whether the table has been written, even without rows."""
         return any(files.first_child(self.spark, self.path(table), data) for data in ("*.parquet", "*=*"))
 
+    def partitions(self, table: str, column: str) -> list[int]:
+        """The values of an integer column that the table is partitioned by, in order; none if it is not."""
+        entries = files.children(self.spark, self.path(table))
+        return sorted(int(entry.partition("=")[2]) for entry in entries if entry.startswith(f"{column}="))
+
     def read(self, table: str, schema: Schema | None = None) -> DataFrame:
         """The table as it is stored now, or the columns of a known ``schema``, null where the table lacks them."""
         if schema is not None:

@@ -5,6 +5,7 @@ is therefore the same in whichever batches, order and number of copies the deliv
 """
 
 from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -86,7 +87,10 @@ def maintain_trend(feed: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
 
     def update(batch: DataFrame, _: int) -> None:
         merge = incidents.merge(with_arrival(keep_first(batch, [KEY], deliveries.newest_first())), not_outdated)
-        months = incidents.read_ranges(merge).groupBy("key_range", "month")
+        # A batch that is handed over again may have cut ranges the first time, which its merge no longer reports.
+        summed = set(warehouse.partitions(_SUBTOTALS_TABLE, "key_range"))
+        cut = {start for pair in pairwise(incidents.starts()) if pair[1] not in summed for start in pair}
+        months = incidents.read_ranges({*merge.ranges, *cut}).groupBy("key_range", "month")
         subtotals = months.agg(F.count("*"), F.sum("property_loss"), F.sum("number_units_responding"))
         subtotals = subtotals.toDF("key_range", *_SUBTOTALS).repartition("key_range")
         warehouse.replace_partitions(_SUBTOTALS_TABLE, subtotals, ["key_range"])

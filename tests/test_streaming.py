@@ -12,9 +12,10 @@ from emberlake.plans.upserts import fact_table
 from emberlake.queries import workspace
 from emberlake.runtime.concurrency import concurrently
 from emberlake.sources import datasets
+from emberlake.sources.keyed import KeyedTable
 from emberlake.sources.warehouse import Warehouse
 from emberlake.streaming import activity, csv_ingest, monitoring, runner, tables
-from tests.building import mapping, records, write_parquet
+from tests.building import NOON, mapping, records, write_parquet
 from tests.comparing import assert_matches_sql
 
 # Statement -> the job, and how its result is read.
@@ -75,6 +76,22 @@ def test_refused_deliveries_are_kept_once_with_their_reason(streamed):
     assert {"no_key", "incident_number: integer"} <= set(reasons.values())
 
 
+def test_the_trend_survives_a_failure_just_after_a_range_was_cut(spark, warehouse, tmp_path, monkeypatch):
+    def deliver(name: str, numbers: range) -> None:
+        rows = ({"delivery_id": number, "delivered_at": NOON, schemas.KEY: str(number)} for number in numbers)
+        write_parquet(tmp_path / "landing" / f"{name}.parquet", schemas.FEED, rows)
+        feed = runner.read_feed(spark, str(tmp_path / "landing"))
+        runner.start(tables.maintain_trend, feed, warehouse).awaitTermination()
+
+    deliver("first", range(300))
+    monkeypatch.setattr(tables, "KeyedTable", partial(KeyedTable, rows_per_range=100))
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="ZeroDivisionError"):
+        patch.setattr(KeyedTable, "read_ranges", lambda *_: 1 / 0)
+        deliver("second", range(300, 301))
+    deliver("third", range(0))
+    assert mapping(tables.live_trend(warehouse), "month", "incidents") == {None: 301}
+
+
 def test_each_landed_export_is_loaded_once(spark, warehouse, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()
