@@ -182,7 +182,8 @@ def _candidates(texts: DataFrame, nodes: DataFrame, leaves: DataFrame) -> DataFr
     """The nodes that share a branch, each with its text and with its lowest neighbour as its ``home``."""
     homes = leaves.groupBy("node").agg(F.min("first").alias("home"))
     wanted = nodes.select("row_key", "node", "words", "copies").join(homes, "node")
-    fetched = texts.join(wanted, "row_key").dropDuplicates(["row_key"])
+    # The wanted keys grow with the corpus, so they are never broadcast. Hashing them saves sorting the texts.
+    fetched = texts.join(wanted.hint("shuffle_hash"), "row_key").dropDuplicates(["row_key"])
     return materialize(fetched.withColumn("id", F.col("row_key.id")).drop("row_key"), "candidates")
 
 
