@@ -123,7 +123,9 @@ class JaccardJoin:
             return pa.table(report(tile, forest.links(tile["text"].to_pylist(), wanted)))
 
         visitors = lookup(visits, self.candidates.select("node", "id", "copies", "text"), ["node"])
-        return visitors.groupBy("low_block", "high_block").applyInArrow(verify, schema)
+        # Ranges hold equal numbers of visitors, where hashing would give some tasks several full tiles.
+        by_tile = visitors.repartitionByRange("low_block", "high_block").groupBy("low_block", "high_block")
+        return by_tile.applyInArrow(verify, schema)
 
     def _classes(self, linked: DataFrame) -> DataFrame:
         partners = linked.groupBy("node").agg(F.sum("partners").alias("partners"))
