@@ -1,6 +1,6 @@
 """A quality classifier by co-training (Blum and Mitchell, 1998).
 
-Two naive Bayes classifiers see different views of a document (see ``quality_views``). In each exchange, both label
+Two linear classifiers see different views of a document (see ``quality_views``). In each exchange, both label
 the unlabelled documents that they are sure of, and each is trained again on the true labels and on those that the
 *other* one gave. Some labels never train either: they calibrate each view, and weigh the two in the final score.
 
@@ -25,7 +25,9 @@ from emberlake.runtime.scratch import discard, materialize
 CONTENT, METADATA = "content", "metadata"
 TEACHERS = {CONTENT: METADATA, METADATA: CONTENT}
 # A view has one weight per slot. Measured traits take the first slots, and metadata values are hashed to the others.
-SLOTS = 1 << 14
+SLOTS = 1_024
+# The penalty on squared weights, counted in documents.
+RIDGE = 2.0
 # One in so many labelled documents calibrates instead of training.
 CALIBRATION_FOLDS = 3
 
@@ -34,11 +36,11 @@ _FIRST_HASHED_SLOT = LEVELS * len(outline_traits(b""))
 
 @dataclass(frozen=True)
 class ViewClassifier:
-    """Naive Bayes over one view: the log-likelihood ratio of each slot, and the calibration of their sum."""
+    """A least-squares classifier over one view: the weight of each slot, and the calibration of their sum."""
 
     view: str
     weights: Sequence[float]
-    calibration: Calibration = Calibration(0.0, (1.0,))
+    calibration: Calibration = Calibration(0.0, (2.0,))
 
     @property
     def evidence(self) -> Column:
@@ -95,17 +97,17 @@ def cotrain(traits: DataFrame, exchanges: int = 3, confidence: float = 0.95) ->
     calibrates = F.pmod(F.xxhash64("id"), F.lit(CALIBRATION_FOLDS)) == 0
     calibration_rows = materialize(traits.where(F.col("label").isNotNull() & calibrates), "calibration")
     unlabelled = traits.where("label IS NULL")
-    true_counts = _slot_counts(traits.where(~calibrates), dict.fromkeys(TEACHERS, F.col("label")))
+    true_counts = _pair_counts(traits.where(~calibrates), dict.fromkeys(TEACHERS, F.col("label")))
 
     def trained(view: str, pseudo_counts: np.ndarray) -> ViewClassifier:
-        raw = ViewClassifier(view, _naive_bayes(true_counts[view], pseudo_counts))
-        return replace(raw, calibration=calibrate(calibration_rows, [raw.evidence], raw.calibration, step=0.05))
+        raw = ViewClassifier(view, _least_squares(true_counts[view], pseudo_counts))
+        return replace(raw, calibration=calibrate(calibration_rows, [raw.evidence], raw.calibration, step=0.01))
 
-    views = {view: trained(view, np.zeros((2, SLOTS))) for view in TEACHERS}
+    views = {view: trained(view, np.zeros_like(true_counts[view])) for view in TEACHERS}
     history = []
     for _ in range(exchanges):
         taught = {view: _pseudo_label(views[teacher], views[view], confidence) for view, teacher in TEACHERS.items()}
-        counts = _slot_counts(unlabelled, taught)
+        counts = _pair_counts(unlabelled, taught)
         views = {view: trained(view, counts[view]) for view in TEACHERS}
         history.append({view: int(_documents(counts[view]).sum()) for view in TEACHERS})
     log_odds = [classifier.log_odds for classifier in views.values()]
@@ -139,30 +141,32 @@ def _pseudo_label(teacher: ViewClassifier, pupil: ViewClassifier, confidence: fl
     return F.when((says >= sure) & (objects > -sure), 1).when((says <= -sure) & (objects < sure), 0)
 
 
-def _slot_counts(traits: DataFrame, labels: Mapping[str, Column]) -> dict[str, np.ndarray]:
-    """For each view, how many rows have each label and slot. At most four rows per slot are collected."""
+def _pair_counts(traits: DataFrame, labels: Mapping[str, Column]) -> dict[str, np.ndarray]:
+    """For each view, how many rows have each label and each two slots. That is all that least squares needs."""
     examples = (
-        F.struct(F.lit(view).alias("view"), label.alias("label"), F.col(view).alias("slots"))
-        for view, label in labels.items()
+        F.struct(F.lit(place).alias("view"), label.alias("label"), F.col(view).alias("slots"))
+        for place, (view, label) in enumerate(labels.items())
     )
     labelled = traits.select(F.inline(F.array(*examples))).where("label IS NOT NULL")
-    slots = labelled.select("view", "label", F.explode("slots").alias("slot"))
-    counts = {view: np.zeros((2, SLOTS)) for view in labels}
-    for view, label, slot, count in slots.groupBy("view", "label", "slot").count().collect():
-        counts[view][label, slot] = count
-    return counts
+    alike = labelled.groupBy("view", "label", "slots").count()
+    pairs = alike.withColumn("first", F.explode("slots")).withColumn("second", F.explode("slots"))
+    *cell, totals = pairs.groupBy("view", "label", "first", "second").sum("count").toArrow().columns
+    counts = np.zeros((len(labels), 2, SLOTS, SLOTS))
+    counts[tuple(index.to_numpy() for index in cell)] = totals.to_numpy()
+    return dict(zip(labels, counts))
 
 
 def _documents(counts: np.ndarray) -> np.ndarray:
     """The number of documents of each label, each of which has exactly one level of the first trait."""
-    return counts[:, :LEVELS].sum(axis=1, keepdims=True)
+    return counts[:, :LEVELS, :LEVELS].sum(axis=(1, 2), keepdims=True)
 
 
-def _naive_bayes(true_counts: np.ndarray, pseudo_counts: np.ndarray) -> list[float]:
+def _least_squares(true_counts: np.ndarray, pseudo_counts: np.ndarray) -> list[float]:
+    """Weights whose sum is closest to the label, as -1 or 1, less its mean. A slot that was never seen gets 0."""
     if not _documents(true_counts).all():
         return [0.0] * SLOTS
     pseudo_weight = _documents(true_counts) / np.maximum(_documents(pseudo_counts), _documents(true_counts))
     counts = true_counts + pseudo_weight * pseudo_counts
-    # Smoothing in proportion to the size of each class leaves a slot that was never seen without weight.
-    rates = counts / _documents(counts) + 2 / _documents(counts).sum()
-    return np.log(rates[1] / rates[0]).tolist()
+    targets = np.array([-1, 1]) - np.average([-1, 1], weights=_documents(counts).ravel())
+    moments = targets @ counts.diagonal(axis1=1, axis2=2)
+    return np.linalg.solve(counts.sum(axis=0) + RIDGE * np.eye(SLOTS), moments).tolist()
