@@ -185,11 +185,15 @@ def test_a_broken_star_is_refused(example, table, damage, message):
         star.check_star({**tables, table: damage(tables[table])}, tables[STAGING_TABLE])
 
 
+def test_a_refresh_in_a_namespace_can_be_queried_in_sql(spark, tmp_path):
+    for limit in (1, 2):
+        refresh.full_refresh(EXAMPLE, Warehouse(spark, str(tmp_path), "fire"), limit=limit)
+        assert spark.sql("FROM fire.fact_incident JOIN fire.dim_battalion USING (battalion_id)").count() == limit
+
+
 def test_reset_empties_the_nine_tables_and_no_others(spark, example, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path), "reset_twice")
     warehouse.replace_all({"notes": spark.range(3), **example.read_all([STAGING_TABLE, FACT_TABLE])})
-    refresh.full_refresh(EXAMPLE, warehouse, limit=2)
-    assert spark.sql("FROM reset_twice.fact_incident JOIN reset_twice.dim_battalion USING (battalion_id)").count() == 2
     for _ in range(2):
         refresh.reset_warehouse(warehouse)
         described = refresh.describe_warehouse(warehouse).orderBy("table_name", "position").drop("position")
