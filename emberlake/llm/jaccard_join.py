@@ -92,18 +92,23 @@ class JaccardJoin:
         Nodes that are known to be connected need no comparing, so a large class of near copies takes linear time.
         """
         clans = self._clans()
-        homes = self.candidates.drop("text").join(clans, "node", "left").withColumn("home", F.expr("nvl(~clan, home)"))
+        homes = self._homes().join(clans, "node", "left").withColumn("home", F.expr("nvl(~clan, home)"))
         linked = self._linked(tiles.visits_between_clans(self.leaves, tiles.pack(homes, self.block_texts)))
         in_clans = clans.selectExpr("node", "clan AS root", "0L AS partners")
         return self._classes(linked.unionByName(in_clans)).where("kept").select("row_key")
 
+    def _homes(self) -> DataFrame:
+        return self.candidates.select("node", "words", "home")
+
     def _all_visits(self) -> DataFrame:
-        return tiles.all_visits(self.leaves, tiles.pack(self.candidates, self.block_texts))
+        return tiles.all_visits(self.leaves, tiles.pack(self._homes(), self.block_texts))
 
     def _clans(self) -> DataFrame:
         """The ``clan`` of each node that its links to hubs alone connect with more nodes than a block holds."""
         with scratch_scope() as scope:
-            crowds = tiles.pack(self.candidates, self.block_texts).where("crowded")
+            crowds = tiles.pack(self._homes(), self.block_texts).where("crowded")
+            if crowds.isEmpty():
+                return self.nodes.selectExpr("node", "node AS clan").limit(0)
             linked = self._linked(tiles.hub_visits(self.leaves, crowds))
             members = connected_components(linked.select("node", "root")).toDF("node", "clan")
             large = members.groupBy("clan").count().where(F.col("count") > self.block_texts).select("clan")

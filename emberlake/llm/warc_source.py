@@ -14,6 +14,7 @@ Options: ``path`` (a file or a folder, at any location that pyarrow reaches), ``
 import io
 import operator
 import os
+import re
 import zlib
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
@@ -201,7 +202,7 @@ class WarcWriter(ds.DataSourceArrowWriter):
 def _resolved(location: str) -> tuple[fs.FileSystem, str]:
     if urlsplit(location).scheme in ("", "file"):
         return fs.LocalFileSystem(), os.path.abspath(location.removeprefix("file:"))
-    return fs.FileSystem.from_uri(location)
+    return fs.FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", location))
 
 
 def _names_in(messages: list[WrittenFiles | None]) -> list[str]:
