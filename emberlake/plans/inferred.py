@@ -11,6 +11,7 @@ from emberlake.operators.inference import READERS
 from emberlake.operators.joins import lookup
 from emberlake.operators.ordered import OrderedGroups, sum_before
 from emberlake.quality.exports import column_types
+from emberlake.runtime import files
 from emberlake.runtime.scratch import materialize, scratch_scope
 from emberlake.sources import csv_lines
 from emberlake.sources.draft import Draft
@@ -26,7 +27,9 @@ _RECORD_KEY = ("file_name", "record_no")
 @scratch_scope()
 def load_inferred(path: str, warehouse: Warehouse) -> None:
     """Replace the inferred tables from the CSV files under ``path``, and quarantine their malformed lines."""
-    lines = csv_lines.number_lines(csv_lines.scan_text(warehouse.spark.read, path))
+    file_system, root = files.resolve(warehouse.spark, path)
+    folder = file_system.makeQualified(root).toUri().getPath()
+    lines = csv_lines.number_lines(csv_lines.scan_text(warehouse.spark.read, path), folder)
     data = csv_lines.data_lines(lines, materialize(csv_lines.read_headers(lines), "headers"))
     with Draft(warehouse) as draft:
         draft.write_all({COLUMNS_TABLE: column_types(data), MALFORMED_TABLE: csv_lines.malformed_lines(data)})

@@ -19,7 +19,6 @@ from emberlake.runtime.scratch import scratch_scope
 from emberlake.schemas import (
     CALENDAR_TABLE,
     CALL_TYPES,
-    CODE_DIMENSIONS,
     DIMENSIONS,
     FACT_TABLE,
     KEY,

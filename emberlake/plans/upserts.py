@@ -136,25 +136,32 @@ def relocate(delivered: DataFrame, warehouse: Warehouse) -> None:
     A location remembers the incident that describes it, so a delivery alone shows whether it takes over. Staging
     is searched only for addresses that this very incident has left, and for those stored without that memory.
     """
-    address, number, described_by = F.col(LOCATIONS.name), F.col(KEY).try_cast("bigint"), F.col(DESCRIBED_BY)
-    now_at = F.when(F.col("reason").isNull(), address).alias("now_at")
-    whereabouts = constraints.with_reasons(delivered).select(number.alias(DESCRIBED_BY), now_at, KEY)
-    whereabouts = whereabouts.where(described_by.cast("string") == F.col(KEY))
-
-    def left_behind() -> DataFrame:
-        return _stored_locations(warehouse).join(whereabouts, DESCRIBED_BY).where(~address.eqNullSafe(F.col("now_at")))
-
-    known = _stored_locations(warehouse).select(address, LOCATIONS.id, described_by)
-    arrivals = lookup(constraints.fitting(delivered), known, [LOCATIONS.name])
-    describing = materialize(arrivals.where(described_by.isNull() | (number <= described_by)), "describing")
-    untracked = describing.where(F.col(LOCATIONS.id).isNotNull() & described_by.isNull()).select(address)
-    in_doubt = materialize(untracked.union(left_behind().select(address)).distinct(), "addresses")
-    if in_doubt.isEmpty():
+    known = _stored_locations(warehouse).select(LOCATIONS.name, LOCATIONS.id, DESCRIBED_BY)
+    arrivals, described_by = lookup(constraints.fitting(delivered), known, [LOCATIONS.name]), F.col(DESCRIBED_BY)
+    describing = materialize(arrivals.where(described_by.isNull() | (_incident_id() <= described_by)), "describing")
+    untracked = describing.where(F.col(LOCATIONS.id).isNotNull() & described_by.isNull())
+    in_doubt = union_all(rows.select(LOCATIONS.name) for rows in (untracked, _left_behind(delivered, warehouse)))
+    addresses = materialize(in_doubt.distinct(), "addresses")
+    if addresses.isEmpty():
         upsert_locations(describing, warehouse)
         return
-    searched = lookup(staging_table(warehouse).read(), in_doubt, [LOCATIONS.name], "inner")
+    searched = lookup(staging_table(warehouse).read(), addresses, [LOCATIONS.name], "inner")
     upsert_locations(searched.unionByName(describing.select(*schemas.STAGING)), warehouse)
-    location_table(warehouse).merge(left_behind().withColumn(DESCRIBED_BY, F.lit(_NO_INCIDENT)))
+    location_table(warehouse).merge(_left_behind(delivered, warehouse).withColumn(DESCRIBED_BY, F.lit(_NO_INCIDENT)))
+
+
+def _left_behind(delivered: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """The stored locations whose describing incident was delivered with another address, or no longer fits."""
+    now_at = F.when(F.col("reason").isNull(), F.col(LOCATIONS.name)).alias("now_at")
+    whereabouts = constraints.with_reasons(delivered).select(_incident_id().alias(DESCRIBED_BY), now_at)
+    described = _stored_locations(warehouse).join(whereabouts, DESCRIBED_BY)
+    return described.where(~F.col(LOCATIONS.name).eqNullSafe(F.col("now_at")))
+
+
+def _incident_id() -> Column:
+    """The id that a staged row's fact would have; null unless its number is the plain text of an integer."""
+    number = F.col(KEY).try_cast("bigint")
+    return F.when(number.cast("string") == F.col(KEY), number)
 
 
 def _stored_locations(warehouse: Warehouse) -> DataFrame:
@@ -175,8 +182,7 @@ def upsert_facts(
     fact of a row that no longer fits is removed, so that each incident is in exactly one of the two tables.
     """
     fitting, misfits = constraints.fitting(staging), constraints.misfits(staging)
-    number = F.col(KEY).try_cast("bigint")
-    retired = misfits.where(number.cast("string") == F.col(KEY)).select(number.alias("incident_id"))
+    retired = misfits.select(_incident_id().alias("incident_id")).dropna()
     rules = {"updated_row": keep_call_type, "removals": retired if retire_misfits else None}
     merge = partial(fact_table(warehouse).merge, build_facts(fitting, tables), **rules)
     quarantine = partial(quarantine_table(warehouse).merge, misfits, removals=fitting.select(KEY))

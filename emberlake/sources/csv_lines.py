@@ -52,14 +52,14 @@ def line_text() -> Column:
     return F.array_join("fields", ",")
 
 
-def unquoted(field: str) -> str:
-    """SQL for the content of a field, which is given as SQL."""
-    return f"""IF(startswith({field}, '"'), replace(substr({field}, 2, length({field}) - 2), '""', '"'), {field})"""
+def all_cells() -> Column:
+    """The ``fields`` of a well-formed line, without their quotes."""
 
+    def unquoted(field: Column) -> Column:
+        inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"'), inner).otherwise(field)
 
-def all_cells() -> Column:
-    """The contents of all ``fields``."""
-    return F.expr(f"transform(fields, field -> {unquoted('field')})")
+    return F.transform("fields", unquoted)
 
 
 def _unescaped(name: Column) -> Column:
@@ -72,8 +72,8 @@ def scan_text(reader: DataFrameReader | DataStreamReader, path: str) -> DataFram
     return text.selectExpr("_metadata.file_path AS part", "_metadata.file_block_start AS split_start", "value AS text")
 
 
-def number_lines(text: DataFrame) -> DataFrame:
-    """Split scanned text into fields, and give it its ``LINE_ORDER``.
+def number_lines(text: DataFrame, folder: str = "") -> DataFrame:
+    """Split scanned text into fields, and give it its ``LINE_ORDER``. File names keep their path below ``folder``.
 
     ``line_no`` rises within a file split and depends on how files were split, so the lines are stored
     with it: every later pass then agrees on which line is the header, and none parses a line again.
@@ -81,7 +81,11 @@ def number_lines(text: DataFrame) -> DataFrame:
     lines = materialize(split_lines(text.withColumn("line_no", F.monotonically_increasing_id())), "lines")
     path = _unescaped(F.col("part"))
     export_folder = F.substring_index(F.substring_index(path, "/file_name=", -1), "/", 1)
-    name = F.when(path.contains("/file_name="), _unescaped(export_folder)).otherwise(F.substring_index(path, "/", -1))
+    name = (
+        F.when(path.contains("/file_name="), _unescaped(export_folder))
+        .when(path.contains(f"{folder}/"), F.substring_index(path, f"{folder}/", -1))
+        .otherwise(F.substring_index(path, "/", -1))
+    )
     return lines.withColumn("file_name", name)
 
 

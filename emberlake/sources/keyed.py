@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from emberlake.functions.columns import casts, literal_array
 from emberlake.operators.cleaning import add_missing_columns
-from emberlake.runtime import files
 from emberlake.runtime.scratch import materialize, scratch_scope
 from emberlake.schemas import Schema
 from emberlake.sources.warehouse import Warehouse

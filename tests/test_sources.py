@@ -29,8 +29,8 @@ COUNTS = {"id": "bigint", "n": "bigint"}
 
 
 def write_files(folder: Path, files: dict[str, str]) -> str:
-    folder.mkdir()
     for name, text in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
         (folder / name).write_bytes(gzip.compress(text.encode()) if name.endswith(".gz") else text.encode())
     return str(folder)
 
@@ -107,7 +107,7 @@ def test_the_inferred_extract_and_the_listed_columns(spark, tmp_path):
 
 def test_an_inferred_load_types_each_file_by_itself_and_replaces_the_last(tmp_path, warehouse):
     inferred.load_inferred(write_files(tmp_path / "old", {"old.csv": "x\n1\n"}), warehouse)
-    files = {"a.csv": 'x,y\n"007",1\n\n1,2,3\n8\n', "b.csv": "x\nseven\n"}
+    files = {"a.csv": 'x,y\n"007",1\n\n1,2,3\n8\n', "later/a.csv": "x\nseven\n"}
     inferred.load_inferred(write_files(tmp_path / "new", files), warehouse)
     typed = inferred.read_file(warehouse, "a.csv")
     assert typed.dtypes == [("record_no", "bigint"), ("x", "bigint"), ("y", "double")]
