@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from decimal import Decimal
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberlake.functions.columns import column
@@ -50,9 +50,14 @@ def _breaks_any(rows: DataFrame, declared: Schema) -> str:
     return f"({' OR '.join(limit.broken for limit in _limits(rows, declared))}) IS TRUE"
 
 
+def fits(rows: DataFrame, declared: Schema = DECLARED_TYPES) -> Column:
+    """Whether a row of this table keeps every declared limit. Nulls keep them all."""
+    return F.expr(f"NOT ({_breaks_any(rows, declared)})")
+
+
 def fitting(rows: DataFrame, declared: Schema = DECLARED_TYPES) -> DataFrame:
-    """The rows that keep every declared limit. Nulls keep them all."""
-    return rows.where(f"NOT ({_breaks_any(rows, declared)})")
+    """The rows that keep every declared limit."""
+    return rows.where(fits(rows, declared))
 
 
 def with_reasons(rows: DataFrame, declared: Schema = DECLARED_TYPES) -> DataFrame:

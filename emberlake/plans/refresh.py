@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberlake import schemas
+from emberlake.operators.constraints import fits
 from emberlake.operators.profiling import list_columns, row_counts
 from emberlake.operators.reshape import union_all
 from emberlake.plans import star
@@ -69,11 +70,15 @@ def describe_warehouse(warehouse: Warehouse) -> DataFrame:
 def _prepare(draft: Draft, source: Source, load_star: bool, limit: int | None) -> Draft:
     """The draft with every table of the refreshed warehouse, checked."""
     spark = draft.warehouse.spark
-    draft.write_all(staging_tables(open_extract(spark, source), source, draft.warehouse, limit))
-    if load_star:
-        star.draft_star(draft.tables[STAGING_TABLE], draft.tables.get(schemas.DETAILS_TABLE), draft)
-    else:
-        draft.write_all({name: empty_table(spark, REFRESHED[name]) for name in REFRESHED if name != STAGING_TABLE})
+    tables = staging_tables(open_extract(spark, source), source, draft.warehouse, limit)
+    if not load_star:
+        draft.write_all({**{name: empty_table(spark, schema) for name, schema in REFRESHED.items()}, **tables})
+        return draft
+    # Rows are judged as they are written, so that each later scan reads only the columns that it needs.
+    staging = tables.pop(STAGING_TABLE)
+    writes = [partial(draft.write_parted, STAGING_TABLE, staging, fits(staging)), partial(draft.write_all, tables)]
+    (fitting, unfit), _ = concurrently(spark, writes)
+    star.draft_star(draft, draft.tables[STAGING_TABLE], fitting, unfit, draft.tables.get(schemas.DETAILS_TABLE))
     return draft
 
 

@@ -79,18 +79,21 @@ def named_facts(warehouse: Warehouse, named: Sequence[Dimension] = STAGED_DIMENS
     return with_dimensions(warehouse.read(FACT_TABLE, schemas.FACT), names)
 
 
-def draft_star(staging: DataFrame, details: DataFrame | None, draft: Draft) -> None:
-    """Write the seven dimensions, the facts and the quarantine of a stored staging table to ``draft``, and check them.
+def draft_star(
+    draft: Draft, staging: DataFrame, fitting: DataFrame, unfit: DataFrame, details: DataFrame | None
+) -> None:
+    """Write the seven dimensions, the facts and the quarantine to ``draft``, and check them against ``staging``.
 
-    If ``details`` has the call type of each incident, it feeds that dimension, which otherwise stays empty.
+    ``fitting`` are the staged rows that fit, and ``unfit`` holds at least all others. If ``details`` has the call
+    type of each incident, it feeds that dimension, which otherwise stays empty.
     """
-    spark, fitting = staging.sparkSession, constraints.fitting(staging)
+    spark = staging.sparkSession
     numberings = [
         lambda: {LOCATIONS: dimensions.location_dimension(fitting)},
         lambda: dimensions.code_dimensions(fitting),
     ]
     unnumbered = {
-        QUARANTINE_TABLE: constraints.misfits(staging),
+        QUARANTINE_TABLE: constraints.misfits(unfit),
         CALENDAR_TABLE: dimensions.calendar_dimension(fitting),
     }
     incidents = fitting
@@ -135,5 +138,5 @@ def check_star(star: Mapping[str, DataFrame], staging: DataFrame) -> None:
 def load_star(staging: DataFrame, warehouse: Warehouse, details: DataFrame | None = None) -> None:
     """Replace dimensions, facts and quarantine from a staging table, unless a check fails."""
     with Draft(warehouse) as draft:
-        draft_star(staging, details, draft)
+        draft_star(draft, staging, constraints.fitting(staging), staging, details)
         draft.publish(FACT_TABLE)

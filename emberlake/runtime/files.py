@@ -31,6 +31,12 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
 
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The locations that match a glob pattern."""
+    file_system, path = resolve(spark, pattern)
+    return [status.getPath().toString() for status in file_system.globStatus(path) or ()]
+
+
 def first_child(spark: SparkSession, folder: str, pattern: str) -> str | None:
     """The name of one entry of ``folder`` that matches the glob ``pattern``, if there is any."""
     file_system, path = resolve(spark, f"{folder}/{pattern}")

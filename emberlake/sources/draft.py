@@ -5,12 +5,14 @@ from functools import partial
 from typing import Self
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from emberlake.runtime import files
 from emberlake.runtime.concurrency import concurrently
 from emberlake.sources.warehouse import Warehouse
 
+_SIDE = "meets_condition"
+
 
 class Draft:
     """A context in which ``tables`` wait in a folder of their own. What is not published by its end is given up."""
@@ -35,6 +37,16 @@ class Draft:
         self.tables[table] = self.warehouse.spark.read.schema(rows.schema).parquet(folder)
         return self.tables[table]
 
+    def write_parted(self, table: str, rows: DataFrame, condition: Column) -> tuple[DataFrame, DataFrame]:
+        """``write``, returning the rows that meet ``condition`` and the others, which lie in separate files."""
+        folder, marked = f"{self._folder}/{table}", rows.withColumn(_SIDE, condition)
+        marked.write.mode("overwrite").partitionBy(_SIDE).parquet(folder)
+        stored = self.warehouse.spark.read.schema(marked.schema).parquet(folder)
+        self.tables[table] = stored.drop(_SIDE)
+        if not stored.inputFiles():
+            self.write(table, rows.limit(0))
+        return stored.where(_SIDE).drop(_SIDE), stored.where(f"NOT {_SIDE}").drop(_SIDE)
+
     def write_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Store several independent tables at the same time."""
         concurrently(self.warehouse.spark, (partial(self.write, table, rows) for table, rows in tables.items()))

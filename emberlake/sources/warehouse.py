@@ -3,6 +3,7 @@
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -106,11 +107,9 @@ class Warehouse:
             self.spark.catalog.recoverPartitions(self._catalog_name(table))
 
     def take_in(self, table: str, folder: str) -> None:
-        """Add the Parquet files of a folder on the warehouse's own file system to a table, by moving them."""
-        if not files.exists(self.spark, self.path(table)):
-            files.move(self.spark, folder, self.path(table))
-        parts = (name for name in files.children(self.spark, folder) if name.endswith(".parquet"))
-        moves = (partial(files.move, self.spark, f"{folder}/{name}", f"{self.path(table)}/{name}") for name in parts)
+        """Add the Parquet files in a folder and its subfolders to a table, by moving them within the file system."""
+        parts = [part for depth in ("*", "*/*") for part in files.matching(self.spark, f"{folder}/{depth}.parquet")]
+        moves = (partial(files.move, self.spark, part, f"{self.path(table)}/{uuid4().hex}.parquet") for part in parts)
         concurrently(self.spark, moves)
         if self._is_registered(table):
             self.spark.catalog.refreshTable(self._catalog_name(table))

@@ -116,7 +116,8 @@ def test_a_refresh_writes_staging_and_facts_once_and_leaves_no_draft(warehouse,
 
     monkeypatch.setattr(DataFrameWriter, "__init__", counting)
     refresh.full_refresh(EXAMPLE, warehouse)
-    assert [written.count(set(schema)) for schema in (schemas.STAGING, schemas.FACT, schemas.QUARANTINE)] == [1, 1, 1]
+    written.remove(set(schemas.QUARANTINE))
+    assert [sum(columns >= set(schema) for columns in written) for schema in (schemas.STAGING, schemas.FACT)] == [1, 1]
     assert not list(Path(warehouse.location).glob("draft*"))
 
 
