@@ -1,6 +1,6 @@
 """Inferring column types from all of a table's text cells, for sources that declare none."""
 
-from collections.abc import Sequence
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,10 +18,11 @@ def type_rank(name: str) -> Column:
     return F.when(cells.is_short_integer(name), 0).when(numeric, 1).otherwise(2)
 
 
-def with_inferred_types(rows: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Convert each named text column to the narrowest type that holds all its cells.
+def with_inferred_types(rows: DataFrame, declared: Collection[str] = ()) -> DataFrame:
+    """Convert each text column that is not ``declared`` to the narrowest type that holds all its cells.
 
     Codes that look like numbers lose their leading zeros, so the load never falls back on this by itself.
     """
+    names = [name for name, data_type in rows.dtypes if data_type == "string" and name not in declared]
     ranks = rows.agg(F.array(*(F.coalesce(F.max(type_rank(name)), F.lit(2)) for name in names))).first()[0]
     return rows.withColumns({name: READERS[TYPES[rank]](name) for name, rank in zip(names, ranks)})

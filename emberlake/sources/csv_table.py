@@ -48,7 +48,7 @@ def read_csv(
         raise ValueError(f"{broken[0]} has a line with more fields than its header: {broken[1]:.200}")
     rows, declared = scanned.drop(FILE_ORDER, MALFORMED_LINE), types or {}
     if infer_types:
-        rows = with_inferred_types(rows, [name for name in rows.columns if name not in declared])
+        rows = with_inferred_types(rows, declared)
     return rows.withColumns({name: cells.value(name).try_cast(data_type) for name, data_type in declared.items()})
 
 
