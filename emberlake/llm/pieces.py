@@ -10,8 +10,8 @@ The ids are then read off backwards. The time is linear in the length of the tex
 import codecs
 import re
 from array import array
-from collections.abc import Callable, Sequence
-from functools import cached_property
+from collections.abc import Callable, Collection, Mapping, Sequence
+from functools import cached_property, partial
 from math import inf
 
 import ahocorasick
@@ -24,8 +24,9 @@ from emberlake.llm.documents import utf8_of
 from emberlake.llm.piece_model import SPACE_MARK, Kind, PieceModel
 from emberlake.llm.tasks import annotate
 
-# Characters of words, and pieces of pairs, whose results one task remembers.
+# How much one task remembers: the ids of words of so many characters in all, and so many tested pairs.
 MEMO_SIZE = 3_000_000
+MEMO_PAIRS = 1_500_000
 
 _REPLACE_EACH_BYTE = "emberlake-replace-each-byte"
 codecs.register_error(_REPLACE_EACH_BYTE, lambda error: ("\N{REPLACEMENT CHARACTER}", error.start + 1))
@@ -88,31 +89,85 @@ class _Memo(dict):
         return result
 
 
+def _word_pattern(pieces: Collection[str]) -> re.Pattern:
+    """The finest way of cutting a text that cuts no piece. Each part then has a table of its own, which can be reused.
+
+    The choices are to cut after every run of letters, only before spaces, or not at all.
+    """
+    characters = {*"".join(pieces), *map(chr, range(128))} - {SPACE_MARK}
+    marks = re.escape("".join(sorted(c for c in characters if not c.isalpha() and c <= "\uffff")))
+    shapes = (f"{SPACE_MARK}*[{marks}]*[^{SPACE_MARK}{marks}]*", f"{SPACE_MARK}*[^{SPACE_MARK}]*", ".*")
+    words = (re.compile(f"(?=.){shape}", re.DOTALL) for shape in shapes)
+    return next(word for word in words if all(map(word.fullmatch, pieces)))
+
+
+def _history(scores: Mapping[str, float], piece: str) -> list[tuple[str, str, float]]:
+    """While the piece's own characters merge: the first part, the last part and the score of the next merge."""
+    parts, steps = list(piece), []
+    while True:
+        offers = [scores.get(left + right, -inf) for left, right in zip(parts, parts[1:])]
+        best = max(offers, default=-inf)
+        steps.append((parts[0], parts[-1], best))
+        if best == -inf:
+            return steps
+        place = offers.index(best)
+        parts[place : place + 2] = [parts[place] + parts[place + 1]]
+
+
+class _PairTest:
+    """Tells whether two pieces can be neighbours.
+
+    The automaton holds on to this, and the garbage collector cannot look into an automaton. So this must not refer
+    back to the encoder, or no task's memos would ever be freed.
+    """
+
+    def __init__(self, scores: Mapping[str, float]):
+        self.scores, self.history = scores, _Memo(partial(_history, scores))
+        self.pairs_tested = 0
+
+    def __call__(self, left: str, right: str) -> bool:
+        """Whether both pieces form before any merge across their border. Of equal scores, the leftmost merges first."""
+        self.pairs_tested += 1
+        right_steps = self.history[right]
+        forms_by_itself = right_steps[-1][0] == right
+        if not (left and forms_by_itself):
+            return forms_by_itself
+        left_steps, left_done, right_done = self.history[left], 0, 0
+        while True:
+            _, before_border, left_score = left_steps[left_done]
+            after_border, _, right_score = right_steps[right_done]
+            across = self.scores.get(before_border + after_border, -inf)
+            if across > left_score and across >= right_score:
+                return False
+            if left_score == right_score == -inf:
+                return True
+            if left_score >= right_score:
+                left_done += 1
+            else:
+                right_done += 1
+
+
 class Encoder:
     """Turns UTF-8 text into ids."""
 
     def __init__(self, model: PieceModel, add_start: bool = False, add_end: bool = True):
         self.ids = model.ids_of(Kind.NORMAL)
-        self.scores = {piece: model.scores[number] for piece, number in self.ids.items()}
+        self.compatible = _PairTest({piece: model.scores[number] for piece, number in self.ids.items()})
         self.byte_ids = {int(piece[1:-1], 16): number for piece, number in model.ids_of(Kind.BYTE).items()}
         if any(character not in self.ids for character in set("".join(self.ids))):
             raise ValueError("the model has pieces whose characters are not pieces themselves")
         self.prefix = SPACE_MARK if model.dummy_prefix else ""
         self.start = array("i", [model.start_id] * add_start).tobytes()
         self.end = array("i", [model.end_id] * add_end).tobytes()
-        # Where no piece reaches from one word into the next, each word has a table of its own that can be reused.
-        words_are_apart = all(SPACE_MARK not in piece.lstrip(SPACE_MARK) for piece in self.ids)
-        self.word = re.compile(f"{SPACE_MARK}+[^{SPACE_MARK}]*|[^{SPACE_MARK}]+" if words_are_apart else "(?s).+")
+        self.word = _word_pattern(self.ids)
         self.encoded = _Memo(self._encoded)
-        self.compatible = _Memo(self._compatible)
-        self.history = _Memo(self._history)
 
     @cached_property
     def automaton(self) -> ahocorasick.Automaton:
-        """Finds every piece in a text, in order of their ends."""
+        """Finds every piece in a text, in order of their ends, with its length and the pieces that it may follow."""
         automaton = ahocorasick.Automaton()
         for piece in self.ids:
-            automaton.add_word(piece, piece)
+            automaton.add_word(piece, (piece, len(piece), _Memo(partial(self.compatible, right=piece))))
         automaton.make_automaton()
         return automaton
 
@@ -126,9 +181,12 @@ class Encoder:
 
         One more, empty, entry follows. Index -1 finds it as the piece before the start of the word.
         """
-        table, compatible = [""] * (len(word) + 1), self.compatible
-        for end, piece in self.automaton.iter(word):
-            if not table[end] and compatible[table[end - len(piece)], piece]:
+        if self.compatible.pairs_tested > MEMO_PAIRS:
+            del self.automaton
+            self.compatible.pairs_tested = 0
+        table = [""] * (len(word) + 1)
+        for end, (piece, length, may_follow) in self.automaton.iter(word):
+            if not table[end] and may_follow[table[end - length]]:
                 table[end] = piece
         return table
 
@@ -144,39 +202,6 @@ class Encoder:
         ids.reverse()
         return ids.tobytes()
 
-    def _history(self, piece: str) -> list[tuple[str, str, float]]:
-        """While the piece's own characters merge: the first part, the last part and the score of the next merge."""
-        parts, steps = list(piece), []
-        while True:
-            scores = [self.scores.get(left + right, -inf) for left, right in zip(parts, parts[1:])]
-            best = max(scores, default=-inf)
-            steps.append((parts[0], parts[-1], best))
-            if best == -inf:
-                return steps
-            place = scores.index(best)
-            parts[place : place + 2] = [parts[place] + parts[place + 1]]
-
-    def _compatible(self, pair: tuple[str, str]) -> bool:
-        """Whether both pieces form before any merge across their border. Of equal scores, the leftmost merges first."""
-        left, right = pair
-        right_steps = self.history[right]
-        forms_by_itself = right_steps[-1][0] == right
-        if not (left and forms_by_itself):
-            return forms_by_itself
-        left_steps, left_done, right_done = self.history[left], 0, 0
-        while True:
-            _, before_border, left_score = left_steps[left_done]
-            after_border, _, right_score = right_steps[right_done]
-            across = self.scores.get(before_border + after_border, -inf)
-            if across > left_score and across >= right_score:
-                return False
-            if left_score == right_score == -inf:
-                return True
-            if left_score >= right_score:
-                left_done += 1
-            else:
-                right_done += 1
-
 
 class Decoder:
     """Turns ids into text. Each byte that is no part of a valid character becomes the replacement character."""

@@ -1,6 +1,8 @@
 """Encoding and decoding against the sentencepiece library, and against plain merging on invented vocabularies."""
 
+import gc
 import os
+import weakref
 from pathlib import Path
 
 import numpy as np
@@ -46,11 +48,21 @@ def test_any_text_is_encoded_as_the_library_does(model, library):
 
 def test_every_piece_and_every_run_of_spaces_is_encoded_as_the_library_does(model, library, monkeypatch):
     monkeypatch.setattr(pieces, "MEMO_SIZE", 50_000)
+    monkeypatch.setattr(pieces, "MEMO_PAIRS", 20_000)
     encoder = pieces.Encoder(model, add_end=False)
     texts = [*model.pieces, *(f"a{' ' * spaces}{word}" for spaces in range(70) for word in ("", "the", "🔥"))]
     assert [encoder(text.encode()).tolist() for text in texts] == library.encode(texts)
 
 
+def test_a_used_encoder_is_freed(model):
+    encoder = pieces.Encoder(model)
+    encoder(b"some words")
+    watched = weakref.ref(encoder)
+    del encoder
+    gc.collect()
+    assert watched() is None
+
+
 def test_any_ids_are_decoded_as_the_library_does(model, library):
     decoder = pieces.Decoder(model)
 
