@@ -31,7 +31,9 @@ def rows_with_keys(docs: DataFrame, keys: DataFrame, id_column: str, text_column
     The join and the choice among repeated rows share one shuffle.
     """
     fields = [column(name).alias(f"_{place}") for place, name in enumerate(docs.columns)]
-    keyed = docs.select(row_key(id_column, text_column).alias("row_key"), *fields)
+    # Stored keys have nullable fields. A cast left to the join would hide its partitioning from the next step.
+    key = row_key(id_column, text_column).cast(keys.schema[0].dataType)
+    keyed = docs.select(key.alias("row_key"), *fields)
     chosen = keyed.join(keys.toDF("row_key"), "row_key", "left_semi")
     others = [F.col(f"_{place}").cast("string") for place, name in enumerate(docs.columns) if name != text_column]
     return keep_first(chosen, ["row_key"], others).drop("row_key").toDF(*docs.columns)

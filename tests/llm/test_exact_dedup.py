@@ -59,6 +59,7 @@ def test_dropping_keeps_one_whole_row_of_each_group(spark, like_a_cluster):
     docs = documents(spark, ODD_ROWS, **clashing("kept"))
     kept = drop_exact_duplicates(docs)
     assert kept.dtypes == docs.dtypes
+    assert "Exchange" not in final_plan(kept).partition("Join")[0]
     expected = [ODD_ROWS[place] for place in (2, 3, 4, 7, 9, 11, 12, 13, 14, 16, 17)]
     assert Counter((row["doc_id"], row["text"], row["kept"]) for row in records(kept)) == Counter(
         (*row, "extra") for row in expected
