@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from emberlake.functions.columns import column
 from emberlake.operators.joins import lookup
+from emberlake.operators.ordered import OrderedGroups, sum_before
 from emberlake.runtime.scratch import materialize
 
 TURNS_PER_PART = 4_096
@@ -71,12 +72,15 @@ def gather_turns(
 ) -> DataFrame:
     """The ``role`` and ``text`` of each conversation's rows as an array, in the order of ``turn``.
 
-    Every ``turns_per_part`` turn numbers make one ``part`` and one row. A repeated row counts once. Rows with the
-    same number are ordered by role and text, and those without one end part 0. A null id names one conversation.
+    Every ``turns_per_part`` turns make one ``part`` and one row, however they are numbered. A repeated row counts
+    once. Rows with the same number are ordered by role and text, and those without one come last. A null id names
+    one conversation.
     """
+    keys = [f"key_{place}" for place in range(len(by))]
     turn = F.struct(F.col("turn").isNull().alias("unnumbered"), "turn", "role", "text")
-    spoken = F.transform(F.sort_array(F.collect_set(turn)), lambda each: each.dropFields("unnumbered", "turn"))
-    return turns.groupBy(*map(column, by), F.expr(f"nvl(turn div {turns_per_part}, 0) AS part")).agg(spoken.alias(name))
+    parted = _with_part(turns.select(*map(column, by), turn).toDF(*keys, "turn"), keys, turns_per_part)
+    spoken = F.transform(F.sort_array(F.collect_set("turn")), lambda each: each.dropFields("unnumbered", "turn"))
+    return parted.groupBy(*keys, "part").agg(spoken).toDF(*by, "part", name)
 
 
 def format_preferences(
@@ -113,6 +117,19 @@ def format_preferences(
     return split.select("passed.*", *(result.alias(name) for result, name in zip(results, _RESULTS)))
 
 
+def _with_part(turns: DataFrame, keys: Sequence[str], turns_per_part: int) -> DataFrame:
+    """Add each turn's ``part``. Conversations that need several are ranked in slices, and never in one task."""
+    sizes = turns.groupBy(*keys).count()
+    long_ones = materialize(sizes.where(F.col("count") > turns_per_part), "long-conversations")
+    if long_ones.isEmpty():
+        return turns.selectExpr("*", "0L AS part")
+    sized = lookup(turns, long_ones, keys, match_nulls=True)
+    ordered = OrderedGroups.of(sized.where("count IS NOT NULL").drop("count").distinct(), keys, ["turn"])
+    placed = ordered.with_columns(place=sum_before(F.lit(1))).rows
+    in_parts = placed.selectExpr(*keys, "turn", f"place div {turns_per_part} AS part")
+    return sized.where("count IS NULL").selectExpr(*keys, "turn", "0L AS part").union(in_parts)
+
+
 def _split(sides: DataFrame, agreed_so_far: Column, template: ChatTemplate) -> DataFrame:
     """Move the turns that both sides begin with to ``prompt``, and add the findings that decide the status."""
     agreement = F.array_append(F.zip_with("chosen", "rejected", F.equal_null), False)

@@ -106,3 +106,15 @@ def test_the_parts_of_long_conversations_join_up_to_the_whole(spark, like_a_clus
 
 def test_no_pairs_give_no_rows(spark):
     assert records(format_preferences(table(spark, PAIRS, []).drop("pair_id"))) == []
+
+
+def test_parts_are_bounded_however_the_turns_are_numbered(spark):
+    said = [f"{place:03}" for place in range(100)]
+    numberings = {1: [None] * 100, 2: [7] * 100, 3: range(-(10**6), 10**6, 20_000), None: [0] * 50 + [None] * 50}
+    rows = [(conv_id, turn, "user", text) for conv_id, turns in numberings.items() for turn, text in zip(turns, said)]
+    rows += [(4, 10**place, "user", said[place]) for place in range(3)] * 9
+    turns = spark.createDataFrame(rows + rows[::3], "conv_id long, turn int, role string, text string")
+    parts = gather_turns(turns.selectExpr("*", "1 AS count", "2 AS part"), turns_per_part=8)
+    found = {(conv_id, part): texts for conv_id, part, texts in parts.select("conv_id", "part", "turns.text").collect()}
+    long_ones = {(conv_id, part): said[8 * part : 8 * part + 8] for conv_id in numberings for part in range(13)}
+    assert found == {**long_ones, (4, 0): said[:3]}
