@@ -12,8 +12,8 @@ from functools import reduce
 
 from emberlake.llm.transducers import Arc, Transducer
 
-ALPHABET = (OTHER, INSULT, VIOLENCE, INTENT, TARGET, NEGATION, REPORT, QUOTE, PAUSE, ATTACK) = (
-    "other insult violence intent target negation report quote pause attack".split()
+ALPHABET = (OTHER, INSULT, VIOLENCE, INTENT, TARGET, NEGATION, SPEAKER, REPORT, QUOTE, PAUSE, ATTACK) = (
+    "other insult violence intent target negation speaker report quote pause attack".split()
 )
 
 # The English words and the marks of each class. Insults of other languages and jargons are learned from labels.
@@ -23,6 +23,7 @@ WORD_CLASSES = {
     INTENT: "going gonna i'll shall should wanna want we'll will",
     TARGET: "her him them u y'all you you're your yourself yourselves",
     NEGATION: "ain't aren't can't cannot didn't doesn't don't isn't never no nobody not wasn't won't wouldn't",
+    SPEAKER: "i i've we we've",
     REPORT: "alleged called claimed claims quoted reported said says shouted told tweeted wrote yelled",
     QUOTE: '" “ ” „ « »',
     PAUSE: ", : but",
@@ -103,14 +104,15 @@ def negations(weights: GrammarWeights) -> Transducer:
 
 
 def reported_speech(weights: GrammarWeights) -> Transducer:
-    """Discounts an attack that follows a verb of saying or stands in quotation marks."""
+    """Discounts an attack that follows a verb of saying or stands in quotation marks. "I said" excuses nothing."""
 
-    def step(state: tuple[bool, bool], symbol: str) -> Iterator[Arc]:
-        reported, quoted = state
+    def step(state: tuple[bool, bool, bool], symbol: str) -> Iterator[Arc]:
+        reported, quoted, after_speaker = state
         weight = weights.reported if (reported or quoted) and symbol == ATTACK else 0.0
-        yield (reported or symbol == REPORT, quoted != (symbol == QUOTE)), symbol, weight
+        reported = reported or (symbol == REPORT and not after_speaker)
+        yield (reported, quoted != (symbol == QUOTE), symbol == SPEAKER), symbol, weight
 
-    return Transducer.explored(ALPHABET, (False, False), step)
+    return Transducer.explored(ALPHABET, (False, False, False), step)
 
 
 def _fading(words_left: int, symbol: str) -> int:

@@ -44,12 +44,14 @@ _PLAIN_WORD = ((OTHER, 0.0),)
 class ToxicityModel:
     """The grammar's weights, further ``insults`` with the log-probability that they are such, and a calibration.
 
-    The defaults know English and need no labels.
+    The defaults know English and need no labels. For another language, ``word_classes`` lists the lower-case words
+    of each of the grammar's classes.
     """
 
     weights: GrammarWeights = GrammarWeights()
     insults: Mapping[str, float] = field(default_factory=dict)
     calibration: Calibration = Calibration(-3.0, (7.0, 0.0))
+    word_classes: Mapping[str, str] = field(default_factory=WORD_CLASSES.copy)
 
     def score(self, docs: DataFrame, text_column: str = "text", carry: Sequence[str] | None = None) -> DataFrame:
         """The ``carry`` columns (by default all) of every row, with evidence, density, worst clause and ``score``.
@@ -71,6 +73,7 @@ def fit_toxicity(
     text_column: str = "text",
     max_training_rows: int = MAX_TRAINING_ROWS,
     weights: GrammarWeights = GrammarWeights(),
+    word_classes: Mapping[str, str] = WORD_CLASSES,
 ) -> ToxicityModel:
     """Learn insults and the calibration from at most ``max_training_rows`` labels, which a hash of the id chooses.
 
@@ -80,7 +83,7 @@ def fit_toxicity(
     chosen = head_rows(known_labels(labels, id_column, label_column), [F.xxhash64("id"), "id"], max_training_rows)
     texts = docs.select(column(id_column).alias("id"), utf8_of(text_column).alias("text"))
     examples = materialize(texts.join(F.broadcast(chosen), "id").select("label", "text").distinct(), "examples")
-    model = ToxicityModel(weights)
+    model = ToxicityModel(weights, word_classes=word_classes)
     toxic_share = examples.agg(F.avg("label")).first()[0] or 0
     if 0 < toxic_share < 1:
         model = replace(model, insults=_blamed(examples, _suspects(examples, toxic_share)))
@@ -158,7 +161,7 @@ class _ClauseScorer:
     def __init__(self, model: ToxicityModel):
         self.grammar = abuse_grammar(model.weights)
         self.lexicon = {term: [(INSULT, weight)] for term, weight in model.insults.items()}
-        for symbol, words in WORD_CLASSES.items():
+        for symbol, words in model.word_classes.items():
             for word in words.split():
                 self.lexicon.setdefault(word, []).append((symbol, 0.0))
 
@@ -183,7 +186,7 @@ class _ClauseScorer:
         return evidence, 1_000 * evidence / (len(lowered) or 1), worst_clause
 
     def is_triggered(self, text: str) -> bool:
-        return any(self.triggers.iter(text))
+        return len(self.triggers) > 0 and any(self.triggers.iter(text))
 
     def readings(self, token: str) -> Sequence[tuple[str, float]]:
         return [reading for term in _terms(token) for reading in self.lexicon.get(term, ())] or _PLAIN_WORD

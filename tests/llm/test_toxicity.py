@@ -22,6 +22,9 @@ def test_clauses_decide_and_not_single_words(spark):
         "No, you idiot!": True,
         "That is not fair. Idiot.": True,
         "She said you are an idiot.": False,
+        "I said you are an idiot.": True,
+        "We’ve told you that we will hurt you.": True,
+        "She claims I said you are an idiot.": False,
         "The word “idiot” is Greek.": False,
         'You wrote. "Hello" means nothing, you moron': True,
         "I will kill you.": True,
@@ -36,6 +39,14 @@ def test_clauses_decide_and_not_single_words(spark):
     assert scores["You are an idiot."] > scores["What an idiot."]
 
 
+def test_the_grammar_takes_the_words_of_another_language(spark):
+    cues = {grammar.TARGET: "du", grammar.NEGATION: "kein", grammar.REPORT: "sagte"}
+    docs = documents(spark, enumerate(["Du bist ein Depp.", "Du bist kein Depp.", "Er sagte, du bist ein Depp."]))
+    for word_classes, toxic in (({**cues, grammar.INSULT: "depp"}, {0}), (cues, set())):
+        scores = mapping(ToxicityModel(word_classes=word_classes).score(docs), "doc_id", "score")
+        assert {doc_id for doc_id, score in scores.items() if score >= 0.5} == toxic
+
+
 def best_outputs(machine: Transducer, inputs: dict[tuple, float]) -> dict[tuple, float]:
     """Every sequence that the machine can write for these weighted inputs, by listing all its paths."""
     outputs = {}
