@@ -29,17 +29,28 @@ def register(spark: SparkSession) -> None:
 
 
 def read_warc(
-    spark: SparkSession, path: str, columns: Sequence[str] = tuple(SCHEMA.names), where: Column | str = "true"
+    spark: SparkSession,
+    path: str,
+    columns: Sequence[str] = tuple(SCHEMA.names),
+    where: Column | str = "true",
+    max_decoded_bytes: int = 0,
 ) -> DataFrame:
     """The records of an archive or a folder of them (see ``warc_source``). A damaged file is an error that names it.
 
     What ``where`` says about headers is pushed into the scan, and later filters are not: Spark 4.1 keeps the last
     filters that it pushed for all further scans of a loaded table, which would lose rows when one is used twice.
+
+    Payloads come as they were sent. With ``max_decoded_bytes``, HTTP chunking and compression are undone instead, and
+    a payload is null if that fails or would inflate it beyond this size.
     """
     register(spark)
-    partition_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    options = {
+        "partitionBytes": spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes(),
+        "minPartitions": spark.sparkContext.defaultParallelism,
+        "maxDecodedBytes": max_decoded_bytes,
+    }
     reader = spark.read.format("warc").schema(StructType([SCHEMA[name] for name in columns]))
-    wanted = reader.load(files.absolute(spark, path), partitionBytes=partition_bytes).where(where)
+    wanted = reader.load(files.absolute(spark, path), **options).where(where)
     # No filter passes an observation.
     return wanted.observe(f"warc-{uuid4().hex}", F.count("*").alias("records"))
 

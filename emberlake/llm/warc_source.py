@@ -1,14 +1,16 @@
 """The ``warc`` data source: web archives as a table with one row per record.
 
-Reading packs whole files into partitions. Filters on the header columns are pushed into the scan, where a record
-is judged by its headers before any of its block is decoded. A schema without ``payload`` never decodes one.
+Reading packs whole files into partitions. Filters on the header columns are pushed into the scan. A record is
+judged by its own headers before any of its block is decoded, and then by ``http_status`` and ``media_type`` before
+its payload is. A schema without ``payload`` never decodes one.
 A loaded table serves one set of filters; ``warc.read_warc`` gives one that can be used freely.
 
 Writing appends compressed files. They stay hidden until every task has succeeded, so a lost executor leaves
 neither half a file nor a repeated record in view.
 
-Options: ``path`` (a file or a folder, at any location that pyarrow reaches), ``partitionBytes`` for reading, and
-``fileBytes`` and ``compressionLevel`` for writing.
+The option ``path`` is a file or a folder, at any location that pyarrow reaches. Reading also takes
+``partitionBytes``, ``minPartitions`` and ``maxDecodedBytes`` (see ``warc.read_warc``), and writing takes
+``fileBytes`` and ``compressionLevel``.
 """
 
 import io
@@ -16,7 +18,7 @@ import operator
 import os
 import re
 import zlib
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Container, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import chain
 from urllib.parse import urlsplit
@@ -26,8 +28,9 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import datasource as ds
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import BinaryType, LongType, MapType, StringType, StructField, StructType
+from pyspark.sql.types import BinaryType, IntegerType, LongType, MapType, StringType, StructField, StructType
 
+from emberlake.llm.http_messages import decoded, media_type, status_code
 from emberlake.llm.warc_records import Record, compress_record, format_head, format_record, read_records
 
 PARTITION_BYTES = 128 << 20
@@ -45,12 +48,15 @@ HEADER_COLUMNS = {
     "content_type": "Content-Type",
     "content_length": "Content-Length",
 }
+# The columns that follow from the head of the HTTP message in a record's block.
+HTTP_COLUMNS = {"http_status": IntegerType(), "media_type": StringType()}
 _FIELD_MAP = MapType(StringType(), StringType())
 _COLUMN_TYPES = {
     **dict.fromkeys(HEADER_COLUMNS, StringType()),
     "content_length": LongType(),
     "headers": _FIELD_MAP,
     "file": StringType(),
+    **HTTP_COLUMNS,
     "http_line": StringType(),
     "http_headers": _FIELD_MAP,
     "payload": BinaryType(),
@@ -84,7 +90,10 @@ class WarcDataSource(ds.DataSource):
         return SCHEMA
 
     def reader(self, schema: StructType) -> "WarcReader":
-        return WarcReader(self.options["path"], schema, int(self.options.get("partitionBytes", PARTITION_BYTES)))
+        partition_bytes = int(self.options.get("partitionBytes", PARTITION_BYTES))
+        min_partitions = int(self.options.get("minPartitions", 1))
+        max_decoded_bytes = int(self.options.get("maxDecodedBytes", 0))
+        return WarcReader(self.options["path"], schema, partition_bytes, min_partitions, max_decoded_bytes)
 
     def writer(self, schema: StructType, overwrite: bool) -> "WarcWriter":
         if overwrite:
@@ -99,21 +108,34 @@ class WarcDataSource(ds.DataSource):
 class WarcReader(ds.DataSourceReader):
     """Scans archives for the columns of ``schema``."""
 
-    def __init__(self, location: str, schema: StructType, partition_bytes: int = PARTITION_BYTES):
+    def __init__(
+        self,
+        location: str,
+        schema: StructType,
+        partition_bytes: int = PARTITION_BYTES,
+        min_partitions: int = 1,
+        max_decoded_bytes: int = 0,
+    ):
         self.file_system, self.path = _resolved(location)
-        self.schema, self.partition_bytes = to_arrow_schema(schema), partition_bytes
-        self.filters: list[ds.Filter] = []
+        self.schema, self.wanted = to_arrow_schema(schema), frozenset(schema.names)
+        self.partition_bytes, self.min_partitions = partition_bytes, min_partitions
+        self.max_decoded_bytes = max_decoded_bytes
+        self.record_filters: list[ds.Filter] = []
+        self.http_filters: list[ds.Filter] = []
 
     def pushFilters(self, filters: list[ds.Filter]) -> Iterable[ds.Filter]:
         """Take over the filters on header columns, and leave the others to Spark."""
-        self.filters = [condition for condition in filters if _is_on_header(condition)]
-        return [condition for condition in filters if not _is_on_header(condition)]
+        self.record_filters = [condition for condition in filters if _is_on(HEADER_COLUMNS, condition)]
+        self.http_filters = [condition for condition in filters if _is_on(HTTP_COLUMNS, condition)]
+        return [condition for condition in filters if not _is_on(HEADER_COLUMNS | HTTP_COLUMNS, condition)]
 
     def partitions(self) -> Sequence[ds.InputPartition]:
-        """Runs of files, largest first, that each hold about ``partition_bytes``."""
+        """Runs of files, largest first, that each hold about ``partition_bytes``, or less to make enough runs."""
+        archives = sorted(self._archives(), key=lambda archive: (-archive.size, archive.path))
+        capacity = min(self.partition_bytes, sum(archive.size for archive in archives) / self.min_partitions)
         runs, filled = [[]], 0
-        for archive in sorted(self._archives(), key=lambda archive: (-archive.size, archive.path)):
-            if runs[-1] and filled + archive.size > self.partition_bytes:
+        for archive in archives:
+            if runs[-1] and filled + archive.size > capacity:
                 runs.append([])
                 filled = 0
             runs[-1].append(archive.path)
@@ -124,7 +146,7 @@ class WarcReader(ds.DataSourceReader):
         rows, filled = [], 0
         for row in chain.from_iterable(map(self._rows, partition.value)):
             rows.append(row)
-            filled += len(row.get("payload", b"")) + _ROW_BYTES
+            filled += len(row.get("payload") or b"") + _ROW_BYTES
             if filled >= _BATCH_BYTES:
                 yield pa.RecordBatch.from_pylist(rows, self.schema)
                 rows, filled = [], 0
@@ -149,13 +171,19 @@ class WarcReader(ds.DataSourceReader):
     def _row(self, record: Record, path: str) -> dict | None:
         row = {name: record.headers.get(header.lower()) for name, header in HEADER_COLUMNS.items()}
         row.update(content_length=int(row["content_length"]), headers=record.headers, file=path)
-        if not all(_holds(condition, row) for condition in self.filters):
+        if not all(_holds(condition, row) for condition in self.record_filters):
             return None
-        wanted = self.schema.names
-        if any(name not in row for name in wanted):
-            row["http_line"], row["http_headers"] = record.http_head()
-        if "payload" in wanted:
+        if self.wanted <= row.keys():
+            return row
+        line, headers = record.http_head()
+        row.update(http_line=line, http_headers=headers)
+        row.update(http_status=status_code(line), media_type=media_type(headers or {}))
+        if not all(_holds(condition, row) for condition in self.http_filters):
+            return None
+        if "payload" in self.wanted:
             row["payload"] = record.rest()
+            if headers and self.max_decoded_bytes:
+                row["payload"] = decoded(row["payload"], headers, self.max_decoded_bytes)
         return row
 
 
@@ -167,7 +195,7 @@ class WrittenFiles(ds.WriterCommitMessage):
 
 
 class WarcWriter(ds.DataSourceArrowWriter):
-    """Appends rows to a folder as records. ``content_length`` is computed, and ``file`` is ignored."""
+    """Appends rows to a folder as records. The length is computed; ``file`` and ``HTTP_COLUMNS`` are ignored."""
 
     def __init__(self, location: str, file_bytes: int = FILE_BYTES, level: int = COMPRESSION_LEVEL):
         self.file_system, self.folder = _resolved(location)
@@ -209,11 +237,11 @@ def _names_in(messages: list[WrittenFiles | None]) -> list[str]:
     return [name for message in messages if message for name in message.names]
 
 
-def _is_on_header(condition: ds.Filter) -> bool:
+def _is_on(columns: Container[str], condition: ds.Filter) -> bool:
     if isinstance(condition, ds.Not):
-        return _is_on_header(condition.child)
+        return _is_on(columns, condition.child)
     is_known = type(condition) in (*_COMPARISONS, ds.IsNull, ds.IsNotNull, ds.EqualNullSafe)
-    return is_known and len(condition.attribute) == 1 and condition.attribute[0] in HEADER_COLUMNS
+    return is_known and len(condition.attribute) == 1 and condition.attribute[0] in columns
 
 
 def _holds(condition: ds.Filter, row: dict) -> bool | None:

@@ -2,13 +2,15 @@
 
 import gzip
 import random
+import zlib
 from collections import Counter
 from hashlib import sha1
 
 import pytest
 
 from emberlake.llm import warc
-from emberlake.llm.warc_records import compress_record, format_record
+from emberlake.llm.http_messages import decoded
+from emberlake.llm.warc_records import compress_record, format_head, format_record
 from emberlake.llm.warc_source import SCHEMA, WarcReader, WarcWriter
 from emberlake.runtime.scratch import materialize
 from tests.building import final_plan, mapping, records, table
@@ -71,6 +73,7 @@ def unfiltered(spark, foreign):
         "record_type IN ('request', 'warcinfo') AND content_length > 0",
         "NOT startswith(target_uri, 'https') AND contains(content_type, 'http')",
         "NOT target_uri <=> 'http://a.example/' AND refers_to IS NULL",
+        "record_type != 'warcinfo' AND NOT http_status IN (200, 301) AND media_type IS NULL",
     ],
 )
 def test_header_filters_are_pushed_down_and_agree_with_spark(spark, foreign, unfiltered, condition):
@@ -98,6 +101,52 @@ def test_an_unwanted_payload_is_not_decoded(spark, tmp_path):
         warc.read_warc(spark, str(tmp_path)).collect()
 
 
+def response(status: int, headers: dict[str, str], payload: bytes) -> bytes:
+    block = format_head(f"HTTP/1.1 {status}", headers) + payload
+    return compress_record(format_record({"WARC-Type": "response", "Content-Type": "application/http"}, block), 1)
+
+
+def test_http_filters_come_before_the_payload_and_its_codings(spark, tmp_path):
+    page = {"Content-Type": "Text/HTML; charset=utf-8", "Content-Encoding": "gzip"}
+    spoilt = bytearray(response(200, {"Content-Type": "image/png"}, random.Random(1).randbytes(99_999)))
+    spoilt[-5_000] ^= 0xFF
+    pages = [(200, gzip.compress(b"<p>")), (404, gzip.compress(b"gone")), (203, b"not gzip")]
+    (tmp_path / "a.warc.gz").write_bytes(spoilt + b"".join(response(status, page, sent) for status, sent in pages))
+    where = "http_status < 300 AND media_type = 'text/html'"
+    wanted = warc.read_warc(spark, str(tmp_path), where=where, max_decoded_bytes=1_000)
+    assert mapping(wanted, "http_status", "payload") == {200: b"<p>", 203: None}
+
+
+def chunked(content: bytes) -> bytes:
+    return b"1;note\r\n%b\r\n%X\r\n%b\r\n0\r\nTrailer: x\r\n\r\n" % (content[:1], len(content) - 1, content[1:])
+
+
+def test_http_codings_are_undone_within_a_bound():
+    content = b"0\r\n" * 100
+    cases = [
+        ("", "", content * 2, content * 2),
+        ("identity", "Chunked", chunked(content), content),
+        ("gzip", "chunked", chunked(gzip.compress(content[:7]) + gzip.compress(content[7:])), content),
+        ("deflate, gzip", "", gzip.compress(zlib.compress(content)), content),
+        ("deflate", "", zlib.compress(content, wbits=-zlib.MAX_WBITS), content),
+        ("gzip", "chunked", b"", b""),
+        ("gzip", "", gzip.compress(content + b"x"), None),
+        ("gzip", "", gzip.compress(content)[:-3], None),
+        ("br", "", content, None),
+        *(("", "chunked", broken, None) for broken in (chunked(content)[:200], b"-1\r\nx", b"1\r\nxy\r\n0", b"1\r\nx")),
+    ]
+    for coding, transfer, sent, expected in cases:
+        assert decoded(sent, {"content-encoding": coding, "transfer-encoding": transfer}, len(content)) == expected
+
+
+def test_small_archives_are_spread_over_the_cores(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    for number in range(3 * cores):
+        (tmp_path / f"{number}.warc").write_bytes(FOREIGN[0])
+    tasks = warc.read_warc(spark, str(tmp_path), ["file"]).selectExpr("spark_partition_id()").collect()
+    assert list(Counter(tasks).values()) == [3] * cores
+
+
 @pytest.mark.parametrize(
     "content", [FOREIGN[1][:-9], compress_record(FOREIGN[1], 1)[:-9], b"<html>", b"WARC/1.0\r\n\r\n"]
 )
