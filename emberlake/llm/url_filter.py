@@ -3,35 +3,39 @@
 One variable-order Markov model learns from accepted URLs and another from rejected ones. A URL's *ratio* is the
 difference of its log-likelihoods under the two, per character; held-out URLs calibrate it into a probability.
 
-The models count the n-grams of all labelled URLs and are smoothed by Witten-Bell interpolation. A context is as
-long as the data support (Ron, Singer and Tishby, 1996): an n-gram below ``min_share`` of the positions hands its
-probability to the next shorter context. That bounds a model to ``(order + 1) / min_share`` n-grams at any size.
+The models keep every n-gram of all labelled URLs, in a table that grows with them. Witten-Bell interpolation weighs
+each context against the next shorter one by its own counts, so a context is as long as the data support.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from string import ascii_lowercase, ascii_uppercase
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from emberlake.functions.columns import column
 from emberlake.llm.calibration import Calibration, calibrate
 from emberlake.llm.documents import text_of, utf8_of
 from emberlake.llm.tasks import annotate_slices, ship_package, slices
-from emberlake.runtime.scratch import discard, materialize
+from emberlake.operators.joins import lookup
+from emberlake.runtime.scratch import discard, materialize, scratch_scope
 
 ALLOW, BLOCK = "allow", "block"
 # An n-gram is packed into 64 bits, one UTF-8 byte per character behind a leading 1, so a context has six at most.
 MAX_ORDER = 6
+# N-grams at this share of the scored positions are sent to every task; the rest are joined, with the same result.
 MIN_SHARE = 1e-5
 # One in so many labelled URLs is kept from the models that the calibration is fitted to.
 CALIBRATION_FOLDS = 5
 
 # Bytes that UTF-8 never uses stand before and after a URL.
 _START, _END = b"\xfe", b"\xff"
+# The two models, in the order of their labels.
+_MODELS = ("accepted", "rejected")
 
 
 class Rule(NamedTuple):
@@ -66,64 +70,66 @@ def _fits(rule: Rule) -> Column:
     return F.concat(F.lit("."), "host").endswith(f".{rule.host}") & F.col("path").startswith(rule.path)
 
 
-@dataclass(frozen=True)
-class MarkovModel:
-    """Sorted ``grams`` with their own probability, and sorted ``contexts`` with the share left to shorter ones."""
-
-    grams: np.ndarray
-    own: np.ndarray
-    contexts: np.ndarray
-    passed_on: np.ndarray
-
-    @classmethod
-    def smoothed(cls, counts: DataFrame, min_share: float) -> "MarkovModel":
-        """The model for a table that has the ``count`` of each ``gram``."""
-        totals = counts.groupBy("gram").agg(F.sum("count").alias("count"))
-        positions = counts.where(F.shiftright("gram", 8) == 1).agg(F.sum("count")).scalar()
-        is_frequent = F.col("count") >= min_share * F.col("positions")
-        context = Window.partitionBy(F.shiftright("gram", 8))
-        mass = F.sum(F.col("count") + 1).over(context)
-        shares = totals.withColumn("positions", positions).select(
-            "gram",
-            (F.col("count") / mass).alias("own"),
-            (1 - F.sum(F.when(is_frequent, F.col("count"))).over(context) / mass).alias("passed_on"),
-            is_frequent.alias("is_frequent"),
-        )
-        kept = shares.where("is_frequent").toArrow().sort_by("gram")
-        grams, own, passed_on = (kept[name].to_numpy() for name in ("gram", "own", "passed_on"))
-        contexts, firsts = np.unique(grams >> 8, return_index=True)
-        return cls(grams, own, contexts, passed_on[firsts])
-
-    def log_probabilities(self, grams_by_order: Iterable[np.ndarray]) -> np.ndarray:
-        """The log-probability of the last character of some n-grams, which are given for every order from 0."""
-        probabilities = 1 / 256
-        for grams in grams_by_order:
-            shorter = _looked_up(self.contexts, self.passed_on, grams >> 8, default=1.0) * probabilities
-            probabilities = _looked_up(self.grams, self.own, grams, default=0.0) + shorter
-        return np.log(probabilities)
-
-
 @dataclass(frozen=True)
 class UrlModel:
-    """The two language models and the calibration of their ratio."""
+    """The two language models and the calibration of their ratio.
+
+    ``contexts`` is a scratch table. For each ``context`` and model, it maps the characters that followed to counts.
+    """
 
     order: int
-    accepted: MarkovModel
-    rejected: MarkovModel
+    contexts: DataFrame
+    min_share: float = MIN_SHARE
     calibration: Calibration = Calibration(0.0, (0.0,))
 
-    def score(self, pages: DataFrame, url_column: str = "url", carry: Sequence[str] | None = None) -> DataFrame:
-        """The ``carry`` columns (by default all) of every row, with its ``log_ratio`` and ``block_probability``."""
+    def log_probabilities(self, grams: DataFrame) -> DataFrame:
+        """Add to distinct rows how likely the last character of ``gram`` is, as logs ``accepted`` and ``rejected``."""
+        leads = [1 << 8 * length for length in range(self.order + 1)]
+        contexts = F.array(*(F.shiftright("gram", 8).bitwiseAND(lead - 1).bitwiseOR(lead) for lead in leads))
+        found = lookup(grams.withColumn("context", F.explode(contexts)), self.contexts, ["context"])
 
-        def ratios(urls: np.ndarray) -> list[np.ndarray]:
-            grams = list(ngrams(urls, self.order))
-            differences = self.rejected.log_probabilities(grams) - self.accepted.log_probabilities(grams)
-            lengths = np.array([len(url) + len(_END) for url in urls])
-            return [np.add.reduceat(differences, np.cumsum(lengths) - lengths) / lengths]
+        def weights(model: str) -> Column:
+            count, mass = F.try_element_at(model, _last_character()), F.col(f"{model}_mass")
+            own, passed_on = F.zeroifnull(count / mass), F.coalesce(F.size(model) / mass, F.lit(1.0))
+            return F.struct(own.alias("own"), passed_on.alias("passed_on")).alias(model)
 
-        scored = annotate_slices(pages, utf8_of(url_column), ratios, "log_ratio double", carry)
+        def interpolated(model: str) -> Column:
+            def lengthened(shorter: Column, step: Column) -> Column:
+                return step[model]["own"] + step[model]["passed_on"] * shorter
+
+            return F.ln(F.aggregate("steps", F.lit(1 / 256), lengthened)).alias(model)
+
+        shortest_first = F.sort_array(F.collect_list(F.struct("context", *map(weights, _MODELS))))
+        steps = found.groupBy(*grams.columns).agg(shortest_first.alias("steps"))
+        return steps.select(*grams.columns, *map(interpolated, _MODELS))
+
+    def score(self, pages: DataFrame, url_column: str = "url", carry: Sequence[str] | None = None) -> DataFrame:
+        """The ``carry`` columns (by default all) of every row, with its ``log_ratio`` and ``block_probability``."""
+        carried = [name for name in (pages.columns if carry is None else carry) if name.lower() != "log_ratio"]
+        fields = (column(name).alias(f"_{place}") for place, name in enumerate(carried))
+        keyed = pages.select(utf8_of(url_column).alias("url"), *fields)
+        ratios = self._url_ratios(keyed.select("url").distinct())
+        scored = keyed.join(ratios, "url", "left").drop("url").toDF(*carried, "log_ratio")
         return scored.withColumn("block_probability", self.calibration.probability(F.col("log_ratio")))
 
+    def _url_ratios(self, urls: DataFrame) -> DataFrame:
+        """A stored table of the ``log_ratio`` of each distinct ``url``. The models judge each n-gram only once."""
+        grams = materialize(_longest_gram_counts(urls, self.order), "scored-grams")
+        difference = (F.col("rejected") - F.col("accepted")).alias("difference")
+        judged = materialize(self.log_probabilities(grams).select("gram", "count", difference), "judged-grams")
+        is_frequent = F.col("count") >= self.min_share * grams.agg(F.sum("count")).scalar()
+        begun = _sum_frequent(urls, self.order, judged.where(is_frequent).toArrow())
+        # The numbers are stored, so both of their readers see the same ones.
+        parts = materialize(begun.withColumn("number", F.monotonically_increasing_id()), "url-parts")
+
+        rare = parts.select("number", F.explode("rare_grams").alias("gram")).join(judged, "gram")
+        rare_sums = rare.groupBy("number").agg(F.sum("difference").alias("rare_sum"))
+        ratio = (F.col("frequent_sum") + F.zeroifnull("rare_sum")) / (F.length("url") + len(_END))
+        summed = parts.join(rare_sums, "number", "left").select("url", ratio.alias("log_ratio"))
+        ratios = materialize(summed, "url-ratios")
+        discard(grams, judged, parts)
+        return ratios
+
 
 def fit_url_model(
     labelled: DataFrame, url_column: str = "url", order: int = MAX_ORDER, min_share: float = MIN_SHARE
@@ -131,7 +137,7 @@ def fit_url_model(
     """Learn from every row whose ``verdict`` is allow or block. Repeated URLs all count.
 
     The calibration is fitted to models that have not seen its URLs; the final models then learn from those too.
-    Unless these URLs have both verdicts, every probability is one half.
+    Unless these URLs have both verdicts, every probability is one half. ``min_share`` bears on cost, not on scores.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"the order must be between 0 and {MAX_ORDER}")
@@ -142,14 +148,13 @@ def fit_url_model(
         url.alias("url"),
     )
     counts = materialize(_gram_counts(examples, order), "url-grams")
-
-    def learned_from(rows: DataFrame) -> UrlModel:
-        return UrlModel(order, *(MarkovModel.smoothed(rows.where(f"label = {label}"), min_share) for label in (0, 1)))
-
-    trial, final = learned_from(counts.where("NOT held_out")), learned_from(counts)
+    with scratch_scope():
+        trial = UrlModel(order, _context_table(counts.where("NOT held_out")), min_share)
+        unseen = trial.score(examples.where("held_out"), carry=["label"])
+        calibration = calibrate(unseen, [F.col("log_ratio")], trial.calibration, step=0.005)
+    final = UrlModel(order, _context_table(counts), min_share, calibration)
     discard(counts)
-    unseen = trial.score(examples.where("held_out"), carry=["label"])
-    return replace(final, calibration=calibrate(unseen, [F.col("log_ratio")], trial.calibration, step=0.005))
+    return final
 
 
 def filter_urls(
@@ -195,8 +200,45 @@ def _gram_counts(examples: DataFrame, order: int) -> DataFrame:
     return per_slice.groupBy("label", "held_out", "gram").agg(F.sum("count").alias("count"))
 
 
-def _looked_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default: float) -> np.ndarray:
-    if not len(keys):
-        return np.full(len(wanted), default)
-    places = np.searchsorted(keys, wanted).clip(max=len(keys) - 1)
-    return np.where(keys[places] == wanted, values[places], default)
+def _last_character() -> Column:
+    return F.col("gram").bitwiseAND(0xFF)
+
+
+def _context_table(counts: DataFrame) -> DataFrame:
+    """The stored ``contexts`` of a ``UrlModel``. A context has at most 256 followers, which bounds a row."""
+    by_model = (F.sum(F.when(F.col("label") == label, F.col("count"))) for label in range(len(_MODELS)))
+    totals = counts.groupBy("gram").agg(*by_model).toDF("gram", *_MODELS)
+
+    def followers(model: str) -> Column:
+        seen = F.when(F.col(model).isNotNull(), F.struct(_last_character(), model))
+        return F.map_from_entries(F.collect_list(seen)).alias(model)
+
+    masses = (F.sum(F.col(model) + 1).alias(f"{model}_mass") for model in _MODELS)
+    contexts = totals.groupBy(F.shiftright("gram", 8).alias("context")).agg(*map(followers, _MODELS), *masses)
+    return materialize(contexts, "url-contexts")
+
+
+def _longest_gram_counts(urls: DataFrame, order: int) -> DataFrame:
+    def counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            *_, longest = ngrams(batch["url"].to_pylist(), order)
+            yield pa.record_batch(list(np.unique(longest, return_counts=True)), names=["gram", "count"])
+
+    ship_package(urls.sparkSession)
+    return urls.mapInArrow(counted, "gram long, count long").groupBy("gram").agg(F.sum("count").alias("count"))
+
+
+def _sum_frequent(urls: DataFrame, order: int, frequent: pa.Table) -> DataFrame:
+    """Add ``frequent_sum``, the summed ``difference`` of a URL's ``frequent`` n-grams, and its other ``rare_grams``."""
+    known, differences = (values.to_numpy() for values in frequent.select(["gram", "difference"]).sort_by("gram"))
+
+    def parted(batch: np.ndarray) -> list[Sequence]:
+        *_, grams = ngrams(batch, order)
+        # No n-gram is 0, so the appended entry matches none of those that sort behind all known ones.
+        places = np.searchsorted(known, grams)
+        is_rare = np.append(known, 0)[places] != grams
+        bounds = np.cumsum([0, *(len(url) + len(_END) for url in batch)])
+        sums = np.add.reduceat(np.where(is_rare, 0.0, np.append(differences, 0.0)[places]), bounds[:-1])
+        return [sums, np.split(grams[is_rare], np.cumsum(is_rare)[bounds[1:-1] - 1])]
+
+    return annotate_slices(urls, F.col("url"), parted, "frequent_sum double, rare_grams array<long>")

@@ -76,11 +76,36 @@ def test_the_ratio_equals_a_direct_computation(spark):
     assert mapping(model.score(table(spark, PAGES, zip(probes))), "url", "log_ratio") == pytest.approx(expected)
 
 
-def test_pruned_models_are_bounded_normalised_and_tell_unseen_urls_apart(spark):
-    model = fit_url_model(table(spark, PAGES, labelled_urls(range(900))), min_share=0.002)
-    assert len(model.accepted.grams) <= 7 / 0.002
-    last_grams = [grams[-1] >> 8 << 8 | np.arange(256) for grams in ngrams([b"https://ba"], model.order)]
-    assert np.exp(model.accepted.log_probabilities(last_grams)).sum() == pytest.approx(1)
+def test_a_rare_word_is_learned_beside_a_very_common_host(spark):
+    allowed = ["https://news.example/world/today"] * 10_000 + ["https://a.example/garden"] * 2
+    blocked = ["https://spam.example/offer/today"] * 10_000 + ["https://a.example/sword"] * 2
+    rows = [(url, ALLOW) for url in allowed] + [(url, BLOCK) for url in blocked]
+    probes = {"https://b.example/sword": BLOCK, "https://b.example/garden": ALLOW}
+    judged = filter_urls(table(spark, PAGES, zip(probes)), [], model=fit_url_model(table(spark, PAGES, rows)))
+    expected = {url: witten_bell(blocked, url, 6) - witten_bell(allowed, url, 6) for url in probes}
+    ratios = mapping(judged, "url", "log_ratio")
+    assert ratios == pytest.approx(expected)
+    assert {url: BLOCK if ratio > 0 else ALLOW for url, ratio in ratios.items()} == probes
+
+
+@pytest.mark.parametrize("min_share", [0.01, 1])
+def test_joined_ngrams_count_like_those_sent_to_the_tasks(spark, like_a_cluster, min_share):
+    rows, probes = labelled_urls(range(60)), [*(url for url, _ in labelled_urls(range(50, 70))), "", "x" * 9]
+    model = fit_url_model(table(spark, PAGES, rows), min_share=min_share)
+    allowed, blocked = ([url for url, verdict in rows if verdict == wanted] for wanted in (ALLOW, BLOCK))
+    expected = {url: witten_bell(blocked, url, 6) - witten_bell(allowed, url, 6) for url in probes}
+    assert mapping(model.score(table(spark, PAGES, zip(probes))), "url", "log_ratio") == pytest.approx(expected)
+
+
+def test_models_are_whole_normalised_and_tell_unseen_urls_apart(spark):
+    rows = labelled_urls(range(900))
+    model = fit_url_model(table(spark, PAGES, rows), min_share=0.002)
+    seen = np.unique(list(ngrams([url.encode() for url, verdict in rows if verdict == ALLOW], model.order)))
+    assert model.contexts.selectExpr("sum(size(accepted))").first()[0] == len(seen)
+    *_, longest = ngrams([b"https://ba"], model.order)
+    first = int(longest[-1]) >> 8 << 8
+    followers = model.log_probabilities(spark.range(first, first + 256).toDF("gram"))
+    assert tuple(followers.selectExpr("sum(exp(accepted))", "sum(exp(rejected))").first()) == pytest.approx((1, 1))
     unseen = dict(labelled_urls(range(1_000, 1_200)))
     assert mapping(filter_urls(table(spark, PAGES, zip(unseen)), [], model=model), "url", "verdict") == unseen
 
