@@ -17,6 +17,7 @@ from emberlake.models import features
 from emberlake.models.features import LEARN_BEFORE
 from emberlake.operators.joins import lookup
 from emberlake.runtime.scratch import materialize
+from emberlake.runtime.session import shuffle_partitions
 from emberlake.schemas import KEY
 
 RISK_ASPECTS = ("situation", "watch", "crossing")
@@ -25,9 +26,10 @@ SITUATION_ASPECTS = ("first_action", "second_action", "last_action", "units", "l
 
 # So many average incidents are added to every trait: this steadies rare ones and fades as data grows.
 PRIOR_INCIDENTS = 2.0
-NOMINATING_RATIO = 0.25
 
 _SMOOTHING = 0.5
+# Log-odds are summed as whole numbers of so many steps to the unit, so that the order of rows cannot break a tie.
+_STEPS = 2.0**48
 
 
 def _size() -> Column:
@@ -105,30 +107,39 @@ def estimate_losses(staging: DataFrame, learn_before: str = LEARN_BEFORE) -> Dat
     return predicted.select(KEY, "property_loss", F.exp(within_experience).alias("estimated_loss"))
 
 
-def suggest_situations(
-    staging: DataFrame, learn_before: str = LEARN_BEFORE, nominating_ratio: float = NOMINATING_RATIO
-) -> DataFrame:
+def suggest_situations(staging: DataFrame, learn_before: str = LEARN_BEFORE) -> DataFrame:
     """The likeliest situation, by naive Bayes on actions and outcome, of each incident that is not learned from.
 
-    Every situation is learned. It competes for an incident if, with any one of that incident's traits, it is at
-    least ``nominating_ratio`` times as frequent as the most frequent; 0 compares all that share a trait with it.
+    Every learned situation competes for every incident, and of equally likely ones the last by name wins. An
+    incident none of whose traits was ever seen gets the commonest situation.
     """
     situation = F.col("prime_situation")
     known = (features.before(learn_before) & situation.isNotNull()).alias("known")
     rows = staging.select(KEY, situation, features.traits(SITUATION_ASPECTS), known)
     counts = _per_trait(rows.where("known"), "count(*)", "prime_situation")
-    leaders = materialize(counts.groupBy("trait").agg(F.max("value").alias("most")), "leaders")
-    nominees = lookup(counts, leaders, ["trait"]).where(F.col("value") >= nominating_ratio * F.col("most"))
+    totals = materialize(counts.groupBy(situation).agg(F.sum("value").alias("total")), "totals")
+
+    # A situation's log-odds are its base, as if it shared no trait with the incident, plus a gain per shared trait.
+    smoothed_total = F.col("total") + _SMOOTHING * counts.select("trait").distinct().count()
+    base = _in_steps(F.ln("total") + len(SITUATION_ASPECTS) * F.ln(_SMOOTHING / smoothed_total))
+    gain = _in_steps(F.log1p(F.col("value") / _SMOOTHING))
+    weighed = lookup(counts, totals, ["prime_situation"]).withColumns({"base": base, "gain": gain})
+    evidence = materialize(weighed.select("trait", situation, "base", "gain"), "evidence")
+
     scored = rows.where("NOT known")
-    cases = scored.select("traits").distinct().withColumn("trait", F.explode("traits"))
-    nominated = lookup(cases, materialize(nominees.select("trait", situation), "nominees"), ["trait"], "inner")
-    contests = materialize(nominated.drop("trait").distinct(), "contests")
-
-    totals = counts.groupBy(situation).agg(F.sum("value").alias("total"))
-    evidence = F.aggregate("values", F.ln("total"), lambda so_far, count: so_far + F.ln(count + _SMOOTHING))
-    log_odds = evidence - len(SITUATION_ASPECTS) * F.ln(F.col("total") + _SMOOTHING * leaders.count())
-    judged = lookup(_with_values(contests, counts, SITUATION_ASPECTS), totals, ["prime_situation"], keys_as_in=contests)
-    winners = judged.groupBy("traits").agg(F.max_by(situation, F.struct(log_odds, situation)).alias("winner"))
+    cases = materialize(scored.select("traits").distinct(), "cases")
+    # Few bytes of cases make many rows to judge, so they are dealt to all tasks whatever their size.
+    dealt = cases.repartition(shuffle_partitions(staging.sparkSession), "traits")
+    shared = lookup(dealt.withColumn("trait", F.explode("traits")), evidence, ["trait"], "inner")
+    judged = shared.groupBy("traits", situation).agg((F.max("base") + F.sum("gain")).alias("log_odds"))
+    # Of the situations that share no trait with an incident, only the one with the highest base can win.
+    best_by_base = totals.agg(F.max(F.struct(base.alias("log_odds"), situation))).scalar()
+    best = judged.groupBy("traits").agg(F.max(F.struct("log_odds", situation)).alias("best"))
+    winners = best.select("traits", F.greatest("best", best_by_base)["prime_situation"].alias("winner"))
     commonest = totals.agg(F.max_by(situation, F.struct("total", situation))).scalar()
     suggested = lookup(scored, materialize(winners, "winners"), ["traits"])
     return suggested.select(KEY, situation, F.coalesce("winner", commonest).alias("suggested_situation"))
+
+
+def _in_steps(log_odds: Column) -> Column:
+    return F.rint(log_odds * _STEPS).cast("long")

@@ -131,6 +131,27 @@ def test_the_rarest_of_very_many_situations_is_learned(spark, like_a_cluster):
     assert mapping(outcomes.suggest_situations(rows), KEY, "suggested_situation") == {"1": "Kind 300"}
 
 
+def test_a_situation_wins_by_its_combination_of_traits(spark, like_a_cluster):
+    def coded(situation: str, *actions: str) -> dict:
+        return {"prime_situation": situation, "actions_taken": list(actions)}
+
+    mixed = coded("Mixed", "Hose", "Vent", "Search")
+    leaders = [coded("A", "Hose", "a", "a"), coded("B", "b", "Vent", "b"), coded("C", "c", "c", "Search")]
+    rows = staging(spark, [{**mixed, **LATER}, *[mixed] * 20, *leaders * 100])
+    assert mapping(outcomes.suggest_situations(rows), KEY, "suggested_situation") == {"1": "Mixed"}
+
+
+def test_situations_that_share_no_trait_compete_too(spark):
+    def incident(number: int, year: int, **rest) -> dict:
+        sizes = {"number_units_responding": number, "property_loss": 10.0**number}
+        return {"incident_datetime": datetime(year, 3 * number, 1), "actions_taken": [str(number)] * 3, **sizes, **rest}
+
+    common = incident(2, 2020, prime_situation="Common", acres_burned=1.0)
+    rare = incident(3, 2020, prime_situation="Rare", acres_burned=1.0, civilian_injuries=1)
+    rows = staging(spark, [incident(1, 2022), *[common] * 50, rare])
+    assert mapping(outcomes.suggest_situations(rows), KEY, "suggested_situation") == {"1": "Rare"}
+
+
 @pytest.mark.parametrize(
     ("spells", "january"),
     [
