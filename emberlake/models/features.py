@@ -53,3 +53,8 @@ def traits(aspects: Iterable[str]) -> Column:
     """The ``traits`` of an incident in the named aspects. An unknown value is a trait too."""
     values = _aspects()
     return F.array(*(F.concat_ws("=", F.lit(name), values[name].cast("string")) for name in aspects)).alias("traits")
+
+
+def aspect_of(trait: str) -> Column:
+    """The ``aspect`` that the trait in the named column describes."""
+    return F.substring_index(trait, "=", 1).alias("aspect")

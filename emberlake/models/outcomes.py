@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from emberlake.functions.measures import injured
 from emberlake.models import features
 from emberlake.models.features import LEARN_BEFORE
+from emberlake.models.scoring import best_classes
 from emberlake.operators.joins import lookup
+from emberlake.operators.ranking import number_rows
 from emberlake.runtime.scratch import materialize
-from emberlake.runtime.session import shuffle_partitions
 from emberlake.schemas import KEY
 
 RISK_ASPECTS = ("situation", "watch", "crossing")
@@ -117,27 +118,23 @@ def suggest_situations(staging: DataFrame, learn_before: str = LEARN_BEFORE) ->
     known = (features.before(learn_before) & situation.isNotNull()).alias("known")
     rows = staging.select(KEY, situation, features.traits(SITUATION_ASPECTS), known)
     counts = _per_trait(rows.where("known"), "count(*)", "prime_situation")
-    totals = materialize(counts.groupBy(situation).agg(F.sum("value").alias("total")), "totals")
+    totals = number_rows(counts.groupBy(situation).agg(F.sum("value").alias("total")), [situation], "label")
 
     # A situation's log-odds are its base, as if it shared no trait with the incident, plus a gain per shared trait.
     smoothed_total = F.col("total") + _SMOOTHING * counts.select("trait").distinct().count()
-    base = _in_steps(F.ln("total") + len(SITUATION_ASPECTS) * F.ln(_SMOOTHING / smoothed_total))
-    gain = _in_steps(F.log1p(F.col("value") / _SMOOTHING))
-    weighed = lookup(counts, totals, ["prime_situation"]).withColumns({"base": base, "gain": gain})
-    evidence = materialize(weighed.select("trait", situation, "base", "gain"), "evidence")
+    base = _in_steps(F.ln("total") + len(SITUATION_ASPECTS) * F.ln(_SMOOTHING / smoothed_total)).alias("base")
+    gain = _in_steps(F.log1p(F.col("value") / _SMOOTHING)).alias("gain")
+    labelled = lookup(counts, totals, ["prime_situation"])
+    gains = materialize(labelled.select("label", features.aspect_of("trait"), "trait", gain), "gains")
 
     scored = rows.where("NOT known")
     cases = materialize(scored.select("traits").distinct(), "cases")
-    # Few bytes of cases make many rows to judge, so they are dealt to all tasks whatever their size.
-    dealt = cases.repartition(shuffle_partitions(staging.sparkSession), "traits")
-    shared = lookup(dealt.withColumn("trait", F.explode("traits")), evidence, ["trait"], "inner")
-    judged = shared.groupBy("traits", situation).agg((F.max("base") + F.sum("gain")).alias("log_odds"))
-    # Of the situations that share no trait with an incident, only the one with the highest base can win.
-    best_by_base = totals.agg(F.max(F.struct(base.alias("log_odds"), situation))).scalar()
-    best = judged.groupBy("traits").agg(F.max(F.struct("log_odds", situation)).alias("best"))
-    winners = best.select("traits", F.greatest("best", best_by_base)["prime_situation"].alias("winner"))
+    best = materialize(best_classes(cases, totals.select("label", base), gains), "best")
+    # Stored traits shrink so much that a large table of them would pass for small enough to broadcast.
+    digest = F.unhex(F.sha2(F.to_json("traits"), 256)).alias("digest")
+    winners = lookup(best, totals, ["label"]).select(digest, situation.alias("winner"))
     commonest = totals.agg(F.max_by(situation, F.struct("total", situation))).scalar()
-    suggested = lookup(scored, materialize(winners, "winners"), ["traits"])
+    suggested = lookup(scored.select(KEY, situation, digest), materialize(winners, "winners"), ["digest"])
     return suggested.select(KEY, situation, F.coalesce("winner", commonest).alias("suggested_situation"))
 
 

@@ -94,6 +94,23 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def step_counts(rows: DataFrame, metric: str) -> list[int]:
+    """What each step of the physical plan that keeps the named metric has counted, after running it."""
+    rows.collect()
+    steps, counts = [rows._jdf.queryExecution().executedPlan()], []
+    while steps:
+        step = steps.pop()
+        if step.metrics().contains(metric):
+            counts.append(step.metrics().apply(metric).value())
+        if step.nodeName() == "AdaptiveSparkPlan":
+            steps.append(step.executedPlan())
+        elif step.nodeName().endswith("QueryStage"):
+            steps.append(step.plan())
+        else:
+            steps.extend(step.children().apply(place) for place in range(step.children().size()))
+    return counts
+
+
 @contextmanager
 def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of the block."""

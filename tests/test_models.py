@@ -8,13 +8,14 @@ from datetime import datetime, timedelta
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from emberlake.models import forecast, oddness, outcomes, standby, zones
 from emberlake.queries import estimates, workspace
 from emberlake.schemas import KEY
 from emberlake.sources import datasets
-from tests.building import mapping, records, staged_rows, staging, write_dataset
+from tests.building import mapping, records, staged_rows, staging, step_counts, write_dataset
 
 CUTOFF = datetime(2022, 1, 1)
 LATER = {"incident_datetime": datetime(2022, 6, 1)}
@@ -152,6 +153,22 @@ def test_situations_that_share_no_trait_compete_too(spark):
     assert mapping(outcomes.suggest_situations(rows), KEY, "suggested_situation") == {"1": "Rare"}
 
 
+def test_suggesting_makes_no_row_per_incident_and_situation(spark, monkeypatch):
+    kinds = [{"prime_situation": f"Kind {number}", "actions_taken": [f"Action {number}"]} for number in range(300)]
+    rows = staging(spark, [*({**kind, **LATER} for kind in kinds), *kinds])
+    stored, write = [], DataFrameWriter.parquet
+
+    def recorded(writer, path):
+        stored.append(writer._df)
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    suggested = outcomes.suggest_situations(rows)
+    most_rows = max(count for step in [*stored, suggested] for count in step_counts(step, "numOutputRows"))
+    assert most_rows < len(kinds) ** 2 / 10
+    assert mapping(suggested, KEY, "suggested_situation") == {str(n + 1): f"Kind {n}" for n in range(300)}
+
+
 @pytest.mark.parametrize(
     ("spells", "january"),
     [
