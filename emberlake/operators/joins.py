@@ -5,7 +5,7 @@ from functools import reduce
 from math import ceil
 from operator import and_, eq
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberlake.functions.columns import literal_map
@@ -17,6 +17,11 @@ MIN_HOT_SHARE = 0.001
 # Pieces go to tasks by hash, which comes out even only if each task gets a good many.
 PIECES_PER_TASK = 16
 
+# A sieve has one 64-bit word for so many keys, and lets about one other key in 200 through.
+KEYS_PER_WORD = 4
+# It is broadcast, so it grows no further than this. With more keys it lets more rows through, and still loses none.
+MAX_SIEVE_WORDS = 1 << 20
+
 
 def lookup(
     rows: DataFrame,
@@ -35,8 +40,7 @@ def lookup(
     Inspecting the keys takes a pass; if ``rows`` is costly, ``keys_as_in`` names a cheaper table with the
     same keys. With ``match_nulls``, a null key finds the table's null key, as in a grouping.
     """
-    if any(rows.schema[key].dataType.simpleString() != table.schema[key].dataType.simpleString() for key in on):
-        raise TypeError(f"{', '.join(on)} must have the same type on both sides, or equal keys would hash apart")
+    _require_same_types(rows, table, on)
     if fits_broadcast(table):
         return _join(rows, F.broadcast(table), on, how, match_nulls)
     keys = (rows if keys_as_in is None else keys_as_in).select(*on)
@@ -54,6 +58,27 @@ def lookup(
     return _join(spread, copied, [*on, "_salt"], how, match_nulls).drop("_salt")
 
 
+def sieve(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Every row whose key is among ``keys``, and a few others. ``rows`` does not move, and ``keys`` is read twice.
+
+    A Bloom filter, to thin out wide rows before an exact step shuffles them. Each key sets four bits of one word.
+    """
+    _require_same_types(rows, keys, on)
+    words = min(keys.count() // KEYS_PER_WORD + 1, MAX_SIEVE_WORDS)
+    key_hash = F.xxhash64(*on)
+    word = F.pmod(F.shiftright(key_hash, 24), F.lit(words))
+    places = (F.shiftright(key_hash, shift).bitwiseAND(63).cast("int") for shift in range(0, 24, 6))
+    bits = reduce(Column.bitwiseOR, (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places))
+    marked = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_marks"))
+    probed = rows.withColumn("_word", word).join(F.broadcast(marked), "_word")
+    return probed.where(F.col("_marks").bitwiseAND(bits) == bits).drop("_word", "_marks")
+
+
+def _require_same_types(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> None:
+    if any(rows.schema[key].dataType.simpleString() != table.schema[key].dataType.simpleString() for key in on):
+        raise TypeError(f"{', '.join(on)} must have the same type on both sides, or equal keys would hash apart")
+
+
 def _hot_keys(rows: DataFrame, on: Sequence[str]) -> dict[int, int]:
     """The hash of each key that would fill over a quarter of a task, and into how many pieces to cut it.
 

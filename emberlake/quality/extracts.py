@@ -2,13 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emberlake import schemas
 from emberlake.functions import cells, times
+from emberlake.functions.columns import column
 from emberlake.operators.cleaning import read_identifiers, with_incident_datetime
-from emberlake.operators.joins import lookup
+from emberlake.operators.joins import sieve
 from emberlake.operators.profiling import summarize_values
 from emberlake.operators.reshape import rows_of
 from emberlake.plans.staging import first_rows
@@ -20,6 +21,9 @@ ALARM_DATES_TABLE = "audit_alarm_dates"
 UNREADABLE_TABLE = "audit_unreadable_cells"
 DROPPED_TABLE = "quarantine_dropped_rows"
 
+# About so many rows of one incident number are compared in one task. The result does not depend on it.
+ROWS_PER_PIECE = 10_000
+
 DRIFT_COLUMNS = (
     "address",
     "battalion",
@@ -80,19 +84,27 @@ def dropped_rows(extract: DataFrame) -> DataFrame:
     """The rows that the load drops, whole, with their ``reason``, ``read_number`` and the ``kept_line_no``.
 
     The reason is ``no_key``, ``copy`` (equal to the kept row, all missing cells being alike) or ``conflict``.
-    Only the kept rows of repeated numbers are fetched for the comparison.
+    Repeated numbers are found from the number column alone, and a sieve holds back nearly all other rows, so few
+    whole rows are shuffled. A number with very many rows is compared in pieces, each with a copy of its kept row.
     """
-    content = F.struct(*(cells.value(name).alias(name) for name in _text_columns(extract) if name != KEY))
-    numbers = read_identifiers(extract.select("line_no", KEY), KEY).dropna()
-    repeated = numbers.groupBy(KEY).agg(F.min("line_no").alias("line_no"), F.count("*").alias("rows")).where("rows > 1")
     rows = extract.withColumn("read_number", cells.identifier(KEY))
-    kept = rows.join(repeated.select("line_no"), "line_no", "left_semi")
-    kept = kept.select("read_number", F.col("line_no").alias("kept_line_no"), content.alias("kept"))
-
     has_number = F.col("read_number").isNotNull()
-    later = lookup(rows.where(has_number), materialize(kept, "kept"), ["read_number"], "inner")
-    reason = F.when(content == F.col("kept"), "copy").otherwise("conflict")
-    later = later.where("line_no != kept_line_no").withColumn("reason", reason).drop("kept")
+    numbers = read_identifiers(extract.select("line_no", KEY), KEY).dropna().withColumnRenamed(KEY, "read_number")
+    counted = numbers.groupBy("read_number").agg(F.min("line_no").alias("_first_line"), F.count("*").alias("_rows"))
+    repeated = materialize(counted.where("_rows > 1"), "repeated")
+    candidates = sieve(rows.dropna(subset=["read_number", "line_no"]), repeated, ["read_number"])
+
+    crowded = repeated.where(F.col("_rows") > ROWS_PER_PIECE)
+    pieces = F.coalesce(F.ceil(F.col("_rows") / ROWS_PER_PIECE), F.lit(1))
+    own_piece = F.array(F.pmod(F.xxhash64("line_no"), pieces))
+    goes_to = F.when(F.col("line_no") == F.col("_first_line"), F.sequence(F.lit(0), pieces - 1)).otherwise(own_piece)
+    spread = candidates.join(F.broadcast(crowded), "read_number", "left").withColumn("_piece", F.explode(goes_to))
+
+    versions = Window.partitionBy("read_number", "_piece").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
+    content = F.struct(*(cells.value(name).alias(name) for name in _text_columns(extract) if name != KEY))
+    kept_line = F.first("line_no").over(versions).alias("kept_line_no")
+    reason = F.when(content == F.first(content).over(versions), "copy").otherwise("conflict").alias("reason")
+    later = spread.select(*map(column, rows.columns), kept_line, reason).where("line_no != kept_line_no")
     return later.unionByName(rows.where(~has_number).withColumn("reason", F.lit("no_key")), allowMissingColumns=True)
 
 
