load_then_summary: let rows of unique numbers skip the shuffle

Symptom: Loading a 0.05 GB extract and summarising it shuffled 259 MB, five times its size.
Evidence: 247 MB came from one exchange, which moved 1,145,447 whole rows to pick the first of each incident, although only 36,374 numbers repeat.
Fix: Find the repeated numbers from their column alone, and rank only the rows that pass a Bloom filter of bounded size. Trial loads and line-by-line CSV loads keep their plan.
Effect: at 1 GB of input CPU 648 -> 649 s, shuffle 2.63 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 1.15 GB, longest task 16 -> 27 s, peak JVM execution memory of a task 604 -> 101 MB; at 6 GB of input CPU 2307 -> 2136 s, shuffle 15.72 -> 2.06 GB, spill 11.84 -> 0.00 GB, read 4.03 -> 6.84 GB, longest task 28 -> 40 s, peak JVM execution memory of a task 1040 -> 638 MB; with hot keys, at 1 GB of input CPU 637 -> 570 s, shuffle 2.60 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 1.10 GB, longest task 17 -> 24 s, peak JVM execution memory of a task 604 -> 101 MB.

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from emberlake.functions.columns import literal_map
 from emberlake.operators.sketching import frequent_items
+from emberlake.runtime.scratch import materialize
 from emberlake.runtime.session import fits_broadcast, shuffle_partitions
 
 # Keys below this share of the rows are left to adaptive execution, so only about a thousand can be salted.
@@ -64,14 +65,28 @@ def sieve(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
     A Bloom filter, to thin out wide rows before an exact step shuffles them. Each key sets four bits of one word.
     """
     _require_same_types(rows, keys, on)
+    marked, word, passes = _bloom_filter(keys, on)
+    return rows.withColumn("_word", word).join(F.broadcast(marked), "_word").where(passes).drop(*marked.columns)
+
+
+def split_by_sieve(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows that ``sieve`` lets through, and all others, whose keys are certainly not among ``keys``."""
+    _require_same_types(rows, keys, on)
+    marked, word, passes = _bloom_filter(keys, on)
+    probed = rows.withColumn("_word", word).join(F.broadcast(materialize(marked, "sieve")), "_word", "left")
+    passed, held_back = probed.where(passes), probed.where(~passes.eqNullSafe(True))
+    return passed.drop(*marked.columns), held_back.drop(*marked.columns)
+
+
+def _bloom_filter(keys: DataFrame, on: Sequence[str]) -> tuple[DataFrame, Column, Column]:
+    """The ``_marks`` that ``keys`` set in each ``_word``, a row's word, and whether it passes once joined to them."""
     words = min(keys.count() // KEYS_PER_WORD + 1, MAX_SIEVE_WORDS)
     key_hash = F.xxhash64(*on)
     word = F.pmod(F.shiftright(key_hash, 24), F.lit(words))
     places = (F.shiftright(key_hash, shift).bitwiseAND(63).cast("int") for shift in range(0, 24, 6))
     bits = reduce(Column.bitwiseOR, (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places))
     marked = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_marks"))
-    probed = rows.withColumn("_word", word).join(F.broadcast(marked), "_word")
-    return probed.where(F.col("_marks").bitwiseAND(bits) == bits).drop("_word", "_marks")
+    return marked, word, F.col("_marks").bitwiseAND(bits) == bits
 
 
 def _require_same_types(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> None:

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 
 from emberlake.functions.columns import column
 from emberlake.operators.cleaning import clean, drop_null_keys, read_identifiers, with_texts
+from emberlake.operators.joins import split_by_sieve
 from emberlake.operators.ranking import keep_first, leading_rows
 from emberlake.runtime.concurrency import concurrently
-from emberlake.runtime.scratch import scratch_scope
+from emberlake.runtime.scratch import materialize, scratch_scope
 from emberlake.schemas import DETAILS_TABLE, KEY, STAGING_TABLE
 from emberlake.sources.extracts import LINE_ORDER, Extract, Source, open_extract
 from emberlake.sources.warehouse import Warehouse
@@ -20,26 +21,44 @@ log = logging.getLogger(__name__)
 TRIAL_ROWS = 10_000
 
 
-def first_rows(extract: DataFrame, order: Sequence[str] = LINE_ORDER, limit: int | None = None) -> DataFrame:
+def first_rows(
+    extract: DataFrame, order: Sequence[str] = LINE_ORDER, limit: int | None = None, sift: bool = False
+) -> DataFrame:
     """The raw row that the load keeps for each incident number: its first in file order.
 
     ``limit`` takes just the first rows of the file, as a trial. Keyless and repeated rows use it up too.
+    With ``sift``, the repeated numbers are found first, and nearly all other rows skip the shuffle. That takes two
+    more scans, one of the numbers alone, so it pays for wide rows that are stored by column.
     """
     if limit is not None:
         extract = leading_rows(extract, order, limit)
-    return keep_first(drop_null_keys(read_identifiers(extract, KEY), KEY), [KEY], order)
+    numbered = drop_null_keys(read_identifiers(extract, KEY), KEY)
+    if not sift:
+        return keep_first(numbered, [KEY], order)
+    repeated = materialize(numbered.groupBy(KEY).count().where("count > 1").select(KEY), "repeated")
+    candidates, unique = split_by_sieve(numbered, repeated, [KEY])
+    return unique.union(keep_first(candidates, [KEY], order))
 
 
 def build_staging(
-    extract: DataFrame, order: Sequence[str] = LINE_ORDER, limit: int | None = None, time_formats: Sequence[str] = ()
+    extract: DataFrame,
+    order: Sequence[str] = LINE_ORDER,
+    limit: int | None = None,
+    time_formats: Sequence[str] = (),
+    columnar: bool = True,
 ) -> DataFrame:
-    """The staging rows of an extract, in one shuffle. Rows are cleaned only after the repeats are gone."""
-    return clean(first_rows(extract, order, limit), time_formats=time_formats)
+    """The staging rows of an extract. Rows are cleaned only after the repeats are gone.
+
+    Of a ``columnar`` extract, whose numbers can be read without the other cells, few whole rows are shuffled.
+    """
+    return clean(first_rows(extract, order, limit, sift=columnar and limit is None), time_formats=time_formats)
 
 
 def staging_tables(extract: Extract, source: Source, warehouse: Warehouse, limit: int | None) -> dict[str, DataFrame]:
     """What a load writes: staging, the extract's findings, and details if any are asked for or were stored before."""
-    tables = {STAGING_TABLE: build_staging(extract.rows, extract.order, limit, source.time_formats), **extract.findings}
+    # Exports are stored line by line, so each further scan would unquote all their cells again.
+    staging = build_staging(extract.rows, extract.order, limit, source.time_formats, columnar=source.format != "csv")
+    tables = {STAGING_TABLE: staging, **extract.findings}
     if source.detail_headers or warehouse.exists(DETAILS_TABLE):
         fields = {source.fields[header]: source.fields[header] for header in source.detail_headers}
         kept = with_texts(first_rows(extract.rows, extract.order, limit), fields)
