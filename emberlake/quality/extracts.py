extract_category_drift: tally values by column position, not name

Symptom: Comparing 0.08 GB of new and stored incidents shuffled 120 MB.
Evidence: 96 MB was the load's choice of first rows, whose repair already brought the total to 35.8 MB. Of that, 22 MB is 913,653 value counts, each hashed and shuffled with its column's name as text.
Fix: Group the counts by the column's position, and look the name up only for the final totals.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 306 -> 344 s, shuffle 1.21 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.56 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 319 -> 101 MB; at 6 GB of input CPU 1002 -> 965 s, shuffle 7.51 -> 2.14 GB, spill 0.00 -> 0.00 GB, read 1.91 -> 3.33 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 503 -> 638 MB; with hot keys, at 1 GB of input CPU 267 -> 279 s, shuffle 1.15 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.52 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 302 -> 101 MB.

@@ -120,17 +120,17 @@ def category_drift(new: DataFrame, stored: DataFrame, names: Sequence[str] = DRI
     """Per column, the values gained and lost between two staging tables, and their total variation distance."""
 
     def tally(rows: DataFrame, in_new: int, in_stored: int) -> DataFrame:
-        values = rows_of({"column_name": name, "value": F.col(name)} for name in names)
+        values = rows_of({"place": place, "value": F.col(name)} for place, name in enumerate(names))
         return rows.select(values, F.lit(in_new).alias("new"), F.lit(in_stored).alias("stored"))
 
     # A weightless row keeps every column in the result when both tables are empty.
     placeholder = new.sparkSession.range(1, numPartitions=1).selectExpr(*(f"string(NULL) AS {name}" for name in names))
     tallies = tally(new, 1, 0).union(tally(stored, 0, 1)).union(tally(placeholder, 0, 0))
-    counts = tallies.groupBy("column_name", "value").agg(F.sum("new").alias("new"), F.sum("stored").alias("stored"))
+    counts = tallies.groupBy("place", "value").agg(F.sum("new").alias("new"), F.sum("stored").alias("stored"))
     counts = materialize(counts, "categories")
-    new_rows, stored_rows = counts.where(F.col("column_name") == names[0]).agg(F.sum("new"), F.sum("stored")).first()
+    new_rows, stored_rows = counts.where("place = 0").agg(F.sum("new"), F.sum("stored")).first()
     shift = F.abs(F.try_divide("new", F.lit(new_rows)) - F.try_divide("stored", F.lit(stored_rows)))
-    return counts.groupBy("column_name").agg(
+    return counts.groupBy(F.lit(list(names))[F.col("place")].alias("column_name")).agg(
         F.expr("count_if(new > 0 AND stored = 0) AS new_values"),
         F.expr("count_if(stored > 0 AND new = 0) AS lost_values"),
         F.round(F.sum(shift) / 2, 15).alias("distance"),
