@@ -84,24 +84,29 @@ class UrlModel:
 
     def log_probabilities(self, grams: DataFrame) -> DataFrame:
         """Add to distinct rows how likely the last character of ``gram`` is, as logs ``accepted`` and ``rejected``."""
-        leads = [1 << 8 * length for length in range(self.order + 1)]
-        contexts = F.array(*(F.shiftright("gram", 8).bitwiseAND(lead - 1).bitwiseOR(lead) for lead in leads))
-        found = lookup(grams.withColumn("context", F.explode(contexts)), self.contexts, ["context"])
 
-        def weights(model: str) -> Column:
+        def interpolated(model: str) -> Column:
             count, mass = F.try_element_at(model, _last_character()), F.col(f"{model}_mass")
             own, passed_on = F.zeroifnull(count / mass), F.coalesce(F.size(model) / mass, F.lit(1.0))
-            return F.struct(own.alias("own"), passed_on.alias("passed_on")).alias(model)
-
-        def interpolated(model: str) -> Column:
-            def lengthened(shorter: Column, step: Column) -> Column:
-                return step[model]["own"] + step[model]["passed_on"] * shorter
-
-            return F.ln(F.aggregate("steps", F.lit(1 / 256), lengthened)).alias(model)
-
-        shortest_first = F.sort_array(F.collect_list(F.struct("context", *map(weights, _MODELS))))
-        steps = found.groupBy(*grams.columns).agg(shortest_first.alias("steps"))
-        return steps.select(*grams.columns, *map(interpolated, _MODELS))
+            return (own + passed_on * F.col(f"{model}_chance")).alias(f"{model}_chance")
+
+        chances = grams.withColumns({f"{model}_chance": F.lit(1 / 256) for model in _MODELS})
+        for length in range(self.order + 1):
+            chances = self._with_context(chances, grams, length).select(*grams.columns, *map(interpolated, _MODELS))
+        return chances.select(*grams.columns, *(F.ln(f"{model}_chance").alias(model) for model in _MODELS))
+
+    def _with_context(self, rows: DataFrame, grams: DataFrame, length: int) -> DataFrame:
+        """Join ``rows``, one for each of ``grams``, to what is known of their contexts of ``length`` characters."""
+        lead = 1 << 8 * length
+        context = F.shiftright("gram", 8).bitwiseAND(lead - 1).bitwiseOR(lead).alias("context")
+        keyed, known = rows.select("*", context), self.contexts.where(F.col("context").between(lead, 2 * lead - 1))
+        if length <= 1:
+            # There are at most 256 such contexts, however many URLs were learned.
+            return keyed.join(F.broadcast(known), "context", "left")
+        if length >= self.order - 1:
+            # N-grams that share such a context differ in two characters at most, so it cannot be a hot key.
+            return keyed.join(known, "context", "left")
+        return lookup(keyed, known, ["context"], keys_as_in=grams.select(context))
 
     def score(self, pages: DataFrame, url_column: str = "url", carry: Sequence[str] | None = None) -> DataFrame:
         """The ``carry`` columns (by default all) of every row, with its ``log_ratio`` and ``block_probability``."""
